@@ -1,0 +1,135 @@
+"""Plain-SQL statements of what several jobs return, for cross-checking with another engine.
+
+Each constant is standard SQL over the input tables registered as views under their
+own names (``observations``, ``allowed_codes``, ``country_snapshots``,
+``warehouse_facts``). They are written for clarity, not speed, and describe results
+independently of the Spark plans in this package (for example the backfill here joins
+a full calendar instead of expanding readings).
+"""
+
+# Latest stored row per area and day, filled and typed as silver.
+CLEANSED_READINGS = """
+SELECT iso_code, date,
+       CAST(COALESCE(icu_patients, 0) AS DOUBLE) AS icu_patients,
+       CAST(COALESCE(stringency_index, -1) AS FLOAT) AS stringency_index,
+       CAST(CASE WHEN reproduction_rate IS NULL OR reproduction_rate < 0 THEN 0 ELSE reproduction_rate END AS FLOAT) AS reproduction_rate,
+       CAST(COALESCE(total_cases, 0) AS DOUBLE) AS total_cases,
+       CAST(COALESCE(total_deaths, 0) AS DOUBLE) AS total_deaths,
+       CAST(COALESCE(total_tests, 0) AS DOUBLE) AS total_tests
+FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY iso_code, date ORDER BY loaded_at DESC, obs_id DESC) AS rn
+  FROM observations WHERE date IS NOT NULL
+) ranked
+WHERE rn = 1
+"""
+
+ALLOWED_READINGS = f"""
+SELECT * FROM ({CLEANSED_READINGS}) c
+WHERE c.iso_code IN (SELECT iso_code FROM allowed_codes WHERE iso_code IS NOT NULL)
+"""
+
+
+def published_day(day: str) -> str:
+    """Warehouse rows of one day, one per area, each column its largest value."""
+    return f"""
+SELECT dim_iso_code, MAX(m_total_cases) AS m_total_cases, MAX(m_new_cases) AS m_new_cases,
+       MAX(m_total_deaths) AS m_total_deaths, MAX(m_new_deaths) AS m_new_deaths,
+       MAX(m_total_icu_patients) AS m_total_icu_patients, MAX(m_new_icu_patients) AS m_new_icu_patients,
+       MAX(m_total_tests) AS m_total_tests, MAX(m_new_tests) AS m_new_tests,
+       MAX(m_reproduction_rate) AS m_reproduction_rate, MAX(m_stringency_index) AS m_stringency_index
+FROM warehouse_facts WHERE dim_date = DATE '{day}' AND dim_iso_code IS NOT NULL
+GROUP BY dim_iso_code
+"""
+
+
+def backfill(start: str, end: str, seed_day: str | None) -> str:
+    """Cumulative fact by a calendar of every area-day joined with the readings."""
+    seed = published_day(seed_day) if seed_day else """
+SELECT CAST(NULL AS VARCHAR) AS dim_iso_code, CAST(NULL AS DOUBLE) AS m_total_cases, CAST(NULL AS DOUBLE) AS m_total_deaths,
+       CAST(NULL AS DOUBLE) AS m_total_icu_patients, CAST(NULL AS DOUBLE) AS m_total_tests,
+       CAST(NULL AS FLOAT) AS m_reproduction_rate, CAST(NULL AS FLOAT) AS m_stringency_index WHERE FALSE
+"""
+    return f"""
+WITH rd AS (SELECT * FROM ({ALLOWED_READINGS}) a WHERE date BETWEEN DATE '{start}' AND DATE '{end}'),
+seed AS ({seed}),
+starts AS (
+  SELECT k, MIN(d) AS first_day FROM (
+    SELECT dim_iso_code AS k, DATE '{start}' AS d FROM seed
+    UNION ALL SELECT iso_code, date FROM rd) s
+  GROUP BY k),
+cal AS (
+  SELECT k, CAST(UNNEST(GENERATE_SERIES(first_day, DATE '{end}', INTERVAL 1 DAY)) AS DATE) AS d FROM starts),
+j AS (
+  SELECT cal.k, cal.d, rd.iso_code IS NOT NULL AS rep,
+         rd.total_cases, rd.total_deaths, rd.icu_patients, rd.total_tests, rd.reproduction_rate, rd.stringency_index,
+         s.m_total_cases AS s_cases, s.m_total_deaths AS s_deaths, s.m_total_icu_patients AS s_icu, s.m_total_tests AS s_tests,
+         s.m_reproduction_rate AS s_rr, s.m_stringency_index AS s_si, s.dim_iso_code IS NOT NULL AS in_seed
+  FROM cal LEFT JOIN rd ON rd.iso_code = cal.k AND rd.date = cal.d
+           LEFT JOIN seed s ON s.dim_iso_code = cal.k),
+run AS (
+  SELECT *,
+    CASE WHEN MAX(total_cases) OVER w IS NULL THEN s_cases WHEN s_cases IS NULL THEN MAX(total_cases) OVER w
+         ELSE GREATEST(s_cases, MAX(total_cases) OVER w) END AS t_cases,
+    CASE WHEN MAX(total_deaths) OVER w IS NULL THEN s_deaths WHEN s_deaths IS NULL THEN MAX(total_deaths) OVER w
+         ELSE GREATEST(s_deaths, MAX(total_deaths) OVER w) END AS t_deaths,
+    CASE WHEN MAX(icu_patients) OVER w IS NULL THEN s_icu WHEN s_icu IS NULL THEN MAX(icu_patients) OVER w
+         ELSE GREATEST(s_icu, MAX(icu_patients) OVER w) END AS t_icu,
+    CASE WHEN MAX(total_tests) OVER w IS NULL THEN s_tests WHEN s_tests IS NULL THEN MAX(total_tests) OVER w
+         ELSE GREATEST(s_tests, MAX(total_tests) OVER w) END AS t_tests,
+    COALESCE(LAST_VALUE(CASE WHEN rep THEN reproduction_rate END IGNORE NULLS) OVER w, s_rr) AS g_rr,
+    COALESCE(LAST_VALUE(CASE WHEN rep THEN stringency_index END IGNORE NULLS) OVER w, s_si) AS g_si,
+    ROW_NUMBER() OVER (PARTITION BY k ORDER BY d) AS rn
+  FROM j
+  WINDOW w AS (PARTITION BY k ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT k AS dim_iso_code, d AS dim_date,
+  t_cases AS m_total_cases, t_cases - COALESCE(CASE WHEN rn = 1 THEN s_cases ELSE LAG(t_cases) OVER o END, 0) AS m_new_cases,
+  t_deaths AS m_total_deaths, t_deaths - COALESCE(CASE WHEN rn = 1 THEN s_deaths ELSE LAG(t_deaths) OVER o END, 0) AS m_new_deaths,
+  t_icu AS m_total_icu_patients, t_icu - COALESCE(CASE WHEN rn = 1 THEN s_icu ELSE LAG(t_icu) OVER o END, 0) AS m_new_icu_patients,
+  t_tests AS m_total_tests, t_tests - COALESCE(CASE WHEN rn = 1 THEN s_tests ELSE LAG(t_tests) OVER o END, 0) AS m_new_tests,
+  CAST(g_rr AS FLOAT) AS m_reproduction_rate, CAST(g_si AS FLOAT) AS m_stringency_index
+FROM run
+WINDOW o AS (PARTITION BY k ORDER BY d)
+"""
+
+
+SILVER_CLEANSE_HISTORY = CLEANSED_READINGS
+
+SILVER_LOAD = f"SELECT * FROM ({CLEANSED_READINGS}) c WHERE date = DATE '2020-01-15'"
+
+ALLOWLIST_SEMI_JOIN = ALLOWED_READINGS
+
+CUMULATIVE_FACT_BACKFILL = backfill("2020-01-15", "2022-12-31", "2020-01-14")
+
+CUMULATIVE_FACT_FIRST_DAY = f"""
+SELECT iso_code AS dim_iso_code, date AS dim_date,
+       total_cases AS m_total_cases, total_cases AS m_new_cases, total_deaths AS m_total_deaths, total_deaths AS m_new_deaths,
+       icu_patients AS m_total_icu_patients, icu_patients AS m_new_icu_patients, total_tests AS m_total_tests, total_tests AS m_new_tests,
+       reproduction_rate AS m_reproduction_rate, stringency_index AS m_stringency_index
+FROM ({ALLOWED_READINGS}) a WHERE date = DATE '2020-01-01'
+"""
+
+GOLD_BUILD = f"""
+WITH t AS (SELECT * FROM ({ALLOWED_READINGS}) a WHERE date = DATE '2020-01-15'),
+y AS ({published_day('2020-01-14')})
+SELECT COALESCE(t.iso_code, y.dim_iso_code) AS dim_iso_code, DATE '2020-01-15' AS dim_date,
+  GREATEST(COALESCE(t.total_cases, y.m_total_cases), COALESCE(y.m_total_cases, t.total_cases)) AS m_total_cases,
+  GREATEST(COALESCE(t.total_cases, y.m_total_cases), COALESCE(y.m_total_cases, t.total_cases)) - COALESCE(y.m_total_cases, 0) AS m_new_cases,
+  GREATEST(COALESCE(t.total_deaths, y.m_total_deaths), COALESCE(y.m_total_deaths, t.total_deaths)) AS m_total_deaths,
+  GREATEST(COALESCE(t.total_deaths, y.m_total_deaths), COALESCE(y.m_total_deaths, t.total_deaths)) - COALESCE(y.m_total_deaths, 0) AS m_new_deaths,
+  GREATEST(COALESCE(t.icu_patients, y.m_total_icu_patients), COALESCE(y.m_total_icu_patients, t.icu_patients)) AS m_total_icu_patients,
+  GREATEST(COALESCE(t.icu_patients, y.m_total_icu_patients), COALESCE(y.m_total_icu_patients, t.icu_patients)) - COALESCE(y.m_total_icu_patients, 0) AS m_new_icu_patients,
+  GREATEST(COALESCE(t.total_tests, y.m_total_tests), COALESCE(y.m_total_tests, t.total_tests)) AS m_total_tests,
+  GREATEST(COALESCE(t.total_tests, y.m_total_tests), COALESCE(y.m_total_tests, t.total_tests)) - COALESCE(y.m_total_tests, 0) AS m_new_tests,
+  CASE WHEN t.iso_code IS NOT NULL THEN t.reproduction_rate ELSE y.m_reproduction_rate END AS m_reproduction_rate,
+  CASE WHEN t.iso_code IS NOT NULL THEN t.stringency_index ELSE y.m_stringency_index END AS m_stringency_index
+FROM t FULL OUTER JOIN y ON t.iso_code = y.dim_iso_code
+"""
+
+SNAPSHOT_ALIGN = f"""
+WITH t AS (SELECT DISTINCT iso_code FROM ({ALLOWED_READINGS}) a WHERE date = DATE '2020-01-15'),
+y AS (SELECT DISTINCT dim_iso_code FROM warehouse_facts WHERE dim_date = DATE '2020-01-14' AND dim_iso_code IS NOT NULL)
+SELECT COALESCE(t.iso_code, y.dim_iso_code) AS iso_code,
+       CASE WHEN t.iso_code IS NOT NULL AND y.dim_iso_code IS NOT NULL THEN 'continuing'
+            WHEN t.iso_code IS NOT NULL THEN 'new' ELSE 'absent' END AS status
+FROM t FULL OUTER JOIN y ON t.iso_code = y.dim_iso_code
+"""
