@@ -133,3 +133,304 @@ SELECT COALESCE(t.iso_code, y.dim_iso_code) AS iso_code,
             WHEN t.iso_code IS NOT NULL THEN 'new' ELSE 'absent' END AS status
 FROM t FULL OUTER JOIN y ON t.iso_code = y.dim_iso_code
 """
+
+# One snapshot per area and day: the greatest attribute tuple, NULL lowest.
+DAILY_SNAPSHOTS = """
+SELECT date, iso_code, continent, location, population, population_density, median_age, gdp_per_capita, life_expectancy
+FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY iso_code, date ORDER BY continent DESC NULLS LAST, location DESC NULLS LAST,
+         population DESC NULLS LAST, population_density DESC NULLS LAST, median_age DESC NULLS LAST,
+         gdp_per_capita DESC NULLS LAST, life_expectancy DESC NULLS LAST) AS rn
+  FROM country_snapshots WHERE iso_code IS NOT NULL AND date IS NOT NULL
+) r WHERE rn = 1
+"""
+
+CHANGE_FLAGS = f"""
+SELECT *, CASE WHEN LAG(date) OVER w IS NULL THEN 0
+  WHEN continent IS DISTINCT FROM LAG(continent) OVER w OR location IS DISTINCT FROM LAG(location) OVER w
+    OR population IS DISTINCT FROM LAG(population) OVER w OR population_density IS DISTINCT FROM LAG(population_density) OVER w
+    OR median_age IS DISTINCT FROM LAG(median_age) OVER w OR gdp_per_capita IS DISTINCT FROM LAG(gdp_per_capita) OVER w
+    OR life_expectancy IS DISTINCT FROM LAG(life_expectancy) OVER w THEN 1 ELSE 0 END AS change_flag
+FROM ({DAILY_SNAPSHOTS}) d
+WINDOW w AS (PARTITION BY iso_code ORDER BY date)
+"""
+
+STREAKS = f"""
+SELECT *, CAST(SUM(change_flag) OVER (PARTITION BY iso_code ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS streak_id
+FROM ({CHANGE_FLAGS}) f
+"""
+
+STREAK_VERSIONS = f"""
+SELECT iso_code, ANY_VALUE(continent) AS continent, ANY_VALUE(location) AS location, ANY_VALUE(population) AS population,
+       ANY_VALUE(population_density) AS population_density, ANY_VALUE(median_age) AS median_age,
+       ANY_VALUE(gdp_per_capita) AS gdp_per_capita, ANY_VALUE(life_expectancy) AS life_expectancy,
+       MIN(date) AS start_date, MAX(date) AS end_date, DATE '2023-01-01' AS current_year,
+       iso_code || '@' || CAST(MIN(date) AS VARCHAR) AS dim_country_scd_id
+FROM ({STREAKS}) s
+GROUP BY iso_code, streak_id
+"""
+
+SCD_BY_STREAK = STREAK_VERSIONS
+
+SCD_BY_VALUE = """
+SELECT iso_code, continent, location, population, population_density, median_age, gdp_per_capita, life_expectancy,
+       MIN(date) AS start_date, MAX(date) AS end_date, DATE '2023-01-01' AS current_year
+FROM country_snapshots
+GROUP BY iso_code, continent, location, population, population_density, median_age, gdp_per_capita, life_expectancy
+"""
+
+ATTRIBUTE_LAG = f"""
+SELECT iso_code, date, LAG(population) OVER w AS prev_population, LAG(population_density) OVER w AS prev_population_density,
+       LAG(median_age) OVER w AS prev_median_age, LAG(gdp_per_capita) OVER w AS prev_gdp_per_capita,
+       LAG(life_expectancy) OVER w AS prev_life_expectancy
+FROM ({DAILY_SNAPSHOTS}) d WINDOW w AS (PARTITION BY iso_code ORDER BY date)
+"""
+
+ATTRIBUTE_CHANGE_FLAGS = f"SELECT iso_code, date, change_flag FROM ({CHANGE_FLAGS}) f"
+
+ATTRIBUTE_STREAK_IDS = f"SELECT iso_code, date, streak_id FROM ({STREAKS}) s"
+
+DIMENSION_CHANGE_LOG = f"""
+WITH l AS (
+  SELECT *, LAG(date) OVER w AS pd, LAG(continent) OVER w AS p_continent, LAG(location) OVER w AS p_location,
+         LAG(population) OVER w AS p_population, LAG(population_density) OVER w AS p_population_density,
+         LAG(median_age) OVER w AS p_median_age, LAG(gdp_per_capita) OVER w AS p_gdp_per_capita,
+         LAG(life_expectancy) OVER w AS p_life_expectancy
+  FROM ({DAILY_SNAPSHOTS}) d WINDOW w AS (PARTITION BY iso_code ORDER BY date))
+SELECT iso_code, date, 'continent' AS column_name, p_continent AS old_text, continent AS new_text, CAST(NULL AS DOUBLE) AS old_number, CAST(NULL AS DOUBLE) AS new_number FROM l WHERE pd IS NOT NULL AND continent IS DISTINCT FROM p_continent
+UNION ALL SELECT iso_code, date, 'location', p_location, location, NULL, NULL FROM l WHERE pd IS NOT NULL AND location IS DISTINCT FROM p_location
+UNION ALL SELECT iso_code, date, 'population', NULL, NULL, p_population, population FROM l WHERE pd IS NOT NULL AND population IS DISTINCT FROM p_population
+UNION ALL SELECT iso_code, date, 'population_density', NULL, NULL, p_population_density, population_density FROM l WHERE pd IS NOT NULL AND population_density IS DISTINCT FROM p_population_density
+UNION ALL SELECT iso_code, date, 'median_age', NULL, NULL, p_median_age, median_age FROM l WHERE pd IS NOT NULL AND median_age IS DISTINCT FROM p_median_age
+UNION ALL SELECT iso_code, date, 'gdp_per_capita', NULL, NULL, p_gdp_per_capita, gdp_per_capita FROM l WHERE pd IS NOT NULL AND gdp_per_capita IS DISTINCT FROM p_gdp_per_capita
+UNION ALL SELECT iso_code, date, 'life_expectancy', NULL, NULL, p_life_expectancy, life_expectancy FROM l WHERE pd IS NOT NULL AND life_expectancy IS DISTINCT FROM p_life_expectancy
+"""
+
+DIMENSION_AS_OF = f"""
+SELECT iso_code, continent, location, population, population_density, median_age, gdp_per_capita, life_expectancy, start_date
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY iso_code ORDER BY start_date DESC) AS rn
+      FROM ({STREAK_VERSIONS}) v WHERE start_date <= DATE '2021-06-30') r WHERE rn = 1
+"""
+
+DIMENSION_CURRENT = f"""
+SELECT iso_code, continent, location, population, population_density, median_age, gdp_per_capita, life_expectancy, start_date, end_date
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY iso_code ORDER BY start_date DESC) AS rn FROM ({STREAK_VERSIONS}) v) r WHERE rn = 1
+"""
+
+# Facts with the version in force: the latest start on or before the fact day.
+FACTS_WITH_VERSION = f"""
+SELECT f.*, (SELECT MAX(v.start_date) FROM ({STREAK_VERSIONS}) v WHERE v.iso_code = f.dim_iso_code AND v.start_date <= f.dim_date) AS version_start_date
+FROM ({CUMULATIVE_FACT_BACKFILL}) f
+"""
+
+FACT_DIMENSION_LOOKUP = f"""
+SELECT fv.*, CASE WHEN version_start_date IS NULL THEN NULL ELSE dim_iso_code || '@' || CAST(version_start_date AS VARCHAR) END AS dim_iso_code_id
+FROM ({FACTS_WITH_VERSION}) fv
+"""
+
+DIMENSION_OVERLAP_CHECK = f"""
+WITH v AS (SELECT * FROM ({SCD_BY_VALUE}) s WHERE iso_code IS NOT NULL AND start_date IS NOT NULL),
+n AS (SELECT iso_code, COUNT(*) AS versions FROM v GROUP BY iso_code),
+p AS (SELECT a.iso_code, COUNT(*) AS pairs FROM v a JOIN v b ON a.iso_code = b.iso_code
+      AND (a.start_date, a.end_date, a.continent, a.location, a.population, a.population_density, a.median_age, a.gdp_per_capita, a.life_expectancy)
+        < (b.start_date, b.end_date, b.continent, b.location, b.population, b.population_density, b.median_age, b.gdp_per_capita, b.life_expectancy)
+      AND a.start_date <= b.end_date AND b.start_date <= a.end_date GROUP BY a.iso_code)
+SELECT n.iso_code, n.versions, COALESCE(p.pairs, 0) AS overlapping_pairs FROM n LEFT JOIN p ON n.iso_code = p.iso_code
+"""
+
+FACTS_WITH_ATTRIBUTES = f"""
+SELECT fv.*, v.continent, v.population
+FROM ({FACTS_WITH_VERSION}) fv
+LEFT JOIN ({STREAK_VERSIONS}) v ON v.iso_code = fv.dim_iso_code AND v.start_date = fv.version_start_date
+"""
+
+MONTHLY_CONTINENT_SUMMARY = f"""
+WITH f AS (SELECT CAST(DATE_TRUNC('month', dim_date) AS DATE) AS month, continent, dim_iso_code, m_new_cases, m_new_deaths
+           FROM ({FACTS_WITH_ATTRIBUTES}) x)
+SELECT month, 'continent' AS scope, continent, SUM(m_new_cases) AS new_cases, SUM(m_new_deaths) AS new_deaths,
+       COUNT(DISTINCT dim_iso_code) AS areas FROM f GROUP BY month, continent
+UNION ALL
+SELECT month, 'all', NULL, SUM(m_new_cases), SUM(m_new_deaths), COUNT(DISTINCT dim_iso_code) FROM f GROUP BY month
+"""
+
+NEW_CASES_PIVOT_BY_CONTINENT = f"""
+WITH f AS (SELECT CAST(DATE_TRUNC('month', dim_date) AS DATE) AS month, LOWER(TRIM(continent)) AS c, m_new_cases
+           FROM ({FACTS_WITH_ATTRIBUTES}) x)
+SELECT month,
+  COALESCE(SUM(m_new_cases) FILTER (WHERE c = 'africa'), 0) AS africa,
+  COALESCE(SUM(m_new_cases) FILTER (WHERE c = 'asia'), 0) AS asia,
+  COALESCE(SUM(m_new_cases) FILTER (WHERE c = 'europe'), 0) AS europe,
+  COALESCE(SUM(m_new_cases) FILTER (WHERE c = 'north america'), 0) AS north_america,
+  COALESCE(SUM(m_new_cases) FILTER (WHERE c = 'south america'), 0) AS south_america,
+  COALESCE(SUM(m_new_cases) FILTER (WHERE c = 'oceania'), 0) AS oceania,
+  COALESCE(SUM(m_new_cases) FILTER (WHERE c IS NULL OR c NOT IN ('africa','asia','europe','north america','south america','oceania')), 0) AS other
+FROM f GROUP BY month
+"""
+
+CASES_PER_MILLION = f"""
+SELECT dim_iso_code, dim_date, m_total_cases / population * 1000000 AS cases_per_million,
+       m_total_deaths / population * 1000000 AS deaths_per_million
+FROM ({FACTS_WITH_ATTRIBUTES}) x WHERE population > 0
+"""
+
+TOP10_AREAS_DAILY_NEW_CASES = f"""
+SELECT dim_date, CAST(rk AS INTEGER) AS rank, dim_iso_code, m_new_cases FROM (
+  SELECT dim_date, dim_iso_code, m_new_cases,
+         ROW_NUMBER() OVER (PARTITION BY dim_date ORDER BY m_new_cases DESC, dim_iso_code ASC) AS rk
+  FROM ({CUMULATIVE_FACT_BACKFILL}) f WHERE m_new_cases IS NOT NULL) r WHERE rk <= 10
+"""
+
+CASE_FATALITY_RATIO = f"""
+SELECT dim_iso_code, m_total_cases, m_total_deaths,
+       CASE WHEN m_total_cases > 0 AND m_total_deaths IS NOT NULL THEN m_total_deaths / m_total_cases END AS cfr
+FROM ({CUMULATIVE_FACT_BACKFILL}) f WHERE dim_date = DATE '2022-12-31'
+"""
+
+TEST_POSITIVITY_7DAY = f"""
+SELECT dim_iso_code, dim_date,
+  CASE WHEN SUM(m_new_tests) OVER w > 0 THEN SUM(m_new_cases) OVER w / SUM(m_new_tests) OVER w END AS positivity
+FROM ({CUMULATIVE_FACT_BACKFILL}) f
+WINDOW w AS (PARTITION BY dim_iso_code ORDER BY dim_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+"""
+
+ROLLING_7DAY_NEW_CASES = f"""
+SELECT dim_iso_code, dim_date, AVG(m_new_cases) OVER w AS new_cases_7d_avg, CAST(COUNT(*) OVER w AS INTEGER) AS days_in_window
+FROM ({CUMULATIVE_FACT_BACKFILL}) f
+WINDOW w AS (PARTITION BY dim_iso_code ORDER BY dim_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+"""
+
+WEEKLY_NEW_CASES = f"""
+SELECT dim_iso_code, CAST(DATE_TRUNC('week', dim_date) AS DATE) AS week_start, SUM(m_new_cases) AS new_cases,
+       SUM(m_new_deaths) AS new_deaths, CAST(COUNT(*) AS INTEGER) AS days
+FROM ({CUMULATIVE_FACT_BACKFILL}) f GROUP BY 1, 2
+"""
+
+PEAK_DAY_PER_AREA = f"""
+SELECT dim_iso_code, dim_date AS peak_date, m_new_cases AS peak_new_cases FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY dim_iso_code ORDER BY m_new_cases DESC, dim_date ASC) AS rn
+  FROM ({CUMULATIVE_FACT_BACKFILL}) f WHERE m_new_cases IS NOT NULL) r WHERE rn = 1
+"""
+
+FIRST_CASE_DAY = f"""
+SELECT dim_iso_code, dim_date AS first_date, m_total_cases AS first_total FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY dim_iso_code ORDER BY dim_date) AS rn
+  FROM ({CUMULATIVE_FACT_BACKFILL}) f WHERE m_total_cases > 0) r WHERE rn = 1
+"""
+
+DOUBLING_TIME = f"""
+WITH f AS ({CUMULATIVE_FACT_BACKFILL})
+SELECT a.dim_iso_code, a.dim_date,
+  CAST(CASE WHEN a.m_total_cases > 0 THEN a.dim_date - (
+     SELECT MAX(b.dim_date) FROM f b WHERE b.dim_iso_code = a.dim_iso_code AND b.dim_date < a.dim_date
+       AND b.m_total_cases <= a.m_total_cases / 2) END AS INTEGER) AS doubling_days
+FROM f a
+"""
+
+DAILY_GLOBAL_TOTALS = f"""
+SELECT dim_date, COUNT(*) AS areas, SUM(m_total_cases) AS total_cases, SUM(m_new_cases) AS new_cases,
+       SUM(m_total_deaths) AS total_deaths, SUM(m_new_deaths) AS new_deaths
+FROM ({CUMULATIVE_FACT_BACKFILL}) f GROUP BY dim_date
+"""
+
+LATEST_AREA_SUMMARY = f"""
+WITH last AS (SELECT dim_iso_code, m_total_cases, m_total_deaths FROM ({CUMULATIVE_FACT_BACKFILL}) f WHERE dim_date = DATE '2022-12-31'),
+cur AS ({DIMENSION_CURRENT}),
+rd AS (SELECT iso_code, MAX(date) AS last_reading FROM ({ALLOWED_READINGS}) a
+       WHERE date BETWEEN DATE '2020-01-15' AND DATE '2022-12-31' GROUP BY iso_code)
+SELECT last.dim_iso_code, cur.continent, cur.location, cur.population, last.m_total_cases, last.m_total_deaths, rd.last_reading,
+       CASE WHEN cur.population > 0 THEN last.m_total_cases / cur.population * 1000000 END AS cases_per_million
+FROM last LEFT JOIN cur ON cur.iso_code = last.dim_iso_code LEFT JOIN rd ON rd.iso_code = last.dim_iso_code
+"""
+
+REPRODUCTION_RATE_MONTHLY_STATS = f"""
+SELECT iso_code, CAST(DATE_TRUNC('month', date) AS DATE) AS month, COUNT(*) AS readings,
+       AVG(CAST(reproduction_rate AS DOUBLE)) AS avg_rate, MIN(CAST(reproduction_rate AS DOUBLE)) AS min_rate,
+       MAX(CAST(reproduction_rate AS DOUBLE)) AS max_rate
+FROM ({CLEANSED_READINGS}) c WHERE iso_code IS NOT NULL GROUP BY 1, 2
+"""
+
+STRINGENCY_CHANGE_EVENTS = f"""
+WITH l AS (SELECT iso_code, date, LAG(date) OVER w IS NOT NULL AND stringency_index IS DISTINCT FROM LAG(stringency_index) OVER w AS ch
+           FROM ({CLEANSED_READINGS}) c WHERE iso_code IS NOT NULL WINDOW w AS (PARTITION BY iso_code ORDER BY date))
+SELECT iso_code, COUNT(*) AS readings, COUNT(*) FILTER (WHERE ch) AS changes,
+       MIN(date) FILTER (WHERE ch) AS first_change, MAX(date) FILTER (WHERE ch) AS last_change
+FROM l GROUP BY iso_code
+"""
+
+REPORTING_GAPS = f"""
+SELECT iso_code, a + 1 AS gap_start, b - 1 AS gap_end, CAST(b - a - 1 AS INTEGER) AS gap_days FROM (
+  SELECT iso_code, date AS a, LEAD(date) OVER (PARTITION BY iso_code ORDER BY date) AS b
+  FROM ({CLEANSED_READINGS}) c WHERE iso_code IS NOT NULL) p WHERE b - a > 1
+"""
+
+STALE_AREAS = f"""
+WITH codes AS (SELECT DISTINCT iso_code FROM allowed_codes WHERE iso_code IS NOT NULL),
+last AS (SELECT iso_code, MAX(date) AS last_date FROM ({CLEANSED_READINGS}) c WHERE date <= DATE '2022-12-31' GROUP BY iso_code)
+SELECT codes.iso_code, last.last_date, CAST(DATE '2022-12-31' - last.last_date AS INTEGER) AS days_since
+FROM codes LEFT JOIN last ON last.iso_code = codes.iso_code
+WHERE last.last_date IS NULL OR last.last_date < DATE '2022-12-31' - 13
+"""
+
+ALLOWLIST_COVERAGE = """
+WITH l AS (SELECT iso_code, COUNT(*) AS n FROM allowed_codes WHERE iso_code IS NOT NULL GROUP BY 1),
+o AS (SELECT iso_code, COUNT(*) AS n FROM observations WHERE iso_code IS NOT NULL GROUP BY 1)
+SELECT COALESCE(l.iso_code, o.iso_code) AS iso_code, COALESCE(l.n, 0) AS listed_times, COALESCE(o.n, 0) AS observed_rows,
+       CASE WHEN l.n IS NOT NULL AND o.n IS NOT NULL THEN 'both' WHEN l.n IS NOT NULL THEN 'listed_only' ELSE 'observed_only' END AS category
+FROM l FULL OUTER JOIN o ON l.iso_code = o.iso_code
+"""
+
+REPORTING_CADENCE = f"""
+WITH r AS (SELECT iso_code, date, date - LAG(date) OVER (PARTITION BY iso_code ORDER BY date) AS gap
+           FROM ({CLEANSED_READINGS}) c WHERE iso_code IS NOT NULL),
+g AS (SELECT iso_code, gap, COUNT(*) AS n FROM r WHERE gap IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT iso_code, gap FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY iso_code ORDER BY n DESC, gap ASC) AS rn FROM g) x WHERE rn = 1),
+s AS (SELECT iso_code, COUNT(*) AS readings, MIN(date) AS first_date, MAX(date) AS last_date FROM r GROUP BY 1)
+SELECT s.iso_code, s.readings, s.first_date, s.last_date, s.readings / (s.last_date - s.first_date + 1) AS coverage,
+       CAST(t.gap AS INTEGER) AS typical_gap
+FROM s LEFT JOIN t ON s.iso_code = t.iso_code
+"""
+
+LATE_ROW_REPORT = """
+WITH r AS (SELECT iso_code, date, loaded_at, loaded_at > CAST(date + 3 AS TIMESTAMP) AT TIME ZONE 'UTC' AS late
+           FROM observations WHERE iso_code IS NOT NULL AND date IS NOT NULL)
+SELECT iso_code, COUNT(*) FILTER (WHERE late) AS late_rows, COUNT(*) AS rows,
+       CAST(MAX(CAST(timezone('UTC', loaded_at) AS DATE) - date) FILTER (WHERE late) AS INTEGER) AS max_delay_days
+FROM r GROUP BY iso_code HAVING COUNT(*) FILTER (WHERE late) > 0
+"""
+
+DUPLICATE_REPORT_SUMMARY = """
+WITH d AS (SELECT iso_code, date, COUNT(*) AS n,
+  COUNT(DISTINCT (total_cases, total_deaths, total_tests, icu_patients, reproduction_rate, stringency_index)) AS v
+  FROM observations WHERE iso_code IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2)
+SELECT iso_code, SUM(n) AS rows, COUNT(*) AS days, SUM(n) - COUNT(*) AS surplus_rows, COUNT(*) FILTER (WHERE v > 1) AS revised_days
+FROM d GROUP BY iso_code
+"""
+
+WAREHOUSE_INTEGRITY_REPORT = """
+WITH d AS (SELECT dim_iso_code, dim_date, COUNT(*) AS n, COUNT(DISTINCT (m_total_cases, m_new_cases, m_total_deaths, m_new_deaths,
+  m_total_icu_patients, m_new_icu_patients, m_total_tests, m_new_tests, m_reproduction_rate, m_stringency_index)) AS v
+  FROM warehouse_facts WHERE dim_iso_code IS NOT NULL AND dim_date IS NOT NULL GROUP BY 1, 2)
+SELECT dim_iso_code, MIN(dim_date) AS first_date, MAX(dim_date) AS last_date, COUNT(*) AS days,
+       MAX(dim_date) - MIN(dim_date) + 1 - COUNT(*) AS missing_days, SUM(n) - COUNT(*) AS surplus_rows,
+       COUNT(*) FILTER (WHERE v > 1) AS conflicting_days
+FROM d GROUP BY dim_iso_code
+"""
+
+SOURCE_COLUMN_PROFILE = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, COUNT(*) AS rows, COUNT(*) - COUNT({c}) AS nulls, COUNT(DISTINCT {c}) AS distinct_values,
+       MIN(CAST({c} AS DOUBLE)) AS min_value, MAX(CAST({c} AS DOUBLE)) AS max_value, AVG(CAST({c} AS DOUBLE)) AS mean_value
+FROM observations"""
+    for c in ("icu_patients", "stringency_index", "reproduction_rate", "total_cases", "total_deaths", "total_tests", "new_cases", "new_deaths")
+)
+
+KEY_VARIANT_REPORT = """
+WITH o AS (SELECT iso_code, COUNT(*) AS n FROM observations WHERE iso_code IS NOT NULL GROUP BY 1),
+l AS (SELECT iso_code, COUNT(*) AS n FROM allowed_codes WHERE iso_code IS NOT NULL GROUP BY 1),
+c AS (SELECT COALESCE(o.iso_code, l.iso_code) AS raw_code, COALESCE(o.n, 0) AS observed_rows, COALESCE(l.n, 0) AS listed_rows
+      FROM o FULL OUTER JOIN l ON o.iso_code = l.iso_code),
+n AS (SELECT *, UPPER(REGEXP_REPLACE(raw_code, '^\\s+|\\s+$', '', 'g')) AS normalized_code FROM c)
+SELECT raw_code, normalized_code, observed_rows, listed_rows FROM n
+WHERE normalized_code IN (SELECT normalized_code FROM n GROUP BY 1 HAVING COUNT(*) > 1)
+"""
+
+HIGH_WATER_MARK = "SELECT MAX(date) AS mark, COUNT(*) AS rows FROM observations"

@@ -187,26 +187,27 @@ def attach_versions(
 def dimension_change_log(daily: DataFrame, key: str = KEY, day: str = DAY, text_attributes: Sequence[str] = TEXT_ATTRIBUTES, numeric_attributes: Sequence[str] = NUMERIC_ATTRIBUTES) -> DataFrame:
     """One row per attribute that changed (null-safely) between consecutive snapshots of an area."""
     w = _area_order(key, day)
-    has_prev = F.lag(F.lit(1)).over(w).isNotNull()
+    attributes = list(text_attributes) + list(numeric_attributes)
+    lagged = daily.select(
+        key, day, *attributes, F.lag(F.lit(1)).over(w).isNotNull().alias("_has_prev"),
+        *[F.lag(a).over(w).alias(f"_prev_{a}") for a in attributes],
+    )
+    no_text = F.lit(None).cast("string")
+    no_number = F.lit(None).cast("double")
     entries = []
-    for a in text_attributes:
-        prev = F.lag(a).over(w)
+    for a in attributes:
+        old, new = F.col(f"_prev_{a}"), F.col(a)
+        text = a in text_attributes
         entries.append(F.struct(
-            F.lit(a).alias("column_name"), prev.cast("string").alias("old_text"), F.col(a).cast("string").alias("new_text"),
-            F.lit(None).cast("double").alias("old_number"), F.lit(None).cast("double").alias("new_number"),
-            (~F.col(a).eqNullSafe(prev)).alias("changed"),
+            F.lit(a).alias("column_name"),
+            (old.cast("string") if text else no_text).alias("old_text"),
+            (new.cast("string") if text else no_text).alias("new_text"),
+            (no_number if text else old.cast("double")).alias("old_number"),
+            (no_number if text else new.cast("double")).alias("new_number"),
+            (~new.eqNullSafe(old)).alias("changed"),
         ))
-    for a in numeric_attributes:
-        prev = F.lag(a).over(w)
-        entries.append(F.struct(
-            F.lit(a).alias("column_name"), F.lit(None).cast("string").alias("old_text"), F.lit(None).cast("string").alias("new_text"),
-            prev.cast("double").alias("old_number"), F.col(a).cast("double").alias("new_number"),
-            (~F.col(a).eqNullSafe(prev)).alias("changed"),
-        ))
-    exploded = daily.select(key, day, has_prev.alias("_has_prev"), F.inline(F.array(*entries)))
-    return exploded.where(F.col("_has_prev") & F.col("changed")).select(
-        key, day, "column_name", "old_text", "new_text", "old_number", "new_number"
-    )
+    exploded = lagged.where(F.col("_has_prev")).select(key, day, F.inline(F.array(*entries)))
+    return exploded.where(F.col("changed")).select(key, day, "column_name", "old_text", "new_text", "old_number", "new_number")
 
 
 def overlapping_version_pairs(versions: DataFrame, key: str = KEY, start: str = "start_date", end: str = "end_date") -> DataFrame:
