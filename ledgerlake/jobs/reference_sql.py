@@ -434,3 +434,67 @@ WHERE normalized_code IN (SELECT normalized_code FROM n GROUP BY 1 HAVING COUNT(
 """
 
 HIGH_WATER_MARK = "SELECT MAX(date) AS mark, COUNT(*) AS rows FROM observations"
+
+
+def _checks(kind: str) -> str:
+    parts = []
+    if kind == "not_empty":
+        for t in ("observations", "allowed_codes", "country_snapshots", "warehouse_facts"):
+            parts.append(f"SELECT '{t}' AS table_name, 'not_empty' AS check_name, '' AS column_names, "
+                         f"CASE WHEN COUNT(*) = 0 THEN 1 ELSE 0 END AS violations FROM {t}")
+    if kind == "not_null":
+        for t, cols in (("observations", ("iso_code", "date", "total_cases", "total_deaths")), ("allowed_codes", ("iso_code",)),
+                        ("country_snapshots", ("iso_code", "continent", "location")),
+                        ("warehouse_facts", ("dim_iso_code", "dim_date", "m_total_cases", "m_total_deaths"))):
+            for c in cols:
+                parts.append(f"SELECT '{t}' AS table_name, 'not_null' AS check_name, '{c}' AS column_names, COUNT(*) - COUNT({c}) AS violations FROM {t}")
+    if kind == "unique":
+        for t, cols in (("observations", "iso_code,date"), ("allowed_codes", "iso_code"), ("country_snapshots", "iso_code,date"),
+                        ("warehouse_facts", "dim_date,dim_iso_code")):
+            parts.append(f"SELECT '{t}' AS table_name, 'unique' AS check_name, '{cols}' AS column_names, (SELECT COUNT(*) FROM {t}) - (SELECT COUNT(*) FROM (SELECT DISTINCT {cols} FROM {t}) d) AS violations")
+    if kind == "foreign_key":
+        for t, c in (("observations", "iso_code"), ("country_snapshots", "iso_code"), ("warehouse_facts", "dim_iso_code")):
+            parts.append(f"SELECT '{t}' AS table_name, 'foreign_key' AS check_name, '{c}->allowed_codes.iso_code' AS column_names, COUNT(*) AS violations FROM "
+                         f"(SELECT DISTINCT {c} AS v FROM {t} EXCEPT SELECT iso_code FROM allowed_codes) m")
+    if kind == "range":
+        for t, c, lo, hi in (("observations", "total_cases", 0, None), ("observations", "total_deaths", 0, None),
+                             ("observations", "total_tests", 0, None), ("observations", "reproduction_rate", 0, None),
+                             ("observations", "stringency_index", 0, 100), ("country_snapshots", "median_age", 0, 100),
+                             ("warehouse_facts", "m_new_cases", 0, None), ("warehouse_facts", "m_new_deaths", 0, None),
+                             ("warehouse_facts", "m_total_cases", 0, None), ("warehouse_facts", "m_total_deaths", 0, None)):
+            cond = f"CAST({c} AS DOUBLE) < {lo}" + (f" OR CAST({c} AS DOUBLE) > {hi}" if hi is not None else "")
+            parts.append(f"SELECT '{t}' AS table_name, 'range' AS check_name, '{c}' AS column_names, COUNT(*) FILTER (WHERE {cond}) AS violations FROM {t}")
+    body = " UNION ALL ".join(parts)
+    return f"SELECT table_name, check_name, column_names, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM ({body}) r"
+
+
+CHECK_NOT_EMPTY = _checks("not_empty")
+CHECK_NOT_NULL = _checks("not_null")
+CHECK_UNIQUE = _checks("unique")
+CHECK_FOREIGN_KEY = _checks("foreign_key")
+CHECK_RANGE = _checks("range")
+QUALITY_SUITE = " UNION ALL ".join(_checks(k) for k in ("not_empty", "not_null", "unique", "foreign_key", "range"))
+
+KEY_DIFFERENCE = "SELECT iso_code FROM observations EXCEPT SELECT iso_code FROM allowed_codes"
+
+BOOTSTRAP_INGEST = "SELECT * FROM observations"
+
+ALLOWLIST_SNAPSHOT_REFRESH = "SELECT * FROM allowed_codes"
+
+SOURCE_DAY_EXTRACT = "SELECT * FROM observations WHERE date = DATE '2020-01-15'"
+
+BRONZE_MERGE_LATEST = """
+SELECT obs_id, iso_code, date, icu_patients, stringency_index, reproduction_rate, total_cases, total_deaths, total_tests,
+       new_cases, new_deaths, location, loaded_at, source_note
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY iso_code, date ORDER BY loaded_at DESC, obs_id DESC) AS rn
+      FROM observations WHERE iso_code IS NOT NULL AND date IS NOT NULL) r WHERE rn = 1
+"""
+
+OBSERVATION_QUARANTINE = """
+SELECT obs_id, iso_code, date,
+  CASE WHEN iso_code IS NULL THEN 'null_iso_code' WHEN date IS NULL THEN 'null_date'
+       WHEN iso_code <> REGEXP_REPLACE(iso_code, '^\\s+|\\s+$', '', 'g') THEN 'untrimmed_code'
+       WHEN total_cases < 0 OR total_deaths < 0 OR total_tests < 0 THEN 'negative_total'
+       WHEN reproduction_rate < 0 THEN 'negative_rate' END AS reason
+FROM observations
+"""
