@@ -498,3 +498,58 @@ SELECT obs_id, iso_code, date,
        WHEN reproduction_rate < 0 THEN 'negative_rate' END AS reason
 FROM observations
 """
+
+FACT_CSV_EXPORT = f"SELECT * FROM ({CUMULATIVE_FACT_BACKFILL}) f WHERE dim_date BETWEEN DATE '2021-01-01' AND DATE '2021-01-31'"
+
+
+GOLD_QUALITY_GATE = f"""
+WITH v AS ({STREAK_VERSIONS}),
+g AS ({GOLD_BUILD}),
+f AS (SELECT g.*, (SELECT v.dim_country_scd_id FROM v WHERE v.iso_code = g.dim_iso_code AND v.start_date <= g.dim_date
+                   ORDER BY v.start_date DESC LIMIT 1) AS dim_iso_code_id FROM g),
+r AS (
+  SELECT 'fact' AS table_name, 'not_empty' AS check_name, '' AS column_names, CASE WHEN COUNT(*) = 0 THEN 1 ELSE 0 END AS violations FROM f
+  UNION ALL SELECT 'fact', 'not_null', 'dim_iso_code', COUNT(*) - COUNT(dim_iso_code) FROM f
+  UNION ALL SELECT 'fact', 'not_null', 'dim_iso_code_id', COUNT(*) - COUNT(dim_iso_code_id) FROM f
+  UNION ALL SELECT 'fact', 'not_null', 'dim_date', COUNT(*) - COUNT(dim_date) FROM f
+  UNION ALL SELECT 'fact', 'not_null', 'm_total_cases', COUNT(*) - COUNT(m_total_cases) FROM f
+  UNION ALL SELECT 'fact', 'not_null', 'm_total_deaths', COUNT(*) - COUNT(m_total_deaths) FROM f
+  UNION ALL SELECT 'fact', 'unique', 'dim_date,dim_iso_code', (SELECT COUNT(*) FROM f) - (SELECT COUNT(*) FROM (SELECT DISTINCT dim_date, dim_iso_code FROM f) d)
+  UNION ALL SELECT 'fact', 'foreign_key', 'dim_iso_code_id->dimension.dim_country_scd_id', COUNT(*)
+            FROM (SELECT DISTINCT dim_iso_code_id FROM f EXCEPT SELECT dim_country_scd_id FROM v) m
+  UNION ALL SELECT 'fact', 'range', 'm_new_cases', COUNT(*) FILTER (WHERE m_new_cases < 0) FROM f
+  UNION ALL SELECT 'fact', 'range', 'm_new_deaths', COUNT(*) FILTER (WHERE m_new_deaths < 0) FROM f
+  UNION ALL SELECT 'fact', 'range', 'm_total_cases', COUNT(*) FILTER (WHERE m_total_cases < 0) FROM f
+  UNION ALL SELECT 'fact', 'range', 'm_total_deaths', COUNT(*) FILTER (WHERE m_total_deaths < 0) FROM f
+  UNION ALL SELECT 'dimension', 'not_empty', '', CASE WHEN COUNT(*) = 0 THEN 1 ELSE 0 END FROM v
+  UNION ALL SELECT 'dimension', 'not_null', 'iso_code', COUNT(*) - COUNT(iso_code) FROM v
+  UNION ALL SELECT 'dimension', 'not_null', 'continent', COUNT(*) - COUNT(continent) FROM v
+  UNION ALL SELECT 'dimension', 'not_null', 'location', COUNT(*) - COUNT(location) FROM v
+  UNION ALL SELECT 'dimension', 'unique', 'iso_code,start_date', (SELECT COUNT(*) FROM v) - (SELECT COUNT(*) FROM (SELECT DISTINCT iso_code, start_date FROM v) d)
+  UNION ALL SELECT 'dimension', 'range', 'median_age', COUNT(*) FILTER (WHERE median_age < 0 OR median_age > 100) FROM v)
+SELECT table_name, check_name, column_names, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM r
+"""
+
+STREAMING_BRONZE_APPEND = "SELECT * FROM observations"
+
+STREAMING_LATEST_READING_UPSERT = BRONZE_MERGE_LATEST
+
+STREAMING_LATE_ROW_QUARANTINE = """
+SELECT obs_id, iso_code, date, loaded_at,
+       CASE WHEN date IS NULL THEN 'null_date' ELSE 'too_late' END AS reason
+FROM observations
+WHERE date IS NULL OR loaded_at >= CAST(date + 31 AS TIMESTAMP) AT TIME ZONE 'UTC'
+"""
+
+STREAMING_DAILY_REPORT_COUNTS = """
+SELECT date, COUNT(*) AS reports, COUNT(DISTINCT iso_code) AS areas
+FROM observations
+WHERE date IS NOT NULL AND loaded_at < CAST(date + 31 AS TIMESTAMP) AT TIME ZONE 'UTC'
+GROUP BY date
+"""
+
+STREAMING_HOURLY_LOAD_VOLUME = """
+SELECT timezone('UTC', date_trunc('hour', loaded_at)) AS window_start, COUNT(*) AS rows, COUNT(DISTINCT iso_code) AS areas
+FROM observations GROUP BY 1
+"""
+STREAMING_RUNNING_TOTALS = CUMULATIVE_FACT_BACKFILL
