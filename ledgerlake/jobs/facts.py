@@ -70,15 +70,6 @@ def backfill_resume(
     return lake.read_parquet(spark, fact_path, FACT).where(F.col("dim_date") >= F.lit(first)).select(*FACT.fieldNames())
 
 
-def backfill_resume_from_published(
-    spark: SparkSession, tables_dir: str, stop_after: dt.date = dt.date(2020, 12, 31), end: dt.date = LAST_DAY
-) -> DataFrame:
-    """A backfill that stopped after ``stop_after`` is resumed from its own written days."""
-    path = work_dir(spark, "fact-resume")
-    lake.overwrite_partitions(backfilled_facts(spark, tables_dir, RUN_DAY, stop_after), path, "dim_date")
-    return backfill_resume(spark, tables_dir, path, RUN_DAY, end)
-
-
 def fact_vs_warehouse_reconciliation(
     spark: SparkSession, tables_dir: str, start: dt.date = FIRST_DAY, end: dt.date = dt.date(2020, 1, 14)
 ) -> DataFrame:

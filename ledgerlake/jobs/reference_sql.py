@@ -553,3 +553,42 @@ SELECT timezone('UTC', date_trunc('hour', loaded_at)) AS window_start, COUNT(*)
 FROM observations GROUP BY 1
 """
 STREAMING_RUNNING_TOTALS = CUMULATIVE_FACT_BACKFILL
+
+FACT_VS_WAREHOUSE_RECONCILIATION = f"""
+WITH r AS ({backfill("2020-01-01", "2020-01-14", None)}),
+w AS (SELECT dim_iso_code, dim_date, MAX(m_total_cases) AS m_total_cases, MAX(m_total_deaths) AS m_total_deaths
+      FROM warehouse_facts WHERE dim_iso_code IS NOT NULL AND dim_date BETWEEN DATE '2020-01-01' AND DATE '2020-01-14'
+      GROUP BY 1, 2)
+SELECT COALESCE(r.dim_iso_code, w.dim_iso_code) AS iso_code, COALESCE(r.dim_date, w.dim_date) AS dim_date,
+       w.dim_iso_code IS NOT NULL AS in_warehouse, r.dim_iso_code IS NOT NULL AS in_recomputed,
+       r.m_total_cases - w.m_total_cases AS diff_total_cases, r.m_total_deaths - w.m_total_deaths AS diff_total_deaths
+FROM r FULL OUTER JOIN w ON r.dim_iso_code = w.dim_iso_code AND r.dim_date = w.dim_date
+"""
+
+DOWNWARD_REVISION_AUDIT = f"""
+WITH f AS ({CUMULATIVE_FACT_BACKFILL}),
+prev AS (SELECT dim_iso_code, dim_date + 1 AS d, m_total_cases, m_total_deaths, m_total_icu_patients, m_total_tests FROM f
+         UNION ALL SELECT dim_iso_code, DATE '2020-01-15', m_total_cases, m_total_deaths, m_total_icu_patients, m_total_tests
+         FROM ({published_day('2020-01-14')}) s),
+rd AS (SELECT * FROM ({ALLOWED_READINGS}) a WHERE date BETWEEN DATE '2020-01-15' AND DATE '2022-12-31'),
+j AS (SELECT rd.*, p.m_total_cases AS k_cases, p.m_total_deaths AS k_deaths, p.m_total_icu_patients AS k_icu, p.m_total_tests AS k_tests
+      FROM rd JOIN prev p ON p.dim_iso_code = rd.iso_code AND p.d = rd.date)
+SELECT iso_code, date, 'total_cases' AS column_name, total_cases AS reported, k_cases AS kept FROM j WHERE total_cases < k_cases
+UNION ALL SELECT iso_code, date, 'total_deaths', total_deaths, k_deaths FROM j WHERE total_deaths < k_deaths
+UNION ALL SELECT iso_code, date, 'icu_patients', icu_patients, k_icu FROM j WHERE icu_patients < k_icu
+UNION ALL SELECT iso_code, date, 'total_tests', total_tests, k_tests FROM j WHERE total_tests < k_tests
+"""
+
+DAILY_REPORTING_STATUS = f"""
+WITH f AS ({CUMULATIVE_FACT_BACKFILL}),
+rd AS (SELECT iso_code, date FROM ({ALLOWED_READINGS}) a),
+seed AS (SELECT DISTINCT dim_iso_code FROM warehouse_facts WHERE dim_date = DATE '2020-01-14' AND dim_iso_code IS NOT NULL),
+firsts AS (SELECT dim_iso_code, MIN(dim_date) AS first_day FROM f GROUP BY 1),
+x AS (SELECT f.dim_date, rd.iso_code IS NOT NULL AS rep,
+             f.dim_date = firsts.first_day AND f.dim_iso_code NOT IN (SELECT dim_iso_code FROM seed) AS is_new
+      FROM f LEFT JOIN rd ON rd.iso_code = f.dim_iso_code AND rd.date = f.dim_date
+             JOIN firsts ON firsts.dim_iso_code = f.dim_iso_code)
+SELECT dim_date, COUNT(*) FILTER (WHERE rep) AS reporting, COUNT(*) FILTER (WHERE NOT rep) AS carried,
+       COUNT(*) FILTER (WHERE is_new) AS new_areas
+FROM x GROUP BY dim_date
+"""

@@ -170,30 +170,56 @@ def catch_up(
 ) -> list[DailyRunResult]:
     """Replay every day after the warehouse's last day up to ``end``, publishing each before the next.
 
-    Landing and the silver days of the whole range run once; each day then builds its
-    fact from the day the warehouse just received, keeps its check report (failures
-    do not stop the replay) and publishes. A restart continues after the last
-    published day.
+    Landing, the silver days of the whole range and the dimension run once. Each day
+    then builds its fact from the day the warehouse just received and publishes it; a
+    restart continues after the last published day. The check reports of the replayed
+    days are computed together at the end, one per day (failures do not stop the
+    replay). For long ranges ``cumulative_fact_backfill`` computes the same facts in
+    one job.
     """
     last = warehouse.last_day()
     if last is None:
         raise MissingPreviousDay("the warehouse holds no facts to continue from")
     if last >= end:
         return []
+    first = last + dt.timedelta(days=1)
     landed = land(spark, observations, allowed, snapshots, zones)
-    load_silver(spark, zones, (last + dt.timedelta(days=1), end))
-    dimension = build_dimension(spark, zones, as_of)
-    lake.write_parquet(dimension, zones.gold_dimension, "overwrite")
+    load_silver(spark, zones, (first, end))
+    lake.write_parquet(build_dimension(spark, zones, as_of), zones.gold_dimension, "overwrite")
     dimension = lake.read_parquet(spark, zones.gold_dimension)
     warehouse.replace_dimension(dimension)
+    allowed_copy = lake.read_parquet(spark, zones.allowed, ALLOWED_CODES)
     results = []
-    day = last + dt.timedelta(days=1)
+    day = first
     while day <= end:
-        fact = build_gold_day(spark, zones, warehouse.day_facts(day - dt.timedelta(days=1)), day)
-        lake.overwrite_partitions(fact, zones.gold_fact, "dim_date")
-        gold_fact = lake.read_parquet(spark, zones.gold_fact, FACT).where(F.col("dim_date") == F.lit(day))
-        warehouse.keep_report(gold_report(gold_fact, dimension), day)
-        warehouse.publish_day(gold_fact, day)
-        results.append(DailyRunResult(day, landed.appended if day == last + dt.timedelta(days=1) else 0, [], True))
+        silver_day = _silver_day(spark, zones, day)
+        today = cleanse.allowlist_semi_join(silver_day, allowed_copy)
+        fact = facts.cumulative_fact_step(today, warehouse.day_facts(day - dt.timedelta(days=1)), day)
+        warehouse.publish_day(fact, day)
+        results.append(DailyRunResult(day, landed.appended if day == first else 0, [], True))
         day += dt.timedelta(days=1)
+    replayed = warehouse.facts().where(F.col("dim_date").between(F.lit(first), F.lit(end)))
+    warehouse.keep_report(daily_reports(replayed, dimension, first, end))
     return results
+
+
+def _silver_day(spark: SparkSession, zones: Lake, day: dt.date) -> DataFrame:
+    """Silver readings of one day, reading only that partition folder."""
+    folder = f"{zones.silver}/date={day.isoformat()}"
+    if not lake.path_exists(spark, folder):
+        return spark.createDataFrame([], cleanse.SILVER_SCHEMA)
+    return spark.read.schema(cleanse.SILVER_SCHEMA).option("basePath", zones.silver).parquet(folder).select(*cleanse.SILVER_SCHEMA.fieldNames())
+
+
+def daily_reports(fact: DataFrame, dimension: DataFrame, first: dt.date, end: dt.date) -> DataFrame:
+    """Gate reports of several fact days at once, one report per day (column ``run_date``).
+
+    Fact checks run grouped by day in one aggregate; the dimension, the same for every
+    day, is checked once and its rows are repeated for each day of the range.
+    """
+    keyed = history.attach_versions(fact, dimension, "dim_iso_code", "dim_date", {"dim_country_scd_id": "dim_iso_code_id"})
+    keyed = keyed.withColumn("run_date", F.col("dim_date"))
+    fact_report = quality.quality_suite({"fact": keyed, "dimension": dimension}, {"fact": GOLD_RULES["fact"]}, {"fact": "run_date"}, only=("fact",))
+    dim_report = quality.quality_suite({"dimension": dimension}, {"dimension": GOLD_RULES["dimension"]})
+    days = F.explode(F.sequence(F.lit(first), F.lit(end))).alias("run_date")
+    return fact_report.unionByName(dim_report.select(days, *quality.REPORT_SCHEMA.fieldNames()))

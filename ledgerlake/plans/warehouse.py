@@ -50,8 +50,16 @@ class LakeWarehouse:
         return self.facts().agg(F.max("dim_date")).first()[0]
 
     def day_facts(self, day: dt.date) -> DataFrame:
-        """Published facts of ``day`` reduced to one row per area."""
-        return published_day(self.facts(), day)
+        """Published facts of ``day`` reduced to one row per area.
+
+        Only that day's partition folder is listed and read, so the cost does not grow
+        with the number of published days.
+        """
+        folder = f"{self.fact_path}/dim_date={day.isoformat()}"
+        if not lake.path_exists(self.spark, folder):
+            return published_day(self.spark.createDataFrame([], FACT), day)
+        rows = self.spark.read.schema(FACT).option("basePath", self.fact_path).parquet(folder)
+        return published_day(rows.select(*FACT.fieldNames()), day)
 
     def publish_day(self, fact_rows: DataFrame, day: dt.date) -> None:
         """Replace the fact rows of ``day`` with ``fact_rows`` (which must all be dated ``day``)."""
@@ -65,9 +73,14 @@ class LakeWarehouse:
     def dimension(self) -> DataFrame:
         return lake.read_parquet(self.spark, self.dimension_path)
 
-    def keep_report(self, report: DataFrame, day: dt.date) -> None:
-        """Store the check report of a run date, replacing an earlier report of that date."""
-        lake.overwrite_partitions(report.withColumn("run_date", F.lit(day)), self.reports_path, "run_date")
+    def keep_report(self, report: DataFrame, day: dt.date | None = None) -> None:
+        """Store check reports, replacing earlier reports of the same run dates.
+
+        With ``day`` the report belongs to that run date; without it the report must
+        already carry a ``run_date`` column (several days at once).
+        """
+        rows = report.withColumn("run_date", F.lit(day)) if day is not None else report
+        lake.overwrite_partitions(rows, self.reports_path, "run_date")
 
     def reports(self) -> DataFrame:
         return lake.read_parquet(self.spark, self.reports_path)
