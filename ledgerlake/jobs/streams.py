@@ -16,7 +16,7 @@ from ledgerlake.jobs.common import RUN_DAY, table
 from ledgerlake.operators import cleanse, facts
 from ledgerlake.session import work_dir
 from ledgerlake.sources import lake
-from ledgerlake.sources.tables import OBSERVATIONS, table_path
+from ledgerlake.sources.tables import FACT, OBSERVATIONS, table_path
 from ledgerlake.streaming import feeds
 
 
@@ -88,5 +88,5 @@ def streaming_running_totals(
     end = latest.agg(F.max("date")).first()[0]
     seed = facts.published_day(table(spark, tables_dir, "warehouse_facts"), start - dt.timedelta(days=1))
     if end is None or end < start:
-        return facts.cumulative_fact_step(readings.limit(0), seed, start).limit(0)
+        return spark.createDataFrame([], FACT)
     return facts.cumulative_fact_backfill(readings, start, end, seed)
