@@ -21,9 +21,9 @@ def daily_delta(total: Column, previous: Column) -> Column:
     return total - F.coalesce(previous, F.lit(0.0))
 
 
-def carry_forward(today: Column, previous: Column) -> Column:
-    """Today's gauge when there is one, else yesterday's (a gauge may fall)."""
-    return F.coalesce(today, previous)
+def carry_forward(today: Column, previous: Column, reported: Column) -> Column:
+    """Today's gauge when the area reported today, else yesterday's (a gauge may fall)."""
+    return F.when(reported, today).otherwise(previous)
 
 
 def roll_forward_date(today_date: Column, previous_date: Column) -> Column:

@@ -74,6 +74,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     )
 
 
+def project_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Narrow and rename in one projection: ``{output name: input column}``."""
+    return df.select(*[F.col(src).alias(out) for out, src in mapping.items()])
+
+
 def fill_defaults(df: DataFrame, defaults: Mapping[str, float]) -> DataFrame:
     """Replace NULL per column (NaN is a value and stays)."""
     return df.select(

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.measures import daily_delta, monotonic_total
+from ledgerlake.functions.measures import carry_forward, daily_delta, monotonic_total, roll_forward_date
 from ledgerlake.sources.tables import FACT
 
 
@@ -94,11 +94,12 @@ def cumulative_fact_step(today: DataFrame, previous: DataFrame | None, run_date:
     """Fact rows of ``run_date`` from today's allowed readings and the previous fact day.
 
     ``today`` holds silver readings of ``run_date`` (one per area, already restricted to
-    the allow-list); ``previous`` holds one fact row per area for the day before, or is
-    None on the first day. Areas silent today are carried from ``previous``.
+    the allow-list); ``previous`` holds one fact row per area for the day before (other
+    days are ignored), or is None on the first day. Areas silent today are carried from
+    ``previous`` and dated the day after it.
     """
     t = today.where(F.col("date") == F.lit(run_date)).select(
-        F.col("iso_code").alias("_key"), *[F.col(c.reading).alias(f"t_{c.reading}") for c in COUNTERS],
+        F.col("iso_code").alias("_key"), F.col("date").alias("_tday"), *[F.col(c.reading).alias(f"t_{c.reading}") for c in COUNTERS],
         *[F.col(g.reading).alias(f"t_{g.reading}") for g in GAUGES], F.lit(True).alias("_today"),
     )
     if previous is None:
@@ -109,19 +110,19 @@ def cumulative_fact_step(today: DataFrame, previous: DataFrame | None, run_date:
         for g in GAUGES:
             cols[g.fact] = F.col(f"t_{g.reading}")
         return t.select(*_fact_select(cols))
-    y = previous.select(
-        F.col(KEY).alias("_ykey"), *[F.col(c.total).alias(f"y_{c.total}") for c in COUNTERS],
+    y = previous.where(F.col(DAY) == F.lit(run_date - dt.timedelta(days=1))).select(
+        F.col(KEY).alias("_ykey"), F.col(DAY).alias("_yday"), *[F.col(c.total).alias(f"y_{c.total}") for c in COUNTERS],
         *[F.col(g.fact).alias(f"y_{g.fact}") for g in GAUGES],
     )
     j = t.join(y, t["_key"] == y["_ykey"], "full")
     reported = F.col("_today").isNotNull()
-    cols = {KEY: F.coalesce(F.col("_key"), F.col("_ykey")), DAY: F.lit(run_date)}
+    cols = {KEY: F.coalesce(F.col("_key"), F.col("_ykey")), DAY: roll_forward_date(F.col("_tday"), F.col("_yday"))}
     for c in COUNTERS:
         total = monotonic_total(F.col(f"t_{c.reading}"), F.col(f"y_{c.total}"))
         cols[c.total] = total
         cols[c.new] = daily_delta(total, F.col(f"y_{c.total}"))
     for g in GAUGES:
-        cols[g.fact] = F.when(reported, F.col(f"t_{g.reading}")).otherwise(F.col(f"y_{g.fact}"))
+        cols[g.fact] = carry_forward(F.col(f"t_{g.reading}"), F.col(f"y_{g.fact}"), reported)
     return j.select(*_fact_select(cols))
 
 

@@ -65,3 +65,14 @@ def test_day_filter_reaches_the_parquet_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(date), EqualTo(date," in plan
     assert "source_note" not in plan.split("ReadSchema:")[1].split("\n")[0]
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_single_steps(spark):
+    df = spark.createDataFrame([(None, -2.0, "x"), (1.5, None, "y")], "a double, b double, c string")
+    assert [tuple(r) for r in cleanse.fill_defaults(df, {"a": 0.0}).collect()] == [(0.0, -2.0, "x"), (1.5, None, "y")]
+    assert [r.b for r in cleanse.floor_invalid(df, {"b": 0.0}).collect()] == [0.0, 0.0]
+    assert cleanse.project_columns(df, {"name": "c"}).columns == ["name"]
+    from pyspark.sql import types as T
+
+    cast = cleanse.cast_schema(spark.createDataFrame([("12",), ("oops",)], "a string"), T.StructType([T.StructField("a", T.DoubleType())]))
+    assert [r.a for r in cast.collect()] == [12.0, None]
