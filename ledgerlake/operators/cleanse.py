@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.functions.joins import broadcast_if_small
+
 # Silver layout: column name and type, in order.
 SILVER_SCHEMA = T.StructType(
     [
@@ -146,8 +148,10 @@ def allowlist_semi_join(readings: DataFrame, allowed: DataFrame, key: str = "iso
     """Keep rows whose key equals some allowed key exactly, once each.
 
     A left semi join never multiplies rows for repeated list entries, and NULL keys
-    never match. The list side is reduced to its distinct non-null keys first, so a
-    small list is broadcast by the planner's size check and a large one is shuffled.
+    never match. The list side is reduced to its distinct non-null keys and broadcast
+    only when its estimated size is within ``BROADCAST_LIMIT_BYTES``; a larger list is
+    joined by a shuffle on the key.
     """
     codes = allowed.select(F.col(allowed_key).alias("_allowed_key")).where(F.col("_allowed_key").isNotNull()).distinct()
+    codes = broadcast_if_small(codes)
     return readings.join(codes, readings[key] == codes["_allowed_key"], "left_semi")
