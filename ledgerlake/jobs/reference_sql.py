@@ -592,3 +592,21 @@ SELECT dim_date, COUNT(*) FILTER (WHERE rep) AS reporting, COUNT(*) FILTER (WHER
        COUNT(*) FILTER (WHERE is_new) AS new_areas
 FROM x GROUP BY dim_date
 """
+
+UNMATCHED_DIMENSION_FACTS = f"""
+SELECT dim_iso_code, COUNT(*) AS fact_rows, COUNT(*) FILTER (WHERE version_start_date IS NULL) AS unmatched_rows,
+       MIN(dim_date) FILTER (WHERE version_start_date IS NULL) AS first_unmatched,
+       MAX(dim_date) FILTER (WHERE version_start_date IS NULL) AS last_unmatched
+FROM ({FACTS_WITH_VERSION}) f GROUP BY dim_iso_code HAVING COUNT(*) FILTER (WHERE version_start_date IS NULL) > 0
+"""
+
+SOURCE_INCREASE_DISCREPANCY = f"""
+WITH s AS (SELECT iso_code, date, new_cases FROM (
+             SELECT *, ROW_NUMBER() OVER (PARTITION BY iso_code, date ORDER BY loaded_at DESC, obs_id DESC) AS rn
+             FROM observations WHERE date BETWEEN DATE '2020-01-15' AND DATE '2022-12-31') r
+           WHERE rn = 1 AND iso_code IN (SELECT iso_code FROM allowed_codes WHERE iso_code IS NOT NULL))
+SELECT f.dim_iso_code AS iso_code, f.dim_date AS date, s.new_cases AS source_new_cases, f.m_new_cases AS fact_new_cases,
+       s.new_cases - f.m_new_cases AS difference
+FROM ({CUMULATIVE_FACT_BACKFILL}) f JOIN s ON s.iso_code = f.dim_iso_code AND s.date = f.dim_date
+WHERE s.new_cases IS DISTINCT FROM f.m_new_cases
+"""

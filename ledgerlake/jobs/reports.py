@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlake.jobs.common import (
     LAST_DAY, RUN_DAY, allowed_readings, backfilled_facts, cleansed_readings, facts_with_versions, streak_dimension, table,
 )
-from ledgerlake.operators import history, reports
+from ledgerlake.operators import cleanse, history, reports
 
 MEASURES = ("total_cases", "total_deaths", "total_tests", "icu_patients", "reproduction_rate", "stringency_index")
 NUMERIC_SOURCE_COLUMNS = (
@@ -153,3 +153,16 @@ def key_variant_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest observation day over the whole table, and the row count."""
     return reports.high_water_mark(table(spark, tables_dir, "observations"))
+
+
+def unmatched_dimension_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas with backfilled fact rows that no dimension version covers, which fail the gate's key check."""
+    return reports.unmatched_versions(facts_with_versions(spark, tables_dir, {"start_date": "version_start_date"}))
+
+
+def source_increase_discrepancy(spark: SparkSession, tables_dir: str, start: dt.date = RUN_DAY, end: dt.date = LAST_DAY) -> DataFrame:
+    """Reporting days whose source-stated new cases differ from the fact's corrected increase."""
+    obs = table(spark, tables_dir, "observations").where(F.col("date").between(F.lit(start), F.lit(end)))
+    latest = cleanse.latest_per_key(obs.select("iso_code", "date", "new_cases", "loaded_at", "obs_id"), ["iso_code", "date"], list(cleanse.LATEST_FIRST))
+    reported = cleanse.allowlist_semi_join(latest, table(spark, tables_dir, "allowed_codes"))
+    return reports.increase_discrepancies(reported, backfilled_facts(spark, tables_dir, start, end))

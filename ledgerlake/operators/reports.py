@@ -329,3 +329,30 @@ def high_water_mark(df: DataFrame, date_col: str = "date") -> DataFrame:
     """One row: the latest non-null date of the whole table and its row count."""
     return df.agg(F.max(date_col).alias("mark"), F.count(F.lit(1)).cast("long").alias("rows"))
 
+
+
+def unmatched_versions(facts_with_version: DataFrame, version_column: str = "version_start_date") -> DataFrame:
+    """Per area: fact rows with no dimension version in force, and the first and last such day.
+
+    These rows carry no dimension key, which the gate's not-null check on the key reports.
+    """
+    missing = F.col(version_column).isNull()
+    agg = facts_with_version.groupBy(KEY).agg(
+        F.count(F.lit(1)).cast("long").alias("fact_rows"), F.count_if(missing).cast("long").alias("unmatched_rows"),
+        F.min(F.when(missing, F.col(DAY))).alias("first_unmatched"), F.max(F.when(missing, F.col(DAY))).alias("last_unmatched"),
+    )
+    return agg.where(F.col("unmatched_rows") > 0)
+
+
+def increase_discrepancies(source_latest: DataFrame, facts: DataFrame, source_column: str = "new_cases", fact_column: str = "m_new_cases") -> DataFrame:
+    """Area-days whose source-reported daily increase differs (null-safely) from the fact's increase.
+
+    ``source_latest`` holds the surviving source row per area and day; only days on
+    which the fact has a row for the area are compared.
+    """
+    s = source_latest.select(F.col("iso_code").alias("_k"), F.col("date").alias("_d"), F.col(source_column).alias("source_new_cases"))
+    j = facts.join(s, (facts[KEY] == s["_k"]) & (facts[DAY] == s["_d"]), "inner")
+    return j.where(~F.col("source_new_cases").eqNullSafe(F.col(fact_column))).select(
+        F.col(KEY).alias("iso_code"), F.col(DAY).alias("date"), "source_new_cases", F.col(fact_column).alias("fact_new_cases"),
+        (F.col("source_new_cases") - F.col(fact_column)).alias("difference"),
+    )
