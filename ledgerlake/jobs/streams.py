@@ -55,18 +55,20 @@ def streaming_daily_report_counts(spark: SparkSession, tables_dir: str, root: st
     after the feed is drained every day is final and all of them are returned.
     """
     base = root or work_dir(spark, "stream-daily")
-    q = feeds.start_partial_counts(_feed(spark, tables_dir), feeds.counted_by_day, f"{base}/partials", f"{base}/checkpoint")
+    keyed = feeds.counted_by_day(_feed(spark, tables_dir))
+    q = feeds.start_area_counts(keyed, "closes_at", f"{2 * feeds.LATENESS_DAYS} days", f"{base}/counts", f"{base}/checkpoint")
     q.awaitTermination()
-    totals = feeds.totals_from_partials(spark, f"{base}/partials", "date")
+    totals = feeds.totals_from_counts(spark, f"{base}/counts", "date")
     return totals.select(F.col("date").cast("date").alias("date"), F.col("rows").alias("reports"), "areas")
 
 
 def streaming_hourly_load_volume(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Rows and reporting areas per UTC hour of arrival."""
     base = root or work_dir(spark, "stream-hourly")
-    q = feeds.start_partial_counts(_feed(spark, tables_dir), feeds.by_arrival_hour, f"{base}/partials", f"{base}/checkpoint")
+    keyed = feeds.by_arrival_hour(_feed(spark, tables_dir))
+    q = feeds.start_area_counts(keyed, "loaded_at", "1 hour", f"{base}/counts", f"{base}/checkpoint", window="1 hour")
     q.awaitTermination()
-    totals = feeds.totals_from_partials(spark, f"{base}/partials", "window_start")
+    totals = feeds.totals_from_counts(spark, f"{base}/counts", "window_start")
     return totals.select(F.col("window_start").cast("timestamp").alias("window_start"), "rows", "areas")
 
 

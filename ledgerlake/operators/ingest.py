@@ -87,17 +87,19 @@ def merge_latest(
     keys: Sequence[str] = ("iso_code", "date"),
     order_by: Sequence[str] = LATEST_FIRST,
     partition_by: str = "date",
+    skip_null_keys: bool = True,
 ) -> None:
     """Upsert ``rows`` so the target keeps one row per key: the greatest ``order_by``.
 
-    Rows with a NULL key are not merged. The partition column must be one of the keys,
+    Rows with a NULL key are not merged unless ``skip_null_keys`` is False (then NULL is
+    a key value of its own; the partition column must still be non-null). The partition column must be one of the keys,
     so a key lives in one partition: only partitions touched by ``rows`` are read
     (partition pruning through a semi join), merged with ``rows`` and replaced.
     Merging is idempotent and order-independent because "latest wins" is a max.
     """
     if partition_by not in keys:
         raise ValueError("the partition column must be part of the merge key")
-    valid = rows.where(_all_not_null(keys))
+    valid = rows.where(_all_not_null(keys if skip_null_keys else [partition_by]))
     if not bronze_committed(spark, bronze_path):
         lake.write_parquet(latest_per_key(valid, list(keys), list(order_by)), bronze_path, "overwrite", partition_by)
         return

@@ -11,23 +11,21 @@ its progress in a checkpoint folder: a restart resumes after the last committed
   replayed or reordered batch leaves the same table.
 * ``start_quarantine``: rows without a date or stored too late go to a quarantine
   file sink; the others continue to a bronze file sink.
-* ``start_partial_counts``: per batch, row counts per (group, area) are written under
-  the batch id; a replayed batch overwrites its own folder, so the sums stay exact.
-  Daily report counts and hourly load volume are aggregates of those partials, which
-  also gives exact distinct area counts (streaming aggregations cannot count
-  distinct values).
+* ``start_area_counts``: a watermarked, stateful count per (group, area) in update
+  mode; every batch replaces the touched totals in a table, so the table is exact
+  after any batching or restart, and the watermark bounds the state. Daily report
+  counts and hourly load volume aggregate that table, which also gives exact distinct
+  area counts (streaming aggregations cannot count distinct values).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlake.functions.dates import day_start_micros
+from ledgerlake.functions.dates import day_start_micros, month_start, utc_date
 from ledgerlake.operators import ingest
 from ledgerlake.sources import lake
 
@@ -94,55 +92,75 @@ def start_quarantine(
     return q1, q2
 
 
-def start_partial_counts(
-    feed: DataFrame, group: Callable[[DataFrame], DataFrame], partials_path: str, checkpoint: str, available_now: bool = True
+def start_area_counts(
+    keyed: DataFrame,
+    event_time: str,
+    lateness: str,
+    target_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    window: str | None = None,
 ) -> StreamingQuery:
-    """Write per-batch counts of ``group(batch)`` rows per (``bucket``, ``iso_code``) under ``batch_id=N``.
-
-    ``group`` turns a batch into rows with a ``bucket`` column (rows it drops do not
-    count). Each batch also records its largest ``loaded_at`` so readers know how far
-    the feed has progressed.
+    """Running row counts per (``period``, ``bucket``, ``iso_code``) kept in a table.
+
+    ``keyed`` has the columns ``period`` (a month, the table's partition), ``bucket``
+    (the group), ``iso_code`` and the event-time column ``event_time``. The event time (or
+    its tumbling ``window``, when given) is among the groups, so the watermark
+    (``event_time`` minus ``lateness``) drops the state of closed groups. The aggregation runs in update mode: each batch emits the new
+    totals of the groups it touched, and they replace the stored rows (the latest
+    batch wins), so a replayed batch writes the same values again. NULL area codes
+    count as a group of their own.
     """
+    time_key = F.window(event_time, window) if window else F.col(event_time)
+    counts = (
+        keyed.withWatermark(event_time, lateness)
+        .groupBy("period", "bucket", time_key, "iso_code")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("max_loaded_at"))
+    )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        grouped = group(batch).groupBy("bucket", "iso_code").agg(
-            F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("max_loaded_at")
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("period", "bucket", "iso_code", "n", "max_loaded_at", F.lit(batch_id).cast("long").alias("batch_id"))
+        ingest.merge_latest(
+            batch.sparkSession, rows, target_path, keys=("period", "bucket", "iso_code"), order_by=("batch_id",),
+            partition_by="period", skip_null_keys=False,
         )
-        progress = batch.agg(F.max("loaded_at").alias("max_loaded_at")).select(
-            F.lit(None).cast(grouped.schema["bucket"].dataType).alias("bucket"), F.lit(None).cast("string").alias("iso_code"),
-            F.lit(0).cast("long").alias("n"), "max_loaded_at",
-        )
-        lake.write_parquet(grouped.unionByName(progress), f"{partials_path.rstrip('/')}/batch_id={batch_id}", "overwrite")
 
-    writer = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = counts.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)
 
 
-def counted_by_day(batch: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
-    """Rows that count for their observation day (dated, stored before the lateness limit)."""
-    kept = batch.where(late_reason(F.col("date"), F.col("loaded_at"), lateness_days).isNull())
-    return kept.select(F.col("date").alias("bucket"), "iso_code", "loaded_at")
+def counted_by_day(feed: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """Rows that count for their observation day (dated, stored before the lateness limit).
+
+    The event time is the day's closing instant (the day plus the lateness allowance);
+    with arrivals in ``loaded_at`` order a day's group can be closed once the feed has
+    moved well past it.
+    """
+    kept = feed.where(late_reason(F.col("date"), F.col("loaded_at"), lateness_days).isNull())
+    closes = F.timestamp_micros(day_start_micros(F.col("date"), lateness_days))
+    return kept.select(month_start(F.col("date")).alias("period"), F.col("date").alias("bucket"), closes.alias("closes_at"), "iso_code", "loaded_at")
 
 
-def by_arrival_hour(batch: DataFrame) -> DataFrame:
-    """Rows keyed by the UTC hour of ``loaded_at``."""
-    return batch.select(F.window("loaded_at", "1 hour").start.alias("bucket"), "iso_code", "loaded_at")
+def by_arrival_hour(feed: DataFrame) -> DataFrame:
+    """Rows keyed by the UTC hour of ``loaded_at`` (the event time), partitioned by its UTC month."""
+    hour = F.window("loaded_at", "1 hour").start
+    return feed.select(month_start(utc_date(F.col("loaded_at"))).alias("period"), hour.alias("bucket"), "loaded_at", "iso_code")
 
 
-def totals_from_partials(spark: SparkSession, partials_path: str, bucket_name: str, closed_before: Column | None = None) -> DataFrame:
-    """Rows and distinct non-null areas per bucket, summed over all committed batches."""
-    partials = lake.read_parquet(spark, partials_path).where(F.col("n") > 0)
-    totals = partials.groupBy("bucket").agg(
-        F.sum("n").cast("long").alias("rows"), F.count_distinct("iso_code").cast("long").alias("areas")
+def totals_from_counts(spark: SparkSession, counts_path: str, bucket_name: str, closed_before: Column | None = None) -> DataFrame:
+    """Rows and distinct non-null areas per bucket from a table kept by ``start_area_counts``."""
+    counts = lake.read_parquet(spark, counts_path)
+    totals = counts.groupBy("bucket").agg(
+        F.sum("n").cast("long").alias("rows"), F.count("iso_code").cast("long").alias("areas")
     )
     if closed_before is not None:
         totals = totals.where(closed_before)
     return totals.withColumnRenamed("bucket", bucket_name)
 
 
-def feed_progress(spark: SparkSession, partials_path: str):
-    """Largest ``loaded_at`` seen by the committed batches (None before the first batch)."""
-    return lake.read_parquet(spark, partials_path).agg(F.max("max_loaded_at")).first()[0]
+def feed_progress(spark: SparkSession, counts_path: str):
+    """Largest ``loaded_at`` counted so far (None before the first batch)."""
+    return lake.read_parquet(spark, counts_path).agg(F.max("max_loaded_at")).first()[0]
 
 
 def as_stream_source(path: str) -> str:

@@ -42,6 +42,28 @@ def _run(query):
     query.awaitTermination()
 
 
+def test_hourly_counts_survive_a_restart_between_batches(spark):
+    root = tempfile.mkdtemp(prefix="ledgerlake-stream-")
+    rows = _feed_rows(spark)
+    ordered = sorted(rows.collect(), key=lambda r: r.loaded_at)
+    feed = os.path.join(root, "feed")
+    spark.createDataFrame(ordered[:3], OBSERVATIONS).coalesce(1).write.parquet(os.path.join(feed, "a"))
+
+    def drain():
+        keyed = feeds.by_arrival_hour(feeds.read_feed(spark, f"{feed}/*", OBSERVATIONS, 1))
+        _run(feeds.start_area_counts(keyed, "loaded_at", "1 hour", f"{root}/counts", f"{root}/cp", window="1 hour"))
+
+    drain()
+    spark.createDataFrame(ordered[3:], OBSERVATIONS).coalesce(1).write.parquet(os.path.join(feed, "b"))
+    drain()
+    got = {(r.window_start.month, r.window_start.day, r.window_start.hour): (r.rows, r.areas)
+           for r in feeds.totals_from_counts(spark, f"{root}/counts", "window_start").collect()}
+    expected = {}
+    for r in ordered:
+        expected.setdefault((r.loaded_at.month, r.loaded_at.day, r.loaded_at.hour), []).append(r.iso_code)
+    assert got == {k: (len(v), len({c for c in v if c})) for k, v in expected.items()}
+
+
 def test_bronze_append_exactly_once_across_restarts(spark):
     root = tempfile.mkdtemp(prefix="ledgerlake-stream-")
     source, bronze, cp = (os.path.join(root, n) for n in ("feed", "bronze", "cp"))
@@ -72,15 +94,18 @@ def test_daily_counts_and_quarantine(spark):
     root = tempfile.mkdtemp(prefix="ledgerlake-stream-")
     rows = _feed_rows(spark)
     _write_feed(spark, rows, os.path.join(root, "feed"), 3)
-    feed = feeds.read_feed(spark, f"{root}/feed/*", OBSERVATIONS, 1)
-    _run(feeds.start_partial_counts(feed, feeds.counted_by_day, f"{root}/partials", f"{root}/cp1"))
-    counts = {r.date.day: (r.rows, r.areas) for r in feeds.totals_from_partials(spark, f"{root}/partials", "date").collect()}
-    assert counts == {1: (4, 2), 2: (2, 1)}
+    def count_days():
+        keyed = feeds.counted_by_day(feeds.read_feed(spark, f"{root}/feed/*", OBSERVATIONS, 1))
+        _run(feeds.start_area_counts(keyed, "closes_at", "62 days", f"{root}/counts", f"{root}/cp1"))
+        return {r.date.day: (r.rows, r.areas) for r in feeds.totals_from_counts(spark, f"{root}/counts", "date").collect()}
+
+    assert count_days() == {1: (4, 2), 2: (2, 1)}
+    assert count_days() == {1: (4, 2), 2: (2, 1)}
     q1, q2 = feeds.start_quarantine(feeds.read_feed(spark, f"{root}/feed/*", OBSERVATIONS, 1), f"{root}/q", f"{root}/b", f"{root}/cp2")
     _run(q1)
     _run(q2)
     got = sorted((r.obs_id, r.reason) for r in spark.read.parquet(f"{root}/q").collect())
     assert got == [(6, "null_date"), (8, "too_late")]
     assert spark.read.parquet(f"{root}/b").count() == 6
-    assert feeds.feed_progress(spark, f"{root}/partials") is not None
+    assert feeds.feed_progress(spark, f"{root}/counts") is not None
     assert rows.where(F.col("obs_id") == 8).first().loaded_at.month == 3
