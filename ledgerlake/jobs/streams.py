@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.jobs.common import RUN_DAY, table
-from ledgerlake.operators import cleanse, facts
+from ledgerlake.operators import facts
 from ledgerlake.session import work_dir
 from ledgerlake.sources import lake
 from ledgerlake.sources.tables import FACT, OBSERVATIONS, table_path
-from ledgerlake.streaming import feeds
+from ledgerlake.streaming import feeds, running
 
 
 def _feed(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -77,18 +77,17 @@ def streaming_running_totals(
 ) -> DataFrame:
     """The cumulative fact kept current as readings arrive.
 
-    Every batch is merged into the latest-reading table; afterwards the fact is the
-    backfill over those readings (allowed areas, seeded from the warehouse's day
-    before ``start``) up to the latest day seen. Late revisions therefore correct the
-    totals of their area instead of being lost.
+    Every batch is merged into the latest-reading table and only the areas it touched
+    are recomputed in the running-totals table (seeded from the warehouse's day before
+    ``start``). Returned: the daily fact up to the latest day seen in the feed, equal to
+    the backfill over the latest readings.
     """
     base = root or work_dir(spark, "stream-running")
-    q = feeds.start_latest_upsert(_feed(spark, tables_dir), f"{base}/latest", f"{base}/checkpoint")
-    q.awaitTermination()
-    latest = lake.read_parquet(spark, f"{base}/latest", OBSERVATIONS)
-    readings = cleanse.allowlist_semi_join(cleanse.silver_cleanse(latest), table(spark, tables_dir, "allowed_codes"))
-    end = latest.agg(F.max("date")).first()[0]
     seed = facts.published_day(table(spark, tables_dir, "warehouse_facts"), start - dt.timedelta(days=1))
+    allowed = table(spark, tables_dir, "allowed_codes")
+    q = running.start_running_totals(_feed(spark, tables_dir), allowed, seed, start, f"{base}/latest", f"{base}/totals", f"{base}/checkpoint")
+    q.awaitTermination()
+    end = lake.read_parquet(spark, f"{base}/latest", OBSERVATIONS).agg(F.max("date")).first()[0]
     if end is None or end < start:
         return spark.createDataFrame([], FACT)
-    return facts.cumulative_fact_backfill(readings, start, end, seed)
+    return running.current_facts(spark, f"{base}/totals", end)

@@ -231,3 +231,43 @@ def revisions_below_total(readings: DataFrame, start: dt.date, end: dt.date, see
     return rows.select(F.col("_key").alias("iso_code"), F.col("_day").alias("date"), F.inline(entries)).where(
         F.col("reported") < F.col("kept")
     )
+
+
+# Upper bound used when running totals are kept without a fixed end day.
+OPEN_END = dt.date(9999, 12, 30)
+
+
+def running_totals(readings: DataFrame, start: dt.date, seed: DataFrame | None = None) -> DataFrame:
+    """The cumulative fact in sparse form: one row per seed row and per reading day.
+
+    Columns: ``dim_iso_code``, ``reading_day``, ``is_seed``, the four totals, their
+    values on the previous row (``previous_<total>``) and the two gauges. Silent days
+    are implied: they repeat the previous row. ``expand_running_totals`` turns this
+    into daily fact rows up to any end day, so a table of running totals can be
+    updated per area as readings arrive.
+    """
+    rows = _running_totals(readings, start, OPEN_END, seed)
+    return rows.select(
+        F.col("_key").alias(KEY), F.col("_day").alias("reading_day"), F.col("_seed").alias("is_seed"),
+        *[F.col(c.total) for c in COUNTERS], *[F.col(f"p_{c.total}").alias(f"previous_{c.total}") for c in COUNTERS],
+        *[F.col(g.fact) for g in GAUGES],
+    )
+
+
+def expand_running_totals(sparse: DataFrame, end: dt.date) -> DataFrame:
+    """Daily fact rows up to ``end`` from sparse running totals (seed rows start the day after their own)."""
+    rows = sparse.where(F.col("reading_day") <= F.lit(end))
+    ordered = Window.partitionBy(KEY).orderBy("reading_day")
+    rows = rows.select("*", F.coalesce(F.lead("reading_day").over(ordered), F.lit(end + dt.timedelta(days=1))).alias("_next"))
+    first = F.when(F.col("is_seed"), F.date_add(F.col("reading_day"), 1)).otherwise(F.col("reading_day"))
+    last = F.date_sub(F.col("_next"), 1)
+    expanded = rows.where(first <= last).select("*", F.explode(F.sequence(first, last)).alias("_fact_day"))
+    reported = (~F.col("is_seed")) & (F.col("_fact_day") == F.col("reading_day"))
+    cols = {KEY: F.col(KEY), DAY: F.col("_fact_day")}
+    for c in COUNTERS:
+        total = F.col(c.total)
+        cols[c.total] = total
+        cols[c.new] = daily_delta(total, F.when(reported, F.col(f"previous_{c.total}")).otherwise(total))
+    for g in GAUGES:
+        cols[g.fact] = F.col(g.fact)
+    return expanded.select(*_fact_select(cols))

@@ -126,3 +126,13 @@ def test_snapshot_align(spark):
     prev = spark.createDataFrame([fact_row("A", day(14), 1.0), fact_row("A", day(14), 1.0), fact_row("Z", day(14), 1.0)], FACT)
     got = {(r.iso_code, r.status) for r in facts.snapshot_align(today, prev).collect()}
     assert got == {("A", "continuing"), ("N", "new"), ("Z", "absent")}
+
+
+def test_running_totals_expand_to_the_backfill(spark):
+    rows, seed_rows = _random_case(11)
+    readings = silver(spark, rows)
+    seed = spark.createDataFrame(seed_rows, FACT)
+    sparse = facts.running_totals(readings, day(5), seed)
+    got = sorted(tuple(r) for r in facts.expand_running_totals(sparse, day(20)).collect())
+    expected = sorted(tuple(r) for r in facts.cumulative_fact_backfill(readings, day(5), day(20), seed).collect())
+    assert got == expected

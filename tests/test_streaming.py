@@ -109,3 +109,24 @@ def test_daily_counts_and_quarantine(spark):
     assert spark.read.parquet(f"{root}/b").count() == 6
     assert feeds.feed_progress(spark, f"{root}/counts") is not None
     assert rows.where(F.col("obs_id") == 8).first().loaded_at.month == 3
+
+
+def test_running_totals_follow_revisions_across_batches(spark):
+    from ledgerlake.operators import cleanse, facts
+    from ledgerlake.sources.tables import FACT
+    from ledgerlake.streaming import running
+    from tests.helpers import fact_row
+
+    root = tempfile.mkdtemp(prefix="ledgerlake-stream-")
+    rows = _feed_rows(spark)
+    _write_feed(spark, rows, os.path.join(root, "feed"), 4)
+    allowed = spark.createDataFrame([("A",), ("B",), ("Z",)], "iso_code string")
+    seed = spark.createDataFrame([fact_row("Z", day(1), 3.0), fact_row("A", day(1), 9.0)], FACT)
+    start = day(2)
+    feed = feeds.read_feed(spark, f"{root}/feed/*", OBSERVATIONS, 1)
+    _run(running.start_running_totals(feed, allowed, seed, start, f"{root}/latest", f"{root}/totals", f"{root}/cp"))
+    got = sorted(tuple(r) for r in running.current_facts(spark, f"{root}/totals", day(25)).collect())
+    readings = cleanse.allowlist_semi_join(cleanse.silver_cleanse(rows), allowed)
+    expected = sorted(tuple(r) for r in facts.cumulative_fact_backfill(readings, start, day(25), seed).collect())
+    assert got == expected
+    assert {r[0] for r in got} == {"A", "Z"}  # B reports only before the start day
