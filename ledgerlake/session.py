@@ -13,6 +13,24 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Session settings suggested for cluster-scale runs (the caller owns the session; nothing
+# here is applied automatically). Adaptive execution coalesces the generous shuffle
+# partition count to the advisory size, splits skewed join and rebalance partitions, and
+# re-plans joins from runtime sizes.
+SCALE_SETTINGS: dict[str, str] = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.sources.partitionOverwriteMode": "static",
+}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, setting one up only where none is configured.
 
