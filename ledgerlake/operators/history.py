@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.functions.nulls import any_differs
+from ledgerlake.functions.nulls import any_differs, any_differs_plain
 
 KEY = "iso_code"
 DAY = "date"
@@ -66,12 +66,7 @@ def with_change_flag(daily: DataFrame, attributes: Sequence[str] = ATTRIBUTES, k
     w = _area_order(key, day)
     has_prev = F.lag(F.lit(1)).over(w).isNotNull()
     pairs = [(F.col(a), F.lag(a).over(w)) for a in attributes]
-    if null_safe:
-        changed = any_differs(pairs)
-    else:
-        from ledgerlake.functions.nulls import any_differs_plain
-
-        changed = any_differs_plain(pairs)
+    changed = any_differs(pairs) if null_safe else any_differs_plain(pairs)
     flag = F.when(has_prev & changed, F.lit(1)).otherwise(F.lit(0))
     return daily.select("*", flag.alias("change_flag"))
 
