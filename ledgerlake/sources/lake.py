@@ -15,10 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` itself exists (a sibling that merely shares a prefix does not count)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """True when ``path`` itself exists (a sibling that merely shares a prefix does not count).
+
+    Uses the Hadoop file system of the session; where the JVM is not reachable (a remote
+    client session) it asks the file source instead, which reports a missing path as
+    ``PATH_NOT_FOUND`` when the read is analysed.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    except Exception:
+        try:
+            spark.read.format("binaryFile").load(path).schema
+            return True
+        except AnalysisException as e:
+            if (e.getCondition() or "").startswith("PATH_NOT_FOUND"):
+                return False
+            raise
     return bool(fs.exists(hpath))
 
 
