@@ -48,3 +48,21 @@ def test_warehouse_replaces_a_day_in_one_transaction(spark, url):
 def test_query_scan(spark, url):
     jdbc.append(spark.createDataFrame([(1,), (2,)], "n int"), url, "NUMS", DRIVER)
     assert jdbc.read_query(spark, url, 'SELECT "n" * 10 AS "m" FROM NUMS', DRIVER).agg(F.sum("m")).first()[0] == 30
+
+
+def test_daily_run_into_a_database_warehouse(spark, url):
+    from ledgerlake.plans import daily
+    from tests.helpers import snapshots
+
+    wh = jdbc.JdbcWarehouse(spark, url, "FACT", "DIM", "REPORTS", DRIVER)
+    jdbc.append(spark.createDataFrame([fact_row("A", day(14), 2.0)], FACT), url, "FACT", DRIVER)
+    obs = observations(spark, [(1, "A", day(15), 1.0, 10.0, 1.0, 7.0, 1.0, 12.0), (2, "B", day(15), 1.0, 10.0, 1.0, 3.0, 1.0, 1.0)])
+    allowed = spark.createDataFrame([("A", None, None), ("B", None, None)], "iso_code string, listed_on date, note string")
+    zones = daily.Lake(tempfile.mkdtemp(prefix="ledgerlake-lake-"))
+    snaps = snapshots(spark, [(day(1), "A", 100.0), (day(1), "B", 50.0)])
+    result = daily.run_daily(spark, obs, allowed, snaps, zones, wh, day(15), day(31))
+    assert result.published
+    got = sorted((r.dim_iso_code, r.m_total_cases, r.m_new_cases) for r in wh.facts().where(F.col("dim_date") == F.lit(day(15))).collect())
+    assert got == [("A", 7.0, 5.0), ("B", 3.0, 3.0)]
+    assert wh.reports().where(F.col("passed") == F.lit(False)).count() == 0
+    assert sorted(r.iso_code for r in spark.read.jdbc(url, "DIM", properties=DRIVER).collect()) == ["A", "B"]
