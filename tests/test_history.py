@@ -81,3 +81,18 @@ def test_change_log_lists_each_changed_attribute(spark):
     daily = history.daily_snapshots(snapshots(spark, F4))
     got = {(r.iso_code, r.date.day, r.column_name, r.old_number, r.new_number) for r in history.dimension_change_log(daily).collect()}
     assert got == {("AAA", 4, "population", 100.0, 110.0), ("AAA", 5, "population", 110.0, 100.0), ("BBB", 3, "population", None, 50.0)}
+
+
+def test_streak_versions_never_overlap_and_neighbours_differ(spark, odd_dir):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from ledgerlake.jobs.common import streak_dimension
+
+    versions = streak_dimension(spark, odd_dir)
+    assert history.overlapping_version_pairs(versions).where("overlapping_pairs > 0").count() == 0
+    w = Window.partitionBy("iso_code").orderBy("start_date")
+    same = F.lit(True)
+    for a in history.ATTRIBUTES:
+        same = same & F.col(a).eqNullSafe(F.lag(a).over(w))
+    assert versions.select(F.lag("start_date").over(w).isNotNull().alias("has_prev"), same.alias("same")).where("has_prev AND same").count() == 0
