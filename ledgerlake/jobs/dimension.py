@@ -73,3 +73,8 @@ def fact_dimension_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dimension_overlap_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per area of the value-grouped dimension: versions and overlapping interval pairs."""
     return history.overlapping_version_pairs(scd_by_value(spark, tables_dir))
+
+
+def snapshot_glitches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-day attribute changes that revert on the next snapshot, which split a version in three."""
+    return history.single_snapshot_glitches(streak_dimension(spark, tables_dir))

@@ -610,3 +610,18 @@ SELECT f.dim_iso_code AS iso_code, f.dim_date AS date, s.new_cases AS source_new
 FROM ({CUMULATIVE_FACT_BACKFILL}) f JOIN s ON s.iso_code = f.dim_iso_code AND s.date = f.dim_date
 WHERE s.new_cases IS DISTINCT FROM f.m_new_cases
 """
+
+SNAPSHOT_GLITCHES = f"""
+WITH v AS ({STREAK_VERSIONS}),
+l AS (SELECT iso_code, start_date, end_date, LAG(start_date) OVER w AS previous_start_date, LEAD(start_date) OVER w AS next_start_date,
+        LAG(continent) OVER w IS NOT DISTINCT FROM LEAD(continent) OVER w
+        AND LAG(location) OVER w IS NOT DISTINCT FROM LEAD(location) OVER w
+        AND LAG(population) OVER w IS NOT DISTINCT FROM LEAD(population) OVER w
+        AND LAG(population_density) OVER w IS NOT DISTINCT FROM LEAD(population_density) OVER w
+        AND LAG(median_age) OVER w IS NOT DISTINCT FROM LEAD(median_age) OVER w
+        AND LAG(gdp_per_capita) OVER w IS NOT DISTINCT FROM LEAD(gdp_per_capita) OVER w
+        AND LAG(life_expectancy) OVER w IS NOT DISTINCT FROM LEAD(life_expectancy) OVER w AS same
+      FROM v WINDOW w AS (PARTITION BY iso_code ORDER BY start_date))
+SELECT iso_code, start_date AS glitch_date, previous_start_date, next_start_date FROM l
+WHERE start_date = end_date AND previous_start_date IS NOT NULL AND next_start_date IS NOT NULL AND same
+"""

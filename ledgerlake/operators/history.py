@@ -228,3 +228,21 @@ def overlapping_version_pairs(versions: DataFrame, key: str = KEY, start: str =
         F.col("_k").alias(key), "versions",
         (F.col("versions") * (F.col("versions") - 1) / 2 - F.col("_apart")).cast("long").alias("overlapping_pairs"),
     )
+
+
+def single_snapshot_glitches(versions: DataFrame, key: str = KEY, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    """Versions seen on one snapshot day whose neighbours carry equal attributes (A, B, A).
+
+    Such a version is usually a glitch in the source rather than a real change; the
+    report lists the glitch day and the start days of the surrounding versions.
+    """
+    w = Window.partitionBy(key).orderBy("start_date")
+    same = F.lit(True)
+    for a in attributes:
+        same = same & F.lag(a).over(w).eqNullSafe(F.lead(a).over(w))
+    flagged = versions.select(
+        key, "start_date", "end_date", F.lag("start_date").over(w).alias("previous_start_date"),
+        F.lead("start_date").over(w).alias("next_start_date"), same.alias("_same"),
+    )
+    glitch = (F.col("start_date") == F.col("end_date")) & F.col("previous_start_date").isNotNull() & F.col("next_start_date").isNotNull() & F.col("_same")
+    return flagged.where(glitch).select(key, F.col("start_date").alias("glitch_date"), "previous_start_date", "next_start_date")

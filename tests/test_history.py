@@ -96,3 +96,10 @@ def test_streak_versions_never_overlap_and_neighbours_differ(spark, odd_dir):
     for a in history.ATTRIBUTES:
         same = same & F.col(a).eqNullSafe(F.lag(a).over(w))
     assert versions.select(F.lag("start_date").over(w).isNotNull().alias("has_prev"), same.alias("same")).where("has_prev AND same").count() == 0
+
+
+def test_glitch_is_a_one_day_version_between_equal_neighbours(spark):
+    versions = history.scd_by_streak(snapshots(spark, F4), AS_OF)
+    got = [(r.iso_code, r.glitch_date.day, r.previous_start_date.day, r.next_start_date.day)
+           for r in history.single_snapshot_glitches(versions).collect()]
+    assert got == [("AAA", 4, 1, 5)]
