@@ -69,11 +69,18 @@ def rebalanced(df: DataFrame, partition_by: Sequence[str] | str) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] | str | None = None) -> None:
-    """Write a lake dataset; ``mode`` is 'overwrite' (replace all) or 'append'."""
+    """Write a lake dataset; ``mode`` is 'overwrite' (replace all) or 'append'.
+
+    An overwrite replaces the whole dataset even if the session defaults to dynamic
+    partition overwrite; ``overwrite_partitions`` is the partition-scoped variant.
+    """
     if partition_by:
-        df.transform(rebalanced, partition_by).write.mode(mode).partitionBy(*_columns(partition_by)).parquet(path)
+        writer = df.transform(rebalanced, partition_by).write.mode(mode).partitionBy(*_columns(partition_by))
     else:
-        df.write.mode(mode).parquet(path)
+        writer = df.write.mode(mode)
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "static")
+    writer.parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str] | str) -> None:
