@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import cleanse, facts, history, ingest, quality
 from ledgerlake.operators.quality import ForeignKey, Range, TableRules
+from ledgerlake.session import cut_lineage
 from ledgerlake.sources import lake
 from ledgerlake.sources.tables import ALLOWED_CODES, COUNTRY_SNAPSHOTS, FACT, OBSERVATIONS
 
@@ -188,12 +189,14 @@ def catch_up(
     lake.write_parquet(build_dimension(spark, zones, as_of), zones.gold_dimension, "overwrite")
     dimension = lake.read_parquet(spark, zones.gold_dimension)
     warehouse.replace_dimension(dimension)
-    allowed_copy = lake.read_parquet(spark, zones.allowed, ALLOWED_CODES)
+    # The allowed readings of the whole range are computed once and materialised; each
+    # day then only filters them, instead of repeating the allow-list join.
+    silver = lake.read_parquet(spark, zones.silver, cleanse.SILVER_SCHEMA).where(F.col("date").between(F.lit(first), F.lit(end)))
+    allowed_range = cut_lineage(cleanse.allowlist_semi_join(silver, lake.read_parquet(spark, zones.allowed, ALLOWED_CODES)))
     results = []
     day = first
     while day <= end:
-        silver_day = _silver_day(spark, zones, day)
-        today = cleanse.allowlist_semi_join(silver_day, allowed_copy)
+        today = allowed_range.where(F.col("date") == F.lit(day))
         fact = facts.cumulative_fact_step(today, warehouse.day_facts(day - dt.timedelta(days=1)), day)
         warehouse.publish_day(fact, day)
         results.append(DailyRunResult(day, landed.appended if day == first else 0, [], True))
@@ -203,14 +206,6 @@ def catch_up(
     return results
 
 
-def _silver_day(spark: SparkSession, zones: Lake, day: dt.date) -> DataFrame:
-    """Silver readings of one day, reading only that partition folder."""
-    folder = f"{zones.silver}/date={day.isoformat()}"
-    if not lake.path_exists(spark, folder):
-        return spark.createDataFrame([], cleanse.SILVER_SCHEMA)
-    return spark.read.schema(cleanse.SILVER_SCHEMA).option("basePath", zones.silver).parquet(folder).select(*cleanse.SILVER_SCHEMA.fieldNames())
-
-
 def daily_reports(fact: DataFrame, dimension: DataFrame, first: dt.date, end: dt.date) -> DataFrame:
     """Gate reports of several fact days at once, one report per day (column ``run_date``).
 
