@@ -436,7 +436,7 @@ WHERE normalized_code IN (SELECT normalized_code FROM n GROUP BY 1 HAVING COUNT(
 HIGH_WATER_MARK = "SELECT MAX(date) AS mark, COUNT(*) AS rows FROM observations"
 
 
-def _checks(kind: str) -> str:
+def _check_rows_sql(kind: str) -> str:
     parts = []
     if kind == "not_empty":
         for t in ("observations", "allowed_codes", "country_snapshots", "warehouse_facts"):
@@ -468,12 +468,12 @@ def _checks(kind: str) -> str:
     return f"SELECT table_name, check_name, column_names, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM ({body}) r"
 
 
-CHECK_NOT_EMPTY = _checks("not_empty")
-CHECK_NOT_NULL = _checks("not_null")
-CHECK_UNIQUE = _checks("unique")
-CHECK_FOREIGN_KEY = _checks("foreign_key")
-CHECK_RANGE = _checks("range")
-QUALITY_SUITE = " UNION ALL ".join(_checks(k) for k in ("not_empty", "not_null", "unique", "foreign_key", "range"))
+CHECK_NOT_EMPTY = _check_rows_sql("not_empty")
+CHECK_NOT_NULL = _check_rows_sql("not_null")
+CHECK_UNIQUE = _check_rows_sql("unique")
+CHECK_FOREIGN_KEY = _check_rows_sql("foreign_key")
+CHECK_RANGE = _check_rows_sql("range")
+QUALITY_SUITE = " UNION ALL ".join(_check_rows_sql(k) for k in ("not_empty", "not_null", "unique", "foreign_key", "range"))
 
 KEY_DIFFERENCE = "SELECT iso_code FROM observations EXCEPT SELECT iso_code FROM allowed_codes"
 
