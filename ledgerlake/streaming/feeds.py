@@ -170,3 +170,16 @@ def as_stream_source(path: str) -> str:
     single-file table into a one-file pattern and leaves a folder table a folder.
     """
     return path if any(c in path for c in "*?[") else f"{path.rstrip('/')}*"
+
+
+def closed_days(spark: SparkSession, counts_path: str, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """Daily counts of the days whose lateness allowance has passed, judged by the feed's progress.
+
+    While the feed is live, only these days are final; once it is drained every day is.
+    """
+    progress = feed_progress(spark, counts_path)
+    totals = totals_from_counts(spark, counts_path, "date")
+    if progress is None:
+        return totals.where(F.lit(False))
+    reached = F.unix_micros(F.lit(progress).cast("timestamp"))
+    return totals.where(day_start_micros(F.col("date"), lateness_days) <= reached)

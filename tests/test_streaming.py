@@ -101,6 +101,9 @@ def test_daily_counts_and_quarantine(spark):
 
     assert count_days() == {1: (4, 2), 2: (2, 1)}
     assert count_days() == {1: (4, 2), 2: (2, 1)}
+    # the counted rows reach 20 January: neither day's 31-day allowance has passed yet
+    assert feeds.closed_days(spark, f"{root}/counts").count() == 0
+    assert feeds.closed_days(spark, f"{root}/counts", lateness_days=10).count() == 2
     q1, q2 = feeds.start_quarantine(feeds.read_feed(spark, f"{root}/feed/*", OBSERVATIONS, 1), f"{root}/q", f"{root}/b", f"{root}/cp2")
     _run(q1)
     _run(q2)
