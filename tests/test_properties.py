@@ -43,3 +43,24 @@ def test_as_of_lookup_matches_python(spark, versions, fact_days):
         starts = [s for kk, s in versions if kk == k and s <= d]
         expected.append((k, d, f"{k}{max(starts)}" if starts else None))
     assert got == sorted(expected)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["A", "B"]), st.integers(0, 3), st.integers(0, 40)), min_size=1, max_size=30),
+       st.integers(0, 4))
+def test_doubling_days_match_a_direct_search(spark, steps, leading_nulls):
+    from ledgerlake.operators import reports
+
+    rows, totals = [], {}
+    for i, (area, jump, _) in enumerate(steps):
+        totals[area] = totals.get(area, 0) + jump * (i % 3)
+        rows.append((area, dt.date(2020, 1, 1) + dt.timedelta(days=i), float(totals[area])))
+    rows = [(a, d - dt.timedelta(days=leading_nulls), None) for a, d, _ in rows[:leading_nulls]] + rows
+    rows = list({(a, d): (a, d, t) for a, d, t in rows}.values())
+    df = spark.createDataFrame(rows, "dim_iso_code string, dim_date date, m_total_cases double")
+    got = {(r.dim_iso_code, r.dim_date): r.doubling_days for r in reports.doubling_days(df).collect()}
+    expected = {}
+    for a, d, t in rows:
+        refs = [dd for aa, dd, tt in rows if aa == a and dd < d and tt is not None and t is not None and tt <= t / 2]
+        expected[(a, d)] = (d - max(refs)).days if t is not None and t > 0 and refs else None
+    assert got == expected
