@@ -66,3 +66,22 @@ def test_daily_run_into_a_database_warehouse(spark, url):
     assert got == [("A", 7.0, 5.0), ("B", 3.0, 3.0)]
     assert wh.reports().where(F.col("passed") == F.lit(False)).count() == 0
     assert sorted(r.iso_code for r in spark.read.jdbc(url, "DIM", properties=DRIVER).collect()) == ["A", "B"]
+
+
+def test_incremental_ingest_from_a_database_source(spark, url):
+    import os
+
+    from ledgerlake.operators import ingest
+    from ledgerlake.operators.cleanse import newer_than_mark
+
+    rows = observations(spark, [(i, "A", day(i), 1.0, 1.0, 1.0, float(i), 1.0, 1.0) for i in range(1, 6)])
+    jdbc.append(rows.select("obs_id", "iso_code", "date", "total_cases").where(F.col("obs_id") <= 3), url, "SRC", DRIVER)
+    source = jdbc.read_table(spark, url, "SRC", DRIVER, partition_column="obs_id", num_partitions=2)
+    bronze = os.path.join(tempfile.mkdtemp(prefix="ledgerlake-bronze-"), "bronze")
+    assert ingest.ingest_by_mark(spark, source, bronze).appended == 3
+    jdbc.append(rows.select("obs_id", "iso_code", "date", "total_cases").where(F.col("obs_id") > 3), url, "SRC", DRIVER)
+    result = ingest.ingest_by_mark(spark, source, bronze)
+    assert (result.mark, result.appended) == (day(3), 2)
+    plan = newer_than_mark(source, "date", day(3))._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [*IsNotNull(date), *GreaterThan(date," in plan
+    assert spark.read.parquet(bronze).count() == 5
