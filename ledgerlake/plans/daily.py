@@ -175,7 +175,7 @@ def catch_up(
     then builds its fact from the day the warehouse just received and publishes it; a
     restart continues after the last published day. The check reports of the replayed
     days are computed together at the end, one per day (failures do not stop the
-    replay). For long ranges ``cumulative_fact_backfill`` computes the same facts in
+    replay); after a restart, days published before the stop get their reports too. For long ranges ``cumulative_fact_backfill`` computes the same facts in
     one job.
     """
     last = warehouse.last_day()
@@ -184,6 +184,9 @@ def catch_up(
     if last >= end:
         return []
     first = last + dt.timedelta(days=1)
+    # Days published by a replay that stopped before its reports were kept get them now.
+    reported = warehouse.last_reported_day()
+    report_from = reported + dt.timedelta(days=1) if reported is not None and reported < last else first
     landed = land(spark, observations, allowed, snapshots, zones)
     load_silver(spark, zones, (first, end))
     lake.write_parquet(build_dimension(spark, zones, as_of), zones.gold_dimension, "overwrite")
@@ -201,8 +204,8 @@ def catch_up(
         warehouse.publish_day(fact, day)
         results.append(DailyRunResult(day, landed.appended if day == first else 0, [], True))
         day += dt.timedelta(days=1)
-    replayed = warehouse.facts().where(F.col("dim_date").between(F.lit(first), F.lit(end)))
-    warehouse.keep_report(daily_reports(replayed, dimension, first, end))
+    replayed = warehouse.facts().where(F.col("dim_date").between(F.lit(report_from), F.lit(end)))
+    warehouse.keep_report(daily_reports(replayed, dimension, report_from, end))
     return results
 
 

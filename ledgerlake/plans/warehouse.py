@@ -84,3 +84,8 @@ class LakeWarehouse:
 
     def reports(self) -> DataFrame:
         return lake.read_parquet(self.spark, self.reports_path)
+
+    def last_reported_day(self) -> dt.date | None:
+        """Latest run date with a kept check report (None before the first report)."""
+        reports = lake.read_parquet_if_exists(self.spark, self.reports_path)
+        return None if reports is None else reports.agg(F.max("run_date")).first()[0]

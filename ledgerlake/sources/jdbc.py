@@ -189,6 +189,11 @@ class JdbcWarehouse:
     def reports(self) -> DataFrame:
         return read_table(self.spark, self.url, self.report_table, self.properties)
 
+    def last_reported_day(self) -> dt.date | None:
+        if not _table_exists(self.spark, self.url, self.report_table, self.properties):
+            return None
+        return self.reports().agg(F.max("run_date")).first()[0]
+
 
 def _table_exists(spark: SparkSession, url: str, table: str, properties: Mapping[str, str] | None) -> bool:
     conn = _connection(spark, url, properties)

@@ -89,3 +89,17 @@ def test_catch_up_publishes_each_missing_day(spark):
     assert got == [(15, 7.0, 5.0), (16, 9.0, 2.0), (17, 9.0, 0.0)]
     assert sorted({r.run_date.day for r in wh.reports().collect()}) == [15, 16, 17]
     assert daily.catch_up(spark, obs, allowed, snaps, zones, wh, day(17), day(31)) == []
+
+
+def test_catch_up_after_a_stop_reports_every_replayed_day(spark):
+    wh = _warehouse(spark)
+    zones = daily.Lake(tempfile.mkdtemp(prefix="ledgerlake-lake-"))
+    obs, allowed, snaps = _sources(spark)
+    daily.catch_up(spark, obs, allowed, snaps, zones, wh, day(15), day(31))
+    # a later replay stopped after publishing day 16, before keeping its reports
+    fact = daily.facts.cumulative_fact_step(
+        daily.cleanse.silver_cleanse(obs, day(16)), wh.day_facts(day(15)), day(16)
+    )
+    wh.publish_day(fact, day(16))
+    daily.catch_up(spark, obs, allowed, snaps, zones, wh, day(17), day(31))
+    assert sorted({r.run_date.day for r in wh.reports().collect()}) == [15, 16, 17]
