@@ -108,3 +108,31 @@ def daily_reporting_status(spark: SparkSession, tables_dir: str, start: dt.date
         F.count_if(~F.col("reported")).cast("long").alias("carried"),
         F.count_if(F.col("first_row")).cast("long").alias("new_areas"),
     )
+
+
+MEASURES = [c for c in FACT.fieldNames() if c.startswith("m_")]
+
+
+def warehouse_column_reconciliation(
+    spark: SparkSession, tables_dir: str, start: dt.date = FIRST_DAY, end: dt.date = dt.date(2020, 1, 14)
+) -> DataFrame:
+    """Every fact column of the published first days against the same days recomputed from the source.
+
+    One row per area, day and column whose recomputed and published values differ
+    (NULL equal to NULL), for area-days present on both sides; the published side is
+    reduced to one row per area and day, each column its largest value.
+    """
+    recomputed = facts.cumulative_fact_backfill(allowed_readings(spark, tables_dir), start, end, None)
+    wh = table(spark, tables_dir, "warehouse_facts").where(
+        F.col("dim_iso_code").isNotNull() & F.col("dim_date").between(F.lit(start), F.lit(end))
+    )
+    published = wh.groupBy("dim_iso_code", "dim_date").agg(*[F.max(c).alias(f"w_{c}") for c in MEASURES])
+    j = recomputed.join(published, ["dim_iso_code", "dim_date"], "inner")
+    entries = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("recomputed"), F.col(f"w_{c}").cast("double").alias("published"))
+        for c in MEASURES
+    ])
+    long_form = j.select(F.col("dim_iso_code").alias("iso_code"), "dim_date", F.inline(entries))
+    return long_form.where(~F.col("recomputed").eqNullSafe(F.col("published"))).select(
+        "iso_code", "dim_date", "column_name", "recomputed", "published", (F.col("recomputed") - F.col("published")).alias("difference")
+    )

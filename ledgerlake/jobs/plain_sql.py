@@ -625,3 +625,15 @@ l AS (SELECT iso_code, start_date, end_date, LAG(start_date) OVER w AS previous_
 SELECT iso_code, start_date AS glitch_date, previous_start_date, next_start_date FROM l
 WHERE start_date = end_date AND previous_start_date IS NOT NULL AND next_start_date IS NOT NULL AND same
 """
+
+WAREHOUSE_COLUMN_RECONCILIATION = " UNION ALL ".join(
+    f"""SELECT r.dim_iso_code AS iso_code, r.dim_date, '{c}' AS column_name, CAST(r.{c} AS DOUBLE) AS recomputed,
+       CAST(w.{c} AS DOUBLE) AS published, CAST(r.{c} AS DOUBLE) - CAST(w.{c} AS DOUBLE) AS difference
+FROM ({backfill("2020-01-01", "2020-01-14", None)}) r
+JOIN (SELECT dim_iso_code, dim_date, MAX({c}) AS {c} FROM warehouse_facts
+      WHERE dim_iso_code IS NOT NULL AND dim_date BETWEEN DATE '2020-01-01' AND DATE '2020-01-14' GROUP BY 1, 2) w
+  ON r.dim_iso_code = w.dim_iso_code AND r.dim_date = w.dim_date
+WHERE CAST(r.{c} AS DOUBLE) IS DISTINCT FROM CAST(w.{c} AS DOUBLE)"""
+    for c in ("m_total_cases", "m_new_cases", "m_total_deaths", "m_new_deaths", "m_total_icu_patients", "m_new_icu_patients",
+              "m_total_tests", "m_new_tests", "m_reproduction_rate", "m_stringency_index")
+)
