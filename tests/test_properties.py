@@ -64,3 +64,39 @@ def test_doubling_days_match_a_direct_search(spark, steps, leading_nulls):
         refs = [dd for aa, dd, tt in rows if aa == a and dd < d and tt is not None and t is not None and tt <= t / 2]
         expected[(a, d)] = (d - max(refs)).days if t is not None and t > 0 and refs else None
     assert got == expected
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["A", "B", None]), st.one_of(st.none(), st.integers(1, 9)), st.sampled_from([1.0, 2.0, None]),
+                          st.sampled_from(["Europe", "europe ", None])), min_size=1, max_size=25))
+def test_streak_versions_match_python(spark, rows):
+    from ledgerlake.sources.tables import COUNTRY_SNAPSHOTS
+
+    data = [(dt.date(2020, 1, d) if d else None, k, c, "P", pop, 1.0, 30.0, 2.0, 70.0) for k, d, pop, c in rows]
+    df = spark.createDataFrame(data, COUNTRY_SNAPSHOTS)
+    got = sorted(((r.iso_code, r.start_date.day, r.end_date.day, r.population, r.continent)
+                  for r in history.scd_by_streak(df, dt.date(2023, 1, 1)).collect()), key=str)
+
+    def rank(v):
+        return (v is not None, v if v is not None else 0)
+
+    daily = {}
+    for d, k, c, _, pop, *_rest in data:
+        if k is None or d is None:
+            continue
+        cand = (c, pop)
+        cur = daily.get((k, d))
+        if cur is None or (rank(cand[0]), rank(cand[1])) > (rank(cur[0]), rank(cur[1])):
+            daily[(k, d)] = cand
+    expected = []
+    for k in sorted({k for k, _ in daily}):
+        series = sorted((d, v) for (kk, d), v in daily.items() if kk == k)
+        run_start, run_end, value = series[0][0], series[0][0], series[0][1]
+        for d, v in series[1:]:
+            if v == value:
+                run_end = d
+            else:
+                expected.append((k, run_start.day, run_end.day, value[1], value[0]))
+                run_start, run_end, value = d, d, v
+        expected.append((k, run_start.day, run_end.day, value[1], value[0]))
+    assert got == sorted(expected, key=str)
