@@ -72,8 +72,8 @@ class LanguageModel:
         return self.languages[best], float(chances[best])
 
 
-def fit(texts: list[bytes], labels: list[str], epochs: int = 8, batch: int = 32, rate: float = 20.0, seed: int = 7) -> LanguageModel:
-    """Train on labelled texts by stochastic gradient descent; the last part calibrates."""
+def fit(texts: list[bytes], labels: list[str], steps: int = 1_000, batch: int = 32, rate: float = 50.0, seed: int = 7) -> LanguageModel:
+    """Train on labelled texts by stochastic gradient descent; a part held back calibrates."""
     languages = sorted(set(labels))
     if not languages:
         raise ValueError("there are no labelled texts to learn from")
@@ -84,22 +84,23 @@ def fit(texts: list[bytes], labels: list[str], epochs: int = 8, batch: int = 32,
     target = np.array([languages.index(x) for x in labels])
     embeddings = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS))
     weights, bias = rng.normal(0, 0.1, (DIMENSIONS, len(languages))), np.zeros(len(languages))
-    steps, step = epochs * -(-len(learned) // batch), 0
-    for _ in range(epochs):
-        rng.shuffle(learned)
-        for start in range(0, len(learned), batch):
-            rows = learned[start:start + batch]
-            counts = np.stack([piece_counts(texts[i]) for i in rows]).astype(float)
-            shares = counts / np.maximum(1, counts.sum(axis=1, keepdims=True))
-            average = shares @ embeddings
-            error = _softmax(average @ weights + bias)
-            error[np.arange(len(rows)), target[rows]] -= 1
-            error *= rate * (1 - step / steps) / len(rows)
-            back = error @ weights.T
-            weights -= 0.05 * average.T @ error
-            bias -= 0.01 * error.sum(axis=0)
-            embeddings -= shares.T @ back
-            step += 1
+    pieces = {}
+    for i in learned:
+        counts = piece_counts(texts[i])
+        pieces[i] = (found := np.flatnonzero(counts), counts[found] / counts.sum())
+    for step in range(steps):
+        rows = rng.choice(learned, size=min(batch, len(learned)), replace=False)
+        shares = np.zeros((len(rows), BUCKETS))
+        for row, i in zip(shares, rows):
+            row[pieces[i][0]] = pieces[i][1]
+        average = shares @ embeddings
+        error = _softmax(average @ weights + bias)
+        error[np.arange(len(rows)), target[rows]] -= 1
+        error *= rate * (1 - step / steps) / len(rows)
+        back = error @ weights.T
+        weights -= 0.05 * average.T @ error
+        bias -= 0.01 * error.sum(axis=0)
+        embeddings -= shares.T @ back
     model = LanguageModel(languages, embeddings @ weights, bias, 1.0, 0.0)
     if not len(kept):
         return model
