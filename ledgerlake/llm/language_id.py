@@ -144,17 +144,19 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [model.predict(text.as_py()) if has_letter else (UNKNOWN, 0.0)
-                     for text, has_letter in zip(batch.column("_text"), batch.column("_has_letter").to_pylist())]
+                     for text, has_letter in zip(batch.column(len(kept)), batch.column(len(kept) + 1).to_pylist())]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64()),
+                [*batch.columns[:len(kept)], pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64()),
                  pa.array([f[0] != UNKNOWN and f[1] >= model.least for f in found], pa.bool_())],
                 names=[*kept, "lang_pred", "score", "accepted"],
             )
 
     rest = documents.drop("lang_pred", "score", "accepted")
     kept = rest.columns
-    prepared = rest.withColumns({
-        "_text": F.col("text").cast("binary"), "_has_letter": F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)),
-    })
+    # A name longer than any other cannot clash.
+    spare = "_" * (1 + max(map(len, kept)))
+    prepared = rest.select(
+        "*", F.col("text").cast("binary").alias(f"{spare}text"), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias(f"{spare}has_letter")
+    )
     added = StructType.fromDDL("lang_pred string, score double, accepted boolean")
     return prepared.mapInArrow(predict, StructType([*rest.schema.fields, *added.fields]))

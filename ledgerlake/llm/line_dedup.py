@@ -128,12 +128,12 @@ def remove_copied_lines(documents: DataFrame, least_chars: int = LEAST_CHARS) ->
     named like the added ones are replaced.
     """
     rest = documents.drop("n_lines", "n_removed")
-    found = copied_lines(rest, least_chars).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("copied").alias("_copied"))
-    joined = rest.join(found, (F.col("doc_id") == F.col("_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_key")), "left")
-    lines = F.split("text", "\n", -1)
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_copied"))
-    text = F.when(F.col("_copied").isNull(), F.col("text")).otherwise(F.concat_ws("\n", F.transform(left, lambda i: F.get(lines, i))))
-    return joined.select(
-        *(text.alias(c) if c == "text" else F.col(c) for c in rest.columns),
-        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.coalesce(F.size("_copied"), F.lit(0)).alias("n_removed"),
+    found = copied_lines(rest, least_chars)
+    same = (F.col("d.doc_id") == F.col("f.doc_id")) & (F.xxhash64(F.coalesce("d.text", F.lit(""))) == F.col("f.text_key"))
+    lines, copied = F.split("d.text", "\n", -1), F.col("f.copied")
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), copied)
+    text = F.when(copied.isNull(), F.col("d.text")).otherwise(F.concat_ws("\n", F.transform(left, lambda i: F.get(lines, i))))
+    return rest.alias("d").join(found.alias("f"), same, "left").select(
+        *(text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in rest.columns),
+        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.coalesce(F.size(copied), F.lit(0)).alias("n_removed"),
     )

@@ -111,6 +111,6 @@ def in_mixed_order(documents: DataFrame, places: DataFrame) -> DataFrame:
 
     Rows that repeat a doc_id follow each other at its first place.
     """
-    first = places.groupBy(F.col("doc_id").alias("placed_id")).agg(F.min(F.struct("slot", "start_char")).alias("place"))
-    placed = documents.join(first, documents["doc_id"].eqNullSafe(F.col("placed_id")), "left")
-    return placed.orderBy("place.slot", "place.start_char").select(*(documents[c] for c in documents.columns))
+    first = places.groupBy("doc_id").agg(F.min(F.struct("slot", "start_char")).alias("place"))
+    placed = documents.alias("d").join(first.alias("p"), F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")), "left")
+    return placed.orderBy("p.place.slot", "p.place.start_char").select("d.*")
