@@ -40,31 +40,32 @@ def cumulative_fact_backfill(
     return lake.read_parquet(spark, path, FACT).select(*FACT.fieldNames())
 
 
-def last_written_day(spark: SparkSession, fact_path: str) -> dt.date | None:
-    """Latest ``dim_date`` partition of a fact folder (None when the folder is missing or empty)."""
+def first_missing_day(spark: SparkSession, fact_path: str, start: dt.date, end: dt.date) -> dt.date:
+    """First day from ``start`` on without a written partition; the day after ``end`` if none is missing."""
     df = lake.read_parquet_if_exists(spark, fact_path, FACT)
-    if df is None:
-        return None
-    return df.agg(F.max("dim_date")).first()[0]
+    written = set() if df is None else {r[0] for r in df.select("dim_date").distinct().collect()}
+    day = start
+    while day <= end and day in written:
+        day += dt.timedelta(days=1)
+    return day
 
 
 def backfill_resume(
     spark: SparkSession, tables_dir: str, fact_path: str, start: dt.date = RUN_DAY, end: dt.date = LAST_DAY
 ) -> DataFrame:
-    """Continue a backfill in ``fact_path`` after the last day it wrote, up to ``end``.
+    """Continue a backfill in ``fact_path`` from the first day it did not write, up to ``end``.
 
-    The written facts of the last day seed the remaining range; earlier partitions are
-    neither recomputed nor rewritten. Returns the rows of the resumed days.
+    A run that stopped while committing can leave gaps, so later days are written again.
+    The facts of the day before seed the range; earlier partitions are neither recomputed
+    nor rewritten. Returns the rows of the resumed days.
     """
-    last = last_written_day(spark, fact_path)
-    if last is None:
-        seed = published_seed(spark, tables_dir, start - dt.timedelta(days=1))
-        first = start
-    else:
-        seed = facts.published_day(lake.read_parquet(spark, fact_path, FACT), last)
-        first = last + dt.timedelta(days=1)
+    first = first_missing_day(spark, fact_path, start, end)
     if first > end:
         return spark.createDataFrame([], FACT)
+    if first == start:
+        seed = published_seed(spark, tables_dir, start - dt.timedelta(days=1))
+    else:
+        seed = facts.published_day(lake.read_parquet(spark, fact_path, FACT), first - dt.timedelta(days=1))
     rows = facts.cumulative_fact_backfill(allowed_readings(spark, tables_dir), first, end, seed)
     lake.overwrite_partitions(rows, fact_path, "dim_date")
     return lake.read_parquet(spark, fact_path, FACT).where(F.col("dim_date") >= F.lit(first)).select(*FACT.fieldNames())

@@ -45,13 +45,17 @@ def source_day_extract(spark: SparkSession, tables_dir: str, day: dt.date = RUN_
     return cleanse.date_slice(table(spark, tables_dir, "observations"), "date", day)
 
 
-def observation_quarantine(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+def observation_quarantine(
+    spark: SparkSession, tables_dir: str, quarantine_path: str | None = None, silver_path: str | None = None
+) -> DataFrame:
     """Label each source row with the first quarantine reason that applies (NULL when clean).
 
-    Quarantined rows are written to their own table; the labelled rows are returned so
-    clean rows (reason NULL) can continue to silver.
+    Quarantined rows are written to their own table; clean rows are cleansed and written to
+    silver, partitioned by date. Returns the labels of all rows.
     """
     labelled = quarantine_reasons(table(spark, tables_dir, "observations"))
     path = quarantine_path or work_dir(spark, "quarantine")
     lake.write_parquet(labelled.where(F.col("reason").isNotNull()), path, "overwrite")
+    clean = cleanse.silver_cleanse(labelled.where(F.col("reason").isNull()).drop("reason"))
+    lake.write_parquet(clean, silver_path or work_dir(spark, "silver-clean"), "overwrite", "date")
     return labelled.select("obs_id", "iso_code", "date", "reason")

@@ -54,30 +54,55 @@ def ingest_by_mark(
     Without a committed bronze, every source row is written (NULL dates included).
     Otherwise the rows dated strictly after bronze's mark are appended; with no such
     rows nothing is written. The increment is persisted so counting and writing scan
-    the source once.
+    the source once. With a bronze partitioned by date, the mark is noted before the rows
+    are written: a run that finds the note of a stopped one starts from the same mark and
+    replaces the days after it, so no day is left out.
     """
     if not bronze_committed(spark, bronze_path):
         lake.write_parquet(source, bronze_path, "overwrite", partition_by)
         written = lake.read_parquet(spark, bronze_path, source.schema).count()
         return IngestResult(None, written, True)
     bronze = lake.read_parquet(spark, bronze_path, source.schema)
-    mark = high_water_mark(bronze, date_col)
+    unfinished = _unfinished_mark(spark, bronze_path)
+    mark = unfinished or high_water_mark(bronze, date_col)
     if mark is None:
         lake.write_parquet(source, bronze_path, "overwrite", partition_by)
         return IngestResult(None, lake.read_parquet(spark, bronze_path, source.schema).count(), True)
     increment = newer_than_mark(source, date_col, mark).persist()
     try:
         appended = increment.count()
-        if appended:
+        if appended and partition_by == date_col:
+            _keep_mark(spark, bronze_path, mark)
+            lake.overwrite_partitions(increment, bronze_path, partition_by)
+        elif appended:
             lake.write_parquet(increment, bronze_path, "append", partition_by)
+        if unfinished or appended and partition_by == date_col:
+            _keep_mark(spark, bronze_path, None)
     finally:
         increment.unpersist()
     return IngestResult(mark, appended, False)
 
 
+def _mark_path(bronze_path: str) -> str:
+    # Readers of the bronze skip names that begin with an underscore.
+    return f"{bronze_path.rstrip('/')}/_unfinished_mark"
+
+
+def _keep_mark(spark: SparkSession, bronze_path: str, mark: dt.date | None) -> None:
+    """Note the mark of a run that is about to write, or that it has finished (None)."""
+    lake.write_parquet(spark.createDataFrame([(mark,)], "mark date"), _mark_path(bronze_path), "overwrite")
+
+
+def _unfinished_mark(spark: SparkSession, bronze_path: str) -> dt.date | None:
+    """The mark of a run that stopped while writing; None if the last run finished."""
+    kept = lake.read_parquet_if_exists(spark, _mark_path(bronze_path), "mark date")
+    row = kept.first() if kept is not None else None
+    return row["mark"] if row else None
+
+
 def refresh_snapshot(source: DataFrame, lake_path: str) -> None:
     """Replace the lake copy with the source table, so removed rows disappear too."""
-    lake.write_parquet(source, lake_path, "overwrite")
+    lake.replace_table(source, lake_path)
 
 
 def merge_latest(
@@ -93,8 +118,8 @@ def merge_latest(
 
     Rows with a NULL key are not merged unless ``skip_null_keys`` is False (then NULL is
     a key value of its own; the partition column must still be non-null). The partition column must be one of the keys,
-    so a key lives in one partition: only partitions touched by ``rows`` are read
-    (partition pruning through a semi join), merged with ``rows`` and replaced.
+    so a key lives in one partition: only partitions touched by ``rows`` are read (their
+    values, as few as there are partitions, filter the scan), merged with ``rows`` and replaced.
     Merging is idempotent and order-independent because "latest wins" is a max.
     """
     if partition_by not in keys:
@@ -104,8 +129,10 @@ def merge_latest(
         lake.write_parquet(latest_per_key(valid, list(keys), list(order_by)), bronze_path, "overwrite", partition_by)
         return
     existing = lake.read_parquet(spark, bronze_path, rows.schema).select(*rows.columns)
-    touched = valid.select(partition_by).distinct()
-    current = existing.join(touched, partition_by, "left_semi")
+    touched = [r[0] for r in valid.select(partition_by).distinct().collect()]
+    if not touched:
+        return
+    current = existing.where(F.col(partition_by).isin(touched))
     merged = cut_lineage(latest_per_key(current.unionByName(valid), list(keys), list(order_by)))
     lake.overwrite_partitions(merged, bronze_path, partition_by)
 

@@ -42,11 +42,11 @@ def monthly_continent_summary(facts: DataFrame, continent: str = "continent") ->
     tells a rolled-up NULL from a stored NULL continent.
     """
     df = facts.select(month_start(F.col(DAY)).alias("month"), F.col(continent).alias("continent"), KEY, "m_new_cases", "m_new_deaths")
-    agg = df.rollup("month", "continent").agg(
+    agg = df.groupingSets([["month", "continent"], ["month"]], "month", "continent").agg(
         F.sum("m_new_cases").alias("new_cases"), F.sum("m_new_deaths").alias("new_deaths"),
-        F.count_distinct(KEY).alias("areas"), F.grouping("month").alias("_gm"), F.grouping("continent").alias("_gc"),
+        F.count_distinct(KEY).alias("areas"), F.grouping("continent").alias("_gc"),
     )
-    return agg.where(F.col("_gm") == 0).select(
+    return agg.select(
         "month", F.when(F.col("_gc") == 1, F.lit("all")).otherwise(F.lit("continent")).alias("scope"),
         "continent", "new_cases", "new_deaths", F.col("areas").cast("long").alias("areas"),
     )

@@ -181,12 +181,19 @@ def catch_up(
     last = warehouse.last_day()
     if last is None:
         raise MissingPreviousDay("the warehouse holds no facts to continue from")
-    if last >= end:
-        return []
     first = last + dt.timedelta(days=1)
     # Days published by a replay that stopped before its reports were kept get them now.
     reported = warehouse.last_reported_day()
-    report_from = reported + dt.timedelta(days=1) if reported is not None and reported < last else first
+    begun = unreported_replay(spark, zones)
+    report_from = reported + dt.timedelta(days=1) if reported is not None and reported < last else begun or first
+    if last >= end:
+        if report_from <= last:
+            replayed = warehouse.facts().where(F.col("dim_date").between(F.lit(report_from), F.lit(last)))
+            warehouse.keep_report(daily_reports(replayed, lake.read_parquet(spark, zones.gold_dimension), report_from, last))
+        if begun:
+            note_replay(spark, zones, None)
+        return []
+    note_replay(spark, zones, report_from)
     landed = land(spark, observations, allowed, snapshots, zones)
     load_silver(spark, zones, (first, end))
     lake.write_parquet(build_dimension(spark, zones, as_of), zones.gold_dimension, "overwrite")
@@ -206,9 +213,22 @@ def catch_up(
         day += dt.timedelta(days=1)
     replayed = warehouse.facts().where(F.col("dim_date").between(F.lit(report_from), F.lit(end)))
     warehouse.keep_report(daily_reports(replayed, dimension, report_from, end))
+    note_replay(spark, zones, None)
     return results
 
 
+def note_replay(spark: SparkSession, zones: Lake, first: dt.date | None) -> None:
+    """Note the first day of a replay whose reports are still to come, or that all are kept (None)."""
+    lake.write_parquet(spark.createDataFrame([(first,)], "first date"), f"{zones.root}/replay", "overwrite")
+
+
+def unreported_replay(spark: SparkSession, zones: Lake) -> dt.date | None:
+    """First day of a replay that stopped before its reports were kept."""
+    noted = lake.read_parquet_if_exists(spark, f"{zones.root}/replay", "first date")
+    row = noted.first() if noted is not None else None
+    return row["first"] if row else None
+
+
 def daily_reports(fact: DataFrame, dimension: DataFrame, first: dt.date, end: dt.date) -> DataFrame:
     """Gate reports of several fact days at once, one report per day (column ``run_date``).
 

@@ -62,13 +62,17 @@ class LakeWarehouse:
         return published_day(rows.select(*FACT.fieldNames()), day)
 
     def publish_day(self, fact_rows: DataFrame, day: dt.date) -> None:
-        """Replace the fact rows of ``day`` with ``fact_rows`` (which must all be dated ``day``)."""
+        """Replace the fact rows of ``day`` with ``fact_rows`` (which must all be dated ``day``); none clear the day."""
         rows = fact_rows.select(*FACT.fieldNames()).where(F.col("dim_date") == F.lit(day))
+        folder = f"{self.fact_path}/dim_date={day.isoformat()}"
+        if lake.path_exists(self.spark, folder) and rows.isEmpty():
+            lake.write_parquet(self.spark.createDataFrame([], FACT).drop("dim_date"), folder, "overwrite")
+            return
         lake.overwrite_partitions(rows, self.fact_path, "dim_date")
 
     def replace_dimension(self, dimension: DataFrame) -> None:
-        """Overwrite the whole dimension table."""
-        lake.write_parquet(dimension, self.dimension_path, "overwrite")
+        """Replace the whole dimension table; a failed plan leaves the old one."""
+        lake.replace_table(dimension, self.dimension_path)
 
     def dimension(self) -> DataFrame:
         return lake.read_parquet(self.spark, self.dimension_path)

@@ -13,6 +13,8 @@ from typing import Any
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.session import stored
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` itself exists (a sibling that merely shares a prefix does not count).
@@ -100,6 +102,15 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str] |
     )
 
 
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replace a whole table once its new rows are complete.
+
+    The rows are first written to a work folder, so a plan that fails leaves the old table
+    as it was, and a plan may read the table that it replaces.
+    """
+    write_parquet(stored(df, "replacement"), path, "overwrite")
+
+
 def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """CSV files with a header line, no index column, quoted fields with doubled quotes.
 
@@ -113,6 +124,8 @@ def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("dateFormat", "yyyy-MM-dd")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -125,6 +138,7 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("dateFormat", "yyyy-MM-dd")
+        .option("multiLine", True)
         .option("mode", "FAILFAST")
         .csv(path)
     )

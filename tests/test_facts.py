@@ -8,6 +8,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.jobs import facts as fact_jobs
+from ledgerlake.sources import lake
 from ledgerlake.operators import cleanse, facts
 from ledgerlake.sources.tables import FACT
 from tests.helpers import day, fact_row, silver
@@ -136,3 +138,15 @@ def test_running_totals_expand_to_the_backfill(spark):
     got = sorted(tuple(r) for r in facts.expand_running_totals(sparse, day(20)).collect())
     expected = sorted(tuple(r) for r in facts.cumulative_fact_backfill(readings, day(5), day(20), seed).collect())
     assert got == expected
+
+
+def test_resume_fills_the_gaps_of_a_stopped_backfill(spark, small_dir, tmp_path):
+    def rows(df):
+        return sorted(map(str, df.where("dim_date <= date'2020-01-22'").collect()))
+
+    end = dt.date(2020, 1, 22)
+    whole = fact_jobs.cumulative_fact_backfill(spark, small_dir, end=end, fact_path=str(tmp_path / "whole"))
+    stopped = str(tmp_path / "stopped")
+    lake.overwrite_partitions(whole.where("day(dim_date) in (15, 16, 20)"), stopped, "dim_date")
+    assert fact_jobs.backfill_resume(spark, small_dir, stopped, end=end).agg({"dim_date": "min"}).first()[0] == dt.date(2020, 1, 17)
+    assert rows(lake.read_parquet(spark, stopped).select(whole.columns)) == rows(whole)

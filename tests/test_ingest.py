@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import ingest
@@ -80,3 +81,23 @@ def test_merge_latest_is_order_independent_and_idempotent(spark):
     assert _merged(spark, batches) == expected
     ingest.merge_latest(spark, rows, batches)
     assert _merged(spark, batches) == expected
+
+
+def test_an_append_stopped_while_committing_is_completed(spark, monkeypatch):
+    path = os.path.join(_scratch(), "bronze")
+    source = observations(spark, [(i, "A", day(i), 1.0, 1.0, 1.0, 1.0, 1.0, 1.0) for i in (1, 2, 3)])
+    ingest.ingest_by_mark(spark, source.where("obs_id = 1"), path)
+    write = lake.overwrite_partitions
+
+    def stops_halfway(df, *args):
+        write(df.where("obs_id = 3"), *args)
+        raise OSError("made-up stop for the test")
+
+    monkeypatch.setattr(lake, "overwrite_partitions", stops_halfway)
+    with pytest.raises(OSError):
+        ingest.ingest_by_mark(spark, source, path)
+    assert _days(spark, path) == [1, 3]
+    monkeypatch.setattr(lake, "overwrite_partitions", write)
+    assert ingest.ingest_by_mark(spark, source, path).mark == day(1)
+    assert _days(spark, path) == [1, 2, 3]
+    assert ingest.ingest_by_mark(spark, source, path).mark == day(3)

@@ -57,3 +57,11 @@ def test_counts(spark):
     assert quality.row_count(df).first().rows == 4
     assert quality.row_count(df, F.col("v") > 1).first().rows == 2
     assert quality.distinct_key_count(df, ["k"]).first().keys == 2
+
+
+def test_csv_keeps_outer_spaces_and_line_breaks(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="ledgerlake-csv-"), "out")
+    codes = [" AB ", "AB", "A\nB", 'A",B', "\tC"]
+    lake.export_csv(spark.createDataFrame([(c,) for c in codes], "code string"), path)
+    back = lake.read_csv(spark, path, spark.createDataFrame([], "code string").schema)
+    assert sorted(r.code for r in back.collect()) == sorted(codes)

@@ -103,3 +103,37 @@ def test_catch_up_after_a_stop_reports_every_replayed_day(spark):
     wh.publish_day(fact, day(16))
     daily.catch_up(spark, obs, allowed, snaps, zones, wh, day(17), day(31))
     assert sorted({r.run_date.day for r in wh.reports().collect()}) == [15, 16, 17]
+
+
+def test_reports_lost_to_a_stop_are_kept_by_the_same_call(spark, monkeypatch):
+    wh = _warehouse(spark)
+    zones = daily.Lake(tempfile.mkdtemp(prefix="ledgerlake-lake-"))
+    obs, allowed, snaps = _sources(spark)
+
+    def stops(*_):
+        raise OSError("made-up stop for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(wh, "keep_report", stops)
+        with pytest.raises(OSError):
+            daily.catch_up(spark, obs, allowed, snaps, zones, wh, day(16), day(31))
+    assert _days(wh) == [13, 14, 15, 16]
+    assert daily.catch_up(spark, obs, allowed, snaps, zones, wh, day(16), day(31)) == []
+    assert sorted({r.run_date.day for r in wh.reports().collect()}) == [15, 16]
+
+
+def test_an_empty_day_clears_its_old_rows(spark):
+    wh = _warehouse(spark)
+    wh.publish_day(spark.createDataFrame([], FACT), day(14))
+    assert _days(wh) == [13] and not wh.has_day(day(14))
+
+
+def test_a_failed_dimension_leaves_the_old_one(spark):
+    wh = _warehouse(spark)
+    wh.replace_dimension(spark.createDataFrame([("A", 1)], "iso_code string, version int"))
+    broken = wh.dimension().withColumn("version", F.raise_error(F.lit("made-up failure for the test")).cast("int"))
+    with pytest.raises(Exception, match="made-up failure"):
+        wh.replace_dimension(broken)
+    assert [tuple(r) for r in wh.dimension().collect()] == [("A", 1)]
+    wh.replace_dimension(wh.dimension().where("false"))
+    assert wh.dimension().isEmpty()
