@@ -7,7 +7,7 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 
 # Words, and pieces of words, whose ids a Python worker remembers before it starts afresh.
-WORDS_KEPT = 500_000
+WORDS_KEPT = 1_000_000
 PIECES_KEPT = 300_000
 
 
@@ -25,6 +25,8 @@ class TextEncoder:
         self.normalize = normalizer.normalize_str if normalizer else str
         self.by_word = splitter is not None and [p for p, _ in splitter.pre_tokenize_str(self.normalize("a b"))] == ["a", "b"]
         self.lowers = self.normalize("AZ") == "az"
+        # Words of ASCII letters are pieces as they are, and a full stop or comma after one is another.
+        self.plain = self.by_word and [p for p, _ in splitter.pre_tokenize_str(self.normalize("abcxyz. abcxyz,"))] == ["abcxyz", ".", "abcxyz", ","]
         self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
@@ -32,18 +34,27 @@ class TextEncoder:
     def _packed(self, ids: list[int]) -> bytes:
         return b"".join(i.to_bytes(4, "little") for i in ids)
 
-    def _word(self, word: bytes) -> bytes:
+    def _pieces(self, text: str) -> bytes:
         found = []
-        for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.normalize(word.decode())):
+        for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.normalize(text)):
             ids = self.pieces.get(piece)
             if ids is None:
                 if len(self.pieces) >= PIECES_KEPT:
                     self.pieces.clear()
                 ids = self.pieces[piece] = self._packed([t.id for t in self.tokenizer.model.tokenize(piece)])
             found.append(ids)
+        return b"".join(found)
+
+    def _word(self, word: bytes) -> bytes:
+        if self.plain and word.isalpha() and word.islower():
+            ids = self._packed([t.id for t in self.tokenizer.model.tokenize(word.decode())])
+        elif self.plain and word[:-1].isalpha() and word[-1:] in b".,":
+            ids = b"".join([self.words.get(part) or self._word(part) for part in (word[:-1], word[-1:])])
+        else:
+            ids = self._pieces(word.decode())
         if len(self.words) >= WORDS_KEPT:
             self.words.clear()
-        ids = self.words[word] = b"".join(found)
+        self.words[word] = ids
         return ids
 
     def encode(self, text: bytes) -> bytes:
