@@ -40,10 +40,15 @@ def published_seed(spark: SparkSession, tables_dir: str, day: dt.date) -> DataFr
     return facts.published_day(table(spark, tables_dir, "warehouse_facts"), day)
 
 
-def backfilled_facts(spark: SparkSession, tables_dir: str, start: dt.date = RUN_DAY, end: dt.date = LAST_DAY) -> DataFrame:
-    """Cumulative fact for ``start``..``end``, seeded from the warehouse's day before ``start``."""
+def backfilled_facts(
+    spark: SparkSession, tables_dir: str, start: dt.date = RUN_DAY, end: dt.date = LAST_DAY, only_from: dt.date | None = None
+) -> DataFrame:
+    """Cumulative fact for ``start``..``end``, seeded from the warehouse's day before ``start``.
+
+    ``only_from`` limits the rows, not the history behind them, to the days from it on.
+    """
     seed = published_seed(spark, tables_dir, start - dt.timedelta(days=1))
-    return facts.cumulative_fact_backfill(allowed_readings(spark, tables_dir), start, end, seed)
+    return facts.cumulative_fact_backfill(allowed_readings(spark, tables_dir), start, end, seed, only_from)
 
 
 def streak_dimension(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:

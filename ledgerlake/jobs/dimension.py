@@ -26,6 +26,11 @@ def scd_by_streak(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
     return lake.read_parquet(spark, path).select(*dim.columns)
 
 
+def dimension_attribute_fill(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Type-2 dimension from snapshots whose missing continent and location are filled from the area's others."""
+    return history.scd_by_streak(history.with_text_filled(_daily(spark, tables_dir)), as_of)
+
+
 def scd_by_value(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """One row per distinct attribute tuple of an area with the first and last day it was seen."""
     return history.scd_by_value(table(spark, tables_dir, "country_snapshots"), as_of)

@@ -26,6 +26,7 @@ def approx_heavy_reporters(spark: SparkSession, tables_dir: str, min_share: floa
     return estimates.heavy_reporters(observations, observations.count(), min_share)
 
 
-def next_week_cases_forecast(spark: SparkSession, tables_dir: str, last_day: dt.date = LAST_DAY) -> DataFrame:
+def next_week_cases_forecast(spark: SparkSession, tables_dir: str, last_day: dt.date = LAST_DAY, basis_days: int = 28) -> DataFrame:
     """New cases of each area for the seven days after the last fact day, from a 28-day linear trend."""
-    return estimates.linear_trend_forecast(backfilled_facts(spark, tables_dir), last_day)
+    basis = backfilled_facts(spark, tables_dir, end=last_day, only_from=last_day - dt.timedelta(days=basis_days - 1))
+    return estimates.linear_trend_forecast(basis, last_day, basis_days=basis_days)

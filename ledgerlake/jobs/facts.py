@@ -111,9 +111,6 @@ def daily_reporting_status(spark: SparkSession, tables_dir: str, start: dt.date
     )
 
 
-MEASURES = [c for c in FACT.fieldNames() if c.startswith("m_")]
-
-
 def warehouse_column_reconciliation(
     spark: SparkSession, tables_dir: str, start: dt.date = FIRST_DAY, end: dt.date = dt.date(2020, 1, 14)
 ) -> DataFrame:
@@ -127,11 +124,11 @@ def warehouse_column_reconciliation(
     wh = table(spark, tables_dir, "warehouse_facts").where(
         F.col("dim_iso_code").isNotNull() & F.col("dim_date").between(F.lit(start), F.lit(end))
     )
-    published = wh.groupBy("dim_iso_code", "dim_date").agg(*[F.max(c).alias(f"w_{c}") for c in MEASURES])
+    published = wh.groupBy("dim_iso_code", "dim_date").agg(*[F.max(c).alias(f"w_{c}") for c in facts.MEASURES])
     j = recomputed.join(published, ["dim_iso_code", "dim_date"], "inner")
     entries = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("recomputed"), F.col(f"w_{c}").cast("double").alias("published"))
-        for c in MEASURES
+        for c in facts.MEASURES
     ])
     long_form = j.select(F.col("dim_iso_code").alias("iso_code"), "dim_date", F.inline(entries))
     return long_form.where(~F.col("recomputed").eqNullSafe(F.col("published"))).select(

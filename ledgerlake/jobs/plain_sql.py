@@ -637,3 +637,118 @@ WHERE CAST(r.{c} AS DOUBLE) IS DISTINCT FROM CAST(w.{c} AS DOUBLE)"""
     for c in ("m_total_cases", "m_new_cases", "m_total_deaths", "m_new_deaths", "m_total_icu_patients", "m_new_icu_patients",
               "m_total_tests", "m_new_tests", "m_reproduction_rate", "m_stringency_index")
 )
+
+EPIDEMIC_WAVES = f"""
+WITH f AS (
+  SELECT dim_iso_code, dim_date, COALESCE(m_new_cases, 0) AS n, ROW_NUMBER() OVER (PARTITION BY dim_iso_code ORDER BY dim_date) AS rn
+  FROM ({CUMULATIVE_FACT_BACKFILL}) b),
+w AS (
+  SELECT dim_iso_code, dim_date, n, SUM(n) OVER (PARTITION BY dim_iso_code ORDER BY dim_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS wc
+  FROM f WHERE rn > 1),
+h AS (
+  SELECT w.dim_iso_code, w.dim_date FROM w JOIN (SELECT dim_iso_code, MAX(wc) AS top FROM w GROUP BY 1) t USING (dim_iso_code)
+  WHERE top > 0 AND 10 * wc >= top),
+g AS (
+  SELECT *, CASE WHEN dim_date - LAG(dim_date) OVER (PARTITION BY dim_iso_code ORDER BY dim_date) <= 14 THEN 0 ELSE 1 END AS fresh FROM h),
+s AS (
+  SELECT dim_iso_code, wave, MIN(dim_date) AS start_date, MAX(dim_date) AS end_date
+  FROM (SELECT *, SUM(fresh) OVER (PARTITION BY dim_iso_code ORDER BY dim_date) AS wave FROM g) x GROUP BY 1, 2)
+SELECT s.dim_iso_code, CAST(s.wave AS INT) AS wave, s.start_date, s.end_date, SUM(w.n) AS new_cases,
+       ARG_MAX(w.dim_date, (w.wc, -(w.dim_date - DATE '2000-01-01'))) AS peak_date, MAX(w.wc) AS peak_week_cases
+FROM s JOIN w ON w.dim_iso_code = s.dim_iso_code AND w.dim_date BETWEEN s.start_date AND s.end_date
+GROUP BY ALL
+"""
+
+TIGHTENING_EFFECT = f"""
+WITH f AS (
+  SELECT dim_iso_code, dim_date, m_stringency_index AS si,
+         CASE WHEN ROW_NUMBER() OVER (PARTITION BY dim_iso_code ORDER BY dim_date) > 1 THEN m_new_cases END AS n
+  FROM ({CUMULATIVE_FACT_BACKFILL}) b),
+k AS (
+  SELECT dim_iso_code, dim_date, si, LAG(si) OVER (PARTITION BY dim_iso_code ORDER BY dim_date) AS old FROM f WHERE si >= 0),
+t AS (SELECT * FROM k WHERE si > old),
+m AS (
+  SELECT t.dim_iso_code, t.dim_date, t.old, t.si,
+         CASE WHEN COUNT(f.n) FILTER (WHERE f.dim_date < t.dim_date) = 7 THEN AVG(f.n) FILTER (WHERE f.dim_date < t.dim_date) END AS b,
+         CASE WHEN COUNT(f.n) FILTER (WHERE f.dim_date > t.dim_date) = 7 THEN AVG(f.n) FILTER (WHERE f.dim_date > t.dim_date) END AS a
+  FROM t LEFT JOIN f ON f.dim_iso_code = t.dim_iso_code
+       AND (f.dim_date BETWEEN t.dim_date - 7 AND t.dim_date - 1 OR f.dim_date BETWEEN t.dim_date + 14 AND t.dim_date + 20)
+  GROUP BY ALL)
+SELECT dim_iso_code, dim_date, old AS old_index, si AS new_index, b AS before_avg, a AS after_avg, CASE WHEN b > 0 THEN a / b END AS change_ratio FROM m
+"""
+
+TOTALS_BY_REPORTING_LAG = """
+WITH o AS (
+  SELECT iso_code, date, loaded_at, total_cases FROM observations
+  WHERE date IS NOT NULL AND total_cases IS NOT NULL AND iso_code IN (SELECT iso_code FROM allowed_codes)),
+d AS (SELECT CAST(UNNEST(GENERATE_SERIES(DATE '2020-01-15', DATE '2022-12-31', INTERVAL 1 DAY)) AS DATE) AS day),
+l AS (SELECT UNNEST([1, 3, 7, 14, 30]) AS lag_days),
+t AS (
+  SELECT day, lag_days, iso_code, MAX(total_cases) AS final,
+         MAX(total_cases) FILTER (WHERE loaded_at < CAST(day + lag_days + 1 AS TIMESTAMP) AT TIME ZONE 'UTC') AS known
+  FROM d CROSS JOIN l JOIN o ON o.date <= day GROUP BY ALL)
+SELECT d.day AS date, l.lag_days, COUNT(known) AS known_areas, COUNT(final) AS final_areas, COALESCE(SUM(known), 0) AS known_cases,
+       COALESCE(SUM(final), 0) AS final_cases, CASE WHEN SUM(final) > 0 THEN COALESCE(SUM(known), 0) / SUM(final) END AS known_share
+FROM d CROSS JOIN l LEFT JOIN t ON t.day = d.day AND t.lag_days = l.lag_days
+GROUP BY d.day, l.lag_days
+"""
+
+STAR_SCHEMA_SQL_REPORT = f"""
+WITH j AS (
+  SELECT f.dim_date, f.dim_iso_code, f.m_total_deaths, v.population,
+         CASE WHEN v.median_age BETWEEN 0 AND 100 THEN
+           CASE WHEN v.median_age < 30 THEN 'under_30' WHEN v.median_age < 40 THEN '30_to_39' ELSE '40_plus' END ELSE 'unknown' END AS age_group
+  FROM ({CUMULATIVE_FACT_BACKFILL}) f
+  ASOF JOIN ({STREAK_VERSIONS}) v ON v.iso_code = f.dim_iso_code AND v.start_date <= f.dim_date
+  WHERE DAY(f.dim_date + 1) = 1 AND f.m_total_deaths IS NOT NULL AND v.population > 0)
+SELECT dim_date, age_group, COUNT(*) AS areas, SUM(m_total_deaths) AS total_deaths, SUM(population) AS population,
+       SUM(m_total_deaths) / SUM(population) * 1000000 AS deaths_per_million
+FROM j GROUP BY 1, 2
+"""
+
+# Daily snapshots with the nearest earlier, else the nearest later, continent and location.
+FILLED_SNAPSHOTS = "SELECT s.iso_code, s.date, " + ", ".join(
+    f"""COALESCE((SELECT ARG_MAX(e.{c}, e.date) FROM ({DAILY_SNAPSHOTS}) e WHERE e.iso_code = s.iso_code AND e.date <= s.date AND e.{c} IS NOT NULL),
+                 (SELECT ARG_MIN(e.{c}, e.date) FROM ({DAILY_SNAPSHOTS}) e WHERE e.iso_code = s.iso_code AND e.date > s.date AND e.{c} IS NOT NULL)) AS {c}"""
+    for c in ("continent", "location")
+) + f", population, population_density, median_age, gdp_per_capita, life_expectancy FROM ({DAILY_SNAPSHOTS}) s"
+
+DIMENSION_ATTRIBUTE_FILL = STREAK_VERSIONS.replace(DAILY_SNAPSHOTS, FILLED_SNAPSHOTS)
+
+
+# The checks of the gate over the whole fact history, and the area alone as a second key of the dimension.
+RULE_FILE_AUDIT = f"""
+WITH v AS ({STREAK_VERSIONS}), f AS ({FACT_DIMENSION_LOOKUP}),
+""" + GOLD_QUALITY_GATE[GOLD_QUALITY_GATE.index("r AS ("):] + """
+UNION ALL
+SELECT 'dimension', 'unique', 'iso_code', COUNT(*) - COUNT(DISTINCT iso_code), COUNT(*) = COUNT(DISTINCT iso_code) FROM v
+"""
+
+
+def _repaired_total(c: str) -> str:
+    """Largest reading so far; a missing day's reading is the next day's total minus its increase."""
+    return f"MAX(CASE WHEN p.dim_iso_code IS NOT NULL THEN p.m_total_{c} ELSE x.m_total_{c} - x.m_new_{c} END) OVER w AS t_{c}, p.m_new_{c} AS n_{c}"
+
+
+def _repaired_pair(c: str) -> str:
+    return f"t_{c} AS m_total_{c}, CASE WHEN rn = 1 THEN n_{c} ELSE t_{c} - COALESCE(LAG(t_{c}) OVER w, 0) END AS m_new_{c}"
+
+
+_COUNTED = ("cases", "deaths", "icu_patients", "tests")
+_GAUGES = ("m_reproduction_rate", "m_stringency_index")
+
+WAREHOUSE_REPAIR = f"""
+WITH p AS (
+  SELECT dim_iso_code, dim_date, {", ".join(f"MAX(m_{k}_{c}) AS m_{k}_{c}" for c in _COUNTED for k in ("total", "new"))}, {", ".join(f"MAX({g}) AS {g}" for g in _GAUGES)}
+  FROM warehouse_facts WHERE dim_iso_code IS NOT NULL AND dim_date IS NOT NULL GROUP BY 1, 2),
+cal AS (
+  SELECT dim_iso_code, CAST(UNNEST(GENERATE_SERIES(MIN(dim_date), (SELECT MAX(dim_date) FROM p), INTERVAL 1 DAY)) AS DATE) AS dim_date FROM p GROUP BY dim_iso_code),
+t AS (
+  SELECT cal.dim_iso_code, cal.dim_date, ROW_NUMBER() OVER w AS rn, {", ".join(_repaired_total(c) for c in _COUNTED)}
+  FROM cal LEFT JOIN p ON p.dim_iso_code = cal.dim_iso_code AND p.dim_date = cal.dim_date
+           LEFT JOIN p x ON x.dim_iso_code = cal.dim_iso_code AND x.dim_date = cal.dim_date + 1
+  WINDOW w AS (PARTITION BY cal.dim_iso_code ORDER BY cal.dim_date))
+SELECT r.dim_iso_code, r.dim_date, {", ".join(f"r.m_{k}_{c}" for c in _COUNTED for k in ("total", "new"))}, {", ".join(f"p.{g}" for g in _GAUGES)}
+FROM (SELECT dim_iso_code, dim_date, {", ".join(_repaired_pair(c) for c in _COUNTED)} FROM t WINDOW w AS (PARTITION BY dim_iso_code ORDER BY dim_date)) r
+ASOF JOIN p ON p.dim_iso_code = r.dim_iso_code AND p.dim_date <= r.dim_date
+"""

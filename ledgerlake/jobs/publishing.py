@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.jobs.common import AS_OF, RUN_DAY, allowed_readings, backfilled_facts, published_seed, streak_dimension
+from ledgerlake.jobs.common import AS_OF, RUN_DAY, allowed_readings, backfilled_facts, published_seed, streak_dimension, table
 from ledgerlake.operators import facts
-from ledgerlake.plans import daily
+from ledgerlake.plans import corrections, daily
+from ledgerlake.plans.warehouse import LakeWarehouse
 from ledgerlake.session import work_dir
 from ledgerlake.sources import lake
 from ledgerlake.sources.tables import FACT
@@ -50,6 +51,12 @@ def fact_csv_export(
 ) -> DataFrame:
     """Export the backfilled fact of ``first``..``last`` as CSV files with a header line; read them back."""
     path = csv_path or work_dir(spark, "fact-csv")
-    rows = backfilled_facts(spark, tables_dir).where(F.col("dim_date").between(F.lit(first), F.lit(last)))
-    lake.export_csv(rows, path)
+    lake.export_csv(backfilled_facts(spark, tables_dir, end=last, only_from=first), path)
     return lake.read_csv(spark, path, FACT)
+
+
+def warehouse_repair(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load the published fact table into a lake warehouse, restore its missing days and remove repeated ones."""
+    target = LakeWarehouse(spark, root or work_dir(spark, "warehouse-repair"))
+    target.initialise(table(spark, tables_dir, "warehouse_facts"))
+    return corrections.repair_warehouse(spark, target)

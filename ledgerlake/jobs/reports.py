@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.jobs.common import (
-    LAST_DAY, RUN_DAY, allowed_readings, backfilled_facts, cleansed_readings, facts_with_versions, streak_dimension, table,
+    LAST_DAY, RUN_DAY, allowed_readings, backfilled_facts, cleansed_readings, facts_with_versions, published_seed, streak_dimension, table,
 )
-from ledgerlake.operators import cleanse, history, reports
+from ledgerlake.operators import cleanse, facts, history, reports, trends
+from ledgerlake.sources import lake
 
 MEASURES = ("total_cases", "total_deaths", "total_tests", "icu_patients", "reproduction_rate", "stringency_index")
 NUMERIC_SOURCE_COLUMNS = (
@@ -40,7 +43,7 @@ def top10_areas_daily_new_cases(spark: SparkSession, tables_dir: str) -> DataFra
 
 def case_fatality_ratio(spark: SparkSession, tables_dir: str, day: dt.date = LAST_DAY) -> DataFrame:
     """Deaths per case of every area on the last fact day."""
-    return reports.fatality_ratio(backfilled_facts(spark, tables_dir), day)
+    return reports.fatality_ratio(backfilled_facts(spark, tables_dir, end=day, only_from=day), day)
 
 
 def test_positivity_7day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,15 +83,12 @@ def daily_global_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_area_summary(spark: SparkSession, tables_dir: str, start: dt.date = RUN_DAY, day: dt.date = LAST_DAY) -> DataFrame:
     """Totals, current attributes and last reading day of every area on the last fact day."""
-    last = backfilled_facts(spark, tables_dir, start, day).where(F.col("dim_date") == F.lit(day)).select(
-        "dim_iso_code", "m_total_cases", "m_total_deaths"
-    )
+    seed = published_seed(spark, tables_dir, start - dt.timedelta(days=1))
+    last = facts.facts_with_last_reading(allowed_readings(spark, tables_dir), start, day, seed)
     current = history.dimension_current(streak_dimension(spark, tables_dir)).select(
         F.col("iso_code").alias("dim_iso_code"), "continent", "location", "population"
     )
-    readings = allowed_readings(spark, tables_dir).where(F.col("date").between(F.lit(start), F.lit(day)))
-    last_reading = readings.groupBy(F.col("iso_code").alias("dim_iso_code")).agg(F.max("date").alias("last_reading"))
-    j = last.join(current, "dim_iso_code", "left").join(last_reading, "dim_iso_code", "left")
+    j = last.join(current, "dim_iso_code", "left")
     return j.select(
         "dim_iso_code", "continent", "location", "population", "m_total_cases", "m_total_deaths", "last_reading",
         F.when(F.col("population") > 0, F.col("m_total_cases") / F.col("population") * 1_000_000).alias("cases_per_million"),
@@ -166,3 +166,46 @@ def source_increase_discrepancy(spark: SparkSession, tables_dir: str, start: dt.
     latest = cleanse.latest_per_key(obs.select("iso_code", "date", "new_cases", "loaded_at", "obs_id"), ["iso_code", "date"], list(cleanse.LATEST_FIRST))
     reported = cleanse.allowlist_semi_join(latest, table(spark, tables_dir, "allowed_codes"))
     return reports.increase_discrepancies(reported, backfilled_facts(spark, tables_dir, start, end))
+
+
+def epidemic_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each area's epidemic waves with their length, size and peak."""
+    return trends.epidemic_waves(backfilled_facts(spark, tables_dir))
+
+
+def tightening_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New cases before and two weeks after every tightening of an area's policy."""
+    return trends.tightening_effect(backfilled_facts(spark, tables_dir))
+
+
+def totals_by_reporting_lag(spark: SparkSession, tables_dir: str, start: dt.date = RUN_DAY, end: dt.date = LAST_DAY) -> DataFrame:
+    """How much of each day's final case total was known one day to one month later."""
+    reported = cleanse.allowlist_semi_join(table(spark, tables_dir, "observations"), table(spark, tables_dir, "allowed_codes"))
+    return trends.totals_by_reporting_lag(reported, start, end)
+
+
+# Deaths per million inhabitants at the end of each month, by the median age of the area.
+DEATHS_BY_AGE_GROUP = """
+SELECT dim_date, age_group, count(DISTINCT dim_iso_code) AS areas, sum(m_total_deaths) AS total_deaths, sum(population) AS population,
+       sum(m_total_deaths) / sum(population) * 1000000 AS deaths_per_million
+FROM (
+  SELECT f.dim_date, f.dim_iso_code, f.m_total_deaths, d.population,
+         CASE WHEN d.median_age IS NULL OR d.median_age < 0 OR d.median_age > 100 THEN 'unknown'
+              WHEN d.median_age < 30 THEN 'under_30' WHEN d.median_age < 40 THEN '30_to_39' ELSE '40_plus' END AS age_group
+  FROM {fact} f JOIN {dimension} d ON f.dim_iso_code_id = d.dim_country_scd_id
+  WHERE f.dim_date = last_day(f.dim_date) AND f.dim_date BETWEEN :first_day AND :last_day
+    AND f.m_total_deaths IS NOT NULL AND d.population > 0
+) aged
+GROUP BY dim_date, age_group
+"""
+
+
+def star_schema_sql_report(
+    spark: SparkSession, tables_dir: str, query: str = DEATHS_BY_AGE_GROUP, values: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Run a SQL text over the tables ``{fact}`` and ``{dimension}``; ``values`` fill its ``:name`` parameters."""
+    tables = {
+        "fact": facts_with_versions(spark, tables_dir, {"start_date": "version_start_date", "dim_country_scd_id": "dim_iso_code_id"}),
+        "dimension": streak_dimension(spark, tables_dir),
+    }
+    return lake.sql_over_frames(spark, query, tables, {"first_day": RUN_DAY, "last_day": LAST_DAY} if values is None else values)

@@ -9,12 +9,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.functions.joins import broadcast_if_small
-
 # Silver layout: column name and type, in order.
 SILVER_SCHEMA = T.StructType(
     [
@@ -111,19 +109,6 @@ def cast_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _silver_expressions() -> list[Column]:
-    out = []
-    for f in SILVER_SCHEMA.fields:
-        v = F.col(f.name).try_cast(f.dataType)
-        if f.name in SILVER_DEFAULTS:
-            v = F.coalesce(v, F.lit(SILVER_DEFAULTS[f.name]).cast(f.dataType))
-        if f.name in SILVER_FLOORS:
-            lo = F.lit(SILVER_FLOORS[f.name]).cast(f.dataType)
-            v = F.when(v.isNull() | (v < lo), lo).otherwise(v)
-        out.append(v.alias(f.name))
-    return out
-
-
 def silver_cleanse(
     bronze: DataFrame,
     run_date: dt.date | None = None,
@@ -134,24 +119,22 @@ def silver_cleanse(
 
     With ``run_date`` only that day is cleansed (the filter reaches the Parquet scan);
     without it every dated row is. Per area and day the latest stored row survives,
-    then NULL counters become 0, a NULL stringency -1, a NULL or negative reproduction
-    rate 0, and the columns are cast to the silver types in one projection.
+    then the columns are cast to the silver types, NULL counters become 0, a NULL
+    stringency -1, and a NULL or negative reproduction rate 0.
     """
     needed = sorted(set(SILVER_SCHEMA.fieldNames()) | set(keys) | set(order_by), key=bronze.columns.index)
     df = bronze.select(*needed)
     df = date_slice(df, "date", run_date) if run_date is not None else df.where(F.col("date").isNotNull())
     df = latest_per_key(df, list(keys), list(order_by))
-    return df.select(*_silver_expressions())
+    return floor_invalid(fill_defaults(cast_schema(df, SILVER_SCHEMA), SILVER_DEFAULTS), SILVER_FLOORS)
 
 
 def allowlist_semi_join(readings: DataFrame, allowed: DataFrame, key: str = "iso_code", allowed_key: str = "iso_code") -> DataFrame:
     """Keep rows whose key equals some allowed key exactly, once each.
 
     A left semi join never multiplies rows for repeated list entries, and NULL keys
-    never match. The list side is reduced to its distinct non-null keys and broadcast
-    only when its estimated size is within ``BROADCAST_LIMIT_BYTES``; a larger list is
-    joined by a shuffle on the key.
+    never match. The list side is reduced to its distinct non-null keys; adaptive execution
+    broadcasts it if its measured size allows, and else joins by a shuffle on the key.
     """
     codes = allowed.select(F.col(allowed_key).alias("_allowed_key")).where(F.col("_allowed_key").isNotNull()).distinct()
-    codes = broadcast_if_small(codes)
     return readings.join(codes, readings[key] == codes["_allowed_key"], "left_semi")

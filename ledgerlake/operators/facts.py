@@ -64,17 +64,22 @@ def _fact_select(cols: dict[str, Column]) -> list[Column]:
     return [cols[f.name].cast(f.dataType).alias(f.name) for f in FACT.fields]
 
 
-def published_day(facts: DataFrame, day: dt.date) -> DataFrame:
-    """One fact row per area for ``day`` from a published table.
+MEASURES = [c for c in FACT_COLUMNS if c not in (KEY, DAY)]
+
+
+def published_rows(facts: DataFrame) -> DataFrame:
+    """One fact row per area and day from a published table.
 
     Published tables can hold repeated rows (reruns) and NULL keys; rows with a NULL
-    key are dropped and each column takes its largest value per area.
+    area or day are dropped and each column takes its largest value.
     """
-    day_rows = facts.where((F.col(DAY) == F.lit(day)) & F.col(KEY).isNotNull())
-    measures = [c for c in FACT_COLUMNS if c not in (KEY, DAY)]
-    return day_rows.groupBy(KEY).agg(*[F.max(c).alias(c) for c in measures]).select(
-        F.col(KEY), F.lit(day).alias(DAY), *measures
-    ).select(*_fact_select({c: F.col(c) for c in FACT_COLUMNS}))
+    keyed = facts.where(F.col(KEY).isNotNull() & F.col(DAY).isNotNull())
+    return keyed.groupBy(KEY, DAY).agg(*[F.max(c).alias(c) for c in MEASURES]).select(*_fact_select({c: F.col(c) for c in FACT_COLUMNS}))
+
+
+def published_day(facts: DataFrame, day: dt.date) -> DataFrame:
+    """One fact row per area for ``day`` from a published table (see ``published_rows``)."""
+    return published_rows(facts.where(F.col(DAY) == F.lit(day)))
 
 
 def snapshot_align(today: DataFrame, previous: DataFrame, key: str = "iso_code", previous_key: str = KEY) -> DataFrame:
@@ -165,10 +170,10 @@ def _running_totals(readings: DataFrame, start: dt.date, end: dt.date, seed: Dat
     return with_totals.select("*", *[F.lag(c.total).over(ordered).alias(f"p_{c.total}") for c in COUNTERS])
 
 
-def _expanded(readings: DataFrame, start: dt.date, end: dt.date, seed: DataFrame | None) -> DataFrame:
-    """Running totals expanded to one row per area and fact day (``_fact_day``, ``_reported``)."""
+def _expanded(readings: DataFrame, start: dt.date, end: dt.date, seed: DataFrame | None, only_from: dt.date | None = None) -> DataFrame:
+    """Running totals expanded to one row per area and fact day (``_fact_day``, ``_reported``), from ``only_from`` on."""
     rows = _running_totals(readings, start, end, seed)
-    first = F.when(F.col("_seed"), F.lit(start)).otherwise(F.col("_day"))
+    first = F.greatest(F.when(F.col("_seed"), F.lit(start)).otherwise(F.col("_day")), F.lit(only_from or start))
     last = F.date_sub(F.col("_next"), 1)
     expanded = rows.where(first <= last).select("*", F.explode(F.sequence(first, last)).alias("_fact_day"))
     return expanded.select("*", ((~F.col("_seed")) & (F.col("_fact_day") == F.col("_day"))).alias("_reported"))
@@ -179,13 +184,15 @@ def cumulative_fact_backfill(
     start: dt.date,
     end: dt.date,
     seed: DataFrame | None = None,
+    only_from: dt.date | None = None,
 ) -> DataFrame:
     """Fact rows for every area and day from ``start`` to ``end`` in one job.
 
     Equal to ``cumulative_fact_step`` applied day after day from ``seed`` (the fact
     rows of ``start - 1``, one per area, or None). ``readings`` are allowed silver
     readings, unique per area and day. An area has rows from its first day present (in
-    the seed or a reading) through ``end``.
+    the seed or a reading) through ``end``. With ``only_from`` the days before it count,
+    but get no rows.
 
     Plan: seed rows and readings are unioned and put through one window per area
     ordered by day (running max for totals, lag for the previous total, lead for the
@@ -193,7 +200,11 @@ def cumulative_fact_backfill(
     the next reading, which carry its totals and its gauges. One shuffle by area; an
     area holds at most one row per day, so no task grows with a hot key.
     """
-    expanded = _expanded(readings, start, end, seed)
+    return _expanded(readings, start, end, seed, only_from).select(*_expanded_facts())
+
+
+def _expanded_facts() -> list[Column]:
+    """The fact columns of rows from ``_expanded``."""
     cols = {KEY: F.col("_key"), DAY: F.col("_fact_day")}
     for c in COUNTERS:
         total = F.col(c.total)
@@ -202,7 +213,13 @@ def cumulative_fact_backfill(
         cols[c.new] = daily_delta(total, previous)
     for g in GAUGES:
         cols[g.fact] = F.col(g.fact)
-    return expanded.select(*_fact_select(cols))
+    return _fact_select(cols)
+
+
+def facts_with_last_reading(readings: DataFrame, start: dt.date, day: dt.date, seed: DataFrame | None = None) -> DataFrame:
+    """The backfilled fact rows of ``day`` with each area's last reading day since ``start`` (``last_reading``)."""
+    last_reading = F.when(~F.col("_seed"), F.col("_day")).alias("last_reading")
+    return _expanded(readings, start, day, seed, day).select(*_expanded_facts(), last_reading)
 
 
 def fact_day_status(readings: DataFrame, start: dt.date, end: dt.date, seed: DataFrame | None = None) -> DataFrame:

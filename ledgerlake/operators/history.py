@@ -46,6 +46,16 @@ def daily_snapshots(snapshots: DataFrame, key: str = KEY, day: str = DAY, attrib
     )
 
 
+def with_text_filled(daily: DataFrame, columns: Sequence[str] = TEXT_ATTRIBUTES, key: str = KEY, day: str = DAY) -> DataFrame:
+    """Daily snapshots whose NULLs in ``columns`` take the area's nearest earlier value, else the nearest later one."""
+    earlier = _area_order(key, day).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = _area_order(key, day).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return daily.select(*[
+        F.coalesce(F.last(c, ignorenulls=True).over(earlier), F.first(c, ignorenulls=True).over(later)).alias(c) if c in columns else F.col(c)
+        for c in daily.columns
+    ])
+
+
 def _area_order(key: str, day: str):
     return Window.partitionBy(key).orderBy(day)
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.facts import published_day
+from ledgerlake.session import stored
 from ledgerlake.sources import lake
 from ledgerlake.sources.tables import FACT
 
@@ -29,6 +30,7 @@ class LakeWarehouse:
         self.fact_path = f"{self.root}/fact"
         self.dimension_path = f"{self.root}/dimension"
         self.reports_path = f"{self.root}/check_reports"
+        self.set_aside_path = f"{self.root}/fact_set_aside"
 
     def facts(self) -> DataFrame:
         """All published fact rows (empty when nothing was published yet)."""
@@ -64,12 +66,43 @@ class LakeWarehouse:
     def publish_day(self, fact_rows: DataFrame, day: dt.date) -> None:
         """Replace the fact rows of ``day`` with ``fact_rows`` (which must all be dated ``day``); none clear the day."""
         rows = fact_rows.select(*FACT.fieldNames()).where(F.col("dim_date") == F.lit(day))
-        folder = f"{self.fact_path}/dim_date={day.isoformat()}"
-        if lake.path_exists(self.spark, folder) and rows.isEmpty():
-            lake.write_parquet(self.spark.createDataFrame([], FACT).drop("dim_date"), folder, "overwrite")
+        if rows.isEmpty():
+            self._clear_day(day)
             return
         lake.overwrite_partitions(rows, self.fact_path, "dim_date")
 
+    def _clear_day(self, day: dt.date | None) -> None:
+        """Leave no rows for ``day``; None means the rows without a day."""
+        folder = f"{self.fact_path}/dim_date={day.isoformat() if day else '__HIVE_DEFAULT_PARTITION__'}"
+        if lake.path_exists(self.spark, folder):
+            lake.write_parquet(self.spark.createDataFrame([], FACT).drop("dim_date"), folder, "overwrite")
+
+    def replace_rows(self, fact_rows: DataFrame) -> None:
+        """Put ``fact_rows`` in place of the rows of the same area and day; all other rows stay.
+
+        The new partitions are complete before the old ones go. ``fact_rows`` must not be
+        computed from the fact table itself.
+        """
+        days = [r[0] for r in fact_rows.select("dim_date").distinct().collect()]
+        if not days:
+            return
+        kept = self.facts().where(F.col("dim_date").isin(days)).join(fact_rows.select("dim_iso_code", "dim_date"), ["dim_iso_code", "dim_date"], "left_anti")
+        merged = stored(kept.select(*FACT.fieldNames()).unionByName(fact_rows.select(*FACT.fieldNames())), "fact-rows")
+        lake.overwrite_partitions(merged, self.fact_path, "dim_date")
+
+    def replace_facts(self, facts: DataFrame) -> None:
+        """Replace the whole fact table; ``facts`` may be computed from it.
+
+        All new partitions are written before the first old one goes, so a failed write leaves
+        the old table. Days that ``facts`` lacks are cleared last.
+        """
+        new = stored(facts.select(*FACT.fieldNames()), "facts")
+        days = {r[0] for r in new.select("dim_date").distinct().collect()}
+        old_days = {r[0] for r in self.facts().select("dim_date").distinct().collect()}
+        lake.overwrite_partitions(new, self.fact_path, "dim_date")
+        for day in old_days - days:
+            self._clear_day(day)
+
     def replace_dimension(self, dimension: DataFrame) -> None:
         """Replace the whole dimension table; a failed plan leaves the old one."""
         lake.replace_table(dimension, self.dimension_path)

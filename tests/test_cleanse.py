@@ -76,19 +76,3 @@ def test_single_steps(spark):
 
     cast = cleanse.cast_schema(spark.createDataFrame([("12",), ("oops",)], "a string"), T.StructType([T.StructField("a", T.DoubleType())]))
     assert [r.a for r in cast.collect()] == [12.0, None]
-
-
-def test_allow_list_is_broadcast_only_when_small(spark):
-    from ledgerlake.functions import joins
-
-    import tempfile
-
-    path = tempfile.mkdtemp(prefix="ledgerlake-allowed-") + "/allowed"
-    spark.createDataFrame([("AAA",)], "iso_code string").write.parquet(path)
-    allowed = spark.read.parquet(path)
-    readings = silver(spark, [("AAA", day(1), 0.0, 1.0, 1.0, 1.0, 1.0, 1.0)])
-    small = cleanse.allowlist_semi_join(readings, allowed)._jdf.queryExecution().optimizedPlan().toString()
-    assert "strategy=broadcast" in small
-    assert joins.broadcast_if_small(allowed, limit=0) is allowed
-    in_memory = spark.createDataFrame([("AAA",)], "iso_code string")
-    assert joins.broadcast_if_small(in_memory) is in_memory
