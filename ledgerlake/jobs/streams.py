@@ -51,25 +51,22 @@ def streaming_late_row_quarantine(spark: SparkSession, tables_dir: str, root: st
 def streaming_daily_report_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Reports and reporting areas per observation day, counting rows stored within the lateness allowance.
 
-    A day is closed once the feed has progressed past the day plus the allowance;
-    after the feed is drained every day is final and all of them are returned.
+    Each day is written to the result table once its allowance has passed; the days still
+    open when the feed is drained follow then.
     """
     base = root or work_dir(spark, "stream-daily")
-    keyed = feeds.counted_by_day(_feed(spark, tables_dir))
-    q = feeds.start_area_counts(keyed, "closes_at", f"{2 * feeds.LATENESS_DAYS} days", f"{base}/counts", f"{base}/checkpoint")
-    q.awaitTermination()
-    totals = feeds.totals_from_counts(spark, f"{base}/counts", "date")
-    return totals.select(F.col("date").cast("date").alias("date"), F.col("rows").alias("reports"), "areas")
+    feeds.start_day_counts(_feed(spark, tables_dir), base, f"{base}/checkpoint").awaitTermination()
+    feeds.finish_day_counts(spark, base)
+    return feeds.day_counts(spark, base)
 
 
 def streaming_hourly_load_volume(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Rows and reporting areas per UTC hour of arrival."""
     base = root or work_dir(spark, "stream-hourly")
     keyed = feeds.by_arrival_hour(_feed(spark, tables_dir))
-    q = feeds.start_area_counts(keyed, "loaded_at", "1 hour", f"{base}/counts", f"{base}/checkpoint", window="1 hour")
-    q.awaitTermination()
-    totals = feeds.totals_from_counts(spark, f"{base}/counts", "window_start")
-    return totals.select(F.col("window_start").cast("timestamp").alias("window_start"), "rows", "areas")
+    feeds.start_area_counts(keyed, f"{base}/counts", f"{base}/checkpoint").awaitTermination()
+    totals = feeds.totals_of(feeds.area_counts(spark, f"{base}/counts", "timestamp"))
+    return totals.select(F.col("bucket").alias("window_start"), "rows", "areas")
 
 
 def streaming_running_totals(

@@ -11,15 +11,18 @@ its progress in a checkpoint folder: a restart resumes after the last committed
   replayed or reordered batch leaves the same table.
 * ``start_quarantine``: rows without a date or stored too late go to a quarantine
   file sink; the others continue to a bronze file sink.
-* ``start_area_counts``: a watermarked, stateful count per (group, area) in update
-  mode; every batch replaces the touched totals in a table, so the table is exact
-  after any batching or restart, and the watermark bounds the state. Daily report
-  counts and hourly load volume aggregate that table, which also gives exact distinct
-  area counts (streaming aggregations cannot count distinct values).
+* ``start_area_counts``: every batch stores its own row counts per group and area under its
+  number, and readers sum them up. No state is kept between batches, so no row is ever too
+  late to be counted, and a replayed batch replaces its own counts. The hourly load volume
+  reads that table, which also gives exact distinct area counts.
+* ``start_day_counts``: the same per observation day; a day is written to the result table
+  in the batch with which its lateness allowance has passed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,11 +30,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.dates import day_start_micros, month_start, utc_date
 from ledgerlake.operators import ingest
+from ledgerlake.operators.cleanse import latest_per_key
 from ledgerlake.sources import lake
 
 # A report counts for its day only when stored before the day plus this many days at 00:00 UTC.
 LATENESS_DAYS = 31
 
+# Layout of the tables beside the counts per day, partitioned by batch.
+PROGRESS = "last_closed date, batch_id long"
+DAY_COUNTS = "date date, reports long, areas long, batch_id long"
+# Batch number of days that were written before they closed; any later batch replaces them.
+OPEN_DAYS = -1
+
 
 def read_feed(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files under ``source`` (a folder or a glob) with a declared schema."""
@@ -92,75 +102,100 @@ def start_quarantine(
     return q1, q2
 
 
-def start_area_counts(
-    keyed: DataFrame,
-    event_time: str,
-    lateness: str,
-    target_path: str,
-    checkpoint: str,
-    available_now: bool = True,
-    window: str | None = None,
-) -> StreamingQuery:
-    """Running row counts per (``period``, ``bucket``, ``iso_code``) kept in a table.
-
-    ``keyed`` has the columns ``period`` (a month, the table's partition), ``bucket``
-    (the group), ``iso_code`` and the event-time column ``event_time``. The event time (or
-    its tumbling ``window``, when given) is among the groups, so the watermark
-    (``event_time`` minus ``lateness``) drops the state of closed groups. The aggregation runs in update mode: each batch emits the new
-    totals of the groups it touched, and they replace the stored rows (the latest
-    batch wins), so a replayed batch writes the same values again. NULL area codes
-    count as a group of their own.
-    """
-    time_key = F.window(event_time, window) if window else F.col(event_time)
-    counts = (
-        keyed.withWatermark(event_time, lateness)
-        .groupBy("period", "bucket", time_key, "iso_code")
-        .agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("max_loaded_at"))
-    )
+def by_arrival_hour(feed: DataFrame) -> DataFrame:
+    """Rows keyed by the UTC hour of ``loaded_at``, stored by its UTC month."""
+    hour = F.window("loaded_at", "1 hour").start
+    return feed.select(month_start(utc_date(F.col("loaded_at"))).alias("period"), hour.alias("bucket"), "loaded_at", "iso_code")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("period", "bucket", "iso_code", "n", "max_loaded_at", F.lit(batch_id).cast("long").alias("batch_id"))
-        ingest.merge_latest(
-            batch.sparkSession, rows, target_path, keys=("period", "bucket", "iso_code"), order_by=("batch_id",),
-            partition_by="period", skip_null_keys=False,
-        )
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    return _start(writer, available_now)
+def by_counted_day(feed: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """Rows keyed by the observation day for which they count; undated and too late rows have the day NULL."""
+    day = F.when(late_reason(F.col("date"), F.col("loaded_at"), lateness_days).isNull(), F.col("date"))
+    return feed.select(month_start(day).alias("period"), day.alias("bucket"), "loaded_at", "iso_code")
+
+
+def store_area_counts(keyed: DataFrame, batch_id: int, counts_path: str) -> None:
+    """Store the row counts of one batch per (``period``, ``bucket``, ``iso_code``), replacing those of an earlier try."""
+    counts = keyed.groupBy("period", "bucket", "iso_code").agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("max_loaded_at"))
+    lake.overwrite_partitions(counts.withColumn("batch_id", F.lit(batch_id).cast("long")), counts_path, ("period", "batch_id"))
 
 
-def counted_by_day(feed: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
-    """Rows that count for their observation day (dated, stored before the lateness limit).
+def start_area_counts(keyed: DataFrame, counts_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep row counts per group and area of a feed with the columns of ``by_arrival_hour``.
 
-    The event time is the day's closing instant (the day plus the lateness allowance);
-    with arrivals in ``loaded_at`` order a day's group can be closed once the feed has
-    moved well past it.
+    NULL area codes count as a group of their own.
     """
-    kept = feed.where(late_reason(F.col("date"), F.col("loaded_at"), lateness_days).isNull())
-    closes = F.timestamp_micros(day_start_micros(F.col("date"), lateness_days))
-    return kept.select(month_start(F.col("date")).alias("period"), F.col("date").alias("bucket"), closes.alias("closes_at"), "iso_code", "loaded_at")
+    writer = keyed.writeStream.foreachBatch(lambda batch, batch_id: store_area_counts(batch, batch_id, counts_path))
+    return _start(writer.option("checkpointLocation", checkpoint), available_now)
 
 
-def by_arrival_hour(feed: DataFrame) -> DataFrame:
-    """Rows keyed by the UTC hour of ``loaded_at`` (the event time), partitioned by its UTC month."""
-    hour = F.window("loaded_at", "1 hour").start
-    return feed.select(month_start(utc_date(F.col("loaded_at"))).alias("period"), hour.alias("bucket"), "loaded_at", "iso_code")
+def area_counts(spark: SparkSession, counts_path: str, bucket_type: str) -> DataFrame:
+    """The stored counts of all batches; none before the first batch."""
+    schema = f"bucket {bucket_type}, iso_code string, n long, max_loaded_at timestamp, period date, batch_id long"
+    counts = lake.read_parquet_if_exists(spark, counts_path, schema)
+    return spark.createDataFrame([], schema) if counts is None else counts
 
 
-def totals_from_counts(spark: SparkSession, counts_path: str, bucket_name: str, closed_before: Column | None = None) -> DataFrame:
-    """Rows and distinct non-null areas per bucket from a table kept by ``start_area_counts``."""
-    counts = lake.read_parquet(spark, counts_path)
-    totals = counts.groupBy("bucket").agg(
-        F.sum("n").cast("long").alias("rows"), F.count("iso_code").cast("long").alias("areas")
+def totals_of(counts: DataFrame) -> DataFrame:
+    """Rows and distinct non-null areas per bucket."""
+    return counts.where(F.col("bucket").isNotNull()).groupBy("bucket").agg(
+        F.sum("n").cast("long").alias("rows"), F.count_distinct("iso_code").cast("long").alias("areas")
     )
-    if closed_before is not None:
-        totals = totals.where(closed_before)
-    return totals.withColumnRenamed("bucket", bucket_name)
 
 
-def feed_progress(spark: SparkSession, counts_path: str):
-    """Largest ``loaded_at`` counted so far (None before the first batch)."""
-    return lake.read_parquet(spark, counts_path).agg(F.max("max_loaded_at")).first()[0]
+def start_day_counts(
+    feed: DataFrame, root: str, checkpoint: str, available_now: bool = True, lateness_days: int = LATENESS_DAYS
+) -> StreamingQuery:
+    """Count reports and areas per observation day; write each day to the result table once it is closed.
+
+    A day is closed when the feed has reached the end of its lateness allowance. Rows arrive
+    in ``loaded_at`` order; should one for a closed day come later, that day is written again.
+    ``day_counts`` reads the results.
+    """
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        store_area_counts(by_counted_day(batch, lateness_days), batch_id, f"{root}/counts")
+        counts = area_counts(spark, f"{root}/counts", "date")
+        reached, days = counts.where(F.col("batch_id") == batch_id).agg(utc_date(F.max("max_loaded_at")), F.collect_set("bucket")).first()
+        if reached is None:
+            return
+        last_closed = reached - dt.timedelta(days=lateness_days)
+        progress = spark.createDataFrame([(last_closed, batch_id)], PROGRESS)
+        before = lake.read_parquet_if_exists(spark, f"{root}/progress", PROGRESS)
+        closed_before = None if before is None else before.where(F.col("batch_id") < batch_id).agg(F.max("last_closed")).first()[0]
+        wanted = F.col("bucket") <= F.lit(max(last_closed, closed_before or last_closed))
+        if closed_before is not None:
+            again = [day for day in days if day <= closed_before]
+            first = min([closed_before, *again])
+            wanted &= (F.col("period") >= F.lit(first.replace(day=1))) & ((F.col("bucket") > F.lit(closed_before)) | F.col("bucket").isin(again))
+        _write_days(counts.where(wanted), batch_id, root)
+        # Noted last: a batch that stops before is tried again with the same progress behind it.
+        lake.overwrite_partitions(progress, f"{root}/progress", "batch_id")
+
+    return _start(feed.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint), available_now)
+
+
+def _write_days(counts: DataFrame, batch_id: int, root: str) -> None:
+    rows = totals_of(counts).select(F.col("bucket").alias("date"), F.col("rows").alias("reports"), "areas", F.lit(batch_id).cast("long").alias("batch_id"))
+    lake.overwrite_partitions(rows, f"{root}/days", "batch_id")
+
+
+def finish_day_counts(spark: SparkSession, root: str) -> None:
+    """Write the days that are still open, once the feed has ended; a feed that goes on replaces them."""
+    counts = area_counts(spark, f"{root}/counts", "date")
+    closed = day_counts(spark, root, closed_only=True).select(F.col("date").alias("bucket"))
+    _write_days(counts.join(closed, "bucket", "left_anti"), OPEN_DAYS, root)
+
+
+def day_counts(spark: SparkSession, root: str, closed_only: bool = False) -> DataFrame:
+    """The days written so far (date, reports, areas), each as it was written last."""
+    days = lake.read_parquet_if_exists(spark, f"{root}/days", DAY_COUNTS)
+    if days is None:
+        days = spark.createDataFrame([], DAY_COUNTS)
+    if closed_only:
+        days = days.where(F.col("batch_id") != OPEN_DAYS)
+    return latest_per_key(days, ["date"], ["batch_id"]).select("date", "reports", "areas")
 
 
 def as_stream_source(path: str) -> str:
@@ -170,16 +205,3 @@ def as_stream_source(path: str) -> str:
     single-file table into a one-file pattern and leaves a folder table a folder.
     """
     return path if any(c in path for c in "*?[") else f"{path.rstrip('/')}*"
-
-
-def closed_days(spark: SparkSession, counts_path: str, lateness_days: int = LATENESS_DAYS) -> DataFrame:
-    """Daily counts of the days whose lateness allowance has passed, judged by the feed's progress.
-
-    While the feed is live, only these days are final; once it is drained every day is.
-    """
-    progress = feed_progress(spark, counts_path)
-    totals = totals_from_counts(spark, counts_path, "date")
-    if progress is None:
-        return totals.where(F.lit(False))
-    reached = F.unix_micros(F.lit(progress).cast("timestamp"))
-    return totals.where(day_start_micros(F.col("date"), lateness_days) <= reached)

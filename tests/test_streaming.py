@@ -51,13 +51,13 @@ def test_hourly_counts_survive_a_restart_between_batches(spark):
 
     def drain():
         keyed = feeds.by_arrival_hour(feeds.read_feed(spark, f"{feed}/*", OBSERVATIONS, 1))
-        _run(feeds.start_area_counts(keyed, "loaded_at", "1 hour", f"{root}/counts", f"{root}/cp", window="1 hour"))
+        _run(feeds.start_area_counts(keyed, f"{root}/counts", f"{root}/cp"))
 
     drain()
     spark.createDataFrame(ordered[3:], OBSERVATIONS).coalesce(1).write.parquet(os.path.join(feed, "b"))
     drain()
-    got = {(r.window_start.month, r.window_start.day, r.window_start.hour): (r.rows, r.areas)
-           for r in feeds.totals_from_counts(spark, f"{root}/counts", "window_start").collect()}
+    totals = feeds.totals_of(feeds.area_counts(spark, f"{root}/counts", "timestamp"))
+    got = {(r.bucket.month, r.bucket.day, r.bucket.hour): (r.rows, r.areas) for r in totals.collect()}
     expected = {}
     for r in ordered:
         expected.setdefault((r.loaded_at.month, r.loaded_at.day, r.loaded_at.hour), []).append(r.iso_code)
@@ -90,27 +90,48 @@ def test_latest_upsert_equals_batch_merge(spark):
     assert stream == batch == [(3, "A"), (4, "A"), (7, "B"), (8, "C")]
 
 
-def test_daily_counts_and_quarantine(spark):
+def _days(spark, root):
+    return {(r.date.month, r.date.day): (r.reports, r.areas) for r in feeds.day_counts(spark, root).collect()}
+
+
+def test_days_are_counted_when_their_allowance_has_passed(spark):
+    root = tempfile.mkdtemp(prefix="ledgerlake-stream-")
+    ahead = day(3).replace(year=2021)
+    # made-up arrivals; the second is dated a year ahead and must not close the days before it
+    arrivals = [
+        [(1, "A", day(1), ts(day(1))), (2, "A", ahead, ts(day(1), 9))],
+        [(3, "B", day(1), ts(day(30))), (4, "B", day(20), ts(day(30)))],
+        [(5, "A", day(20), ts(day(2).replace(month=2))), (6, "C", day(1), ts(day(2).replace(month=2)))],
+    ]
+    seen = []
+    for i, rows in enumerate(arrivals):
+        batch = observations(spark, [(n, code, d, None, None, None, 1.0, None, None, at) for n, code, d, at in rows])
+        batch.coalesce(1).write.parquet(f"{root}/feed/part{i}")
+        _run(feeds.start_day_counts(feeds.read_feed(spark, f"{root}/feed/*", OBSERVATIONS, 1), root, f"{root}/cp"))
+        seen.append(_days(spark, root))
+    assert seen == [{}, {}, {(1, 1): (2, 2)}]
+    feeds.finish_day_counts(spark, root)
+    assert _days(spark, root) == {(1, 1): (2, 2), (1, 20): (2, 2), (1, 3): (1, 1)}
+
+
+def test_a_repeated_batch_counts_once(spark):
+    root = tempfile.mkdtemp(prefix="ledgerlake-stream-")
+    for _ in range(2):
+        feeds.store_area_counts(feeds.by_counted_day(_feed_rows(spark)), 0, f"{root}/counts")
+    totals = feeds.totals_of(feeds.area_counts(spark, f"{root}/counts", "date"))
+    assert {r.bucket.day: (r.rows, r.areas) for r in totals.collect()} == {1: (4, 2), 2: (2, 1)}
+
+
+def test_quarantine(spark):
     root = tempfile.mkdtemp(prefix="ledgerlake-stream-")
     rows = _feed_rows(spark)
     _write_feed(spark, rows, os.path.join(root, "feed"), 3)
-    def count_days():
-        keyed = feeds.counted_by_day(feeds.read_feed(spark, f"{root}/feed/*", OBSERVATIONS, 1))
-        _run(feeds.start_area_counts(keyed, "closes_at", "62 days", f"{root}/counts", f"{root}/cp1"))
-        return {r.date.day: (r.rows, r.areas) for r in feeds.totals_from_counts(spark, f"{root}/counts", "date").collect()}
-
-    assert count_days() == {1: (4, 2), 2: (2, 1)}
-    assert count_days() == {1: (4, 2), 2: (2, 1)}
-    # the counted rows reach 20 January: neither day's 31-day allowance has passed yet
-    assert feeds.closed_days(spark, f"{root}/counts").count() == 0
-    assert feeds.closed_days(spark, f"{root}/counts", lateness_days=10).count() == 2
     q1, q2 = feeds.start_quarantine(feeds.read_feed(spark, f"{root}/feed/*", OBSERVATIONS, 1), f"{root}/q", f"{root}/b", f"{root}/cp2")
     _run(q1)
     _run(q2)
     got = sorted((r.obs_id, r.reason) for r in spark.read.parquet(f"{root}/q").collect())
     assert got == [(6, "null_date"), (8, "too_late")]
     assert spark.read.parquet(f"{root}/b").count() == 6
-    assert feeds.feed_progress(spark, f"{root}/counts") is not None
     assert rows.where(F.col("obs_id") == 8).first().loaded_at.month == 3
 
 
