@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.cleanse import LATEST_FIRST, latest_per_key, newer_than_mark
-from ledgerlake.session import cut_lineage
+from ledgerlake.session import temporary_copy
 from ledgerlake.sources import lake
 
 
@@ -133,8 +133,8 @@ def merge_latest(
     if not touched:
         return
     current = existing.where(F.col(partition_by).isin(touched))
-    merged = cut_lineage(latest_per_key(current.unionByName(valid), list(keys), list(order_by)))
-    lake.overwrite_partitions(merged, bronze_path, partition_by)
+    with temporary_copy(latest_per_key(current.unionByName(valid), list(keys), list(order_by)), "merged") as merged:
+        lake.overwrite_partitions(merged, bronze_path, partition_by)
 
 
 def _all_not_null(keys: Sequence[str]):

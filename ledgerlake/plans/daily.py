@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import cleanse, facts, history, ingest, quality
 from ledgerlake.operators.quality import ForeignKey, Range, TableRules
-from ledgerlake.session import cut_lineage
+from ledgerlake.session import work_dir
 from ledgerlake.sources import lake
 from ledgerlake.sources.tables import ALLOWED_CODES, COUNTRY_SNAPSHOTS, FACT, OBSERVATIONS
 
@@ -199,10 +199,12 @@ def catch_up(
     lake.write_parquet(build_dimension(spark, zones, as_of), zones.gold_dimension, "overwrite")
     dimension = lake.read_parquet(spark, zones.gold_dimension)
     warehouse.replace_dimension(dimension)
-    # The allowed readings of the whole range are computed once and materialised; each
-    # day then only filters them, instead of repeating the allow-list join.
+    # The allowed readings of the whole range are computed once and stored by day; each day
+    # then reads its own partition, instead of repeating the allow-list join.
     silver = lake.read_parquet(spark, zones.silver, cleanse.SILVER_SCHEMA).where(F.col("date").between(F.lit(first), F.lit(end)))
-    allowed_range = cut_lineage(cleanse.allowlist_semi_join(silver, lake.read_parquet(spark, zones.allowed, ALLOWED_CODES)))
+    range_path = work_dir(spark, "allowed-range")
+    lake.write_parquet(cleanse.allowlist_semi_join(silver, lake.read_parquet(spark, zones.allowed, ALLOWED_CODES)), range_path, "overwrite", "date")
+    allowed_range = lake.read_parquet(spark, range_path, cleanse.SILVER_SCHEMA)
     results = []
     day = first
     while day <= end:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.facts import published_day
-from ledgerlake.session import stored
+from ledgerlake.session import temporary_copy
 from ledgerlake.sources import lake
 from ledgerlake.sources.tables import FACT
 
@@ -87,8 +87,8 @@ class LakeWarehouse:
         if not days:
             return
         kept = self.facts().where(F.col("dim_date").isin(days)).join(fact_rows.select("dim_iso_code", "dim_date"), ["dim_iso_code", "dim_date"], "left_anti")
-        merged = stored(kept.select(*FACT.fieldNames()).unionByName(fact_rows.select(*FACT.fieldNames())), "fact-rows")
-        lake.overwrite_partitions(merged, self.fact_path, "dim_date")
+        with temporary_copy(kept.select(*FACT.fieldNames()).unionByName(fact_rows.select(*FACT.fieldNames())), "fact-rows") as merged:
+            lake.overwrite_partitions(merged, self.fact_path, "dim_date")
 
     def replace_facts(self, facts: DataFrame) -> None:
         """Replace the whole fact table; ``facts`` may be computed from it.
@@ -96,10 +96,10 @@ class LakeWarehouse:
         All new partitions are written before the first old one goes, so a failed write leaves
         the old table. Days that ``facts`` lacks are cleared last.
         """
-        new = stored(facts.select(*FACT.fieldNames()), "facts")
-        days = {r[0] for r in new.select("dim_date").distinct().collect()}
-        old_days = {r[0] for r in self.facts().select("dim_date").distinct().collect()}
-        lake.overwrite_partitions(new, self.fact_path, "dim_date")
+        with temporary_copy(facts.select(*FACT.fieldNames()), "facts") as new:
+            days = {r[0] for r in new.select("dim_date").distinct().collect()}
+            old_days = {r[0] for r in self.facts().select("dim_date").distinct().collect()}
+            lake.overwrite_partitions(new, self.fact_path, "dim_date")
         for day in old_days - days:
             self._clear_day(day)
 

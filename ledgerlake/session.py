@@ -10,6 +10,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,11 +79,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_copy(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` as a stored table that is removed at the end of the block.
+
+    For rows that are computed from a table which they then replace.
+    """
+    path = work_dir(df.sparkSession, name)
+    try:
+        df.write.parquet(path)
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path).getParent()
+        folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and return it with a short plan.
 
-    Used before overwriting a table that the plan also reads, and to keep long
-    iterative plans small. A reliable checkpoint survives the loss of executors.
+    Keeps long iterative plans small. A reliable checkpoint survives the loss of executors.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

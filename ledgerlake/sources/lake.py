@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.session import stored
+from ledgerlake.session import temporary_copy
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -108,7 +108,8 @@ def replace_table(df: DataFrame, path: str) -> None:
     The rows are first written to a work folder, so a plan that fails leaves the old table
     as it was, and a plan may read the table that it replaces.
     """
-    write_parquet(stored(df, "replacement"), path, "overwrite")
+    with temporary_copy(df, "replacement") as rows:
+        write_parquet(rows, path, "overwrite")
 
 
 def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:

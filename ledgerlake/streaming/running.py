@@ -3,8 +3,8 @@
 Each micro-batch is merged into the latest-reading table (so late rows and revisions
 replace older versions). The areas the batch touched are then recomputed from their
 latest readings and the seed, and only their rows of the sparse running-totals table
-are replaced. That table is partitioned by a hash bucket of the area, so a batch
-rewrites the buckets of the areas it touched rather than the whole fact; daily fact
+are replaced. Both tables are partitioned by a hash bucket of the area, so a batch reads
+and rewrites the buckets of the areas it touched rather than the whole history; daily fact
 rows up to any day are a cheap expansion of it (``facts.expand_running_totals``).
 """
 
@@ -12,60 +12,64 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.operators import cleanse, facts, ingest
-from ledgerlake.session import cut_lineage
+from ledgerlake.session import cut_lineage, temporary_copy
 from ledgerlake.sources import lake
 from ledgerlake.sources.tables import OBSERVATIONS
 
+# Partitions of both tables, fixed when they are made. More of them make smaller rewrites.
 BUCKETS = 64
 
 
-def _bucket():
-    return F.pmod(F.xxhash64(F.col("dim_iso_code")), F.lit(BUCKETS)).cast("int")
+def _bucket(area: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(area)), F.lit(buckets)).cast("int")
 
 
-def initialise(spark: SparkSession, totals_path: str, start: dt.date, seed: DataFrame) -> None:
+def initialise(spark: SparkSession, totals_path: str, start: dt.date, seed: DataFrame, buckets: int = BUCKETS) -> None:
     """Start the running-totals table from the seed (areas already published the day before ``start``)."""
     if ingest.bronze_committed(spark, totals_path):
         return
     empty = spark.createDataFrame([], cleanse.SILVER_SCHEMA)
-    rows = facts.running_totals(empty, start, seed).withColumn("bucket", _bucket())
+    rows = facts.running_totals(empty, start, seed).withColumn("bucket", _bucket("dim_iso_code", buckets))
     lake.write_parquet(rows, totals_path, "overwrite", "bucket")
 
 
-def update(spark: SparkSession, batch: DataFrame, allowed: DataFrame, seed: DataFrame, start: dt.date, latest_path: str, totals_path: str) -> None:
+def update(
+    spark: SparkSession, batch: DataFrame, allowed: DataFrame, seed: DataFrame, start: dt.date, latest_path: str, totals_path: str,
+    buckets: int = BUCKETS,
+) -> None:
     """Apply one batch: merge readings, recompute the touched areas, replace their rows."""
-    ingest.merge_latest(spark, batch, latest_path)
+    arrived = batch.withColumn("bucket", _bucket("iso_code", buckets))
+    ingest.merge_latest(spark, arrived, latest_path, keys=("bucket", "iso_code", "date"), partition_by="bucket")
     touched = cleanse.allowlist_semi_join(
         batch.where(F.col("iso_code").isNotNull() & (F.col("date") >= F.lit(start))).select("iso_code").distinct(), allowed
     )
     touched = cut_lineage(touched)
-    if touched.isEmpty():
+    touched_buckets = [r[0] for r in touched.select(_bucket("iso_code", buckets)).distinct().collect()]
+    if not touched_buckets:
         return
-    latest = lake.read_parquet(spark, latest_path, OBSERVATIONS).join(touched, "iso_code", "left_semi")
-    readings = cleanse.silver_cleanse(latest)
-    touched_seed = seed.join(touched.withColumnRenamed("iso_code", "dim_iso_code"), "dim_iso_code", "left_semi")
-    fresh = facts.running_totals(readings, start, touched_seed).withColumn("bucket", _bucket())
-    buckets = fresh.select("bucket").distinct()
-    current = lake.read_parquet(spark, totals_path).join(buckets, "bucket", "left_semi")
-    kept = current.join(touched.withColumnRenamed("iso_code", "dim_iso_code"), "dim_iso_code", "left_anti")
-    merged = cut_lineage(kept.unionByName(fresh.select(*kept.columns)))
-    lake.overwrite_partitions(merged, totals_path, "bucket")
+    in_buckets = F.col("bucket").isin(touched_buckets)
+    latest = lake.read_parquet(spark, latest_path, arrived.schema).where(in_buckets).join(touched, "iso_code", "left_semi")
+    areas = touched.withColumnRenamed("iso_code", "dim_iso_code")
+    fresh = facts.running_totals(cleanse.silver_cleanse(latest), start, seed.join(areas, "dim_iso_code", "left_semi"))
+    kept = lake.read_parquet(spark, totals_path).where(in_buckets).join(areas, "dim_iso_code", "left_anti")
+    with temporary_copy(kept.unionByName(fresh.withColumn("bucket", _bucket("dim_iso_code", buckets))), "running-totals") as merged:
+        lake.overwrite_partitions(merged, totals_path, "bucket")
 
 
 def start_running_totals(
     feed: DataFrame, allowed: DataFrame, seed: DataFrame, start: dt.date, latest_path: str, totals_path: str,
-    checkpoint: str, available_now: bool = True,
+    checkpoint: str, available_now: bool = True, buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Keep the sparse running totals current as batches arrive (see ``update``)."""
-    initialise(feed.sparkSession, totals_path, start, seed)
+    initialise(feed.sparkSession, totals_path, start, seed, buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        update(batch.sparkSession, batch, allowed, seed, start, latest_path, totals_path)
+        update(batch.sparkSession, batch, allowed, seed, start, latest_path, totals_path, buckets)
 
     writer = feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

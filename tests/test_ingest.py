@@ -101,3 +101,17 @@ def test_an_append_stopped_while_committing_is_completed(spark, monkeypatch):
     assert ingest.ingest_by_mark(spark, source, path).mark == day(1)
     assert _days(spark, path) == [1, 2, 3]
     assert ingest.ingest_by_mark(spark, source, path).mark == day(3)
+
+
+def test_merges_leave_no_copies_behind(spark, tmp_path):
+    from ledgerlake.session import checkpoint_root
+
+    def copies():
+        root = checkpoint_root(spark).removeprefix("file:")
+        return {os.path.join(folder, name) for folder, _, names in os.walk(root) for name in names}
+
+    before = copies()
+    rows = observations(spark, [(1, "A", day(1), 1.0, 1.0, 1.0, 1.0, 1.0, 1.0)])
+    for _ in range(3):
+        ingest.merge_latest(spark, rows, str(tmp_path / "bronze"))
+    assert copies() <= before
