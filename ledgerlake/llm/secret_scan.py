@@ -20,6 +20,8 @@ KNOWN_FORMS = [
 # Strings without spaces that may hold a key of unknown form.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+# Windows' lengths in a piece of a long candidate.
+PIECE_WINDOWS = 10
 # The first class that a candidate matches as a whole gives the entropy, in bits a character,
 # from which a window of it counts as random. A candidate of no class is not scanned.
 ENTROPY_CLASSES = [
@@ -31,38 +33,62 @@ ENTROPY_CLASSES = [
 ]
 # Candidates that are known to be harmless: placeholders, and runs of the alphabet or of digits.
 ALLOWED = [r"(?i)example|sample|placeholder|changeme|your[_-]?(api[_-]?)?key", r"(?i)abcdefgh|0123456789"]
+# Sizes of matches that are summed up in one go.
+SUMMED_AT_ONCE = 100
 SPANS = "array<struct<start:int,order:int,end:int,kind:string,value:string>>"
 
 
+def _sums_before(sizes: Column) -> Column:
+    """For every element, the sum of those before it.
+
+    An aggregate copies the array that it builds at every step, so sums are built within groups
+    first and over the groups after that.
+    """
+
+    def running(values: Column) -> Column:
+        return F.aggregate(values, F.array(F.lit(0)), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
+
+    count = F.ceil(F.size(sizes) / SUMMED_AT_ONCE).cast("int")
+    groups = F.transform(F.sequence(F.lit(0), count), lambda g: running(F.slice(sizes, g * SUMMED_AT_ONCE + 1, F.lit(SUMMED_AT_ONCE))))
+    starts = running(F.transform(groups, lambda sums: F.element_at(sums, -1)))
+    shifted = F.transform(F.arrays_zip(groups.alias("sums"), F.slice(starts, F.lit(1), count + 1).alias("start")), lambda g: F.transform(
+        F.slice(g["sums"], F.lit(1), F.size(g["sums"]) - 1), lambda n: n + g["start"]
+    ))
+    return F.flatten(shifted)
+
+
 def _spans(text: Column, kind: str, order: int, pattern: str, group: int, least: int) -> Column:
     """Spans of leftmost non-overlapping matches whose ``group`` has ``least`` characters or more."""
-    between = F.split(text, pattern, -1)
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     counted = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
-    nothing = F.from_json(F.lit("[]"), SPANS)
-    matches = F.aggregate(
-        F.arrays_zip(F.slice(between, 1, F.size(whole)).alias("gap"), whole.alias("whole"), counted.alias("counted")),
-        F.struct(F.lit(0).alias("at"), nothing.alias("spans")),
-        lambda state, match: F.struct(
-            (state["at"] + F.length(match["gap"]) + F.length(match["whole"])).alias("at"),
-            F.when(F.length(match["counted"]) < least, state["spans"]).otherwise(F.concat(state["spans"], F.array(F.struct(
-                (state["at"] + F.length(match["gap"])).alias("start"), F.lit(order).alias("order"),
-                (state["at"] + F.length(match["gap"]) + F.length(match["whole"])).alias("end"),
-                F.lit(kind).alias("kind"), match["whole"].alias("value"),
-            )))).alias("spans"),
-        ),
-        lambda state: state["spans"],
-    )
-    return F.when(text.rlike(pattern), matches).otherwise(nothing)
+    # What lies before each match; the last part, behind all matches, has none.
+    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"), counted.alias("counted"))
+    matches = F.filter(parts, lambda m: m["whole"].isNotNull())
+
+    def spans(found: Column) -> Column:
+        before = _sums_before(F.transform(found, lambda m: F.length(m["gap"]) + F.length(m["whole"])))
+        long_enough = F.filter(F.arrays_zip(found.alias("match"), before.alias("before")), lambda m: F.length(m["match"]["counted"]) >= least)
+        return F.transform(long_enough, lambda m: F.struct(
+            (m["before"] + F.length(m["match"]["gap"])).alias("start"), F.lit(order).alias("order"),
+            (m["before"] + F.length(m["match"]["gap"]) + F.length(m["match"]["whole"])).alias("end"),
+            F.lit(kind).alias("kind"), m["match"]["whole"].alias("value"),
+        ))
+
+    # The array of one element has the matches found once and read several times.
+    return F.when(text.rlike(pattern), F.transform(F.array(matches), spans)[0]).otherwise(F.from_json(F.lit("[]"), SPANS))
 
 
 def random_part(value: Column, window: int, threshold: Column) -> Column:
-    """Struct (first, last) of the characters of ``value`` covered by windows of high entropy; null if none.
+    """Struct (first, last) of the characters of ``value`` covered by windows of high entropy; nulls if none.
 
     A window's entropy is log2(w) - S / w, where S sums n log2 n over the counts n of its
     characters. As the window moves by one character, S changes only by the terms of the
-    character that leaves and the one that enters.
+    character that leaves and the one that enters. Long values are cut into pieces that overlap
+    by a window less one character, so the time grows with the length and not with its square.
+    ``threshold`` is read at every window: give a column or field, not a computation.
     """
+    piece_length = PIECE_WINDOWS * window
+    pieces = F.regexp_extract_all(value, F.lit(f"(?s)(?=(.{{1,{piece_length + window - 1}}})).{{1,{piece_length}}}"), F.lit(1))
 
     def term(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(n)).otherwise(F.lit(0.0))
@@ -70,41 +96,56 @@ def random_part(value: Column, window: int, threshold: Column) -> Column:
     def count_of(char: Column, part: Column) -> Column:
         return F.length(part) - F.length(F.replace(part, char, F.lit("")))
 
-    def step(state: Column, i: Column) -> Column:
-        leaving, entering = F.substring(value, i - window, F.lit(1)), F.substring(value, i, F.lit(1))
-        before = F.substring(value, i - window, F.lit(window))
-        within = F.substring(value, F.greatest(i - window + 1, F.lit(1)), F.least(i - 1, F.lit(window - 1)))
-        left, entered = count_of(leaving, before), count_of(entering, within)
-        total = (
-            state["total"] + term(entered + 1) - term(entered)
-            + F.when(i > window, term(left - 1) - term(left)).otherwise(F.lit(0.0))
-        )
-        high = (i >= window) & (F.lit(math.log2(window)) - total / window >= threshold)
+    def counts(piece: Column, i: Column) -> Column:
+        leaving, entering = F.substring(piece, i - window, F.lit(1)), F.substring(piece, i, F.lit(1))
+        before = F.substring(piece, i - window, F.lit(window))
+        within = F.substring(piece, F.greatest(i - window + 1, F.lit(1)), F.least(i - 1, F.lit(window - 1)))
+        return F.struct(i.alias("i"), F.when(i > window, count_of(leaving, before)).alias("left"), count_of(entering, within).alias("entered"))
+
+    def change(n: Column) -> Column:
+        gone = F.when(n["left"].isNotNull(), term(n["left"] - 1) - term(n["left"])).otherwise(F.lit(0.0))
+        return F.struct(n["i"].alias("i"), (term(n["entered"] + 1) - term(n["entered"]) + gone).alias("by"))
+
+    def step(state: Column, n: Column) -> Column:
+        total = state["total"] + n["by"]
+        high = (n["i"] >= window) & (F.lit(math.log2(window)) - total / window >= threshold)
         return F.struct(
             total.alias("total"),
-            F.when(high & state["first"].isNull(), i - window).otherwise(state["first"]).alias("first"),
-            F.when(high, i).otherwise(state["last"]).alias("last"),
+            F.when(high & state["first"].isNull(), n["i"] - window).otherwise(state["first"]).alias("first"),
+            F.when(high, n["i"]).otherwise(state["last"]).alias("last"),
         )
 
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step)
+    def part_of(piece: Column, number: Column) -> Column:
+        start = F.struct(F.lit(0.0).alias("total"), F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
+        changes = F.transform(F.transform(F.sequence(F.lit(1), F.length(piece)), lambda i: counts(piece, i)), change)
+        return F.aggregate(changes, start, step, lambda end: F.struct(
+            (end["first"] + number * piece_length).alias("first"), (end["last"] + number * piece_length).alias("last")
+        ))
+
+    return F.aggregate(
+        F.transform(pieces, part_of), F.struct(F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last")),
+        lambda whole, part: F.struct(F.coalesce(whole["first"], part["first"]).alias("first"), F.coalesce(part["last"], whole["last"]).alias("last")),
+    )
 
 
 def _random_spans(text: Column, order: int, allowed: list[str]) -> Column:
     """Spans of kind ``random``: the parts of candidate strings that look drawn at random."""
 
-    def part_of(span: Column) -> Column:
+    def judged(span: Column) -> Column:
         threshold = F.coalesce(*(F.when(span["value"].rlike(f"^(?:{pattern})$"), F.lit(bits)) for pattern, bits in ENTROPY_CLASSES))
-        suppressed = F.lit(False)
+        # Such a string is a known form as a whole.
+        suppressed = span["value"].rlike("^[0-9a-f]{32,}$")
         for pattern in allowed:
             suppressed = suppressed | span["value"].rlike(pattern)
-        found = F.when(threshold.isNotNull() & ~suppressed, random_part(span["value"], WINDOW, threshold))
-        return F.struct(
-            (span["start"] + found["first"]).alias("start"), span["order"].alias("order"), (span["start"] + found["last"]).alias("end"),
-            span["kind"].alias("kind"), span["value"].alias("value"),
-        )
-
-    return F.filter(F.transform(_spans(text, "random", order, CANDIDATE, 0, WINDOW), part_of), lambda span: span["start"].isNotNull())
+        return F.struct(span.alias("span"), F.when(~suppressed, threshold).alias("threshold"))
+
+    # Each step is a transform of its own, so that what it computes is computed once per candidate.
+    candidates = F.filter(F.transform(_spans(text, "random", order, CANDIDATE, 0, WINDOW), judged), lambda c: c["threshold"].isNotNull())
+    found = F.transform(candidates, lambda c: F.struct(c["span"].alias("span"), random_part(c["span"]["value"], WINDOW, c["threshold"]).alias("part")))
+    return F.transform(F.filter(found, lambda f: f["part"]["first"].isNotNull()), lambda f: F.struct(
+        (f["span"]["start"] + f["part"]["first"]).alias("start"), f["span"]["order"].alias("order"),
+        (f["span"]["start"] + f["part"]["last"]).alias("end"), f["span"]["kind"].alias("kind"), f["span"]["value"].alias("value"),
+    ))
 
 
 def scan_secrets(documents: DataFrame, allowed: list[str] | None = None) -> DataFrame:
