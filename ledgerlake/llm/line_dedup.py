@@ -132,7 +132,9 @@ def remove_copied_lines(documents: DataFrame, least_chars: int = LEAST_CHARS) ->
     same = (F.col("d.doc_id") == F.col("f.doc_id")) & (F.xxhash64(F.coalesce("d.text", F.lit(""))) == F.col("f.text_key"))
     lines, copied = F.split("d.text", "\n", -1), F.col("f.copied")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), copied)
-    text = F.when(copied.isNull(), F.col("d.text")).otherwise(F.concat_ws("\n", F.transform(left, lambda i: F.get(lines, i))))
+    # The array of one element has the text split once, not once per line.
+    kept = F.transform(F.array(lines), lambda all_lines: F.transform(left, lambda i: F.get(all_lines, i)))
+    text = F.when(copied.isNull(), F.col("d.text")).otherwise(F.concat_ws("\n", kept[0]))
     return rest.alias("d").join(found.alias("f"), same, "left").select(
         *(text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in rest.columns),
         F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.coalesce(F.size(copied), F.lit(0)).alias("n_removed"),

@@ -108,6 +108,12 @@ def test_copied_lines_leave_the_later_document(spark):
     assert [found[i].text for i in (6, 7, 8)] == [None, "", "short"]
 
 
+def test_a_text_of_many_lines_loses_its_copied_half(spark):
+    copied, own = ("\n".join(f"{LINE.format(i)} {kind}" for i in range(20_000)) for kind in ("copied", "own"))
+    found = rows_by_id(line_dedup.remove_copied_lines(documents(spark, [copied, f"{own}\n{copied}"])))
+    assert (found[1].text, found[2].text, found[2].n_removed) == (copied, own, 20_000)
+
+
 def test_every_line_survives_in_its_earliest_document(spark):
     rng = np.random.default_rng(3)
     texts = ["\n".join(LINE.format(n) for n in rng.integers(0, 40, rng.integers(1, 12))) for _ in range(60)]
