@@ -1,9 +1,11 @@
-"""Passages that repeat across documents, found with a sparse suffix array.
-
-Of all word positions only minimisers are kept: the smallest hashed word group of every window,
-so equal passages select equal positions. The suffixes at those positions are sorted by the
-words that follow them; neighbours that start alike are extended word by word to the left and
-right, and what reaches the least length is a repeated passage.
+"""Passages that repeat across documents, found through sparse suffixes.
+
+Of all word positions only minimisers are kept at first: the smallest hashed word group of every
+window, so equal passages select equal positions. Where the words that follow a minimiser stand
+in another document too, every run of the least length around it is hashed. Suffixes that begin
+with the same run lie side by side in sorted order, so grouping by its hash finds a holder of
+each whole run without sorting by words. The two documents are then compared word by word, to
+the left and right.
 """
 
 from __future__ import annotations
@@ -71,6 +73,37 @@ def suffix_starts(hashes: np.ndarray, least_words: int) -> tuple[np.ndarray, np.
     return starts, suffixes[starts]
 
 
+def whole_runs(hashes: np.ndarray, least_words: int, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of the runs of ``least_words`` words that may repeat.
+
+    A run can only stand in another document if the suffix at the minimiser of its first window
+    does; ``shared`` has the hashes of such suffixes.
+    """
+    starts, suffixes = suffix_starts(hashes, least_words)
+    starts = starts[np.isin(suffixes, shared)]
+    window = least_words // 2
+    groups = _rolled(hashes, GROUP_WORDS)
+    lowest, runs = _window_min(groups, window), _rolled(hashes, least_words)
+    repeats = np.zeros(len(runs), dtype=bool)
+    for back in range(window):
+        at = starts - back
+        held = (at >= 0) & (at < len(runs))
+        at = at[held]
+        repeats[at[lowest[at] == groups[starts[held]]]] = True
+    found = np.flatnonzero(repeats)
+    return found, runs[found]
+
+
+def _chain_starts(places: pa.Array) -> list[tuple[int, int]]:
+    """The first of each chain of places that follow each other in both documents."""
+    at, other = (places.field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(2))
+    order = np.lexsort((at, at - other))
+    at, other = at[order], other[order]
+    first = np.ones(len(at), dtype=bool)
+    first[1:] = (np.diff(at) != 1) | (np.diff(other) != 1)
+    return list(zip(at[first].tolist(), other[first].tolist()))
+
+
 def shared_runs(later: np.ndarray, earlier: np.ndarray, places: list[tuple[int, int]], least_words: int) -> list[tuple[int, int, int]]:
     """Maximal equal runs (start in later, start in earlier, words) through the given places."""
     found: list[tuple[int, int, int]] = []
@@ -92,10 +125,10 @@ def shared_runs(later: np.ndarray, earlier: np.ndarray, places: list[tuple[int,
 
 
 def _neighbours(suffixes: DataFrame) -> DataFrame:
-    """Each suffix with its nearest predecessor in sorted order that begins alike in another document.
+    """Each suffix with the nearest earlier document that has one of the same hash.
 
-    Suffixes are sorted within parts first; those without a predecessor there are then sorted
-    among themselves, which links the parts.
+    Suffixes of one hash are sorted by document within parts first; those without a predecessor
+    there are then sorted among themselves, which links the parts.
     """
 
     def before(*keys: str):
@@ -105,7 +138,7 @@ def _neighbours(suffixes: DataFrame) -> DataFrame:
     dealt = suffixes.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))).withColumn("other", before("suffix", "part"))
     first = dealt.where(F.col("other").isNull()).withColumn("other", before("suffix"))
     return dealt.where(F.col("other").isNotNull()).unionByName(first.where(F.col("other").isNotNull())).select(
-        "doc_id", "start", F.col("other.doc_id").alias("other_doc_id"), F.col("other.start").alias("other_start")
+        "suffix", "doc_id", "start", F.col("other.doc_id").alias("other_doc_id"), F.col("other.start").alias("other_start")
     )
 
 
@@ -122,28 +155,39 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> D
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")
     )
 
+    def listed(doc_ids: pa.Array, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.repeat(np.asarray(doc_ids), [len(f[0]) for f in found])),
+            pa.array(np.concatenate([f[0] for f in found]) if found else [], pa.int64()).cast(pa.int32()),
+            pa.array(np.concatenate([f[1] for f in found]).view(np.int64) if found else [], pa.int64()),
+        ], names=["doc_id", "start", "suffix"])
+
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [suffix_starts(word_hashes(text.as_py()), least_words) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.repeat(np.asarray(batch.column(0)), [len(f[0]) for f in found])),
-                pa.array(np.concatenate([f[0] for f in found]) if found else [], pa.int64()).cast(pa.int32()),
-                pa.array(np.concatenate([f[1] for f in found]).view(np.int64) if found else [], pa.int64()),
-            ], names=["doc_id", "start", "suffix"])
+            yield listed(batch.column(0), [suffix_starts(word_hashes(text.as_py()), least_words) for text in batch.column(1)])
+
+    def select_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield listed(batch.column(0), [
+                whole_runs(word_hashes(text.as_py()), least_words, shared.values.to_numpy().view(np.uint64)) for text, shared in zip(*batch.columns[1:])
+            ])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, other_id, places, text, other in zip(*batch.columns):
-                runs = shared_runs(word_hashes(text.as_py()), word_hashes(other.as_py()), [(p["start"], p["other_start"]) for p in places.as_py()], least_words)
+                runs = shared_runs(word_hashes(text.as_py()), word_hashes(other.as_py()), _chain_starts(places.values), least_words)
                 rows.extend((doc_id.as_py(), at, words, other_id.as_py(), other_at) for at, other_at, words in runs)
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 5)],
                                              names=["doc_id", "start_word", "words", "other_doc_id", "other_start_word"])
 
-    suffixes = texts.mapInArrow(select, "doc_id long, start int, suffix long")
-    pairs = stored(
-        _neighbours(suffixes).groupBy("doc_id", "other_doc_id").agg(F.collect_list(F.struct("start", "other_start")).alias("places")), "passage-pairs"
-    )
-    others = texts.select(F.col("doc_id").alias("other_doc_id"), F.col("text").alias("other_text"))
-    compared = pairs.join(texts, "doc_id").join(others, "other_doc_id").select("doc_id", "other_doc_id", "places", "text", "other_text")
+    suffixes = _neighbours(texts.mapInArrow(select, "doc_id long, start int, suffix long"))
+    shared = suffixes.select(F.explode(F.array("doc_id", "other_doc_id")).alias("doc_id"), "suffix").groupBy("doc_id").agg(F.collect_set("suffix").alias("shared"))
+    # Only these documents can hold a repeated passage.
+    alike = stored(texts.join(shared, "doc_id").select("doc_id", "text", "shared"), "passage-texts")
+    runs = _neighbours(alike.mapInArrow(select_runs, "doc_id long, start int, suffix long"))
+    pairs = stored(runs.groupBy("doc_id", "other_doc_id").agg(F.collect_list(F.struct("start", "other_start")).alias("places")), "passage-pairs")
+    held = alike.select("doc_id", "text")
+    others = held.select(F.col("doc_id").alias("other_doc_id"), F.col("text").alias("other_text"))
+    compared = pairs.join(held, "doc_id").join(others, "other_doc_id").select("doc_id", "other_doc_id", "places", "text", "other_text")
     return compared.mapInArrow(extend, "doc_id long, start_word long, words long, other_doc_id long, other_start_word long")

@@ -145,3 +145,34 @@ def test_shorter_passages_are_not_reported(spark):
     passage = prose(98, 49, 10**6)
     texts = [" ".join(prose(s, 30, 10**6) + passage + prose(s + 500, 30, 10**6)) for s in range(6)]
     assert repeated_passages.repeated_passages(documents(spark, texts)).isEmpty()
+
+
+def test_a_passage_is_found_although_a_nearer_document_holds_a_part(spark):
+    passage = prose(97, 60, 10**6)
+    middles = [passage, passage[:45], passage[15:], passage[8:52], passage]
+    texts = [" ".join(prose(s, 40, 10**6) + middle + prose(s + 500, 40, 10**6)) for s, middle in enumerate(middles)]
+    found = repeated_passages.repeated_passages(documents(spark, texts)).collect()
+    assert [(r.doc_id, r.start_word, r.words, r.other_doc_id, r.other_start_word) for r in found] == [(5, 40, 60, 1, 40)]
+
+
+def test_every_word_of_a_repeated_passage_is_covered(spark):
+    rng = np.random.default_rng(8)
+    source = prose(96, 400, 10**6)
+    texts = []
+    for s in range(80):
+        words = prose(s, 5, 10**6)
+        for at, size in zip(rng.integers(0, 300, 4), rng.integers(20, 90, 4)):
+            words += source[at:at + size] + prose(int(at) + 1_000 * s, 3, 10**6)
+        texts.append(" ".join(words))
+    covered = defaultdict(set)
+    for r in repeated_passages.repeated_passages(documents(spark, texts)).collect():
+        covered[r.doc_id].update(range(r.start_word, r.start_word + r.words))
+    seen, expected = set(), defaultdict(set)
+    for doc_id, text in enumerate(texts, 1):
+        words = text.split()
+        runs = [tuple(words[i:i + 50]) for i in range(len(words) - 49)]
+        for i, run in enumerate(runs):
+            if run in seen:
+                expected[doc_id].update(range(i, i + 50))
+        seen.update(runs)
+    assert len(expected) > 40 and covered == expected
