@@ -1,9 +1,10 @@
 """Removing lines that a document shares with an earlier one, by pairwise alignment.
 
-Documents that overlap are found through the hashes of their repeated lines: every holder of a
-line is paired with the line's earliest holder, which gives one pair per holder however many
-there are. A pair is aligned with patience diff, and the aligned common blocks are deleted from
-the later document. The earliest holder of a line never loses it.
+Documents that overlap are found through the hashes of short blocks of consecutive lines: every
+holder of a block is paired with the block's earliest holder, which gives one pair per holder
+however many there are. A pair is aligned with patience diff, and the aligned common blocks are
+deleted from the later document. Lines that are too short to tell a copy go if many documents
+hold them. The earliest holder of a line never loses it.
 """
 
 from __future__ import annotations
@@ -12,15 +13,18 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.session import stored
 
-# Characters of the lines that a pair, and an aligned block, must share. Shorter overlaps are
-# stock phrases such as license lines or single words, not copied text.
+# Characters of a block of lines from which it counts as copied wherever it repeats.
 LEAST_CHARS = 60
+# Documents that hold a shorter line from which it is boilerplate. Fewer may share it by chance.
+COMMON_DOCUMENTS = 10
+_BASE = 0x9E3779B97F4A7C15
 
 
 def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -83,17 +87,51 @@ def common_lines(earlier: list[int], later: list[int], sizes: list[int], least_c
     return found
 
 
-def overlapping_pairs(lines: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
-    """(earlier_id, doc_id): every document with the earliest holders of its repeated lines.
+def block_hashes(hashes: np.ndarray, sizes: np.ndarray, least_chars: int) -> np.ndarray:
+    """A hash of every shortest block of ``least_chars`` characters that starts or ends at a line.
 
-    ``lines`` has doc_id, hashes and sizes, one array element per line.
+    Each line of a longer block lies in one of these that is inside the block too, so whoever
+    holds the block shares all of them.
     """
-    held = lines.where(F.col("doc_id").isNotNull()).select("doc_id", F.explode(F.arrays_zip("hashes", "sizes")).alias("line")).where("line.sizes > 0").select(
-        "doc_id", F.col("line.hashes").alias("hash"), F.col("line.sizes").alias("size")
-    )
-    first = held.groupBy("hash").agg(F.min("doc_id").alias("earlier_id"), F.max("doc_id").alias("last_id")).where("earlier_id < last_id").drop("last_id")
-    shared = held.join(first, "hash").where("earlier_id < doc_id")
-    return shared.groupBy("earlier_id", "doc_id").agg(F.sum("size").alias("chars")).where(F.col("chars") >= least_chars).drop("chars")
+    held = np.flatnonzero(sizes > 0)
+    ends = np.cumsum(sizes)
+    begins = ends - sizes
+    until = np.searchsorted(ends, begins[held] + least_chars)
+    since = np.searchsorted(begins, ends[held] - least_chars, side="right") - 1
+    first = np.concatenate([held[until < len(sizes)], since[since >= 0]])
+    last = np.concatenate([until[until < len(sizes)], held[since >= 0]])
+    # Sums of hashes times rising powers; a block's sum is brought back to the power 0.
+    powers, back = (np.cumprod(np.full(len(sizes), base, dtype=np.uint64)) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes.view(np.uint64) * powers)])
+    return np.unique((sums[last + 1] - sums[first]) * back[first]).view(np.int64)
+
+
+def overlapping_pairs(lines: DataFrame, least_chars: int = LEAST_CHARS, common_documents: int = COMMON_DOCUMENTS) -> DataFrame:
+    """(earlier_id, doc_id, common): every document with the earliest holders of its repeated blocks.
+
+    ``common`` lists the hashes of short lines that ``common_documents`` or more hold, the
+    earlier document first. ``lines`` has doc_id, hashes and sizes, one array element per line.
+    """
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: list[tuple[np.ndarray, np.ndarray]] = []
+            for hashes, sizes in zip(*batch.columns[1:]):
+                line, size = hashes.values.to_numpy(), sizes.values.to_numpy().astype(np.int64)
+                short = np.unique(line[(size > 0) & (size < least_chars)])
+                blocks = block_hashes(line, size, least_chars)
+                found.append((np.concatenate([short, blocks]), np.arange(len(short) + len(blocks)) < len(short)))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.repeat(np.asarray(batch.column(0)), [len(f[0]) for f in found])),
+                pa.array(np.concatenate([f[0] for f in found]) if found else [], pa.int64()),
+                pa.array(np.concatenate([f[1] for f in found]) if found else [], pa.bool_()),
+            ], names=["doc_id", "hash", "short"])
+
+    held = lines.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "hashes", "sizes").mapInArrow(keys, "doc_id long, hash long, short boolean")
+    first = held.groupBy("hash", "short").agg(F.min("doc_id").alias("earlier_id"), F.max("doc_id").alias("last_id"), F.count(F.lit(1)).alias("holders"))
+    repeated = first.where((F.col("earlier_id") < F.col("last_id")) & (~F.col("short") | (F.col("holders") >= common_documents))).drop("last_id", "holders")
+    shared = held.join(repeated, ["hash", "short"]).where("earlier_id < doc_id")
+    return shared.groupBy("earlier_id", "doc_id").agg(F.collect_set(F.when(F.col("short"), F.col("hash"))).alias("common"))
 
 
 def copied_lines(documents: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
@@ -107,13 +145,16 @@ def copied_lines(documents: DataFrame, least_chars: int = LEAST_CHARS) -> DataFr
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            copied = [common_lines(earlier.as_py(), later.as_py(), sizes.as_py(), least_chars) for earlier, later, sizes in zip(*batch.columns[2:])]
+            copied = []
+            for earlier, later, sizes, common in zip(*batch.columns[2:]):
+                later, boilerplate = later.as_py(), set(common.as_py())
+                copied.append(sorted({*common_lines(earlier.as_py(), later, sizes.as_py(), least_chars), *(i for i, line in enumerate(later) if line in boilerplate)}))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(copied, pa.list_(pa.int32()))], names=["doc_id", "text_key", "copied"])
 
     earlier = lines.select(F.col("doc_id").alias("earlier_id"), F.col("hashes").alias("earlier_hashes"))
     aligned = (
         overlapping_pairs(lines, least_chars).join(earlier, "earlier_id").join(lines, "doc_id")
-        .select("doc_id", "text_key", "earlier_hashes", "hashes", "sizes").mapInArrow(align, "doc_id long, text_key long, copied array<int>")
+        .select("doc_id", "text_key", "earlier_hashes", "hashes", "sizes", "common").mapInArrow(align, "doc_id long, text_key long, copied array<int>")
     )
     return aligned.where(F.size("copied") > 0).groupBy("doc_id", "text_key").agg(F.array_distinct(F.flatten(F.collect_list("copied"))).alias("copied"))
 
@@ -121,7 +162,9 @@ def copied_lines(documents: DataFrame, least_chars: int = LEAST_CHARS) -> DataFr
 def remove_copied_lines(documents: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
     """``documents`` without copied lines, with the columns n_lines and n_removed added.
 
-    The later of two documents is the one with the larger doc_id. A document that consists of
+    A line is copied if an earlier document holds it within the same block of ``least_chars``
+    characters or more, or if COMMON_DOCUMENTS or more hold it. The later of two documents is
+    the one with the larger doc_id. A document that consists of
     copied lines only keeps its row, with an empty text. Null and empty texts, and rows with a
     null doc_id, stay as they are; rows that repeat a doc_id are not compared with each other,
     and each loses what its own text shares with earlier documents. Columns of ``documents``

@@ -108,6 +108,12 @@ def test_copied_lines_leave_the_later_document(spark):
     assert [found[i].text for i in (6, 7, 8)] == [None, "", "short"]
 
 
+def test_short_lines_go_if_many_documents_hold_them(spark):
+    texts = [f"own {i}\nShare this page\n" + ("rare" if i < 3 else f"other {i}") for i in range(12)]
+    found = rows_by_id(line_dedup.remove_copied_lines(documents(spark, texts)))
+    assert [found[i + 1].text for i in range(12)] == [texts[0], *(t.replace("Share this page\n", "") for t in texts[1:])]
+
+
 def test_a_text_of_many_lines_loses_its_copied_half(spark):
     copied, own = ("\n".join(f"{LINE.format(i)} {kind}" for i in range(20_000)) for kind in ("copied", "own"))
     found = rows_by_id(line_dedup.remove_copied_lines(documents(spark, [copied, f"{own}\n{copied}"])))
