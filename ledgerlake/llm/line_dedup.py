@@ -12,6 +12,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +73,71 @@ def patience_matches(earlier: list[int], later: list[int]) -> list[tuple[int, in
     return sorted(matches)
 
 
+def longest_matches(earlier: list[int], later: list[int]) -> list[int]:
+    """For every place in ``later``, how many lines up to it stand in ``earlier`` in a row.
+
+    ``earlier`` is read into a suffix automaton, so the time grows with the lines of both texts
+    however often they repeat.
+    """
+    steps: list[dict[int, int]] = [{}]
+    shorter, length = [-1], [0]
+    last = 0
+    for line in earlier:
+        state, at = len(steps), last
+        steps.append({})
+        shorter.append(0)
+        length.append(length[last] + 1)
+        while at >= 0 and line not in steps[at]:
+            steps[at][line] = state
+            at = shorter[at]
+        if at >= 0:
+            after = steps[at][line]
+            if length[after] != length[at] + 1:
+                copy = len(steps)
+                steps.append(dict(steps[after]))
+                shorter.append(shorter[after])
+                length.append(length[at] + 1)
+                shorter[after] = copy
+                while at >= 0 and steps[at].get(line) == after:
+                    steps[at][line] = copy
+                    at = shorter[at]
+                after = copy
+            shorter[state] = after
+        last = state
+    found, at, matched = [], 0, 0
+    for line in later:
+        while at and line not in steps[at]:
+            at = shorter[at]
+            matched = length[at]
+        if line in steps[at]:
+            at, matched = steps[at][line], matched + 1
+        found.append(matched)
+    return found
+
+
 def common_lines(earlier: list[int], later: list[int], sizes: list[int], least_chars: int) -> list[int]:
+    """Places in ``later`` of all blocks of consecutive lines, of ``least_chars`` characters or more, that ``earlier`` holds.
+
+    An alignment keeps the order of lines and uses each once. If it leaves lines that both texts
+    hold, blocks that are repeated or moved are looked up too.
+    """
+    found = _aligned_lines(earlier, later, sizes, least_chars)
+    left = set(range(len(later))).difference(found)
+    held = set(earlier)
+    if not any(sizes[i] and later[i] in held for i in left):
+        return found
+    copied = set(found)
+    chars = [0, *accumulate(sizes)]
+    start = len(later)
+    # From the end, so that no place is added twice.
+    for end, lines in reversed(list(enumerate(longest_matches(earlier, later), 1))):
+        if chars[end] - chars[end - lines] >= least_chars and end - lines < start:
+            copied.update(range(end - lines, min(end, start)))
+            start = end - lines
+    return sorted(copied)
+
+
+def _aligned_lines(earlier: list[int], later: list[int], sizes: list[int], least_chars: int) -> list[int]:
     """Places in ``later`` of aligned blocks of consecutive lines with ``least_chars`` characters or more."""
     found: list[int] = []
     block: list[int] = []

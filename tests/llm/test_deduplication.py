@@ -103,17 +103,43 @@ def test_copied_lines_leave_the_later_document(spark):
     texts = [f"{a}\n{b}\nshort", f"new\n{a}\n{b}\nshort\nend", f"{a}\n{b}\nshort", f"{c}\nshort\n{d}", f"short\n{d}\n{c}", None, "", "short"]
     found = rows_by_id(line_dedup.remove_copied_lines(documents(spark, texts)))
     assert [found[i].text for i in (1, 2, 3, 4)] == [texts[0], "new\nend", "", texts[3]]
-    # Lines in another order are not one alignment: a single one is removed.
-    assert found[5].n_removed in (1, 2) and found[5].slot == "extra"
+    # Copied lines go in whatever order they stand.
+    assert (found[5].text, found[5].n_removed, found[5].slot) == ("", 3, "extra")
     assert [found[i].text for i in (6, 7, 8)] == [None, "", "short"]
 
 
+def test_repeated_and_moved_blocks_are_removed(spark):
+    a, b, c = (LINE.format(i) for i in range(3))
+    texts = [f"{a}\n{b}\n{a}\n{c}", f"new\n{a}\nown\n{a}\nend", f"{c}\nx\n{b}\ny\n{a}\nz\n{b}"]
+    found = rows_by_id(line_dedup.remove_copied_lines(documents(spark, texts)))
+    assert [found[i].text for i in (1, 2, 3)] == [texts[0], "new\nown\nend", "x\ny\nz"]
+
+
 def test_short_lines_go_if_many_documents_hold_them(spark):
     texts = [f"own {i}\nShare this page\n" + ("rare" if i < 3 else f"other {i}") for i in range(12)]
     found = rows_by_id(line_dedup.remove_copied_lines(documents(spark, texts)))
     assert [found[i + 1].text for i in range(12)] == [texts[0], *(t.replace("Share this page\n", "") for t in texts[1:])]
 
 
+def test_every_copied_block_of_short_lines_is_removed(spark):
+    rng = np.random.default_rng(5)
+    lines = [f"short line {i} " + "x" * (i % 30) if i % 9 else "" for i in range(40)]
+    texts = [[lines[n] for start in rng.integers(0, 36, 4) for n in range(start, start + rng.integers(1, 5))] for _ in range(40)]
+    left = line_dedup.copied_lines(documents(spark, ["\n".join(t) for t in texts]), 60).collect()
+    found = defaultdict(set, {r.doc_id: set(r.copied) for r in left})
+    holders = defaultdict(set)
+    for doc_id, text in enumerate(texts, 1):
+        for line in filter(None, text):
+            holders[line].add(doc_id)
+    seen = set()
+    for doc_id, text in enumerate(texts, 1):
+        blocks = {(i, j): tuple(text[i:j]) for i in range(len(text)) for j in range(i + 1, len(text) + 1)}
+        copied = {k for (i, j), block in blocks.items() if block in seen and sum(len(x.strip()) for x in block) >= 60 for k in range(i, j)}
+        copied |= {k for k, line in enumerate(text) if len(holders[line]) >= 10 and min(holders[line]) < doc_id}
+        assert {k for k in found[doc_id] if text[k]} == {k for k in copied if text[k]}
+        seen.update(blocks.values())
+
+
 def test_a_text_of_many_lines_loses_its_copied_half(spark):
     copied, own = ("\n".join(f"{LINE.format(i)} {kind}" for i in range(20_000)) for kind in ("copied", "own"))
     found = rows_by_id(line_dedup.remove_copied_lines(documents(spark, [copied, f"{own}\n{copied}"])))
