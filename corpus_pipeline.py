@@ -44,8 +44,14 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut the documents into training sequences of binary lengths, with their token ids."""
-    return packing.pack_documents(docs, tokenizer_path())
+    """Cut the documents into training sequences of binary lengths, with their token ids.
+
+    Stored files are read in any order, so each sequence has its document's place in the mix:
+    reading by (slot, start_char) follows the target weights.
+    """
+    first = source_mixing.first_places(source_mixing.mix_sources(docs, source_mixing.tempered_shares(docs)))
+    placed = docs.alias("d").join(first.alias("p"), F.col("d.doc_id").eqNullSafe(F.col("p.doc_id"))).select("d.doc_id", "d.text", "p.place.slot", "p.place.start_char")
+    return packing.pack_documents(placed, tokenizer_path(), carried=("slot", "start_char"))
 
 
 STAGES = [

@@ -30,13 +30,16 @@ def binary_lengths(tokens: int, longest: int = LONGEST) -> list[int]:
     return [longest] * (tokens // longest) + [1 << bit for bit in reversed(range(rest.bit_length())) if rest >> bit & 1]
 
 
-def pack_documents(documents: DataFrame, tokenizer_path: str, longest: int = LONGEST, end_id: int = END_OF_TEXT) -> DataFrame:
+def pack_documents(
+    documents: DataFrame, tokenizer_path: str, longest: int = LONGEST, end_id: int = END_OF_TEXT, carried: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per piece: doc_id, start, length, tokens, doc_tokens, sequence_id, offset.
 
     ``tokens`` holds the ids as little-endian unsigned 32-bit numbers; each document ends with
     ``end_id``, so an empty or null text is a single piece of length 1. ``longest`` must be a
     power of two. A piece is a whole sequence: offset is 0 and sequence_id is its own. Rows that
-    repeat a document are packed each for itself. ``length`` is the bucket to batch by.
+    repeat a document are packed each for itself. ``length`` is the bucket to batch by. The
+    whole numbers in the columns ``carried`` are repeated on every piece of their document.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("the longest sequence must be a power of two")
@@ -47,11 +50,11 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, longest: int = LON
         rows: list[tuple] = []
         held = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, text, *others in zip(batch.column(0).to_pylist(), batch.column(1), *(c.to_pylist() for c in batch.columns[2:])):
                 ids = encode(text.as_py() or b"") + end
                 start = 0
                 for length in binary_lengths(len(ids) // 4, longest):
-                    rows.append((doc_id, start, length, ids[4 * start:4 * (start + length)], len(ids) // 4))
+                    rows.append((doc_id, start, length, ids[4 * start:4 * (start + length)], len(ids) // 4, *others))
                     start += length
                 held += len(ids)
                 if held >= BYTES_AT_ONCE:
@@ -60,12 +63,12 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, longest: int = LON
         yield packed(rows)
 
     def packed(rows: list[tuple]) -> pa.RecordBatch:
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64())
-        columns = zip(*rows) if rows else [[]] * 5
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "start", "length", "tokens", "doc_tokens"])
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), *(pa.int64() for _ in carried))
+        columns = zip(*rows) if rows else [[]] * len(kinds)
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "start", "length", "tokens", "doc_tokens", *carried])
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return texts.mapInArrow(pieces, PIECES).withColumn("sequence_id", F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), *(F.col(c).cast("long") for c in carried))
+    return texts.mapInArrow(pieces, ", ".join([PIECES, *(f"`{c}` long" for c in carried)])).withColumn("sequence_id", F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))
 
 
 def write_length_buckets(pieces: DataFrame, path: str) -> None:

@@ -106,11 +106,15 @@ def mix_sources(documents: DataFrame, shares: DataFrame, block_chars: int = BLOC
     )
 
 
+def first_places(places: DataFrame) -> DataFrame:
+    """(doc_id, place): the first (slot, start_char) of every doc_id."""
+    return places.groupBy("doc_id").agg(F.min(F.struct("slot", "start_char")).alias("place"))
+
+
 def in_mixed_order(documents: DataFrame, places: DataFrame) -> DataFrame:
     """The whole documents, sorted by their place in the mix; columns and rows stay as they are.
 
     Rows that repeat a doc_id follow each other at its first place.
     """
-    first = places.groupBy("doc_id").agg(F.min(F.struct("slot", "start_char")).alias("place"))
-    placed = documents.alias("d").join(first.alias("p"), F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")), "left")
+    placed = documents.alias("d").join(first_places(places).alias("p"), F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")), "left")
     return placed.orderBy("p.place.slot", "p.place.start_char").select("d.*")

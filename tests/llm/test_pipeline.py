@@ -5,6 +5,7 @@ import os
 import pytest
 
 import corpus_pipeline
+from ledgerlake.llm import source_mixing
 from tests.llm.rows import DOCUMENTS, documents, odd_texts, prose
 
 
@@ -25,3 +26,14 @@ def test_stages_keep_columns_and_clean_documents(spark, tmp_path, empty):
     assert left.isEmpty() == empty
     if not empty:
         assert 31 not in {r.doc_id for r in left.collect()}
+
+
+def test_sequences_keep_the_place_of_their_document_in_the_mix(spark, tmp_path):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    docs = documents(spark, [" ".join(prose(s, 80)) for s in range(20)] + odd_texts())
+    places = source_mixing.mix_sources(docs, source_mixing.tempered_shares(docs)).collect()
+    # Stored in another order than the mix.
+    docs.orderBy("text").write.parquet(str(tmp_path / "docs"))
+    found = corpus_pipeline.packed(spark, spark.read.parquet(str(tmp_path / "docs")), str(tmp_path)).collect()
+    assert {(r.doc_id, r.slot, r.start_char) for r in found} == {(r.doc_id, r.slot, r.start_char) for r in places}
