@@ -31,10 +31,14 @@ def without_copied_lines(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of near copies."""
-    groups = simhash_dedup.near_duplicates(docs, shingle_words=3, max_bits=3)
-    dropped = groups.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies: the smallest doc_id, null only if there is no other."""
+    # A name longer than any other cannot clash. Stored, so that every read has the same numbers.
+    row = f"{max(docs.columns, key=len)}_row"
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash_dedup.near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"), shingle_words=3, max_bits=3)
+    members = groups.select(F.col("doc_id").alias(row), F.col("component_id").alias("group")).join(numbered.select(row, "doc_id"), row)
+    first = members.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)).alias("first"))
+    return numbered.join(first.select(F.col("first")[row].alias(row)), row, "left_semi").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -37,3 +37,10 @@ def test_sequences_keep_the_place_of_their_document_in_the_mix(spark, tmp_path):
     docs.orderBy("text").write.parquet(str(tmp_path / "docs"))
     found = corpus_pipeline.packed(spark, spark.read.parquet(str(tmp_path / "docs")), str(tmp_path)).collect()
     assert {(r.doc_id, r.slot, r.start_char) for r in found} == {(r.doc_id, r.slot, r.start_char) for r in places}
+
+
+def test_one_row_of_each_group_of_copies_stays(spark, tmp_path):
+    a, b, c = (" ".join(prose(s, 80, 10**6)) for s in range(3))
+    rows = [(1, a), (1, a), (None, a), (2, a), (None, b), (None, b), (1, c)]
+    left = corpus_pipeline.without_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(1, a), (None, b), (1, c)], key=str)
