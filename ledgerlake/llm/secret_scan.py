@@ -19,17 +19,20 @@ KNOWN_FORMS = [
 ]
 # Strings without spaces that may hold a key of unknown form.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+# Runs of letters and digits within them: a key behind a name and a sign is judged for itself.
+RUN = r"[A-Za-z0-9]{20,}"
+SIGN = r"[+/_=-]"
 WINDOW = 20
 # Windows' lengths in a piece of a long candidate.
 PIECE_WINDOWS = 10
 # The first class that a candidate matches as a whole gives the entropy, in bits a character,
-# from which a window of it counts as random. A candidate of no class is not scanned.
+# from which a window of it counts as random. The last class takes all that the others leave.
 ENTROPY_CLASSES = [
     (r"[0-9]+", 3.2),
     (r"[0-9a-f]+|[0-9A-F]+", 3.0),
     (r"(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9]+", 3.6),
     (r"(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).+", 3.8),
-    (r"(?=.*[a-z])(?=.*[A-Z])[A-Za-z]+", 4.0),
+    (r".+", 4.0),
 ]
 # Candidates that are known to be harmless: placeholders, and runs of the alphabet or of digits.
 ALLOWED = [r"(?i)example|sample|placeholder|changeme|your[_-]?(api[_-]?)?key", r"(?i)abcdefgh|0123456789"]
@@ -128,19 +131,40 @@ def random_part(value: Column, window: int, threshold: Column) -> Column:
     )
 
 
-def _random_spans(text: Column, order: int, allowed: list[str]) -> Column:
-    """Spans of kind ``random``: the parts of candidate strings that look drawn at random."""
+def _uncovered(span: Column, known: Column) -> Column:
+    """The parts of ``span`` outside all ``known`` spans that are long enough to hold a key."""
+    none = F.expr("cast(array() as array<struct<start:int,end:int>>)")
+
+    def part(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    def step(state: Column, k: Column) -> Column:
+        parts = F.when(k["start"] > state["at"], F.array_append(state["parts"], part(state["at"], k["start"]))).otherwise(state["parts"])
+        return F.struct(F.greatest(state["at"], k["end"]).alias("at"), parts.alias("parts"))
+
+    overlapping = F.filter(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
+    parts = F.aggregate(overlapping, F.struct(span["start"].alias("at"), none.alias("parts")), step, lambda end: F.array_append(end["parts"], part(end["at"], span["end"])))
+    return F.transform(F.filter(parts, lambda p: p["end"] - p["start"] >= WINDOW), lambda p: F.struct(
+        p["start"].alias("start"), span["order"].alias("order"), p["end"].alias("end"), span["kind"].alias("kind"),
+        F.substring(span["value"], p["start"] - span["start"] + 1, p["end"] - p["start"]).alias("value"),
+    ))
+
+
+def _random_spans(text: Column, known: Column, order: int, allowed: list[str], pattern: str, needed: str) -> Column:
+    """Spans of kind ``random``: the parts of strings of ``pattern`` with a ``needed`` character that look drawn at random."""
 
     def judged(span: Column) -> Column:
-        threshold = F.coalesce(*(F.when(span["value"].rlike(f"^(?:{pattern})$"), F.lit(bits)) for pattern, bits in ENTROPY_CLASSES))
-        # Such a string is a known form as a whole.
-        suppressed = span["value"].rlike("^[0-9a-f]{32,}$")
-        for pattern in allowed:
-            suppressed = suppressed | span["value"].rlike(pattern)
+        threshold = F.coalesce(*(F.when(span["value"].rlike(f"^(?:{form})$"), F.lit(bits)) for form, bits in ENTROPY_CLASSES))
+        suppressed = ~span["value"].rlike(needed)
+        for form in allowed:
+            suppressed = suppressed | span["value"].rlike(form)
         return F.struct(span.alias("span"), F.when(~suppressed, threshold).alias("threshold"))
 
+    # Such a string is a known form as a whole.
+    strings = F.filter(_spans(text, "random", order, pattern, 0, WINDOW), lambda span: ~span["value"].rlike("^[0-9a-f]{32,}$"))
     # Each step is a transform of its own, so that what it computes is computed once per candidate.
-    candidates = F.filter(F.transform(_spans(text, "random", order, CANDIDATE, 0, WINDOW), judged), lambda c: c["threshold"].isNotNull())
+    parts = F.flatten(F.transform(strings, lambda span: _uncovered(span, known)))
+    candidates = F.filter(F.transform(parts, judged), lambda c: c["threshold"].isNotNull())
     found = F.transform(candidates, lambda c: F.struct(c["span"].alias("span"), random_part(c["span"]["value"], WINDOW, c["threshold"]).alias("part")))
     return F.transform(F.filter(found, lambda f: f["part"]["first"].isNotNull()), lambda f: F.struct(
         (f["span"]["start"] + f["part"]["first"]).alias("start"), f["span"]["order"].alias("order"),
@@ -148,19 +172,39 @@ def _random_spans(text: Column, order: int, allowed: list[str]) -> Column:
     ))
 
 
+def _joined_spans(runs: Column, wholes: Column) -> Column:
+    """``wholes``, each widened by the ``runs`` that it overlaps, and the other runs."""
+
+    def overlap(a: Column, b: Column) -> Column:
+        return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+    def widened(whole: Column) -> Column:
+        inside = F.filter(runs, lambda r: overlap(r, whole))
+        return F.struct(
+            F.least(whole["start"], F.array_min(F.transform(inside, lambda r: r["start"]))).alias("start"), whole["order"].alias("order"),
+            F.greatest(whole["end"], F.array_max(F.transform(inside, lambda r: r["end"]))).alias("end"), whole["kind"].alias("kind"), whole["value"].alias("value"),
+        )
+
+    return F.array_sort(F.concat(F.transform(wholes, widened), F.filter(runs, lambda r: ~F.exists(wholes, lambda w: overlap(r, w)))))
+
+
 def scan_secrets(documents: DataFrame, allowed: list[str] | None = None) -> DataFrame:
     """(doc_id, known, random): the spans found in every whole text; a null text has none.
 
     Spans are structs (start, order, end, kind, value) in code points, end exclusive, sorted by
     start. ``known`` has the matches of KNOWN_FORMS and is never suppressed. ``random`` has
-    high-entropy parts of other strings, without those that match a pattern of ``allowed`` or
-    overlap a known form. Repeated rows are scanned each for itself.
+    high-entropy parts of what known forms leave of other strings, without those that match a
+    pattern of ``allowed``. Repeated rows are scanned each for itself.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     known = F.array_sort(F.concat(*(_spans(text, kind, i, *form) for i, (kind, *form) in enumerate(KNOWN_FORMS))))
-    scanned = documents.select("doc_id", known.alias("known"), _random_spans(text, len(KNOWN_FORMS), ALLOWED if allowed is None else allowed).alias("random"))
-    apart = F.filter("random", lambda r: ~F.exists("known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
-    return scanned.select("doc_id", "known", apart.alias("random"))
+    order, allowed = len(KNOWN_FORMS), ALLOWED if allowed is None else allowed
+    scanned = documents.select("doc_id", text.alias("text"), known.alias("known"))
+    split = scanned.select(
+        "doc_id", "known", _random_spans(F.col("text"), F.col("known"), order, allowed, RUN, ".").alias("runs"),
+        _random_spans(F.col("text"), F.col("known"), order, allowed, CANDIDATE, SIGN).alias("wholes"),
+    )
+    return split.select("doc_id", "known", _joined_spans(F.col("runs"), F.col("wholes")).alias("random"))
 
 
 def span_list(spans: Column) -> Column:
