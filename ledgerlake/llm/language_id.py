@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -116,19 +116,21 @@ def fit(texts: list[bytes], labels: list[str], steps: int = 1_000, batch: int =
 
 
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Fit a model on a bounded sample of (doc_id, text, lang), drawn by a hash of doc_id.
+    """Fit a model on a bounded sample of (doc_id, text, lang), drawn by a hash of doc_id and text.
 
     Rows without text or label are left out. The sample has about ``per_language`` whole texts
-    of each language, whatever the size of the table.
+    of each language and never more, whatever the size of the table and however often a row repeats.
     """
     known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
         raise ValueError("there are no labelled texts to learn from")
-    drawn = F.lit(False)
+    drawn, place = F.lit(False), F.xxhash64("doc_id", "text")
     for lang, count in counts.items():
-        drawn = drawn | ((F.col("lang") == lang) & (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(per_language / count * (1 << 30)) + 1))
-    sample = known.where(drawn).select("doc_id", F.col("text").cast("binary").alias("text"), "lang").collect()
+        drawn = drawn | ((F.col("lang") == lang) & (F.pmod(place, F.lit(1 << 30)) < int(per_language / count * (1 << 30)) + 1))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    few = known.where(drawn).select("doc_id", F.col("text").cast("binary").alias("text"), "lang", place.alias("place")).withColumn("rank", rank)
+    sample = few.where(F.col("rank") <= per_language).select("doc_id", "text", "lang").collect()
     sample.sort(key=lambda r: (r["doc_id"] is None, r["doc_id"] or 0, r["text"]))
     return fit([bytes(r["text"]) for r in sample], [r["lang"] for r in sample])
 
