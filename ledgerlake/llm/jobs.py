@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
-    exact_dedup, language_id, line_dedup, packing, repeated_passages, secret_scan, simhash_dedup, source_mixing, vector_search,
+    decontamination, exact_dedup, language_id, line_dedup, packing, repeated_passages, secret_scan, simhash_dedup, source_mixing, vector_codes,
+    vector_search,
 )
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -87,3 +89,20 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document cut into unpadded training sequences, with a checksum of each one's ids."""
     pieces = packing.pack_documents(documents_of(spark, tables_dir), tokenizer_path())
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document stand in ten-word windows of benchmark items, and which items they are."""
+    found = decontamination.benchmark_hits(documents_of(spark, tables_dir).select("doc_id", "text"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as 16 one-byte codes, with its error, the error of its label, and a digest of the codebooks."""
+    found, codebooks = vector_codes.compress_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return found.select(F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
