@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.jobs.common import LAST_DAY, backfilled_facts, facts_with_versions, table
 from ledgerlake.operators import estimates
+from ledgerlake.session import work_dir
+from ledgerlake.sources import lake
 
 
 def approx_distinct_areas_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -15,6 +17,13 @@ def approx_distinct_areas_per_day(spark: SparkSession, tables_dir: str) -> DataF
     return estimates.distinct_per_day(table(spark, tables_dir, "observations"))
 
 
+def reporting_retention(spark: SparkSession, tables_dir: str, sketches_path: str | None = None) -> DataFrame:
+    """Areas that kept reporting, fell silent or joined between any two months, estimated from one stored sketch per day."""
+    path = sketches_path or work_dir(spark, "day-sketches")
+    lake.write_parquet(estimates.day_sketches(table(spark, tables_dir, "observations")), path, "append")
+    return estimates.monthly_retention(lake.read_parquet(spark, path))
+
+
 def approx_new_cases_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of daily new cases per continent and month."""
     return estimates.monthly_quantiles(facts_with_versions(spark, tables_dir, {"continent": "continent"}))

@@ -11,6 +11,7 @@ from ledgerlake.jobs.common import (
     FIRST_DAY, LAST_DAY, RUN_DAY, allowed_readings, backfilled_facts, published_seed, table,
 )
 from ledgerlake.operators import facts
+from ledgerlake.plans import as_known
 from ledgerlake.session import work_dir
 from ledgerlake.sources import lake
 from ledgerlake.sources.tables import FACT
@@ -134,3 +135,11 @@ def warehouse_column_reconciliation(
     return long_form.where(~F.col("recomputed").eqNullSafe(F.col("published"))).select(
         "iso_code", "dim_date", "column_name", "recomputed", "published", (F.col("recomputed") - F.col("published")).alias("difference")
     )
+
+
+def fact_as_known(spark: SparkSession, tables_dir: str, start: dt.date = RUN_DAY, end: dt.date = LAST_DAY, versions_path: str | None = None) -> DataFrame:
+    """Every version of every fact row with the first and last day on which it was known, stored as one table."""
+    path = versions_path or work_dir(spark, "fact-versions")
+    seed = published_seed(spark, tables_dir, start - dt.timedelta(days=1))
+    as_known.write_versions(as_known.facts_as_known(table(spark, tables_dir, "observations"), table(spark, tables_dir, "allowed_codes"), seed, start, end), path)
+    return as_known.read_versions(spark, path)

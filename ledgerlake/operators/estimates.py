@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_start
@@ -22,6 +22,48 @@ def distinct_per_day(observations: DataFrame, relative_error: float = 0.01) -> D
     )
 
 
+# 2 ** 14 hashes a sketch: counts of either of two sets, or both, are within 1 % of their union (one standard error).
+SKETCH_SIZE = 14
+
+
+def day_sketches(observations: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
+    """(date, areas): one sketch a day of the area codes that report, to be stored and combined later.
+
+    Sketches of the same areas combine to themselves, so a day that is summed up twice counts once.
+    """
+    dated = observations.where(F.col("date").isNotNull() & F.col("iso_code").isNotNull())
+    return dated.groupBy("date").agg(F.theta_sketch_agg("iso_code", size).alias("areas"))
+
+
+def kept_lost_joined(first: Column, second: Column) -> list[Column]:
+    """Estimated areas in both of two sketches, in the first only and in the second only."""
+    found = {"areas_kept": F.theta_intersection(first, second), "areas_lost": F.theta_difference(first, second), "areas_joined": F.theta_difference(second, first)}
+    return [F.theta_sketch_estimate(sketch).cast("double").alias(name) for name, sketch in found.items()]
+
+
+def retention_between(sketches: DataFrame, first: tuple[dt.date, dt.date], second: tuple[dt.date, dt.date], size: int = SKETCH_SIZE) -> DataFrame:
+    """One row: areas that report in both of two ranges of days (last days included), or in one of them only.
+
+    A range without reports counts as no areas.
+    """
+
+    def areas(days: tuple[dt.date, dt.date]) -> Column:
+        return F.theta_union_agg(F.when(F.col("date").between(*map(F.lit, days)), F.col("areas")), size)
+
+    both = sketches.agg(areas(first).alias("first"), areas(second).alias("second"))
+    return both.select(*kept_lost_joined(F.col("first"), F.col("second")))
+
+
+def monthly_retention(sketches: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
+    """Areas kept, lost and joined between any two months with reports, from the stored sketches of their days."""
+    months = sketches.groupBy(month_start(F.col("date")).alias("first_month")).agg(F.theta_union_agg("areas", size).alias("first_areas"))
+    others = months.select(F.col("first_month").alias("second_month"), F.col("first_areas").alias("second_areas"))
+    last = Window.orderBy("first_month").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    later = F.expr("sequence(add_months(first_month, 1), last_month, interval 1 month)")
+    pairs = months.withColumn("last_month", F.max("first_month").over(last)).where("first_month < last_month").withColumn("second_month", F.explode(later))
+    return pairs.join(others, "second_month").select("first_month", "second_month", *kept_lost_joined(F.col("first_areas"), F.col("second_areas")))
+
+
 def quantiles_per_group(facts: DataFrame, measure: str, groups: list, accuracy: int = 10_000) -> DataFrame:
     """Exact count and approximate 50th, 90th and 99th percentiles of ``measure`` per group.
 

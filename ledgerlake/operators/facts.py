@@ -158,22 +158,31 @@ def _running_totals(readings: DataFrame, start: dt.date, end: dt.date, seed: Dat
             F.lit(True).alias("_seed"),
         )
         r = r.unionByName(s)
-    ordered = Window.partitionBy("_key").orderBy("_day")
+    return _with_running_totals(r, ["_key"], F.lit(end + dt.timedelta(days=1)))
+
+
+def _with_running_totals(rows: DataFrame, keys: list[str], after_last: Column) -> DataFrame:
+    """The columns of ``_running_totals`` for raw rows; ``after_last`` is ``_next`` of a key's last row."""
+    ordered = Window.partitionBy(*keys).orderBy("_day")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    with_totals = r.select(
+    with_totals = rows.select(
         "*",
         *[F.max(f"v_{c.total}").over(running).alias(c.total) for c in COUNTERS],
         *[F.col(f"v_{g.fact}").alias(g.fact) for g in GAUGES],
         F.lag("_day").over(ordered).isNull().alias("_first"),
-        F.coalesce(F.lead("_day").over(ordered), F.lit(end + dt.timedelta(days=1))).alias("_next"),
+        F.coalesce(F.lead("_day").over(ordered), after_last).alias("_next"),
     )
     return with_totals.select("*", *[F.lag(c.total).over(ordered).alias(f"p_{c.total}") for c in COUNTERS])
 
 
 def _expanded(readings: DataFrame, start: dt.date, end: dt.date, seed: DataFrame | None, only_from: dt.date | None = None) -> DataFrame:
     """Running totals expanded to one row per area and fact day (``_fact_day``, ``_reported``), from ``only_from`` on."""
-    rows = _running_totals(readings, start, end, seed)
-    first = F.greatest(F.when(F.col("_seed"), F.lit(start)).otherwise(F.col("_day")), F.lit(only_from or start))
+    return _on_every_day(_running_totals(readings, start, end, seed), F.lit(only_from or start))
+
+
+def _on_every_day(rows: DataFrame, start: Column) -> DataFrame:
+    """Rows with running totals repeated on each day from ``start`` on until the next row; a seed row is of the day before."""
+    first = F.greatest(F.when(F.col("_seed"), F.date_add("_day", 1)).otherwise(F.col("_day")), start)
     last = F.date_sub(F.col("_next"), 1)
     expanded = rows.where(first <= last).select("*", F.explode(F.sequence(first, last)).alias("_fact_day"))
     return expanded.select("*", ((~F.col("_seed")) & (F.col("_fact_day") == F.col("_day"))).alias("_reported"))
@@ -288,3 +297,53 @@ def expand_running_totals(sparse: DataFrame, end: dt.date) -> DataFrame:
     for g in GAUGES:
         cols[g.fact] = F.col(g.fact)
     return expanded.select(*_fact_select(cols))
+
+
+def period_start(day: Column, start: dt.date) -> Column:
+    """First day of the part of a month that lies in a range from ``start`` on."""
+    return F.greatest(F.trunc(day, "month"), F.lit(start))
+
+
+def period_openings(readings: DataFrame, start: dt.date, end: dt.date, seed: DataFrame) -> DataFrame:
+    """The fact row of the day before each month: (``dim_iso_code``, ``period``, ``opening``).
+
+    Each area's readings of a month are summed up by the largest value of every counter and the
+    last gauges. Months follow from the months before them, without going through their days.
+    An area has openings from the month after its first row on, and in the first period if seeded.
+    """
+    totals, gauges = F.struct(*(F.max(c.reading).cast("double").alias(c.total) for c in COUNTERS)), F.struct(*(F.col(g.reading).alias(g.fact) for g in GAUGES))
+    days = readings.where(F.col("date").between(F.lit(start), F.lit(end)) & F.col("iso_code").isNotNull())
+    months = days.groupBy(F.col("iso_code").alias(KEY), period_start(F.col("date"), start).alias("_period")).agg(totals.alias("_t"), F.max_by(gauges, "date").alias("_g"))
+    seeds = seed.where(F.col(KEY).isNotNull()).select(
+        KEY, F.lit(start - dt.timedelta(days=1)).alias("_period"), F.struct(*(c.total for c in COUNTERS)).alias("_t"), F.struct(*(g.fact for g in GAUGES)).alias("_g")
+    )
+    by_month = Window.partitionBy(KEY).orderBy("_period")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closing = F.struct(*(F.max(f"_t.{c.total}").over(so_far).alias(c.total) for c in COUNTERS), *(F.col(f"_g.{g.fact}").alias(g.fact) for g in GAUGES))
+    # A month's end opens the months after it, up to the next one with readings.
+    is_seed = F.col("_period") < F.lit(start)
+    following = F.when(is_seed, F.lit(start)).otherwise(F.add_months(F.trunc("_period", "month"), 1))
+    until = F.coalesce(F.lead("_period").over(by_month), F.lit(end))
+    states = months.unionByName(seeds).select(KEY, closing.alias("opening"), following.alias("_from"), until.alias("_until"))
+    firsts = F.array_distinct(F.transform(F.sequence(F.trunc("_from", "month"), F.trunc("_until", "month"), F.expr("interval 1 month")), lambda m: F.greatest(m, F.lit(start))))
+    return states.where("_from <= _until").select(KEY, F.explode(firsts).alias("period"), "opening")
+
+
+def period_facts(readings: DataFrame, openings: DataFrame, periods: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Fact rows of single months (``dim_iso_code``, ``period``), each continued from its opening.
+
+    Equal to the rows of ``cumulative_fact_backfill`` in these months, of which alone it reads the days.
+    """
+    wanted = periods.select(F.col(KEY).alias("_key"), F.col("period").alias("_period"))
+    days = readings.where(F.col("date").between(F.lit(start), F.lit(end))).select(
+        F.col("iso_code").alias("_key"), period_start(F.col("date"), start).alias("_period"), F.col("date").alias("_day"),
+        *[F.col(c.reading).cast("double").alias(f"v_{c.total}") for c in COUNTERS], *[F.col(g.reading).cast("float").alias(f"v_{g.fact}") for g in GAUGES],
+        F.lit(False).alias("_seed"),
+    )
+    before = openings.select(
+        F.col(KEY).alias("_key"), F.col("period").alias("_period"), F.date_sub("period", 1).alias("_day"),
+        *[F.col(f"opening.{c}").alias(f"v_{c}") for c in [c.total for c in COUNTERS] + [g.fact for g in GAUGES]], F.lit(True).alias("_seed"),
+    )
+    rows = days.unionByName(before).join(wanted, ["_key", "_period"], "left_semi")
+    after_last = F.date_add(F.least(F.last_day("_period"), F.lit(end)), 1)
+    return _on_every_day(_with_running_totals(rows, ["_key", "_period"], after_last), F.col("_period")).select(*_expanded_facts())

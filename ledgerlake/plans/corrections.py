@@ -2,6 +2,8 @@
 
 * ``restate_late_reports`` brings source rows that the date mark skipped into the lake and
   replaces the published fact rows that they change.
+* ``withdraw_reports`` takes reports back, for example those of a faulty load, and corrects or
+  removes the fact rows that they influenced.
 * ``repair_warehouse`` restores deleted days of a published fact table and removes repeats.
 """
 
@@ -9,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import cleanse, facts
@@ -55,6 +57,68 @@ def restate_late_reports(
     return changes
 
 
+def _rebuilt_periods(before: DataFrame, after: DataFrame, touched: DataFrame, seed: DataFrame, start: dt.date, end: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Areas' months whose facts can differ between two sets of readings, and their facts from ``after``.
+
+    Those are the months with changed readings (``touched``) and the months after them until the
+    totals and gauges agree again.
+    """
+    new = stored(facts.period_openings(after, start, end, seed), "openings")
+    old = facts.period_openings(before, start, end, seed).withColumnRenamed("opening", "old_opening")
+    differing = new.join(old, [KEY, "period"], "full").where(~F.col("opening").eqNullSafe(F.col("old_opening"))).select(KEY, "period")
+    periods = stored(differing.unionByName(touched).distinct(), "rebuilt-months")
+    return periods, facts.period_facts(after, new, periods, start, end)
+
+
+def withdraw_reports(
+    spark: SparkSession, faulty: Column, allowed: DataFrame, seed: DataFrame, zones: Lake, warehouse: LakeWarehouse, start: dt.date, end: dt.date
+) -> DataFrame:
+    """Take the bronze rows that meet ``faulty`` back, and correct the silver days and facts that they influenced.
+
+    Returns the corrected fact rows from ``start`` to ``end`` ('changed'), and with NULL measures
+    those that no longer exist ('removed'). The withdrawn rows move to ``zones.withdrawn``. Where
+    an area's day loses its latest report, the latest that remains counts. Facts are built again
+    only for the months in which they can differ. Bronze gives up the rows last: a run that stops
+    before does the whole work again, and after a finished run nothing is left to withdraw.
+    """
+    bronze = lake.read_parquet(spark, zones.bronze, OBSERVATIONS).select(*OBSERVATIONS.fieldNames())
+    is_faulty = F.coalesce(faulty, F.lit(False))
+    withdrawn = stored(bronze.where(is_faulty), "withdrawn-reports")
+    days = [r.date for r in withdrawn.select("date").distinct().collect()]
+    dated = [d for d in days if d is not None]
+    earlier = lake.read_parquet_if_exists(spark, zones.withdrawn, OBSERVATIONS)
+    lake.write_parquet(withdrawn if earlier is None else withdrawn.join(earlier.select("obs_id"), "obs_id", "left_anti").select(*OBSERVATIONS.fieldNames()), zones.withdrawn, "append")
+    of_these_days = F.col("date").isin(dated) | (F.col("date").isNull() & F.lit(None in days))
+    remaining = stored(bronze.where(of_these_days & ~is_faulty), "remaining-reports")
+    corrected = stored(cleanse.silver_cleanse(remaining), "corrected-readings")
+
+    areas = withdrawn.where(F.col("iso_code").isNotNull()).select("iso_code").distinct()
+    silver = cleanse.allowlist_semi_join(lake.read_parquet(spark, zones.silver, cleanse.SILVER_SCHEMA).join(areas, "iso_code", "left_semi"), allowed)
+    after = silver.where(~F.col("date").isin(dated)).unionByName(cleanse.allowlist_semi_join(corrected.join(areas, "iso_code", "left_semi"), allowed))
+    touched = withdrawn.where(F.col("date").between(F.lit(start), F.lit(end)) & F.col("iso_code").isNotNull()).select(
+        F.col("iso_code").alias(KEY), facts.period_start(F.col("date"), start).alias("period")
+    )
+    area_seed = seed.join(areas.withColumnRenamed("iso_code", KEY), KEY, "left_semi")
+    periods, rebuilt = _rebuilt_periods(silver, after, touched, area_seed, start, end)
+    published = facts.published_rows(warehouse.facts().where(F.col(DAY).between(F.lit(start), F.lit(end)))).withColumn("period", facts.period_start(F.col(DAY), start))
+    old = published.join(periods, [KEY, "period"], "left_semi").select(KEY, DAY, F.struct(*facts.MEASURES).alias("_old"))
+    compared = old.join(rebuilt.select(KEY, DAY, F.struct(*facts.MEASURES).alias("_new")), [KEY, DAY], "left")
+    status = F.when(F.col("_new").isNull(), "removed").when(~F.col("_new").eqNullSafe(F.col("_old")), "changed")
+    changes = stored(compared.select(KEY, DAY, "_new.*", status.alias("status")).where("status IS NOT NULL").select(*FACT.fieldNames(), "status"), "corrected-facts")
+
+    warehouse.replace_rows(changes.where("status = 'changed'").drop("status"), changes.where("status = 'removed'"))
+    _replace_days(spark, corrected, zones.silver, dated, cleanse.SILVER_SCHEMA)
+    _replace_days(spark, remaining, zones.bronze, days, OBSERVATIONS)
+    return changes
+
+
+def _replace_days(spark: SparkSession, rows: DataFrame, path: str, days: list[dt.date | None], schema) -> None:
+    """Let ``rows`` be all that a table partitioned by date holds of ``days``."""
+    lake.overwrite_partitions(rows, path, "date")
+    for gone in set(days) - {r.date for r in rows.select("date").distinct().collect()}:
+        lake.clear_partition(spark, path, "date", gone, schema)
+
+
 def complete_days(published: DataFrame) -> DataFrame:
     """One fact row per area and day, from the area's first published day to the last day of the table.
 

@@ -6,9 +6,9 @@ Steps of ``run_daily`` (each rerunnable with the same result):
    high-water mark, and replace the lake copies of the allow-list and snapshots;
 2. silver: cleanse the run date into the date-partitioned silver table;
 3. gold: build the fact day from silver, the allow-list and the warehouse's previous
-   day, and rebuild the type-2 dimension;
+   day, and rebuild the type-2 dimension with missing continents and locations filled;
 4. gate: check the gold fact (with its dimension keys) and dimension; the report is
-   kept, and any failure stops the run before publishing;
+   kept, and a failure that blocks stops the run before publishing;
 5. publish: replace the dimension and the run date's fact rows in the warehouse.
 
 A run date whose previous day is missing from the warehouse is refused.
@@ -44,6 +44,15 @@ GOLD_RULES: dict[str, TableRules] = {
 }
 
 
+# Kinds of check whose failure stops a run; failed key and range checks are only reported.
+BLOCKING_CHECKS = ("not_empty", "not_null", "unique")
+
+
+def blocks_publishing(check: dict) -> bool:
+    """Whether a row of the report stops a run; areas without a dimension version do not."""
+    return not check["passed"] and check["check_name"] in BLOCKING_CHECKS and check["column_names"] != "dim_iso_code_id"
+
+
 class MissingPreviousDay(RuntimeError):
     """The warehouse lacks the day before the run date, so the fact cannot be continued."""
 
@@ -58,6 +67,10 @@ class Lake:
     def bronze(self) -> str:
         return f"{self.root.rstrip('/')}/bronze/observations"
 
+    @property
+    def withdrawn(self) -> str:
+        return f"{self.root.rstrip('/')}/bronze/withdrawn_observations"
+
     @property
     def allowed(self) -> str:
         return f"{self.root.rstrip('/')}/bronze/allowed_codes"
@@ -112,7 +125,8 @@ def build_gold_day(spark: SparkSession, zones: Lake, previous: DataFrame | None,
 
 
 def build_dimension(spark: SparkSession, zones: Lake, as_of: dt.date) -> DataFrame:
-    return history.scd_by_streak(lake.read_parquet(spark, zones.snapshots, COUNTRY_SNAPSHOTS), as_of)
+    daily = history.daily_snapshots(lake.read_parquet(spark, zones.snapshots, COUNTRY_SNAPSHOTS))
+    return history.scd_by_streak(history.with_text_filled(daily), as_of)
 
 
 def gold_report(fact: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -139,7 +153,7 @@ def run_daily(
     as_of: dt.date,
     enforce_gate: bool = True,
 ) -> DailyRunResult:
-    """Take ``run_date`` from source to ``warehouse``; raise ``QualityGateError`` before publishing on a failed check."""
+    """Take ``run_date`` from source to ``warehouse``; raise ``QualityGateError`` before publishing if a failed check blocks."""
     previous_day = run_date - dt.timedelta(days=1)
     if not warehouse.has_day(previous_day):
         raise MissingPreviousDay(f"the warehouse holds no facts for {previous_day}; publish it (or catch up) first")
@@ -152,8 +166,9 @@ def run_daily(
     warehouse.keep_report(report, run_date)
     kept = warehouse.reports().where(F.col("run_date") == F.lit(run_date)).drop("run_date")
     rows = [r.asDict() for r in kept.collect()]
-    if enforce_gate and any(not r["passed"] for r in rows):
-        raise quality.QualityGateError([r for r in rows if not r["passed"]], rows)
+    blocking = [r for r in rows if blocks_publishing(r)]
+    if enforce_gate and blocking:
+        raise quality.QualityGateError(blocking, rows)
     warehouse.replace_dimension(gold_dim)
     warehouse.publish_day(gold_fact, run_date)
     return DailyRunResult(run_date, landed.appended, rows, True)

@@ -73,22 +73,26 @@ class LakeWarehouse:
 
     def _clear_day(self, day: dt.date | None) -> None:
         """Leave no rows for ``day``; None means the rows without a day."""
-        folder = f"{self.fact_path}/dim_date={day.isoformat() if day else '__HIVE_DEFAULT_PARTITION__'}"
-        if lake.path_exists(self.spark, folder):
-            lake.write_parquet(self.spark.createDataFrame([], FACT).drop("dim_date"), folder, "overwrite")
+        lake.clear_partition(self.spark, self.fact_path, "dim_date", day, FACT)
 
-    def replace_rows(self, fact_rows: DataFrame) -> None:
+    def replace_rows(self, fact_rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
         """Put ``fact_rows`` in place of the rows of the same area and day; all other rows stay.
 
-        The new partitions are complete before the old ones go. ``fact_rows`` must not be
-        computed from the fact table itself.
+        Rows with the area and day of a row of ``withdrawn`` go. The new partitions are complete
+        before the old ones go. The arguments must not be computed from the fact table itself.
         """
-        days = [r[0] for r in fact_rows.select("dim_date").distinct().collect()]
+        keys = fact_rows.select("dim_iso_code", "dim_date")
+        if withdrawn is not None:
+            keys = keys.unionByName(withdrawn.select("dim_iso_code", "dim_date"))
+        days = [r[0] for r in keys.select("dim_date").distinct().collect()]
         if not days:
             return
-        kept = self.facts().where(F.col("dim_date").isin(days)).join(fact_rows.select("dim_iso_code", "dim_date"), ["dim_iso_code", "dim_date"], "left_anti")
+        kept = self.facts().where(F.col("dim_date").isin(days)).join(keys, ["dim_iso_code", "dim_date"], "left_anti")
         with temporary_copy(kept.select(*FACT.fieldNames()).unionByName(fact_rows.select(*FACT.fieldNames())), "fact-rows") as merged:
             lake.overwrite_partitions(merged, self.fact_path, "dim_date")
+            left = {r[0] for r in merged.select("dim_date").distinct().collect()} if withdrawn is not None else set(days)
+        for day in set(days) - left:
+            self._clear_day(day)
 
     def replace_facts(self, facts: DataFrame) -> None:
         """Replace the whole fact table; ``facts`` may be computed from it.

@@ -102,6 +102,13 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str] |
     )
 
 
+def clear_partition(spark: SparkSession, path: str, column: str, value: Any, schema) -> None:
+    """Leave no rows with this ``value`` (None for NULL) of the partition column."""
+    folder = f"{path.rstrip('/')}/{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+    if path_exists(spark, folder):
+        write_parquet(spark.createDataFrame([], schema).drop(column), folder, "overwrite")
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Replace a whole table once its new rows are complete.
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.operators import cleanse, facts
 from ledgerlake.plans import corrections
@@ -12,7 +15,7 @@ from ledgerlake.plans.daily import Lake
 from ledgerlake.plans.warehouse import LakeWarehouse
 from ledgerlake.sources import lake
 from ledgerlake.sources.tables import FACT, OBSERVATIONS
-from tests.helpers import day, observations, ts
+from tests.helpers import day, observations, silver, ts
 
 
 def _fact(code, d, total, new, rate=1.0):
@@ -74,6 +77,35 @@ def test_a_restatement_that_stopped_before_bronze_is_done_again(spark, published
     assert lake.read_parquet(spark, zones.bronze, OBSERVATIONS).count() == 6
 
 
+def test_withdrawn_reports_change_or_remove_their_facts(spark, published, monkeypatch):
+    source, allowed, seed, zones, warehouse = published
+    monkeypatch.setattr(corrections.facts, "cumulative_fact_backfill", None)
+    # Taken back: the only report of A's 3 January, and all of B.
+    faulty = "obs_id IN (2, 3)"
+
+    def withdraw():
+        changes = corrections.withdraw_reports(spark, F.expr(faulty), allowed, seed, zones, warehouse, day(1), day(4))
+        return sorted((r.dim_iso_code, r.dim_date.day, r.m_total_cases, r.m_new_cases, r.status) for r in changes.collect())
+
+    assert withdraw() == [("A", 3, 10.0, 0.0, "changed"), ("A", 4, 10.0, 0.0, "changed"), *(("B", d, None, None, "removed") for d in range(1, 5))]
+    assert sorted((r.dim_iso_code, r.dim_date.day, r.m_total_cases) for r in warehouse.facts().collect()) == [("A", d, 10.0) for d in range(1, 5)]
+    assert [r.obs_id for r in lake.read_parquet(spark, zones.bronze, OBSERVATIONS).collect()] == [1]
+    assert sorted(r.obs_id for r in lake.read_parquet(spark, zones.withdrawn, OBSERVATIONS).collect()) == [2, 3]
+    assert lake.read_parquet(spark, zones.silver, cleanse.SILVER_SCHEMA).count() == 1
+    assert withdraw() == []
+
+
+def test_months_continued_from_their_opening_equal_the_backfill(spark):
+    rng = random.Random(2)
+    start, end = day(10), dt.date(2020, 5, 20)
+    rows = [(code, start + dt.timedelta(days=n), *(float(rng.randint(0, 50)) for _ in range(6))) for code in "ABC" for n in range(131) if rng.random() < (0.04 if code == "C" else 0.3)]
+    readings, seed = silver(spark, rows), spark.createDataFrame([_fact("A", day(9), 30.0, None), _fact("D", day(9), None, None)], FACT)
+    openings = facts.period_openings(readings, start, end, seed)
+    whole = facts.cumulative_fact_backfill(readings, start, end, seed)
+    months = whole.select("dim_iso_code", facts.period_start(F.col("dim_date"), start).alias("period")).distinct()
+    assert set(facts.period_facts(readings, openings, months, start, end).collect()) == set(whole.collect())
+
+
 def test_repair_restores_days_and_sets_rows_without_key_aside(spark):
     warehouse = LakeWarehouse(spark, tempfile.mkdtemp(prefix="ledgerlake-repair-"))
     warehouse.initialise(spark.createDataFrame([
@@ -97,8 +129,6 @@ def test_repair_restores_days_and_sets_rows_without_key_aside(spark):
 
 
 def test_a_failed_repair_leaves_the_published_facts(spark):
-    from pyspark.sql import functions as F
-
     warehouse = LakeWarehouse(spark, tempfile.mkdtemp(prefix="ledgerlake-repair-"))
     warehouse.initialise(spark.createDataFrame([_fact("A", day(1), 10.0, 4.0)], FACT))
     with pytest.raises(Exception, match="broken row"):

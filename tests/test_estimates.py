@@ -59,3 +59,18 @@ def test_forecast_matches_least_squares(spark):
         slope, intercept = np.polyfit([p[0] for p in pts], [p[1] for p in pts], 1)
         for h in range(1, 8):
             assert got[(k, h)] == pytest.approx(max(0.0, intercept + slope * (27 + h)), rel=1e-6, abs=1e-6)
+
+
+def test_retention_between_ranges_and_months(spark):
+    # Areas 0 to 3,999 report in January, 1,000 to 4,999 in February and none in March; area 7 again in April.
+    reports = [(str(i), dt.date(2020, 1, 1 + i % 28)) for i in range(4_000)] * 2 + [(str(i), dt.date(2020, 2, 1 + i % 28)) for i in range(1_000, 5_000)]
+    rows = spark.createDataFrame([*reports, ("7", dt.date(2020, 4, 2)), (None, dt.date(2020, 3, 1)), ("8", None)], "iso_code string, date date")
+    sketches = estimates.day_sketches(rows)
+    # A day that is summed up again changes nothing.
+    sketches = sketches.unionByName(sketches.where("date = '2020-01-05'")).cache()
+    found = {(r.first_month.month, r.second_month.month): r[2:] for r in estimates.monthly_retention(sketches).collect()}
+    assert found.keys() == {(1, 2), (1, 4), (2, 4)}
+    for pair, exact, areas in (((1, 2), (3_000, 1_000, 1_000), 5_000), ((1, 4), (1, 3_999, 0), 4_000), ((2, 4), (0, 4_000, 1), 4_001)):
+        assert all(abs(a - b) <= 0.05 * areas for a, b in zip(found[pair], exact)), pair
+    week = estimates.retention_between(sketches, (dt.date(2020, 1, 1), dt.date(2020, 1, 7)), (dt.date(2020, 3, 1), dt.date(2020, 4, 30))).first()
+    assert tuple(week) == (0.0, 1001.0, 1.0)

@@ -80,6 +80,28 @@ def test_failed_gate_publishes_nothing(spark):
     assert kept == len(err.value.report)
 
 
+def test_failed_key_and_range_checks_are_reported_but_publish(spark):
+    wh = _warehouse(spark)
+    zones = daily.Lake(tempfile.mkdtemp(prefix="ledgerlake-lake-"))
+    obs, allowed, _ = _sources(spark)
+    # No version of A starts by the run date, and a median age is out of range.
+    snaps = snapshots(spark, [(day(20), "A", 100.0)]).withColumn("median_age", F.lit(400.0))
+    result = daily.run_daily(spark, obs, allowed, snaps, zones, wh, day(15), day(31))
+    failed = {(r["check_name"], r["column_names"]) for r in result.report if not r["passed"]}
+    assert failed == {("not_null", "dim_iso_code_id"), ("foreign_key", "dim_iso_code_id->dimension.dim_country_scd_id"), ("range", "median_age")}
+    assert result.published and _days(wh) == [13, 14, 15]
+    assert wh.reports().where(F.col("run_date") == F.lit(day(15))).count() == len(result.report)
+
+
+def test_a_continent_missing_on_some_days_is_filled_before_the_gate(spark):
+    wh = _warehouse(spark)
+    zones = daily.Lake(tempfile.mkdtemp(prefix="ledgerlake-lake-"))
+    obs, allowed, _ = _sources(spark)
+    snaps = snapshots(spark, [(day(1), "A", 100.0), (day(2), "A", 100.0)]).withColumn("continent", F.when(F.dayofmonth("date") == 2, F.col("continent")))
+    assert daily.run_daily(spark, obs, allowed, snaps, zones, wh, day(15), day(31)).published
+    assert [(r.continent, r.start_date.day, r.end_date.day) for r in wh.dimension().collect()] == [("Europe", 1, 2)]
+
+
 def test_catch_up_publishes_each_missing_day(spark):
     wh = _warehouse(spark)
     zones = daily.Lake(tempfile.mkdtemp(prefix="ledgerlake-lake-"))
