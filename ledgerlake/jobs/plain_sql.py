@@ -752,3 +752,36 @@ SELECT r.dim_iso_code, r.dim_date, {", ".join(f"r.m_{k}_{c}" for c in _COUNTED f
 FROM (SELECT dim_iso_code, dim_date, {", ".join(_repaired_pair(c) for c in _COUNTED)} FROM t WINDOW w AS (PARTITION BY dim_iso_code ORDER BY dim_date)) r
 ASOF JOIN p ON p.dim_iso_code = r.dim_iso_code AND p.dim_date <= r.dim_date
 """
+
+
+# Neighbourhoods joined by row numbers instead of windows of values.
+IMPLAUSIBLE_READINGS = f"""
+WITH v AS (
+  SELECT iso_code, date, column_name, reported, ROW_NUMBER() OVER w AS i, COUNT(*) OVER (PARTITION BY iso_code, column_name) AS n
+  FROM (SELECT iso_code, date, UNNEST([
+          {{'column_name': 'total_cases', 'reported': total_cases}}, {{'column_name': 'total_deaths', 'reported': total_deaths}},
+          {{'column_name': 'total_tests', 'reported': total_tests}}], recursive := true) FROM ({BRONZE_MERGE_LATEST}) b)
+  WHERE reported IS NOT NULL WINDOW w AS (PARTITION BY iso_code, column_name ORDER BY date)),
+near AS (
+  SELECT a.iso_code, a.date, a.column_name, a.reported, b.reported AS other, MEDIAN(b.reported) OVER (PARTITION BY a.iso_code, a.column_name, a.date) AS expected
+  FROM v a JOIN v b ON b.iso_code = a.iso_code AND b.column_name = a.column_name AND ABS(b.i - a.i) <= LEAST(7, a.i - 1, a.n - a.i))
+SELECT iso_code, date, column_name, reported, expected, MEDIAN(ABS(other - expected)) AS spread
+FROM near GROUP BY ALL HAVING ABS(reported - expected) > 5 * MEDIAN(ABS(other - expected))
+"""
+
+STREAMING_FEED_SESSIONS = """
+SELECT iso_code, MIN(loaded_at) AS session_start, MAX(loaded_at) AS session_end, COUNT(*) AS reports
+FROM (SELECT iso_code, loaded_at, SUM(opens) OVER (PARTITION BY iso_code ORDER BY loaded_at RANGE UNBOUNDED PRECEDING) AS session
+      FROM (SELECT iso_code, loaded_at, CASE WHEN loaded_at - LAG(loaded_at) OVER (PARTITION BY iso_code ORDER BY loaded_at) < INTERVAL 336 HOURS THEN 0 ELSE 1 END AS opens
+            FROM observations WHERE iso_code IS NOT NULL) o) s
+GROUP BY iso_code, session
+"""
+
+# Release 4 holds the facts up to 18 January 2020 and versions of the snapshots known by then.
+STAR_RELEASE = f"""
+WITH v AS ({STREAK_VERSIONS.replace("FROM country_snapshots WHERE", "FROM country_snapshots WHERE date <= DATE '2020-01-18' AND")}),
+f AS ({backfill("2020-01-15", "2020-01-18", "2020-01-14")})
+SELECT CAST(4 AS INTEGER) AS release, f.dim_iso_code, f.dim_date, f.m_total_cases, f.m_total_deaths,
+       v.start_date AS version_start_date, v.end_date AS version_end_date, v.population
+FROM f ASOF LEFT JOIN v ON v.iso_code = f.dim_iso_code AND v.start_date <= f.dim_date
+"""

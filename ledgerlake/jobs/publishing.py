@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.jobs.common import AS_OF, RUN_DAY, allowed_readings, backfilled_facts, published_seed, streak_dimension, table
-from ledgerlake.operators import facts
+from ledgerlake.operators import facts, history
 from ledgerlake.plans import corrections, daily
+from ledgerlake.plans.releases import ReleasedStar
 from ledgerlake.plans.warehouse import LakeWarehouse
-from ledgerlake.session import work_dir
+from ledgerlake.session import stored, work_dir
 from ledgerlake.sources import lake
 from ledgerlake.sources.tables import FACT
 
@@ -60,3 +61,22 @@ def warehouse_repair(spark: SparkSession, tables_dir: str, root: str | None = No
     target = LakeWarehouse(spark, root or work_dir(spark, "warehouse-repair"))
     target.initialise(table(spark, tables_dir, "warehouse_facts"))
     return corrections.repair_warehouse(spark, target)
+
+
+def star_release(spark: SparkSession, tables_dir: str, first: dt.date = RUN_DAY, releases: int = 7, back_to: int = 4, root: str | None = None) -> DataFrame:
+    """Publish fact and dimension together as one release a day, go back to an earlier one, and read what readers then see.
+
+    Every fact row comes with the version of its area in the dimension of the same release.
+    """
+    star = ReleasedStar(spark, root or work_dir(spark, "star-releases"))
+    last = first + dt.timedelta(days=releases - 1)
+    fact = stored(backfilled_facts(spark, tables_dir, first, last), "release-facts")
+    snapshots = table(spark, tables_dir, "country_snapshots")
+    for number in range(1, releases + 1):
+        day = F.lit(first + dt.timedelta(days=number - 1))
+        star.publish(number, fact.where(F.col("dim_date") <= day), history.scd_by_streak(snapshots.where(F.col("date") <= day), AS_OF))
+    star.go_back(back_to)
+    seen = star.current()
+    columns = {"start_date": "version_start_date", "end_date": "version_end_date", "population": "population"}
+    versioned = history.attach_versions(seen.fact, seen.dimension, "dim_iso_code", "dim_date", columns)
+    return versioned.select(F.lit(seen.number).alias("release"), "dim_iso_code", "dim_date", "m_total_cases", "m_total_deaths", *columns.values())

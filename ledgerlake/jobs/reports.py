@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from ledgerlake.jobs.common import (
     LAST_DAY, RUN_DAY, allowed_readings, backfilled_facts, cleansed_readings, facts_with_versions, published_seed, streak_dimension, table,
 )
-from ledgerlake.operators import cleanse, facts, history, reports, trends
+from ledgerlake.operators import cleanse, facts, history, reports, screening, trends
 from ledgerlake.sources import lake
 
 MEASURES = ("total_cases", "total_deaths", "total_tests", "icu_patients", "reproduction_rate", "stringency_index")
+COUNTED = ("total_cases", "total_deaths", "total_tests")
 NUMERIC_SOURCE_COLUMNS = (
     "icu_patients", "stringency_index", "reproduction_rate", "total_cases", "total_deaths", "total_tests", "new_cases", "new_deaths",
 )
@@ -184,6 +185,31 @@ def totals_by_reporting_lag(spark: SparkSession, tables_dir: str, start: dt.date
     return trends.totals_by_reporting_lag(reported, start, end)
 
 
+def backlog_spread_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New cases per day with reports of several days spread over the days since the last one."""
+    return trends.spread_backlogs(backfilled_facts(spark, tables_dir), allowed_readings(spark, tables_dir))
+
+
+def trend_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks in which an area's case level changed lastingly, as the segments between them."""
+    daily = backfilled_facts(spark, tables_dir)
+    return trends.trend_breaks(reports.weekly_sums(daily), daily)
+
+
+def implausible_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals far off the area's neighbouring readings, which would stay in the fact for good."""
+    dated = table(spark, tables_dir, "observations").where("iso_code IS NOT NULL AND date IS NOT NULL")
+    latest = cleanse.latest_per_key(dated.select("iso_code", "date", *cleanse.LATEST_FIRST, *COUNTED), ["iso_code", "date"], cleanse.LATEST_FIRST)
+    return screening.implausible_readings(latest, COUNTED)
+
+
+def unlisted_code_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed codes whose area name is at most two edits from that of a reporting code the allow-list lacks."""
+    observations = table(spark, tables_dir, "observations")
+    named = observations.select("iso_code", "location").unionByName(table(spark, tables_dir, "country_snapshots").select("iso_code", "location"))
+    return screening.code_suggestions(named, observations, table(spark, tables_dir, "allowed_codes"))
+
+
 # Deaths per million inhabitants at the end of each month, by the median age of the area.
 DEATHS_BY_AGE_GROUP = """
 SELECT dim_date, age_group, count(DISTINCT dim_iso_code) AS areas, sum(m_total_deaths) AS total_deaths, sum(population) AS population,

@@ -17,7 +17,7 @@ from ledgerlake.operators import facts
 from ledgerlake.session import work_dir
 from ledgerlake.sources import lake
 from ledgerlake.sources.tables import FACT, OBSERVATIONS, table_path
-from ledgerlake.streaming import feeds, running
+from ledgerlake.streaming import feeds, running, sessions
 
 
 def _feed(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -69,6 +69,13 @@ def streaming_hourly_load_volume(spark: SparkSession, tables_dir: str, root: str
     return totals.select(F.col("bucket").alias("window_start"), "rows", "areas")
 
 
+def streaming_feed_sessions(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Unbroken spells of arriving reports per area, which end when an area has been silent for 14 days."""
+    base = root or work_dir(spark, "stream-sessions")
+    sessions.start_feed_sessions(_feed(spark, tables_dir), f"{base}/ended", f"{base}/checkpoint").awaitTermination()
+    return sessions.feed_sessions(spark, f"{base}/ended", f"{base}/checkpoint")
+
+
 def streaming_running_totals(
     spark: SparkSession, tables_dir: str, start: dt.date = RUN_DAY, root: str | None = None
 ) -> DataFrame:

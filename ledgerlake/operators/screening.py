@@ -1,8 +1,10 @@
-"""Row screening before cleansing: reasons to quarantine a source observation."""
+"""Screening of source rows: reasons to quarantine them, readings far off their neighbours, mistyped codes."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -28,3 +30,68 @@ def quarantine_reasons(observations: DataFrame) -> DataFrame:
         .when(F.coalesce(F.col("reproduction_rate") < 0, F.lit(False)), F.lit("negative_rate"))
     )
     return observations.select("*", reason.alias("reason"))
+
+
+def implausible_readings(latest: DataFrame, columns: Sequence[str], reach: int = 7, tolerance: float = 5.0) -> DataFrame:
+    """Readings further from the median around them than ``tolerance`` times the median distance from it.
+
+    ``latest`` has one report per area and day. Each column is judged for itself over its values that
+    are not NULL: a reading, and up to ``reach`` before and after it, as many on either side. No
+    bounds are needed, and steady growth never stands out, however fast it is.
+    """
+    values = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("reported")) for c in columns))).alias("value")
+    readings = latest.select("iso_code", "date", values).select("iso_code", "date", "value.*").where("reported IS NOT NULL")
+    by_day = Window.partitionBy("iso_code", "column_name").orderBy("date")
+    around = readings.select(
+        "*", F.collect_list("reported").over(by_day.rowsBetween(-reach, reach)).alias("near"), F.count("reported").over(by_day.rowsBetween(-reach, -1)).cast("int").alias("before")
+    ).withColumn("side", F.least("before", F.size("near") - F.col("before") - 1))
+    evenly = around.withColumn("near", F.slice("near", F.col("before") - F.col("side") + 1, 2 * F.col("side") + 1))
+
+    def median(values: Column) -> Column:
+        return F.array_sort(values)[F.col("side")]
+
+    expected = evenly.withColumn("expected", median(F.col("near")))
+    judged = expected.withColumn("spread", median(F.transform("near", lambda x: F.abs(x - F.col("expected")))))
+    return judged.where(F.abs(F.col("reported") - F.col("expected")) > tolerance * F.col("spread")).select("iso_code", "date", "column_name", "reported", "expected", "spread")
+
+
+def _shortened(text: Column) -> Column:
+    """All texts that lack one character of ``text``."""
+    places = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text))).otherwise(F.array().cast("array<int>"))
+    return F.transform(places, lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
+
+
+def similar_names(left: DataFrame, right: DataFrame) -> DataFrame:
+    """(left_name, right_name, distance) of all names (column ``name``) at most two edits apart.
+
+    An edit inserts, deletes or replaces a character. Two such names have a text in common that
+    lacks at most two characters of either, so names meet in a join by the hashes of these texts,
+    and only names that meet are compared.
+    """
+
+    def keyed(names: DataFrame, alias: str) -> DataFrame:
+        name = F.col("name")
+        once = names.distinct().select("name", _shortened(name).alias("once"))
+        twice = F.flatten(F.transform("once", lambda x: F.transform(_shortened(x), lambda y: F.xxhash64(y))))
+        hashes = F.array_distinct(F.concat(F.array(F.xxhash64(name)), F.transform("once", lambda x: F.xxhash64(x)), twice))
+        return once.select(name.alias(alias), F.explode(hashes).alias("key"))
+
+    met = keyed(left, "left_name").join(keyed(right, "right_name"), "key").select("left_name", "right_name").distinct()
+    return met.withColumn("distance", F.levenshtein("left_name", "right_name", 2)).where("distance >= 0")
+
+
+def code_suggestions(named: DataFrame, observed: DataFrame, allowed: DataFrame) -> DataFrame:
+    """Listed codes that an unlisted one may stand for: (unlisted_code, listed_code, name_distance).
+
+    ``named`` has (iso_code, location) rows of any source. A pair counts if two of its names, without
+    case and surrounding white space, are at most two edits apart; the smallest distance is given.
+    """
+    listed = allowed.where("iso_code IS NOT NULL").select("iso_code").distinct()
+    unlisted = observed.where("iso_code IS NOT NULL").select("iso_code").distinct().join(listed, "iso_code", "left_anti")
+    names = named.select("iso_code", F.lower(strip_white_space(F.col("location"))).alias("name")).where("name != ''").distinct()
+    ours, theirs = names.join(unlisted, "iso_code", "left_semi"), names.join(listed, "iso_code", "left_semi")
+    pairs = similar_names(ours.select("name"), theirs.select("name"))
+    found = pairs.join(ours.select(F.col("iso_code").alias("unlisted_code"), F.col("name").alias("left_name")), "left_name").join(
+        theirs.select(F.col("iso_code").alias("listed_code"), F.col("name").alias("right_name")), "right_name"
+    )
+    return found.groupBy("unlisted_code", "listed_code").agg(F.min("distance").alias("name_distance"))

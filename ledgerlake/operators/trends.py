@@ -9,10 +9,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import utc_date
+from ledgerlake.functions.dates import utc_date, week_start
 
 KEY = "dim_iso_code"
 DAY = "dim_date"
@@ -113,3 +115,92 @@ def totals_by_reporting_lag(observations: DataFrame, start: dt.date, end: dt.dat
         F.col("day").alias("date"), "lag_days", F.col("areas").alias("known_areas"), "final_areas", F.col("cases").alias("known_cases"), "final_cases",
         F.when(F.col("final_cases") > 0, F.col("cases") / F.col("final_cases")).alias("known_share"),
     )
+
+
+def spread_backlogs(facts: DataFrame, readings: DataFrame) -> DataFrame:
+    """Daily new cases (``spread_new_cases``) with each reported increase spread over the days since the last report.
+
+    An area's totals are known on its first fact day and wherever its reading is the fact's total
+    (``readings`` are allowed silver readings). A monotone cubic curve goes through them: its slope
+    at a known total is the weighted harmonic mean of the daily increases around it, and 0 beside
+    a stretch without increase, so the curve never falls. Days after the last known total have 0,
+    and the first day keeps its increase as it is.
+    """
+    reported = readings.select(F.col("iso_code").alias(KEY), F.col("date").alias(DAY), F.col("total_cases").alias("reported"))
+    area = Window.partitionBy(KEY)
+    rows = facts.select(KEY, DAY, "m_total_cases", "m_new_cases").join(reported, [KEY, DAY], "left").select(
+        "*", F.min(DAY).over(area).alias("first_day"), F.max(DAY).over(area).alias("last_day")
+    )
+    by_day = area.orderBy(DAY)
+    known = rows.where((F.col(DAY) == F.col("first_day")) | (F.col("reported") == F.col("m_total_cases"))).withColumn(
+        "total", F.greatest(F.coalesce("m_total_cases", F.lit(0.0)), F.lit(0.0))
+    )
+    steps = known.select("*", F.lead(DAY).over(by_day).alias("next_day"), F.lead("total").over(by_day).alias("next_total")).withColumn(
+        "days", F.datediff("next_day", DAY).cast("double")
+    ).withColumn("rate", (F.col("next_total") - F.col("total")) / F.col("days"))
+    days_before, rate_before = F.lag("days").over(by_day), F.lag("rate").over(by_day)
+    mean = 3 * (days_before + F.col("days")) / ((days_before + 2 * F.col("days")) / rate_before + (2 * days_before + F.col("days")) / F.col("rate"))
+    slope = F.when(rate_before.isNull(), F.col("rate")).when(F.col("rate").isNull(), rate_before).when((rate_before == 0) | (F.col("rate") == 0), 0.0).otherwise(mean)
+    curves = steps.withColumn("slope", slope).withColumn("next_slope", F.lead("slope").over(by_day))
+
+    def total_on(day: Column) -> Column:
+        x = F.datediff(day, F.col(DAY)) / F.col("days")
+        return (
+            F.col("total") * (1 + 2 * x) * (1 - x) * (1 - x) + F.col("next_total") * x * x * (3 - 2 * x)
+            + F.col("days") * x * (1 - x) * (F.col("slope") * (1 - x) - F.col("next_slope") * x)
+        )
+
+    is_first = F.col(DAY) == F.col("first_day")
+    begin, end = F.when(is_first, F.col(DAY)).otherwise(F.date_add(DAY, 1)), F.coalesce("next_day", "last_day")
+    spread = curves.where(begin <= end).select("*", F.explode(F.sequence(begin, end)).alias("_day"))
+    increase = F.when(F.col("next_day").isNull(), 0.0).otherwise(total_on(F.col("_day")) - total_on(F.date_sub("_day", 1)))
+    smooth = F.when(F.col("_day") == F.col("first_day"), F.col("m_new_cases")).when(increase < 0.000001, 0.0).otherwise(increase)
+    return spread.select(KEY, F.col("_day").alias(DAY), smooth.alias("spread_new_cases"))
+
+
+def level_segments(levels: np.ndarray, penalty: float = 1.0) -> list[int]:
+    """Starts of the segments that divide a series at the least cost: ``penalty`` each, plus squared distances from their means.
+
+    The best division of every beginning of the series builds on those of shorter ones. A start
+    that costs more than the best division so far, even before its penalty, can never win later
+    and is dropped from the search.
+    """
+    centred = levels - levels.mean()
+    sums, squares = np.append(0.0, np.cumsum(centred)), np.append(0.0, np.cumsum(centred * centred))
+    best, previous = np.full(len(levels) + 1, -penalty), np.zeros(len(levels) + 1, dtype=np.int64)
+    starts = np.zeros(1, dtype=np.int64)
+    for end in range(1, len(levels) + 1):
+        costs = best[starts] + squares[end] - squares[starts] - (sums[end] - sums[starts]) ** 2 / (end - starts)
+        least = int(costs.argmin())
+        best[end], previous[end] = costs[least] + penalty, starts[least]
+        starts = np.append(starts[costs <= best[end] + 1e-9], end)
+    found, end = [], len(levels)
+    while end:
+        end = int(previous[end])
+        found.append(end)
+    return found[::-1]
+
+
+def trend_breaks(weeks: DataFrame, facts: DataFrame, penalty: float = 1.0) -> DataFrame:
+    """Segments of weeks between which an area's level of new cases changes lastingly.
+
+    ``weeks`` are weekly sums of ``facts``; part weeks and the week of an area's first fact row,
+    which can hold earlier cases, are left out. Levels are logarithms of 1 + new cases. An area's
+    group has one row a week.
+    """
+    first_week = week_start(F.min(DAY)).alias("first_week")
+    whole = weeks.where("days = 7").join(facts.groupBy(KEY).agg(first_week), KEY).where("week_start > first_week")
+    levels = whole.select(KEY, "week_start", F.log1p(F.coalesce("new_cases", F.lit(0.0))).alias("level"))
+
+    def segments(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("week_start")
+        level = rows["level"].to_numpy()
+        starts = level_segments(level, penalty)
+        ends = [*starts[1:], len(level)]
+        return pa.table({
+            KEY: pa.repeat(rows[KEY][0], len(starts)), "segment": pa.array(range(1, len(starts) + 1), pa.int32()),
+            "start_week": rows["week_start"].take(pa.array(starts)), "end_week": rows["week_start"].take(pa.array([e - 1 for e in ends])),
+            "weeks": pa.array([b - a for a, b in zip(starts, ends)], pa.int32()), "mean_level": [float(level[a:b].mean()) for a, b in zip(starts, ends)],
+        })
+
+    return levels.groupBy(KEY).applyInArrow(segments, f"{KEY} string, segment int, start_week date, end_week date, weeks int, mean_level double")

@@ -122,6 +122,25 @@ def test_a_repeated_batch_counts_once(spark):
     assert {r.bucket.day: (r.rows, r.areas) for r in totals.collect()} == {1: (4, 2), 2: (2, 1)}
 
 
+def test_sessions_end_after_two_silent_weeks_whatever_the_batches(spark):
+    from ledgerlake.streaming import sessions
+
+    found = []
+    for parts in (1, 6):
+        root = tempfile.mkdtemp(prefix="ledgerlake-stream-")
+        arrivals = [("A", 1), ("B", 1), ("A", 14), ("A", 14), ("A", 28), ("C", 30), (None, 30), ("B", 31)]
+        rows = observations(spark, [(i, code, None, *[None] * 6, ts(day(d))) for i, (code, d) in enumerate(arrivals)])
+        _write_feed(spark, rows, os.path.join(root, "feed"), parts)
+        # Each start takes one file more, as after a stop.
+        for part in range(parts):
+            feed = feeds.read_feed(spark, f"{root}/feed/part00[0-{part}]", OBSERVATIONS, 1)
+            _run(sessions.start_feed_sessions(feed, f"{root}/ended", f"{root}/cp"))
+        found.append(sorted((r.iso_code, r.session_start.day, r.session_end.day, r.reports) for r in sessions.feed_sessions(spark, f"{root}/ended", f"{root}/cp").collect()))
+        assert {r.iso_code for r in sessions.open_sessions(spark, f"{root}/cp").collect()} == {"A", "B", "C"}
+    # Exactly 14 days apart are two sessions.
+    assert found[0] == found[1] == [("A", 1, 14, 3), ("A", 28, 28, 1), ("B", 1, 1, 1), ("B", 31, 31, 1), ("C", 30, 30, 1)]
+
+
 def test_quarantine(spark):
     root = tempfile.mkdtemp(prefix="ledgerlake-stream-")
     rows = _feed_rows(spark)
