@@ -15,6 +15,8 @@ from ledgerlake.session import stored, work_dir
 
 # Entries that a bucket holds before it splits.
 BUCKET_ENTRIES = 100_000
+# Repeated rows that are listed in one go.
+ROWS_AT_ONCE = 10_000
 
 
 def _slot(key: Column, depth: int, key_bits: int) -> Column:
@@ -49,21 +51,21 @@ def build_index(texts: DataFrame, path: str, key_bits: int = 64, capacity: int =
 
     One row per different text: its bucket (slot and local_depth), key, place in the chain of
     its key and the chain's length, keep_id (largest doc_id), group_size and text_sha256. The
-    grouping compares the texts themselves; copies are folded before the shuffle, so a text
-    that a third of all rows hold travels once per task.
+    directory is laid out by the keys alone. Then the texts go to their buckets, where those with
+    equal keys are compared byte by byte; copies are folded before the shuffle, so a text that a
+    third of all rows hold travels once per task.
     """
+    directory, depth = bucket_directory(stored(texts.select("key").distinct(), "text-keys"), key_bits, capacity)
+    placed = texts.withColumn("slot", _slot(F.col("key"), depth, key_bits)).join(directory, "slot")
     entries = stored(
-        texts.groupBy("key", "text")
+        placed.groupBy("slot", "local_depth", "key", "text")
         .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("key", "keep_id", "group_size", F.unhex(F.sha2("text", 256)).alias("digest")),
+        .select("slot", "local_depth", "key", "keep_id", "group_size", F.unhex(F.sha2("text", 256)).alias("digest")),
         "text-entries",
     )
-    directory, depth = bucket_directory(entries, key_bits, capacity)
     chain = Window.partitionBy("slot", "key")
     (
-        entries.withColumn("slot", _slot(F.col("key"), depth, key_bits))
-        .join(directory, "slot")
-        .repartitionByRange("slot")
+        entries.repartitionByRange("slot")
         .withColumn("chain_place", F.row_number().over(chain.orderBy("digest")))
         .withColumn("chain_length", F.count(F.lit(1)).over(chain))
         .sortWithinPartitions("slot", "key", "chain_place")
@@ -72,27 +74,35 @@ def build_index(texts: DataFrame, path: str, key_bits: int = 64, capacity: int =
     return texts.sparkSession.read.parquet(path)
 
 
+def _one_kept(verdicts: DataFrame) -> DataFrame:
+    """``verdicts`` with ``kept``, true on one row of each group: of rows that repeat the kept doc_id and text, one stays."""
+    stays = F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    repeats = verdicts.where(stays).groupBy(*verdicts.columns).agg(F.count(F.lit(1)).alias("rows"))
+    # Rows are listed again in parts, so that no long list is held at once.
+    parts = repeats.select("*", F.explode(F.expr(f"sequence(0, (rows - 1) div {ROWS_AT_ONCE})")).alias("part"))
+    numbers = F.expr(f"sequence(part * {ROWS_AT_ONCE}, least(rows, (part + 1) * {ROWS_AT_ONCE}) - 1)")
+    listed = parts.select(*verdicts.columns, F.explode(numbers).alias("number"))
+    return verdicts.where(~stays).withColumn("kept", F.lit(False)).unionByName(listed.select(*verdicts.columns, (F.col("number") == 0).alias("kept")))
+
+
 def exact_duplicates(documents: DataFrame, key_bits: int = 64, capacity: int = BUCKET_ENTRIES, index_path: str | None = None) -> DataFrame:
-    """One row per document: (doc_id, keep_id, group_size, kept, text_sha256).
+    """One row per document: (doc_id, keep_id, group_size, text_sha256, kept).
 
     Texts are equal when identical; a null text counts as empty. The row with the largest
-    doc_id of equal texts is kept. Rows that repeat both doc_id and text share one verdict; a
-    null doc_id is kept only if its text has no other id. The key is the first ``key_bits`` of
-    a 64-bit hash: documents whose key leads to a single text are settled by the key, as the
-    index has compared all texts with that key; the others are compared with the chained texts.
+    doc_id of equal texts is kept, and only one if several rows repeat it; a null doc_id is kept
+    only if its text has no other id. The key is the first ``key_bits`` of a 64-bit hash.
+    Documents find their verdict in the index: by their key if it leads to a single text, else
+    by the text's digest in the chain of the key.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     texts = documents.select(
         F.col("doc_id"), F.shiftrightunsigned(F.xxhash64(text), 64 - key_bits).alias("key"), text.alias("text")
     )
     index = build_index(texts, index_path or work_dir(documents.sparkSession, "text-index"), key_bits, capacity)
-    columns = ["keep_id", "group_size", F.lower(F.hex("digest")).alias("text_sha256")]
-    found = texts.select("doc_id", "key").join(index.where("chain_length = 1").select("key", *columns), "key")
-    chained = index.where("chain_length > 1").select("key").distinct()
-    if not chained.isEmpty():
-        colliding = texts.join(chained, "key", "left_semi")
-        compared = colliding.groupBy("key", "text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        found = found.unionByName(
-            colliding.join(compared, ["key", "text"]).select("doc_id", "key", "keep_id", "group_size", F.sha2("text", 256).alias("text_sha256"))
-        )
-    return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    columns = ["doc_id", "keep_id", "group_size", F.lower(F.hex("digest")).alias("text_sha256")]
+    found = texts.select("doc_id", "key").join(index.where("chain_length = 1"), "key").select(*columns)
+    chains = index.where("chain_length > 1")
+    if not chains.isEmpty():
+        colliding = texts.join(chains.select("key").distinct(), "key", "left_semi").select("doc_id", "key", F.unhex(F.sha2("text", 256)).alias("digest"))
+        found = found.unionByName(colliding.join(chains, ["key", "digest"]).select(*columns))
+    return _one_kept(found)

@@ -66,7 +66,9 @@ class LanguageModel:
         return counts.astype(float) @ self.piece_scores / max(1, counts.sum()) + self.bias
 
     def predict(self, text: bytes) -> tuple[str, float]:
-        """The most likely language and its calibrated probability."""
+        """The most likely language and its calibrated probability; a model without languages knows none."""
+        if not self.languages:
+            return UNKNOWN, 0.0
         chances = _softmax(self.scores(text) * self.sharpness)
         best = int(chances.argmax())
         return self.languages[best], float(chances[best])
@@ -76,7 +78,7 @@ def fit(texts: list[bytes], labels: list[str], steps: int = 1_000, batch: int =
     """Train on labelled texts by stochastic gradient descent; a part held back calibrates."""
     languages = sorted(set(labels))
     if not languages:
-        raise ValueError("there are no labelled texts to learn from")
+        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 1.0, 0.0)
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(texts))
     kept = order[:int(len(texts) * CALIBRATION_SHARE)]
@@ -120,11 +122,12 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
 
     Rows without text or label are left out. The sample has about ``per_language`` whole texts
     of each language and never more, whatever the size of the table and however often a row repeats.
+    Without any labelled text the model knows no language and accepts no document.
     """
     known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("there are no labelled texts to learn from")
+        return fit([], [])
     drawn, place = F.lit(False), F.xxhash64("doc_id", "text")
     for lang, count in counts.items():
         drawn = drawn | ((F.col("lang") == lang) & (F.pmod(place, F.lit(1 << 30)) < int(per_language / count * (1 << 30)) + 1))

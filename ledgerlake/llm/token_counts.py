@@ -52,10 +52,12 @@ def signed_changes(arrived: DataFrame | None = None, left: DataFrame | None = No
 
 
 def commit_batch(changes: DataFrame, path: str, batch_id: str) -> None:
-    """Store the summed changes of a batch; committing the same id again replaces the first time."""
+    """Store the summed changes of a batch; committing the same id again replaces the first time, also by no changes."""
     if not re.fullmatch(r"[A-Za-z0-9-]+", batch_id):
         raise ValueError("a batch id has letters, digits and hyphens only")
-    changes.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+    # Only folders with new rows are replaced, so every batch has one that counts nothing.
+    nothing = changes.sparkSession.createDataFrame([(None, None, None, 0, 0)], DELTAS)
+    changes.select(*nothing.columns).unionByName(nothing).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
 def token_totals(spark: SparkSession, path: str) -> DataFrame:

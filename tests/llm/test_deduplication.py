@@ -27,6 +27,13 @@ def test_exact_duplicates_match_grouping_by_text(spark, key_bits, capacity):
             assert row.text_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_one_of_several_equal_rows_stays(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "ROWS_AT_ONCE", 3)
+    rows = [(5, "x")] * 6 + [(3, "x"), (None, "x"), (None, "y"), (None, "y"), (7, "z")]
+    found = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows) and sorted((r.keep_id or 0, r.doc_id or 0, r.group_size) for r in found if r.kept) == [(0, 0, 2), (5, 5, 8), (7, 7, 1)]
+
+
 def test_directory_splits_only_overfull_buckets(spark):
     # Seven keys begin with 0000 and one with 1.
     entries = spark.createDataFrame([(k,) for k in [*range(7), 0b10000000]], "key long")
