@@ -1,11 +1,11 @@
 """Passages that repeat across documents, found through sparse suffixes.
 
-Of all word positions only minimisers are kept at first: the smallest hashed word group of every
-window, so equal passages select equal positions. Where the words that follow a minimiser stand
-in another document too, every run of the least length around it is hashed. Suffixes that begin
-with the same run lie side by side in sorted order, so grouping by its hash finds a holder of
-each whole run without sorting by words. The two documents are then compared word by word, to
-the left and right.
+Of all word positions only minimisers are kept: the smallest hashed word group of every window, so
+equal passages select equal positions. Suffixes that begin with the same words lie side by side in
+sorted order; each is compared with the first of them, in the earliest document, and the match is
+extended word by word to the left and right. That document can hold only a part of a passage.
+Where a longer passage could still go unseen, every run of the least length around the position is
+hashed, and compared with the earliest document that holds the whole run.
 """
 
 from __future__ import annotations
@@ -14,17 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ledgerlake.session import stored
+from ledgerlake.session import stored, temporary_copy
 
 LEAST_WORDS = 50
 GROUP_WORDS = 5
-# Parts into which the neighbours of one suffix are first sorted, so that a suffix that a third
-# of all documents share is not sorted by one task.
-PARTS = 32
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -124,22 +121,48 @@ def shared_runs(later: np.ndarray, earlier: np.ndarray, places: list[tuple[int,
     return found
 
 
-def _neighbours(suffixes: DataFrame) -> DataFrame:
-    """Each suffix with the nearest earlier document that has one of the same hash.
+def _spans(array: pa.Array | None) -> np.ndarray:
+    """(start, end) of passages, by start, with the furthest end so far."""
+    if array is None:
+        return np.zeros((2, 0), dtype=np.int64)
+    spans = np.stack([np.asarray(array.field(i), dtype=np.int64) for i in range(2)])
+    spans = spans[:, np.argsort(spans[0], kind="stable")]
+    spans[1] = np.maximum.accumulate(spans[1])
+    return spans
 
-    Suffixes of one hash are sorted by document within parts first; those without a predecessor
-    there are then sorted among themselves, which links the parts.
+
+def _inside(spans: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each stretch lies within one of the passages."""
+    before = np.searchsorted(spans[0], starts, side="right")
+    return np.append(0, spans[1])[before] >= ends
+
+
+def _shared(suffixes: DataFrame) -> DataFrame:
+    """The suffixes (suffix, doc_id, start) that two documents or more hold, with their earliest place (``first``).
+
+    Places are reduced to the earliest before the shuffle, however many documents share a suffix.
     """
+    groups = suffixes.groupBy("suffix").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
+    return suffixes.join(groups.where("first.doc_id < last").drop("last"), "suffix")
 
-    def before(*keys: str):
-        window = Window.partitionBy(*keys).orderBy("doc_id").rangeBetween(Window.unboundedPreceding, -1)
-        return F.max(F.struct("doc_id", "start")).over(window)
 
-    dealt = suffixes.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))).withColumn("other", before("suffix", "part"))
-    first = dealt.where(F.col("other").isNull()).withColumn("other", before("suffix"))
-    return dealt.where(F.col("other").isNotNull()).unionByName(first.where(F.col("other").isNotNull())).select(
-        "suffix", "doc_id", "start", F.col("other.doc_id").alias("other_doc_id"), F.col("other.start").alias("other_start")
-    )
+def _compared(shared: DataFrame, texts: DataFrame, least_words: int) -> DataFrame:
+    """Passages around the shared suffixes of later documents, compared with the earliest ones."""
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, other_id, places, text, other in zip(*batch.columns):
+                runs = shared_runs(word_hashes(text.as_py()), word_hashes(other.as_py()), _chain_starts(places.values), least_words)
+                rows.extend((doc_id.as_py(), at, words, other_id.as_py(), other_at) for at, other_at, words in runs)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 5)],
+                                             names=["doc_id", "start_word", "words", "other_doc_id", "other_start_word"])
+
+    later = shared.where("doc_id > first.doc_id").groupBy("doc_id", F.col("first.doc_id").alias("other_doc_id"))
+    pairs = later.agg(F.collect_list(F.struct("start", F.col("first.start").alias("other_start"))).alias("places"))
+    others = texts.select(F.col("doc_id").alias("other_doc_id"), F.col("text").alias("other_text"))
+    compared = pairs.join(texts, "doc_id").join(others, "other_doc_id").select("doc_id", "other_doc_id", "places", "text", "other_text")
+    return compared.mapInArrow(extend, "doc_id long, start_word long, words long, other_doc_id long, other_start_word long")
 
 
 def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -166,28 +189,36 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> D
         for batch in batches:
             yield listed(batch.column(0), [suffix_starts(word_hashes(text.as_py()), least_words) for text in batch.column(1)])
 
-    def select_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def select_unsettled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # All runs whose minimiser a suffix is start up to half of the least length before it.
         for batch in batches:
-            yield listed(batch.column(0), [
-                whole_runs(word_hashes(text.as_py()), least_words, shared.values.to_numpy().view(np.uint64)) for text, shared in zip(*batch.columns[1:])
-            ])
+            open_ones = [np.zeros(0, dtype=np.int64)]
+            for suffixes, found in zip(*batch.columns):
+                starts, hashes = (np.asarray(suffixes.values.field(i)) for i in range(2))
+                first = np.maximum(0, starts.astype(np.int64) - least_words // 2 + 1)
+                open_ones.append(hashes[~_inside(_spans(found.values), first, starts + least_words)])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(open_ones))], names=["suffix"])
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def select_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, other_id, places, text, other in zip(*batch.columns):
-                runs = shared_runs(word_hashes(text.as_py()), word_hashes(other.as_py()), _chain_starts(places.values), least_words)
-                rows.extend((doc_id.as_py(), at, words, other_id.as_py(), other_at) for at, other_at, words in runs)
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 5)],
-                                             names=["doc_id", "start_word", "words", "other_doc_id", "other_start_word"])
-
-    suffixes = _neighbours(texts.mapInArrow(select, "doc_id long, start int, suffix long"))
-    shared = suffixes.select(F.explode(F.array("doc_id", "other_doc_id")).alias("doc_id"), "suffix").groupBy("doc_id").agg(F.collect_set("suffix").alias("shared"))
-    # Only these documents can hold a repeated passage.
-    alike = stored(texts.join(shared, "doc_id").select("doc_id", "text", "shared"), "passage-texts")
-    runs = _neighbours(alike.mapInArrow(select_runs, "doc_id long, start int, suffix long"))
-    pairs = stored(runs.groupBy("doc_id", "other_doc_id").agg(F.collect_list(F.struct("start", "other_start")).alias("places")), "passage-pairs")
-    held = alike.select("doc_id", "text")
-    others = held.select(F.col("doc_id").alias("other_doc_id"), F.col("text").alias("other_text"))
-    compared = pairs.join(held, "doc_id").join(others, "other_doc_id").select("doc_id", "other_doc_id", "places", "text", "other_text")
-    return compared.mapInArrow(extend, "doc_id long, start_word long, words long, other_doc_id long, other_start_word long")
+            runs = []
+            for text, suffixes, found in zip(*batch.columns[1:]):
+                starts, hashes = whole_runs(word_hashes(text.as_py()), least_words, np.asarray(suffixes.values).view(np.uint64))
+                # A run inside a found passage stands in an earlier document too, which speaks for it.
+                new = ~_inside(_spans(found.values), starts, starts + least_words)
+                runs.append((starts[new], hashes[new]))
+            yield listed(batch.column(0), runs)
+
+    # Only the suffixes that documents share are needed later, and only the texts of these documents.
+    with temporary_copy(texts.mapInArrow(select, "doc_id long, start int, suffix long"), "suffixes") as suffixes:
+        shared = stored(_shared(suffixes), "shared-suffixes")
+    alike = stored(texts.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "passage-texts")
+    passages = stored(_compared(shared, alike, least_words), "passages")
+    found = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start_word", (F.col("start_word") + F.col("words")).alias("end_word"))).alias("found"))
+    later = shared.where("doc_id > first.doc_id").groupBy("doc_id").agg(F.collect_list(F.struct("start", "suffix")).alias("suffixes"))
+    unsettled = later.join(found, "doc_id", "left").select("suffixes", "found").mapInArrow(select_unsettled, "suffix long").distinct()
+    asked = shared.join(unsettled, "suffix", "left_semi").groupBy("doc_id").agg(F.collect_set("suffix").alias("suffixes"))
+    runs = alike.join(asked.join(found, "doc_id", "left"), "doc_id").select("doc_id", "text", "suffixes", "found").mapInArrow(select_runs, "doc_id long, start int, suffix long")
+    with temporary_copy(runs, "whole-runs") as whole:
+        shared_whole = stored(_shared(whole), "shared-runs")
+    return passages.unionByName(_compared(shared_whole, alike, least_words))
