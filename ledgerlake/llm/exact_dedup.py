@@ -56,16 +56,16 @@ def build_index(texts: DataFrame, path: str, key_bits: int = 64, capacity: int =
     third of all rows hold travels once per task.
     """
     directory, depth = bucket_directory(stored(texts.select("key").distinct(), "text-keys"), key_bits, capacity)
-    placed = texts.withColumn("slot", _slot(F.col("key"), depth, key_bits)).join(directory, "slot")
     entries = stored(
-        placed.groupBy("slot", "local_depth", "key", "text")
+        texts.groupBy(_slot(F.col("key"), depth, key_bits).alias("slot"), "key", "text")
         .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("slot", "local_depth", "key", "keep_id", "group_size", F.unhex(F.sha2("text", 256)).alias("digest")),
+        .select("slot", "key", "keep_id", "group_size", F.unhex(F.sha2("text", 256)).alias("digest")),
         "text-entries",
     )
     chain = Window.partitionBy("slot", "key")
     (
-        entries.repartitionByRange("slot")
+        entries.join(directory, "slot")
+        .repartitionByRange("slot")
         .withColumn("chain_place", F.row_number().over(chain.orderBy("digest")))
         .withColumn("chain_length", F.count(F.lit(1)).over(chain))
         .sortWithinPartitions("slot", "key", "chain_place")

@@ -143,7 +143,8 @@ def _shared(suffixes: DataFrame) -> DataFrame:
     Places are reduced to the earliest before the shuffle, however many documents share a suffix.
     """
     groups = suffixes.groupBy("suffix").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
-    return suffixes.join(groups.where("first.doc_id < last").drop("last"), "suffix")
+    # Stored, so that the join knows their size, and can split a suffix that many documents share.
+    return suffixes.join(stored(groups.where("first.doc_id < last").drop("last"), "first-places"), "suffix")
 
 
 def _compared(shared: DataFrame, texts: DataFrame, least_words: int) -> DataFrame:
