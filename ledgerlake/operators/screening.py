@@ -55,9 +55,9 @@ def implausible_readings(latest: DataFrame, columns: Sequence[str], reach: int =
     return judged.where(F.abs(F.col("reported") - F.col("expected")) > tolerance * F.col("spread")).select("iso_code", "date", "column_name", "reported", "expected", "spread")
 
 
-def _shortened(text: Column) -> Column:
-    """All texts that lack one character of ``text``."""
-    places = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text))).otherwise(F.array().cast("array<int>"))
+def _shortened(text: Column, first: Column) -> Column:
+    """All texts that lack one character of ``text``, from the place ``first`` on."""
+    places = F.when(F.length(text) >= first, F.sequence(first, F.length(text))).otherwise(F.array().cast("array<int>"))
     return F.transform(places, lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
 
 
@@ -71,8 +71,9 @@ def similar_names(left: DataFrame, right: DataFrame) -> DataFrame:
 
     def keyed(names: DataFrame, alias: str) -> DataFrame:
         name = F.col("name")
-        once = names.distinct().select("name", _shortened(name).alias("once"))
-        twice = F.flatten(F.transform("once", lambda x: F.transform(_shortened(x), lambda y: F.xxhash64(y))))
+        once = names.distinct().select("name", _shortened(name, F.lit(1)).alias("once"))
+        # The second character to go stands behind the first one.
+        twice = F.flatten(F.transform("once", lambda x, i: F.transform(_shortened(x, i + 1), lambda y: F.xxhash64(y))))
         hashes = F.array_distinct(F.concat(F.array(F.xxhash64(name)), F.transform("once", lambda x: F.xxhash64(x)), twice))
         return once.select(name.alias(alias), F.explode(hashes).alias("key"))
 
