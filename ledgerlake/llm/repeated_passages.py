@@ -217,7 +217,7 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> D
     passages = stored(_compared(shared, alike, least_words), "passages")
     found = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start_word", (F.col("start_word") + F.col("words")).alias("end_word"))).alias("found"))
     later = shared.where("doc_id > first.doc_id").groupBy("doc_id").agg(F.collect_list(F.struct("start", "suffix")).alias("suffixes"))
-    unsettled = later.join(found, "doc_id", "left").select("suffixes", "found").mapInArrow(select_unsettled, "suffix long").distinct()
+    unsettled = stored(later.join(found, "doc_id", "left").select("suffixes", "found").mapInArrow(select_unsettled, "suffix long").distinct(), "unsettled-suffixes")
     asked = shared.join(unsettled, "suffix", "left_semi").groupBy("doc_id").agg(F.collect_set("suffix").alias("suffixes"))
     runs = alike.join(asked.join(found, "doc_id", "left"), "doc_id").select("doc_id", "text", "suffixes", "found").mapInArrow(select_runs, "doc_id long, start int, suffix long")
     with temporary_copy(runs, "whole-runs") as whole:
