@@ -81,7 +81,7 @@ def streaming_running_totals(
 ) -> DataFrame:
     """The cumulative fact kept current as readings arrive.
 
-    Every batch is merged into the latest-reading table and only the areas it touched
+    Every batch is added to the table of readings and only the areas it touched
     are recomputed in the running-totals table (seeded from the warehouse's day before
     ``start``). Returned: the daily fact up to the latest day seen in the feed, equal to
     the backfill over the latest readings.
@@ -89,9 +89,9 @@ def streaming_running_totals(
     base = root or work_dir(spark, "stream-running")
     seed = facts.published_day(table(spark, tables_dir, "warehouse_facts"), start - dt.timedelta(days=1))
     allowed = table(spark, tables_dir, "allowed_codes")
-    q = running.start_running_totals(_feed(spark, tables_dir), allowed, seed, start, f"{base}/latest", f"{base}/totals", f"{base}/checkpoint")
+    q = running.start_running_totals(_feed(spark, tables_dir), allowed, seed, start, f"{base}/readings", f"{base}/totals", f"{base}/checkpoint")
     q.awaitTermination()
-    end = lake.read_parquet(spark, f"{base}/latest", OBSERVATIONS).agg(F.max("date")).first()[0]
+    end = running.readings(spark, f"{base}/readings").agg(F.max("date")).first()[0]
     if end is None or end < start:
         return spark.createDataFrame([], FACT)
-    return running.current_facts(spark, f"{base}/totals", end)
+    return running.current_facts(spark, seed, start, f"{base}/totals", end)

@@ -13,8 +13,9 @@ its progress in a checkpoint folder: a restart resumes after the last committed
   file sink; the others continue to a bronze file sink.
 * ``start_area_counts``: every batch stores its own row counts per group and area under its
   number, and readers sum them up. No state is kept between batches, so no row is ever too
-  late to be counted, and a replayed batch replaces its own counts. The hourly load volume
-  reads that table, which also gives exact distinct area counts.
+  late to be counted, and a replayed batch replaces its own counts. Now and then the counts of
+  past batches are folded into one (see ``batches``). The hourly load volume reads that table,
+  which also gives exact distinct area counts.
 * ``start_day_counts``: the same per observation day; a day is written to the result table
   in the batch with which its lateness allowance has passed.
 """
@@ -32,15 +33,14 @@ from ledgerlake.functions.dates import day_start_micros, month_start, utc_date
 from ledgerlake.operators import ingest
 from ledgerlake.operators.cleanse import latest_per_key
 from ledgerlake.sources import lake
+from ledgerlake.streaming.batches import TURNS, add_batch, read_batches
 
 # A report counts for its day only when stored before the day plus this many days at 00:00 UTC.
 LATENESS_DAYS = 31
 
-# Layout of the tables beside the counts per day, partitioned by batch.
-PROGRESS = "last_closed date, batch_id long"
-DAY_COUNTS = "date date, reports long, areas long, batch_id long"
-# Batch number of days that were written before they closed; any later batch replaces them.
-OPEN_DAYS = -1
+# Layout of the tables beside the counts per day. Progress is kept for the last two batches.
+PROGRESS = "last_closed date, batch_id long, turn int"
+DAY_COUNTS = "date date, reports long, areas long"
 
 
 def read_feed(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -114,26 +114,32 @@ def by_counted_day(feed: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataF
     return feed.select(month_start(day).alias("period"), day.alias("bucket"), "loaded_at", "iso_code")
 
 
-def store_area_counts(keyed: DataFrame, batch_id: int, counts_path: str) -> None:
+def _counts_schema(bucket_type: str) -> str:
+    return f"period date, bucket {bucket_type}, iso_code string, n long, max_loaded_at timestamp"
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("period", "bucket", "iso_code").agg(F.sum("n").alias("n"), F.max("max_loaded_at").alias("max_loaded_at"))
+
+
+def store_area_counts(keyed: DataFrame, batch_id: int, counts_path: str, turns: int = TURNS) -> None:
     """Store the row counts of one batch per (``period``, ``bucket``, ``iso_code``), replacing those of an earlier try."""
-    counts = keyed.groupBy("period", "bucket", "iso_code").agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("max_loaded_at"))
-    lake.overwrite_partitions(counts.withColumn("batch_id", F.lit(batch_id).cast("long")), counts_path, ("period", "batch_id"))
+    counts = _summed(keyed.withColumn("n", F.lit(1)).withColumnRenamed("loaded_at", "max_loaded_at"))
+    add_batch(counts, batch_id, counts_path, _counts_schema(keyed.schema["bucket"].dataType.simpleString()), "period", _summed, turns)
 
 
-def start_area_counts(keyed: DataFrame, counts_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_area_counts(keyed: DataFrame, counts_path: str, checkpoint: str, available_now: bool = True, turns: int = TURNS) -> StreamingQuery:
     """Keep row counts per group and area of a feed with the columns of ``by_arrival_hour``.
 
     NULL area codes count as a group of their own.
     """
-    writer = keyed.writeStream.foreachBatch(lambda batch, batch_id: store_area_counts(batch, batch_id, counts_path))
+    writer = keyed.writeStream.foreachBatch(lambda batch, batch_id: store_area_counts(batch, batch_id, counts_path, turns))
     return _start(writer.option("checkpointLocation", checkpoint), available_now)
 
 
 def area_counts(spark: SparkSession, counts_path: str, bucket_type: str) -> DataFrame:
     """The stored counts of all batches; none before the first batch."""
-    schema = f"bucket {bucket_type}, iso_code string, n long, max_loaded_at timestamp, period date, batch_id long"
-    counts = lake.read_parquet_if_exists(spark, counts_path, schema)
-    return spark.createDataFrame([], schema) if counts is None else counts
+    return read_batches(spark, counts_path, _counts_schema(bucket_type), "period")
 
 
 def totals_of(counts: DataFrame) -> DataFrame:
@@ -144,7 +150,8 @@ def totals_of(counts: DataFrame) -> DataFrame:
 
 
 def start_day_counts(
-    feed: DataFrame, root: str, checkpoint: str, available_now: bool = True, lateness_days: int = LATENESS_DAYS
+    feed: DataFrame, root: str, checkpoint: str, available_now: bool = True, lateness_days: int = LATENESS_DAYS,
+    turns: int = TURNS,
 ) -> StreamingQuery:
     """Count reports and areas per observation day; write each day to the result table once it is closed.
 
@@ -155,47 +162,52 @@ def start_day_counts(
 
     def count(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        store_area_counts(by_counted_day(batch, lateness_days), batch_id, f"{root}/counts")
+        store_area_counts(by_counted_day(batch, lateness_days), batch_id, f"{root}/counts", turns)
         counts = area_counts(spark, f"{root}/counts", "date")
         reached, days = counts.where(F.col("batch_id") == batch_id).agg(utc_date(F.max("max_loaded_at")), F.collect_set("bucket")).first()
         if reached is None:
             return
         last_closed = reached - dt.timedelta(days=lateness_days)
-        progress = spark.createDataFrame([(last_closed, batch_id)], PROGRESS)
         before = lake.read_parquet_if_exists(spark, f"{root}/progress", PROGRESS)
         closed_before = None if before is None else before.where(F.col("batch_id") < batch_id).agg(F.max("last_closed")).first()[0]
-        wanted = F.col("bucket") <= F.lit(max(last_closed, closed_before or last_closed))
+        last_closed = max(last_closed, closed_before or last_closed)
+        wanted = F.col("bucket") <= F.lit(last_closed)
         if closed_before is not None:
             again = [day for day in days if day <= closed_before]
             first = min([closed_before, *again])
             wanted &= (F.col("period") >= F.lit(first.replace(day=1))) & ((F.col("bucket") > F.lit(closed_before)) | F.col("bucket").isin(again))
-        _write_days(counts.where(wanted), batch_id, root)
+        closed = _days_of(counts.where(wanted)).withColumn("period", month_start(F.col("date")))
+        add_batch(closed, batch_id, f"{root}/days", f"{DAY_COUNTS}, period date", "period", _newest_days, turns)
         # Noted last: a batch that stops before is tried again with the same progress behind it.
-        lake.overwrite_partitions(progress, f"{root}/progress", "batch_id")
+        lake.overwrite_partitions(spark.createDataFrame([(last_closed, batch_id, batch_id % 2)], PROGRESS), f"{root}/progress", "turn")
 
     return _start(feed.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint), available_now)
 
 
-def _write_days(counts: DataFrame, batch_id: int, root: str) -> None:
-    rows = totals_of(counts).select(F.col("bucket").alias("date"), F.col("rows").alias("reports"), "areas", F.lit(batch_id).cast("long").alias("batch_id"))
-    lake.overwrite_partitions(rows, f"{root}/days", "batch_id")
+def _days_of(counts: DataFrame) -> DataFrame:
+    return totals_of(counts).select(F.col("bucket").alias("date"), F.col("rows").alias("reports"), "areas")
+
+
+def _newest_days(days: DataFrame) -> DataFrame:
+    return latest_per_key(days, ["date"], ["batch_id"])
+
+
+def _closed_days(spark: SparkSession, root: str) -> DataFrame:
+    return _newest_days(read_batches(spark, f"{root}/days", f"{DAY_COUNTS}, period date", "period")).select("date", "reports", "areas")
 
 
 def finish_day_counts(spark: SparkSession, root: str) -> None:
     """Write the days that are still open, once the feed has ended; a feed that goes on replaces them."""
     counts = area_counts(spark, f"{root}/counts", "date")
-    closed = day_counts(spark, root, closed_only=True).select(F.col("date").alias("bucket"))
-    _write_days(counts.join(closed, "bucket", "left_anti"), OPEN_DAYS, root)
+    still_open = counts.join(_closed_days(spark, root).select(F.col("date").alias("bucket")), "bucket", "left_anti")
+    lake.write_parquet(_days_of(still_open), f"{root}/open_days", "overwrite")
 
 
-def day_counts(spark: SparkSession, root: str, closed_only: bool = False) -> DataFrame:
+def day_counts(spark: SparkSession, root: str) -> DataFrame:
     """The days written so far (date, reports, areas), each as it was written last."""
-    days = lake.read_parquet_if_exists(spark, f"{root}/days", DAY_COUNTS)
-    if days is None:
-        days = spark.createDataFrame([], DAY_COUNTS)
-    if closed_only:
-        days = days.where(F.col("batch_id") != OPEN_DAYS)
-    return latest_per_key(days, ["date"], ["batch_id"]).select("date", "reports", "areas")
+    closed = _closed_days(spark, root)
+    still_open = lake.read_parquet_if_exists(spark, f"{root}/open_days", DAY_COUNTS)
+    return closed if still_open is None else closed.unionByName(still_open.join(closed, "date", "left_anti"))
 
 
 def as_stream_source(path: str) -> str:

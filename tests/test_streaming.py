@@ -122,6 +122,17 @@ def test_a_repeated_batch_counts_once(spark):
     assert {r.bucket.day: (r.rows, r.areas) for r in totals.collect()} == {1: (4, 2), 2: (2, 1)}
 
 
+def test_folded_batches_count_once(spark):
+    root = tempfile.mkdtemp(prefix="ledgerlake-stream-")
+    rows = feeds.by_counted_day(_feed_rows(spark))
+    # Batches 2 and 4 are tried twice and batch 3 never comes; with two turns every other batch folds the earlier ones.
+    for batch_id in (0, 1, 2, 2, 4, 4, 5):
+        feeds.store_area_counts(rows, batch_id, f"{root}/counts", turns=2)
+    totals = feeds.totals_of(feeds.area_counts(spark, f"{root}/counts", "date"))
+    assert {r.bucket.day: (r.rows, r.areas) for r in totals.collect()} == {1: (4 * 5, 2), 2: (2 * 5, 1)}
+    assert sum(len(folders) for _, folders, _ in os.walk(f"{root}/counts")) == 2 + 2 * 3
+
+
 def test_sessions_end_after_two_silent_weeks_whatever_the_batches(spark):
     from ledgerlake.streaming import sessions
 
@@ -162,13 +173,14 @@ def test_running_totals_follow_revisions_across_batches(spark):
 
     root = tempfile.mkdtemp(prefix="ledgerlake-stream-")
     rows = _feed_rows(spark)
-    _write_feed(spark, rows, os.path.join(root, "feed"), 4)
+    _write_feed(spark, rows, os.path.join(root, "feed"), 8)
     allowed = spark.createDataFrame([("A",), ("B",), ("Z",)], "iso_code string")
     seed = spark.createDataFrame([fact_row("Z", day(1), 3.0), fact_row("A", day(1), 9.0)], FACT)
     start = day(2)
     feed = feeds.read_feed(spark, f"{root}/feed/*", OBSERVATIONS, 1)
-    _run(running.start_running_totals(feed, allowed, seed, start, f"{root}/latest", f"{root}/totals", f"{root}/cp"))
-    got = sorted(tuple(r) for r in running.current_facts(spark, f"{root}/totals", day(25)).collect())
+    # Three turns for eight batches, so rows are folded twice and batches without an allowed area lie between.
+    _run(running.start_running_totals(feed, allowed, seed, start, f"{root}/readings", f"{root}/totals", f"{root}/cp", buckets=4, turns=3))
+    got = sorted(tuple(r) for r in running.current_facts(spark, seed, start, f"{root}/totals", day(25)).collect())
     readings = cleanse.allowlist_semi_join(cleanse.silver_cleanse(rows), allowed)
     expected = sorted(tuple(r) for r in facts.cumulative_fact_backfill(readings, start, day(25), seed).collect())
     assert got == expected
