@@ -5,29 +5,46 @@ A source with weight w must have placed w * t blocks after t slots. Its block nu
 ceil((j + 1) / w). Always placing the block that may go and is due first keeps every source
 less than one block from its target at every slot. With whole shares as weights the schedule
 repeats after as many slots as there are shares, so one cycle places any number of blocks.
+
+Sources with at most one share may be millions, and any slot of their cycle keeps them within one
+block. They are scheduled as one source, whose turns are dealt to them: a source with a share of
+1/4 takes the same turn in every fourth cycle, and others take it in the cycles between.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Characters of one source that follow each other in the mix.
 BLOCK_CHARS = 1_000_000
 # Rows of a source whose sizes are summed in one window.
 ROWS_PER_CHUNK = 1_000
+# The least share of a source is 2 to the power of minus this.
+LEAST_SHARE_BITS = 40
 
 
 def tempered_shares(documents: DataFrame, exponent: float = 0.5, resolution: int = 1_000) -> DataFrame:
-    """(source, share): whole shares, about ``resolution`` in all, of size ** ``exponent``.
+    """(source, share): shares, about ``resolution`` in all, in proportion to size ** ``exponent``.
 
     An exponent of 1 keeps the sources' own proportions and 0 makes them equal; between, large
-    sources give way to small ones. Every source gets at least one share; null is a source.
+    sources give way to small ones. Shares above one are whole numbers; null is a source.
     """
     sizes = documents.groupBy("source").agg((F.sum(F.coalesce(F.length("text"), F.lit(0))) + 1).cast("double").alias("size"))
-    weight = F.pow("size", F.lit(exponent))
-    total = F.sum(weight).over(Window.partitionBy(F.lit(0)))
-    return sizes.select("source", F.greatest(F.lit(1), F.round(weight / total * resolution)).cast("long").alias("share"))
+    weights = sizes.select("source", F.pow("size", F.lit(exponent)).alias("weight"))
+    share = F.col("weight") / weights.select(F.sum("weight")).scalar() * resolution
+    return weights.select("source", F.when(share < 1, share).otherwise(F.round(share)).alias("share"))
+
+
+def _usable_share(share: Column, source: Column) -> Column:
+    """A whole number, or a power of two below one; null and shares that are not positive count as one.
+
+    A smaller share goes up or down to a power of two by the hash of its source, with such odds
+    that many of them keep their sum.
+    """
+    power = F.pow(F.lit(2.0), F.greatest(F.floor(F.log2(share)), F.lit(-LEAST_SHARE_BITS)))
+    odds = F.pmod(F.xxhash64(source, F.lit("share")), F.lit(1 << 20)) / (1 << 20)
+    return F.when(share >= 1, F.round(share)).when(share > 0, F.when(odds < share / power - 1, power * 2).otherwise(power)).otherwise(1.0)
 
 
 def fair_cycle(shares: DataFrame) -> DataFrame:
@@ -56,28 +73,55 @@ def fair_cycle(shares: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_blocks(documents: DataFrame, block_chars: int) -> DataFrame:
-    """(row_key, source, doc_id, block, place): each source's documents in hashed order, cut by size.
+def _with_start(rows: DataFrame, group: str, ties: str) -> DataFrame:
+    """``rows`` with ``start``, the sum of ``size`` over the rows before it in its group, ordered by hash.
 
-    Sizes are summed within chunks of a source first and over its chunks after that, so a
-    source with a third of all rows is spread over as many tasks as it has chunks.
+    ``place`` is a row's hash. Sizes are summed within chunks of a group first and over its
+    chunks after that, so a group with a third of all rows is spread over as many tasks as it
+    has chunks.
     """
+    chunks = rows.groupBy(F.col(group).alias("of_group")).agg(F.ceil(F.count(F.lit(1)) / ROWS_PER_CHUNK).alias("chunks"))
+    dealt = rows.join(chunks, F.col(group).eqNullSafe(F.col("of_group"))).withColumn("chunk", F.pmod("place", F.col("chunks"))).drop("of_group", "chunks")
+    totals = dealt.groupBy(F.col(group).alias("of_group"), F.col("chunk").alias("of_chunk")).agg(F.sum("size").alias("chunk_size"))
+    earlier = Window.partitionBy("of_group").orderBy("of_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("of_group", "of_chunk", F.coalesce(F.sum("chunk_size").over(earlier), F.lit(0)).alias("chunk_start"))
+    within = Window.partitionBy(group, "chunk").orderBy("place", ties).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        dealt.withColumn("ahead", F.coalesce(F.sum("size").over(within), F.lit(0)))
+        .join(starts, F.col(group).eqNullSafe(F.col("of_group")) & (F.col("chunk") == F.col("of_chunk")))
+        .withColumn("start", F.col("chunk_start") + F.col("ahead")).drop("ahead", "chunk", "of_group", "of_chunk", "chunk_size", "chunk_start")
+    )
+
+
+def _numbered_blocks(documents: DataFrame, block_chars: int) -> DataFrame:
+    """(doc_id, source, block, start_char, size): each source's documents in hashed order, cut by size."""
     sized = documents.select(
         "doc_id", "source", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("size"),
         F.xxhash64("doc_id", "text").alias("place"),
     )
-    chunks = sized.groupBy(F.col("source").alias("from_source")).agg(F.ceil(F.count(F.lit(1)) / ROWS_PER_CHUNK).alias("chunks"))
-    dealt = sized.join(chunks, F.col("source").eqNullSafe(F.col("from_source"))).withColumn("chunk", F.pmod("place", F.col("chunks")))
-    totals = dealt.groupBy(F.col("source").alias("from_source"), F.col("chunk").alias("of_chunk")).agg(F.sum("size").alias("chunk_size"))
-    earlier = Window.partitionBy("from_source").orderBy("of_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select("from_source", "of_chunk", F.coalesce(F.sum("chunk_size").over(earlier), F.lit(0)).alias("chunk_start"))
-    within = Window.partitionBy("source", "chunk").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        dealt.drop("from_source").withColumn("ahead", F.coalesce(F.sum("size").over(within), F.lit(0)))
-        .join(starts, F.col("source").eqNullSafe(F.col("from_source")) & (F.col("chunk") == F.col("of_chunk")))
-        .withColumn("start_char", F.col("chunk_start") + F.col("ahead"))
-        .select("doc_id", "source", F.expr(f"start_char div {block_chars}").alias("block"), "start_char", "size")
+    return _with_start(sized, "source", "doc_id").select("doc_id", "source", F.expr(f"start div {block_chars}").alias("block"), F.col("start").alias("start_char"), "size")
+
+
+def source_turns(shares: DataFrame) -> DataFrame:
+    """(source, share, turns, first_turn, period, first_cycle, scheduled): the turns of every source.
+
+    A source has ``turns`` turns from ``first_turn`` on of those that ``scheduled`` has in a cycle, in
+    every ``period``-th cycle from ``first_cycle`` on. ``scheduled`` is the source itself, as a struct, or
+    null for all sources with a share of one or less. ``shares`` has usable shares, once per source.
+    """
+    own = shares.where("share > 1").selectExpr("source", "share", "cast(share as bigint) as turns", "0L as first_turn", "1L as period", "0L as first_cycle", "struct(source as name) as scheduled")
+    small = shares.where("share <= 1").select("source", "share", (1 / F.col("share")).cast("long").alias("period"), F.lit(1).alias("size"), F.xxhash64("source").alias("place"))
+    # At most one row per power of two. Shorter periods come first, so that each source's part of a turn starts at a multiple of its share.
+    before = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    taken = small.groupBy("period").agg(F.sum("share").alias("taken")).select(F.col("period").alias("for_period"), F.coalesce(F.sum("taken").over(before), F.lit(0.0)).alias("taken"))
+    placed = _with_start(small, "period", "source").join(taken, F.col("period") == F.col("for_period")).withColumn("at", F.col("taken") + F.col("start") * F.col("share"))
+    # A source with the part [p, p + share) of a turn takes it in the cycles whose binary digits, mirrored behind the point, lie in there.
+    digits = "lpad(bin(cast((at - floor(at)) * period as bigint)), cast(log2(period) as int), '0')"
+    dealt = placed.selectExpr(
+        "source", "share", "1L as turns", "cast(floor(at) as bigint) as first_turn", "period",
+        f"if(period = 1, 0L, cast(conv(reverse({digits}), 2, 10) as bigint)) as first_cycle", "cast(null as struct<name:string>) as scheduled",
     )
+    return own.unionByName(dealt)
 
 
 def mix_sources(documents: DataFrame, shares: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -86,22 +130,24 @@ def mix_sources(documents: DataFrame, shares: DataFrame, block_chars: int = BLOC
     Reading by (slot, start_char) yields blocks of about ``block_chars`` characters; a document
     belongs to the block in which it starts. While all sources last, each is less than one
     block from its share; the slots of a source that has run out stay empty, and the others
-    keep their proportions. No document is dropped or repeated. ``shares`` is (source, share);
-    sources without one, null included, are mixed with share 1. Null texts have no characters;
-    each of several rows with the same doc_id has its own place.
+    keep their proportions. No document is dropped or repeated. ``shares`` is (source, share), a
+    source once; sources without a positive one, null included, are mixed with share 1. Shares
+    above one are rounded to whole numbers and smaller ones to powers of two, as returned. One
+    task schedules the sources with two shares or more: keep their sum to some thousands.
+    Null texts have no characters; each of several rows with the same doc_id has its own place.
     """
-    blocks = _numbered_blocks(documents, block_chars)
     present = documents.select("source").distinct()
-    given = shares.select(F.col("source").alias("of_source"), F.greatest("share", F.lit(1)).alias("share"))
-    complete = present.join(given, F.col("source").eqNullSafe(F.col("of_source")), "left").select("source", F.coalesce("share", F.lit(1)).cast("long").alias("share"))
-    cycle = fair_cycle(complete).withColumnRenamed("source", "of_source")
-    per_source = complete.withColumnRenamed("source", "for_source")
+    given = shares.select(F.col("source").alias("of_source"), F.col("share").cast("double").alias("share"))
+    complete = present.join(given, F.col("source").eqNullSafe(F.col("of_source")), "left").select("source", _usable_share(F.col("share"), F.col("source")).alias("share"))
+    turns = source_turns(complete).withColumnRenamed("source", "of_source")
+    # The turns of small sources are as many as their shares need.
+    scheduled = turns.groupBy(F.col("scheduled").alias("source")).agg(F.max(F.col("first_turn") + F.col("turns")).alias("share"))
+    cycle = fair_cycle(scheduled).select(F.col("source").alias("in_cycle"), "cycle_length", "turn", "offset")
     return (
-        blocks.join(per_source, F.col("source").eqNullSafe(F.col("for_source")))
-        .withColumn("at_turn", F.expr("block % share"))
-        .drop("share", "for_source")
-        .join(cycle, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("at_turn") == F.col("turn")))
-        .select("doc_id", "source", "share", "block", (F.expr("block div share") * F.col("cycle_length") + F.col("offset")).alias("slot"),
+        _numbered_blocks(documents, block_chars).join(turns, F.col("source").eqNullSafe(F.col("of_source")))
+        .withColumn("at_turn", F.expr("first_turn + block % turns"))
+        .join(cycle, F.col("scheduled").eqNullSafe(F.col("in_cycle")) & (F.col("at_turn") == F.col("turn")))
+        .select("doc_id", "source", "share", "block", (F.expr("(block div turns) * period + first_cycle") * F.col("cycle_length") + F.col("offset")).alias("slot"),
                 "start_char", F.col("size").alias("n_chars"))
     )
 
