@@ -38,6 +38,8 @@ ENTROPY_CLASSES = [
 ALLOWED = [r"(?i)example|sample|placeholder|changeme|your[_-]?(api[_-]?)?key", r"(?i)abcdefgh|0123456789"]
 # Sizes of matches that are summed up in one go.
 SUMMED_AT_ONCE = 100
+# Spans of a group that is looked through as one.
+SEARCHED_AT_ONCE = 50
 SPANS = "array<struct<start:int,order:int,end:int,kind:string,value:string>>"
 
 
@@ -131,6 +133,26 @@ def random_part(value: Column, window: int, threshold: Column) -> Column:
     )
 
 
+def _overlap(a: Column, b: Column) -> Column:
+    return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+
+def _grouped(spans: Column) -> Column:
+    """Sorted spans in groups of neighbours, each with its start and end.
+
+    Looking for the spans at a place then reads the groups and the spans of a few of them, not all spans.
+    """
+    groups = F.transform(F.sequence(F.lit(0), F.floor(F.size(spans) / SEARCHED_AT_ONCE).cast("int")), lambda g: F.slice(spans, g * SEARCHED_AT_ONCE + 1, F.lit(SEARCHED_AT_ONCE)))
+    return F.transform(F.filter(groups, lambda g: F.size(g) > 0), lambda g: F.struct(
+        g[0]["start"].alias("start"), F.array_max(F.transform(g, lambda span: span["end"])).alias("end"), g.alias("spans"),
+    ))
+
+
+def _at(span: Column, groups: Column) -> Column:
+    """The spans of ``groups`` that overlap ``span``, in order."""
+    return F.flatten(F.transform(F.filter(groups, lambda g: _overlap(g, span)), lambda g: F.filter(g["spans"], lambda other: _overlap(other, span))))
+
+
 def _uncovered(span: Column, known: Column) -> Column:
     """The parts of ``span`` outside all ``known`` spans that are long enough to hold a key."""
     none = F.expr("cast(array() as array<struct<start:int,end:int>>)")
@@ -142,8 +164,7 @@ def _uncovered(span: Column, known: Column) -> Column:
         parts = F.when(k["start"] > state["at"], F.array_append(state["parts"], part(state["at"], k["start"]))).otherwise(state["parts"])
         return F.struct(F.greatest(state["at"], k["end"]).alias("at"), parts.alias("parts"))
 
-    overlapping = F.filter(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
-    parts = F.aggregate(overlapping, F.struct(span["start"].alias("at"), none.alias("parts")), step, lambda end: F.array_append(end["parts"], part(end["at"], span["end"])))
+    parts = F.aggregate(_at(span, known), F.struct(span["start"].alias("at"), none.alias("parts")), step, lambda end: F.array_append(end["parts"], part(end["at"], span["end"])))
     return F.transform(F.filter(parts, lambda p: p["end"] - p["start"] >= WINDOW), lambda p: F.struct(
         p["start"].alias("start"), span["order"].alias("order"), p["end"].alias("end"), span["kind"].alias("kind"),
         F.substring(span["value"], p["start"] - span["start"] + 1, p["end"] - p["start"]).alias("value"),
@@ -173,19 +194,17 @@ def _random_spans(text: Column, known: Column, order: int, allowed: list[str], p
 
 
 def _joined_spans(runs: Column, wholes: Column) -> Column:
-    """``wholes``, each widened by the ``runs`` that it overlaps, and the other runs."""
-
-    def overlap(a: Column, b: Column) -> Column:
-        return (a["start"] < b["end"]) & (b["start"] < a["end"])
+    """``wholes``, each widened by the ``runs`` that it overlaps, and the other runs; both are grouped."""
 
     def widened(whole: Column) -> Column:
-        inside = F.filter(runs, lambda r: overlap(r, whole))
+        inside = _at(whole, runs)
         return F.struct(
             F.least(whole["start"], F.array_min(F.transform(inside, lambda r: r["start"]))).alias("start"), whole["order"].alias("order"),
             F.greatest(whole["end"], F.array_max(F.transform(inside, lambda r: r["end"]))).alias("end"), whole["kind"].alias("kind"), whole["value"].alias("value"),
         )
 
-    return F.array_sort(F.concat(F.transform(wholes, widened), F.filter(runs, lambda r: ~F.exists(wholes, lambda w: overlap(r, w)))))
+    each_whole, each_run = (F.flatten(F.transform(groups, lambda g: g["spans"])) for groups in (wholes, runs))
+    return F.array_sort(F.concat(F.transform(each_whole, widened), F.filter(each_run, lambda r: F.size(_at(r, wholes)) == 0)))
 
 
 def scan_secrets(documents: DataFrame, allowed: list[str] | None = None) -> DataFrame:
@@ -199,12 +218,13 @@ def scan_secrets(documents: DataFrame, allowed: list[str] | None = None) -> Data
     text = F.coalesce(F.col("text"), F.lit(""))
     known = F.array_sort(F.concat(*(_spans(text, kind, i, *form) for i, (kind, *form) in enumerate(KNOWN_FORMS))))
     order, allowed = len(KNOWN_FORMS), ALLOWED if allowed is None else allowed
-    scanned = documents.select("doc_id", text.alias("text"), known.alias("known"))
+    scanned = documents.select("doc_id", text.alias("text"), known.alias("known")).withColumn("groups", _grouped(F.col("known")))
     split = scanned.select(
-        "doc_id", "known", _random_spans(F.col("text"), F.col("known"), order, allowed, RUN, ".").alias("runs"),
-        _random_spans(F.col("text"), F.col("known"), order, allowed, CANDIDATE, SIGN).alias("wholes"),
+        "doc_id", "known", _random_spans(F.col("text"), F.col("groups"), order, allowed, RUN, ".").alias("runs"),
+        _random_spans(F.col("text"), F.col("groups"), order, allowed, CANDIDATE, SIGN).alias("wholes"),
     )
-    return split.select("doc_id", "known", _joined_spans(F.col("runs"), F.col("wholes")).alias("random"))
+    grouped = split.select("doc_id", "known", _grouped(F.col("runs")).alias("runs"), _grouped(F.col("wholes")).alias("wholes"))
+    return grouped.select("doc_id", "known", _joined_spans(F.col("runs"), F.col("wholes")).alias("random"))
 
 
 def span_list(spans: Column) -> Column:
