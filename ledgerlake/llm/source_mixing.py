@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.session import stored
+
 # Characters of one source that follow each other in the mix.
 BLOCK_CHARS = 1_000_000
 # Rows of a source whose sizes are summed in one window.
@@ -139,7 +141,8 @@ def mix_sources(documents: DataFrame, shares: DataFrame, block_chars: int = BLOC
     present = documents.select("source").distinct()
     given = shares.select(F.col("source").alias("of_source"), F.col("share").cast("double").alias("share"))
     complete = present.join(given, F.col("source").eqNullSafe(F.col("of_source")), "left").select("source", _usable_share(F.col("share"), F.col("source")).alias("share"))
-    turns = source_turns(complete).withColumnRenamed("source", "of_source")
+    # Stored, so that its size is known and the rows of a large source need not meet in one task.
+    turns = stored(source_turns(complete).withColumnRenamed("source", "of_source"), "source-turns")
     # The turns of small sources are as many as their shares need.
     scheduled = turns.groupBy(F.col("scheduled").alias("source")).agg(F.max(F.col("first_turn") + F.col("turns")).alias("share"))
     cycle = fair_cycle(scheduled).select(F.col("source").alias("in_cycle"), "cycle_length", "turn", "offset")
