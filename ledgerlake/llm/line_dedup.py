@@ -199,7 +199,7 @@ def overlapping_pairs(lines: DataFrame, least_chars: int = LEAST_CHARS, common_d
     return shared.groupBy("earlier_id", "doc_id").agg(F.collect_set(F.when(F.col("short"), F.col("hash"))).alias("common"))
 
 
-def copied_lines(documents: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
+def copied_lines(documents: DataFrame, least_chars: int = LEAST_CHARS, common_documents: int = COMMON_DOCUMENTS) -> DataFrame:
     """(doc_id, text_key, copied): the places, from 0, of lines copied from earlier documents."""
     text = F.coalesce(F.col("text"), F.lit(""))
     split = F.split(text, "\n", -1)
@@ -218,25 +218,25 @@ def copied_lines(documents: DataFrame, least_chars: int = LEAST_CHARS) -> DataFr
 
     earlier = lines.select(F.col("doc_id").alias("earlier_id"), F.col("hashes").alias("earlier_hashes"))
     aligned = (
-        overlapping_pairs(lines, least_chars).join(earlier, "earlier_id").join(lines, "doc_id")
+        overlapping_pairs(lines, least_chars, common_documents).join(earlier, "earlier_id").join(lines, "doc_id")
         .select("doc_id", "text_key", "earlier_hashes", "hashes", "sizes", "common").mapInArrow(align, "doc_id long, text_key long, copied array<int>")
     )
     return aligned.where(F.size("copied") > 0).groupBy("doc_id", "text_key").agg(F.array_distinct(F.flatten(F.collect_list("copied"))).alias("copied"))
 
 
-def remove_copied_lines(documents: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
+def remove_copied_lines(documents: DataFrame, least_chars: int = LEAST_CHARS, common_documents: int = COMMON_DOCUMENTS) -> DataFrame:
     """``documents`` without copied lines, with the columns n_lines and n_removed added.
 
     A line is copied if an earlier document holds it within the same block of ``least_chars``
-    characters or more, or if COMMON_DOCUMENTS or more hold it. The later of two documents is
-    the one with the larger doc_id. A document that consists of
-    copied lines only keeps its row, with an empty text. Null and empty texts, and rows with a
+    characters or more, or if ``common_documents`` or more hold it; with 2, every line goes that
+    an earlier document holds. The later of two documents is the one with the larger doc_id. A
+    document that consists of copied lines only keeps its row, with an empty text. Null and empty texts, and rows with a
     null doc_id, stay as they are; rows that repeat a doc_id are not compared with each other,
     and each loses what its own text shares with earlier documents. Columns of ``documents``
     named like the added ones are replaced.
     """
     rest = documents.drop("n_lines", "n_removed")
-    found = copied_lines(rest, least_chars)
+    found = copied_lines(rest, least_chars, common_documents)
     same = (F.col("d.doc_id") == F.col("f.doc_id")) & (F.xxhash64(F.coalesce("d.text", F.lit(""))) == F.col("f.text_key"))
     lines, copied = F.split("d.text", "\n", -1), F.col("f.copied")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), copied)

@@ -126,6 +126,8 @@ def test_short_lines_go_if_many_documents_hold_them(spark):
     texts = [f"own {i}\nShare this page\n" + ("rare" if i < 3 else f"other {i}") for i in range(12)]
     found = rows_by_id(line_dedup.remove_copied_lines(documents(spark, texts)))
     assert [found[i + 1].text for i in range(12)] == [texts[0], *(t.replace("Share this page\n", "") for t in texts[1:])]
+    found = rows_by_id(line_dedup.remove_copied_lines(documents(spark, texts), common_documents=2))
+    assert [found[i + 1].text for i in range(4)] == [texts[0], "own 1", "own 2", "own 3\nother 3"]
 
 
 def test_every_copied_block_of_short_lines_is_removed(spark):
