@@ -55,29 +55,72 @@ def implausible_readings(latest: DataFrame, columns: Sequence[str], reach: int =
     return judged.where(F.abs(F.col("reported") - F.col("expected")) > tolerance * F.col("spread")).select("iso_code", "date", "column_name", "reported", "expected", "spread")
 
 
-def _shortened(text: Column, first: Column) -> Column:
-    """All texts that lack one character of ``text``, from the place ``first`` on."""
+# Stands for a replaced character; names that hold it themselves only meet more often.
+_ANY = "\0"
+
+
+def _edited(text: Column, first: Column, instead: str = "") -> Column:
+    """All texts with one character of ``text``, from the place ``first`` on, removed or put ``instead``."""
     places = F.when(F.length(text) >= first, F.sequence(first, F.length(text))).otherwise(F.array().cast("array<int>"))
-    return F.transform(places, lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
+    return F.transform(places, lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.lit(instead), F.substring(text, i + 1, F.length(text))))
 
 
-def similar_names(left: DataFrame, right: DataFrame) -> DataFrame:
-    """(left_name, right_name, distance) of all names (column ``name``) at most two edits apart.
+def _piece_keys(name: Column, mine: int) -> Column:
+    """Hashes under which long names meet: two edits leave one of three pieces of the left name whole, moved by two places at most."""
+    length = F.length(name)
+    of_left = [length] if mine == 0 else [length + n for n in range(-2, 3)]
+    moves = F.array(*map(F.lit, [0] if mine == 0 else range(-2, 3)))
+
+    def hashes(whole: Column, piece: int) -> Column:
+        start, end = (F.floor(whole * n / 3).cast("int") for n in (piece, piece + 1))
+        return F.transform(moves, lambda move: F.xxhash64(F.substring(name, start + 1 + move, end - start), whole, F.lit(piece)))
+
+    return F.array_distinct(F.concat(*(hashes(whole, piece) for whole in of_left for piece in range(3))))
+
 
-    An edit inserts, deletes or replaces a character. Two such names have a text in common that
-    lacks at most two characters of either, so names meet in a join by the hashes of these texts,
-    and only names that meet are compared.
+def _edit_keys(name: Column, removed: Column, replaced: Column, mine: int) -> Column:
+    """Hashes under which a short name meets all short names at most two edits away.
+
+    ``removed`` and ``replaced`` are its texts with one edited character. Names meet if they are equal
+    after as many characters are replaced in both and some removed from either, two edits in all.
+    Each hash tells these numbers, so names further apart do not meet. ``mine`` is 0 for the left
+    names and 1 for the right ones.
     """
 
-    def keyed(names: DataFrame, alias: str) -> DataFrame:
-        name = F.col("name")
-        once = names.distinct().select("name", _shortened(name, F.lit(1)).alias("once"))
-        # The second character to go stands behind the first one.
-        twice = F.flatten(F.transform("once", lambda x, i: F.transform(_shortened(x, i + 1), lambda y: F.xxhash64(y))))
-        hashes = F.array_distinct(F.concat(F.array(F.xxhash64(name)), F.transform("once", lambda x: F.xxhash64(x)), twice))
-        return once.select(name.alias(alias), F.explode(hashes).alias("key"))
+    def hashes(texts: Column, replacements: int, own: int, other: int) -> Column:
+        kind = (replacements, *((own, other) if mine == 0 else (other, own)))
+        return F.transform(texts, lambda x: F.xxhash64(x, *map(F.lit, kind)))
+
+    # The second of two equal edits stands behind the first one.
+    keys = [hashes(F.array(name), 0, 0, n) for n in range(3)] + [hashes(removed, 0, 1, n) for n in range(2)] + [hashes(replaced, 1, 0, n) for n in range(2)]
+    keys += [
+        F.flatten(F.transform(removed, lambda x, i: hashes(_edited(x, i + 1), 0, 2, 0))),
+        F.flatten(F.transform(removed, lambda x: hashes(_edited(x, F.lit(1), _ANY), 1, 1, 0))),
+        F.flatten(F.transform(replaced, lambda x, i: hashes(_edited(x, i + 2, _ANY), 2, 0, 0))),
+    ]
+    return F.array_distinct(F.concat(*keys))
+
 
-    met = keyed(left, "left_name").join(keyed(right, "right_name"), "key").select("left_name", "right_name").distinct()
+def similar_names(left: DataFrame, right: DataFrame, short: int = 16) -> DataFrame:
+    """(left_name, right_name, distance) of all names (column ``name``) at most two edits apart.
+
+    An edit inserts, deletes or replaces a character. Names meet in a join by hashes, and only names
+    that meet are compared. The hashes are those of all edited texts, whose number grows with the
+    square of a name's length; names of more than ``short`` characters meet by pieces instead.
+    """
+    # A name is small but has hundreds of hashes, so names are dealt to all tasks whatever their size.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def keyed(names: DataFrame, alias: str, mine: int) -> DataFrame:
+        name, length, none = F.col("name"), F.length("name"), F.array().cast("array<bigint>")
+        once = names.repartition(tasks, "name").distinct().select("name", _edited(name, F.lit(1)).alias("removed"), _edited(name, F.lit(1), _ANY).alias("replaced"))
+        # Names near the limit have both kinds of hashes, so they meet shorter and longer ones.
+        by_edits = F.when(length <= short + 2, _edit_keys(name, F.col("removed"), F.col("replaced"), mine)).otherwise(none)
+        by_pieces = F.when(length > short, _piece_keys(name, mine)).otherwise(none)
+        return once.select(name.alias(alias), F.explode(F.concat(by_edits, by_pieces)).alias("key"))
+
+    # Merging keeps the hashes out of the driver, which would have to hold them for a broadcast.
+    met = keyed(left, "left_name", 0).hint("merge").join(keyed(right, "right_name", 1), "key").select("left_name", "right_name").distinct()
     return met.withColumn("distance", F.levenshtein("left_name", "right_name", 2)).where("distance >= 0")
 
 

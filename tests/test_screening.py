@@ -8,6 +8,7 @@ import statistics
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.operators import screening, trends
 from tests.helpers import day
@@ -58,6 +59,21 @@ def test_all_names_within_two_edits_meet(spark):
     assert sorted(map(tuple, found)) == sorted({(a, b, _edits(a, b)) for a in left for b in right if _edits(a, b) <= 2})
 
 
+def test_long_names_meet_under_few_hashes(spark):
+    rng = random.Random(6)
+    names = []
+    for length in (14, 15, 16, 17, 18, 19, 20, 300):
+        name = "".join(rng.choice("abcé") for _ in range(length))
+        at = rng.randrange(length - 1)
+        names += [name, name[1:], name[:-2], "x" + name + "y", name[:at] + "zz" + name[at + 2:], name[:at] + name[at + 1:] + "z", name[::-1]]
+    table = spark.createDataFrame([(n,) for n in names], "name string")
+    found = screening.similar_names(table, table).collect()
+    assert sorted(map(tuple, found)) == sorted({(a, b, _edits(a, b)) for a in names for b in names if abs(len(a) - len(b)) <= 2 and _edits(a, b) <= 2})
+    # The longest name has as many hashes as any other long one.
+    longest = spark.createDataFrame([("x" * 5_000,)], "name string").select(F.size(screening._piece_keys(F.col("name"), 1)).alias("keys"))
+    assert longest.first()["keys"] <= 75
+
+
 def test_suggestions_use_all_names_of_a_code(spark):
     named = [("A", " Nórdland "), ("A", None), ("a1", "NÓRDLAND"), ("B", "Sudland"), ("b1", "elsewhere"), ("b1", "Südlant"), ("c1", ""), (None, "Sudland")]
     codes = spark.createDataFrame([(c,) for c in ("A", "B", "B", None)], "iso_code string")
