@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,17 +43,25 @@ def implausible_readings(latest: DataFrame, columns: Sequence[str], reach: int =
     values = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("reported")) for c in columns))).alias("value")
     readings = latest.select("iso_code", "date", values).select("iso_code", "date", "value.*").where("reported IS NOT NULL")
     by_day = Window.partitionBy("iso_code", "column_name").orderBy("date")
-    around = readings.select(
-        "*", F.collect_list("reported").over(by_day.rowsBetween(-reach, reach)).alias("near"), F.count("reported").over(by_day.rowsBetween(-reach, -1)).cast("int").alias("before")
-    ).withColumn("side", F.least("before", F.size("near") - F.col("before") - 1))
-    evenly = around.withColumn("near", F.slice("near", F.col("before") - F.col("side") + 1, 2 * F.col("side") + 1))
+    steps = range(1, reach + 1)
+    around = readings.select("*", *(f("reported", n).over(by_day).alias(f"{side}_{n}") for side, f in (("before", F.lag), ("after", F.lead)) for n in steps))
+    line = [*(f"before_{n}" for n in reversed(steps)), "reported", *(f"after_{n}" for n in steps)]
+    # Where no value falls, a reading is the median around it and never stands out.
+    falls = reduce(Column.__or__, (F.coalesce(F.col(b) < F.col(a), F.lit(False)) for a, b in zip(line, line[1:])), F.lit(False))
+    pairs = (F.when(F.col(f"before_{n}").isNotNull() & F.col(f"after_{n}").isNotNull(), F.array(f"before_{n}", f"after_{n}")) for n in steps)
+    near = F.concat(F.array("reported"), F.flatten(F.array_compact(F.array(*pairs))))
 
     def median(values: Column) -> Column:
-        return F.array_sort(values)[F.col("side")]
+        return F.array_sort(values)[F.floor(F.size(values) / 2).cast("int")]
 
-    expected = evenly.withColumn("expected", median(F.col("near")))
-    judged = expected.withColumn("spread", median(F.transform("near", lambda x: F.abs(x - F.col("expected")))))
-    return judged.where(F.abs(F.col("reported") - F.col("expected")) > tolerance * F.col("spread")).select("iso_code", "date", "column_name", "reported", "expected", "spread")
+    def judged(near: Column) -> Column:
+        return F.transform(F.array(median(near)), lambda m: F.struct(m.alias("expected"), median(F.transform(near, lambda x: F.abs(x - m))).alias("spread")))
+
+    # Judged inside an array, so that each median is computed once a row and not once a value.
+    found = around.where(falls).select("iso_code", "date", "column_name", "reported", near.alias("near")).select(
+        "iso_code", "date", "column_name", "reported", F.inline(judged(F.col("near")))
+    )
+    return found.where(F.abs(F.col("reported") - F.col("expected")) > tolerance * F.col("spread"))
 
 
 # Stands for a replaced character; names that hold it themselves only meet more often.

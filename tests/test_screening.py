@@ -40,6 +40,14 @@ def test_planted_spikes_stand_out_and_growth_does_not(spark):
     assert found == expected and {r[0] for r in found} >= {"spiked"} and not {r[0] for r in found} & {"rising", "short"}
 
 
+def test_steady_readings_are_left_out_before_they_are_judged(spark):
+    rows = spark.createDataFrame([("A", _later(i), float(i)) for i in range(30)], "iso_code string, date date, a double")
+    found = screening.implausible_readings(rows, ["a"])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # No list is gathered for each reading, and medians are worked out above the filter.
+    assert found.isEmpty() and "collect_list" not in plan and plan.index("array_sort") < plan.index("before_1#")
+
+
 def _edits(a, b):
     before = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
