@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.measures import carry_forward, daily_delta, monotonic_total, roll_forward_date
+from ledgerlake.session import in_small_parts
 from ledgerlake.sources.tables import FACT
 
 
@@ -162,7 +163,11 @@ def _running_totals(readings: DataFrame, start: dt.date, end: dt.date, seed: Dat
 
 
 def _with_running_totals(rows: DataFrame, keys: list[str], after_last: Column) -> DataFrame:
-    """The columns of ``_running_totals`` for raw rows; ``after_last`` is ``_next`` of a key's last row."""
+    """The columns of ``_running_totals`` for raw rows; ``after_last`` is ``_next`` of a key's last row.
+
+    Each reading can become many fact days, which later steps sort in the same task.
+    """
+    rows = in_small_parts(rows, *keys)
     ordered = Window.partitionBy(*keys).orderBy("_day")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     with_totals = rows.select(

@@ -144,15 +144,13 @@ def doubling_days(facts: DataFrame, measure: str = "m_total_cases") -> DataFrame
     found by sorting candidate totals and half-totals together and carrying the latest
     candidate day forward; no row is paired with every earlier row.
     """
-    t = F.col(measure)
-    candidates = facts.where(t.isNotNull()).select(
-        F.col(KEY).alias("_k"), t.alias("_v"), F.lit(0).alias("_kind"), F.col(DAY).alias("_cand"), F.lit(None).cast("date").alias("_d")
-    )
-    queries = facts.select(
-        F.col(KEY).alias("_k"), (t / 2).alias("_v"), F.lit(1).alias("_kind"), F.lit(None).cast("date").alias("_cand"), F.col(DAY).alias("_d"),
-    )
+    t, no_day = F.col(measure), F.lit(None).cast("date")
+    # Both rows of a day come from one pass over the facts and stay in the area's partition.
+    candidate = F.struct(t.alias("_v"), F.lit(0).alias("_kind"), F.col(DAY).alias("_cand"), no_day.alias("_d"))
+    query = F.struct((t / 2).alias("_v"), F.lit(1).alias("_kind"), no_day.alias("_cand"), F.col(DAY).alias("_d"))
+    rows = facts.select(F.col(KEY).alias("_k"), F.inline(F.array(candidate, query))).where("_v IS NOT NULL OR _kind = 1")
     w = Window.partitionBy("_k").orderBy(F.col("_v").asc_nulls_first(), "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    swept = candidates.unionByName(queries).select("_k", "_v", "_kind", "_d", F.max("_cand").over(w).alias("_ref"))
+    swept = rows.select("_k", "_v", "_kind", "_d", F.max("_cand").over(w).alias("_ref"))
     positive = F.col("_v") > 0
     return swept.where(F.col("_kind") == 1).select(
         F.col("_k").alias(KEY), F.col("_d").alias(DAY),
