@@ -20,14 +20,19 @@ KEY = "dim_iso_code"
 DAY = "dim_date"
 
 
+def _by_day():
+    """An area's rows in order of their days; all windows use this one order, so that rows are sorted once."""
+    return Window.partitionBy(KEY).orderBy(F.unix_date(F.col(DAY)))
+
+
 def _days_around(first: int, last: int):
     """Window over the same area's rows dated ``first`` to ``last`` days after the current one."""
-    return Window.partitionBy(KEY).orderBy(F.unix_date(F.col(DAY))).rangeBetween(first, last)
+    return _by_day().rangeBetween(first, last)
 
 
 def _first_row() -> Column:
     """True on an area's first fact row, whose increase can hold all earlier cases."""
-    return F.lag(F.lit(1)).over(Window.partitionBy(KEY).orderBy(DAY)).isNull()
+    return F.lag(F.lit(1)).over(_by_day()).isNull()
 
 
 def epidemic_waves(facts: DataFrame, high_part: int = 10, quiet_days: int = 14) -> DataFrame:
@@ -38,9 +43,10 @@ def epidemic_waves(facts: DataFrame, high_part: int = 10, quiet_days: int = 14)
     first fact row of an area is left out and NULL increases count as 0.
     """
     area = Window.partitionBy(KEY)
-    by_day = area.orderBy(DAY)
+    by_day = _by_day()
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    from_here = by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # A running value from the last day backwards; a window up to the last row would go through all of them for every day.
+    from_here = area.orderBy(F.unix_date(F.col(DAY)).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     days = facts.select(KEY, DAY, F.coalesce("m_new_cases", F.lit(0.0)).alias("new_cases"), _first_row().alias("first")).where(~F.col("first"))
     weeks = days.withColumn("week_cases", F.sum("new_cases").over(_days_around(-6, 0))).withColumn("highest", F.max("week_cases").over(area))
     high = weeks.where(F.col("highest") > 0).withColumn("high_day", F.when(F.col("week_cases") * high_part >= F.col("highest"), F.col(DAY)))
@@ -48,7 +54,7 @@ def epidemic_waves(facts: DataFrame, high_part: int = 10, quiet_days: int = 14)
     starts = F.col("high_day").isNotNull() & (before.isNull() | (F.datediff("high_day", before) > quiet_days))
     numbered = high.withColumn("starts", starts.cast("int")).withColumn("wave", F.sum("starts").over(so_far))
     # A day between two high days counts only if both belong to the same wave.
-    next_wave = F.first(F.when(F.col("high_day").isNotNull(), F.col("wave")), ignorenulls=True).over(from_here)
+    next_wave = F.last(F.when(F.col("high_day").isNotNull(), F.col("wave")), ignorenulls=True).over(from_here)
     inside = numbered.withColumn("next_wave", next_wave).where(F.col("wave") == F.col("next_wave"))
     peak = F.max(F.struct("week_cases", (-F.unix_date(DAY)).alias("earliest"), F.col(DAY).alias("day")))
     return inside.groupBy(KEY, "wave").agg(

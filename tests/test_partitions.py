@@ -4,14 +4,21 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlake.operators import facts, reports
+from ledgerlake.operators import facts, reports, trends
 from tests.helpers import day, silver
 
 
 @pytest.mark.parametrize("report", [
-    reports.doubling_days,
+    reports.doubling_days, trends.epidemic_waves,
 ])
 def test_areas_stay_in_small_parts(spark, report):
     readings = silver(spark, [(f"A{n}", day(1 + n % 9), 0.0, 10.0 + n, 1.0, 10.0 * n, 0.0, 0.0) for n in range(40)])
     found = report(facts.cumulative_fact_backfill(readings, day(1), day(31)))
     assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_waves_need_no_window_up_to_the_last_day(spark):
+    rows = spark.createDataFrame([("A", day(1), 1.0)], "dim_iso_code string, dim_date date, m_new_cases double")
+    plan = trends.epidemic_waves(rows)._jdf.queryExecution().analyzed().toString()
+    # Such a window over the days from each one on goes through all of them again; the one over whole areas is worked out once.
+    assert "currentrow$(), unboundedfollowing$()" not in plan
