@@ -72,7 +72,7 @@ def tightening_effect(facts: DataFrame, days: int = 7, delay_days: int = 14) ->
     The means cover the ``days`` days before the rise and as many from ``delay_days`` after
     it; each is NULL unless all its days have a value. The first fact row of an area has none.
     """
-    earlier = Window.partitionBy(KEY).orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _by_day().rowsBetween(Window.unboundedPreceding, -1)
     known = F.when(F.col("m_stringency_index") >= 0, F.col("m_stringency_index"))
 
     def mean(first: int, last: int) -> Column:
