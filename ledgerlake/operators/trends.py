@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import utc_date, week_start
+from ledgerlake.session import in_small_parts
 
 KEY = "dim_iso_code"
 DAY = "dim_date"
@@ -96,9 +97,11 @@ def totals_by_reporting_lag(observations: DataFrame, start: dt.date, end: dt.dat
     later of its date and its storage day minus the lag. Per area and lag only the days on
     which the total rises are kept, and their rises are summed up over the days.
     """
-    readings = observations.where(F.col("iso_code").isNotNull() & F.col("date").isNotNull() & F.col("total_cases").isNotNull()).groupBy(
+    stored = observations.where(F.col("iso_code").isNotNull() & F.col("date").isNotNull() & F.col("total_cases").isNotNull()).groupBy(
         "iso_code", "date", utc_date(F.col("loaded_at")).alias("stored")
     ).agg(F.max("total_cases").alias("total"))
+    # Dealt by area before every row is repeated for each lag; all later steps of an area stay in its part.
+    readings = in_small_parts(stored, "iso_code")
     # The lag NULL stands for the final total, which counts rows whenever they were stored.
     each_lag = F.explode(F.array(*map(F.lit, lags), F.lit(None).cast("int"))).alias("lag_days")
     counted = readings.select("iso_code", "date", "stored", "total", each_lag).select(

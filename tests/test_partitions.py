@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from ledgerlake.operators import facts, reports, trends
-from tests.helpers import day, silver
+from tests.helpers import day, observations, silver
 
 
 @pytest.mark.parametrize("report", [
@@ -22,3 +24,9 @@ def test_waves_need_no_window_up_to_the_last_day(spark):
     plan = trends.epidemic_waves(rows)._jdf.queryExecution().analyzed().toString()
     # Such a window over the days from each one on goes through all of them again; the one over whole areas is worked out once.
     assert "currentrow$(), unboundedfollowing$()" not in plan
+
+
+def test_reports_are_dealt_once_before_they_are_repeated_for_each_lag(spark):
+    rows = observations(spark, [(1, "A", day(1), 0.0, 1.0, 1.0, 5.0, 0.0, 0.0)])
+    plan = trends.totals_by_reporting_lag(rows, day(1), day(3))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(iso_code#\d+, \d+\)", plan) and not re.search(r"hashpartitioning\(iso_code#\d+, lag_days", plan)
