@@ -11,7 +11,7 @@ from tests.helpers import day, observations, silver
 
 
 @pytest.mark.parametrize("report", [
-    reports.doubling_days, reports.trailing_average, trends.epidemic_waves, trends.tightening_effect,
+    reports.doubling_days, reports.trailing_positivity, reports.trailing_average, trends.epidemic_waves, trends.tightening_effect,
 ])
 def test_areas_stay_in_small_parts(spark, report):
     readings = silver(spark, [(f"A{n}", day(1 + n % 9), 0.0, 10.0 + n, 1.0, 10.0 * n, 0.0, 0.0) for n in range(40)])
