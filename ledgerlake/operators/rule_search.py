@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.operators.quality import ForeignKey, Range, TableRules
+from ledgerlake.operators.quality import ForeignKey, Range, TableRules, surplus_rows
 
 
 def _columns(table: DataFrame, *kinds: type) -> list[str]:
@@ -25,7 +25,7 @@ def _columns(table: DataFrame, *kinds: type) -> list[str]:
 def minimal_keys(table: DataFrame, columns: list[str], rows: int) -> list[tuple[str, ...]]:
     """The smallest sets of ``columns`` whose values no two rows share, NULL being equal to NULL.
 
-    One aggregate over the table per size of set, with the sets that are still in question.
+    Single columns are counted in one aggregate, larger sets that are still in question in small parts.
     """
     keys: list[tuple[str, ...]] = []
     distinct: dict[str, int] = {}
@@ -36,10 +36,12 @@ def minimal_keys(table: DataFrame, columns: list[str], rows: int) -> list[tuple[
         ]
         if not sets:
             continue
-        counts = table.agg(*(F.count_distinct(F.struct(*s)).alias(str(i)) for i, s in enumerate(sets))).first()
         if size == 1:
+            counts = table.agg(*(F.count_distinct(F.struct(*s)).alias(str(i)) for i, s in enumerate(sets))).first()
             distinct = {s[0]: counts[i] for i, s in enumerate(sets)}
-        keys += [s for i, s in enumerate(sets) if counts[i] == rows]
+            keys += [s for s in sets if distinct[s[0]] == rows]
+        else:
+            keys += [s for s in sets if not surplus_rows(table, s).first()["surplus"]]
     return keys
 
 

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from ledgerlake.operators import facts, reports, trends
+from ledgerlake.operators import facts, quality, reports, trends
 from tests.helpers import day, observations, silver
 
 
@@ -30,3 +30,13 @@ def test_reports_are_dealt_once_before_they_are_repeated_for_each_lag(spark):
     rows = observations(spark, [(1, "A", day(1), 0.0, 1.0, 1.0, 5.0, 0.0, 0.0)])
     plan = trends.totals_by_reporting_lag(rows, day(1), day(3))._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(iso_code#\d+, \d+\)", plan) and not re.search(r"hashpartitioning\(iso_code#\d+, lag_days", plan)
+
+
+def test_keys_are_counted_in_small_parts(spark):
+    rows = spark.createDataFrame([("A", 1), ("A", 1), (None, 2), (None, 2), (None, 2), ("B", None)], "code string, n int")
+    assert quality.surplus_rows(rows, ["code", "n"]).first()["surplus"] == 3
+    assert quality.surplus_rows(rows.where("false"), ["code", "n"]).first()["surplus"] == 0
+    report = quality.table_checks(rows, "t", quality.TableRules(unique=(("code", "n"),)))
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"RepartitionByExpression \[code#\d+, n#\d+\], " + spark.conf.get("spark.sql.shuffle.partitions"), plan)
+    assert "distinct" not in plan
