@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.nulls import any_differs, any_differs_plain
+from ledgerlake.session import in_small_parts
 
 KEY = "iso_code"
 DAY = "date"
@@ -163,7 +164,8 @@ def attach_versions(
     Facts and versions are unioned and ordered per area (versions first on equal
     days); the last version seen is carried onto each fact row. This keeps every fact
     row exactly once and needs one shuffle by area, instead of a range join that
-    would pair each fact with every version of its area.
+    would pair each fact with every version of its area. Areas stay in small parts, as
+    fact rows take far more memory when they are sorted than when they are shuffled.
     """
     fact_cols = facts.columns
     vsel = versions.select(*[F.col(c).alias(c) for c in version_columns])
@@ -180,7 +182,7 @@ def attach_versions(
         F.struct(*[F.col(c).alias(f"v{i}") for i, c in enumerate(version_columns)]).alias("_v"),
     )
     w = Window.partitionBy("_k").orderBy("_d", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = fact_events.unionByName(version_events).select(
+    carried = in_small_parts(fact_events.unionByName(version_events), "_k").select(
         "_kind", "_f", F.last("_v", ignorenulls=True).over(w).alias("_cur")
     )
     return carried.where(F.col("_kind") == 1).select(

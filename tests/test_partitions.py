@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from ledgerlake.operators import facts, quality, reports, trends
+from ledgerlake.operators import facts, history, quality, reports, trends
 from tests.helpers import day, observations, silver
 
 
@@ -40,3 +40,10 @@ def test_keys_are_counted_in_small_parts(spark):
     plan = report._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"RepartitionByExpression \[code#\d+, n#\d+\], " + spark.conf.get("spark.sql.shuffle.partitions"), plan)
     assert "distinct" not in plan
+
+
+def test_facts_with_versions_stay_in_small_parts(spark):
+    facts_of_areas = spark.createDataFrame([(f"A{n}", day(2)) for n in range(40)], "dim_iso_code string, dim_date date")
+    versions = spark.createDataFrame([("A1", day(1), 5)], "iso_code string, start_date date, size int")
+    found = history.attach_versions(facts_of_areas, versions, "dim_iso_code", "dim_date", {"size": "size"})
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
