@@ -53,10 +53,10 @@ def ingest_by_mark(
 
     Without a committed bronze, every source row is written (NULL dates included).
     Otherwise the rows dated strictly after bronze's mark are appended; with no such
-    rows nothing is written. The increment is persisted so counting and writing scan
-    the source once. With a bronze partitioned by date, the mark is noted before the rows
-    are written: a run that finds the note of a stopped one starts from the same mark and
-    replaces the days after it, so no day is left out.
+    rows nothing is written. They go straight from the source to bronze, where they are counted
+    afterwards: all rows after the mark are new. With a bronze partitioned by date, the mark is
+    noted before the rows are written: a run that finds the note of a stopped one starts from the
+    same mark and replaces the days after it, so no day is left out.
     """
     if not bronze_committed(spark, bronze_path):
         lake.write_parquet(source, bronze_path, "overwrite", partition_by)
@@ -68,18 +68,16 @@ def ingest_by_mark(
     if mark is None:
         lake.write_parquet(source, bronze_path, "overwrite", partition_by)
         return IngestResult(None, lake.read_parquet(spark, bronze_path, source.schema).count(), True)
-    increment = newer_than_mark(source, date_col, mark).persist()
-    try:
-        appended = increment.count()
-        if appended and partition_by == date_col:
-            _keep_mark(spark, bronze_path, mark)
-            lake.overwrite_partitions(increment, bronze_path, partition_by)
-        elif appended:
-            lake.write_parquet(increment, bronze_path, "append", partition_by)
-        if unfinished or appended and partition_by == date_col:
-            _keep_mark(spark, bronze_path, None)
-    finally:
-        increment.unpersist()
+    increment = newer_than_mark(source, date_col, mark)
+    any_new = not increment.isEmpty()
+    if any_new and partition_by == date_col:
+        _keep_mark(spark, bronze_path, mark)
+        lake.overwrite_partitions(increment, bronze_path, partition_by)
+    elif any_new:
+        lake.write_parquet(increment, bronze_path, "append", partition_by)
+    if unfinished or any_new and partition_by == date_col:
+        _keep_mark(spark, bronze_path, None)
+    appended = newer_than_mark(lake.read_parquet(spark, bronze_path, source.schema), date_col, mark).count() if any_new else 0
     return IngestResult(mark, appended, False)
 
 

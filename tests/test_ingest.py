@@ -115,3 +115,16 @@ def test_merges_leave_no_copies_behind(spark, tmp_path):
     for _ in range(3):
         ingest.merge_latest(spark, rows, str(tmp_path / "bronze"))
     assert copies() <= before
+
+
+def test_new_rows_are_not_kept_in_memory(spark, monkeypatch):
+    source = observations(spark, [(i, "A", day(i), 0.0, 1.0, 1.0, 1.0, 0.0, 0.0) for i in (1, 2, 3)])
+    path = _scratch() + "/bronze"
+    ingest.ingest_by_mark(spark, source.where("obs_id = 1"), path)
+
+    def persist(*_):
+        raise AssertionError("kept in memory")
+
+    monkeypatch.setattr(type(source), "persist", persist)
+    assert ingest.ingest_by_mark(spark, source, path) == ingest.IngestResult(day(1), 2, False)
+    assert ingest.ingest_by_mark(spark, source, path) == ingest.IngestResult(day(3), 0, False)
