@@ -128,3 +128,11 @@ def test_new_rows_are_not_kept_in_memory(spark, monkeypatch):
     monkeypatch.setattr(type(source), "persist", persist)
     assert ingest.ingest_by_mark(spark, source, path) == ingest.IngestResult(day(1), 2, False)
     assert ingest.ingest_by_mark(spark, source, path) == ingest.IngestResult(day(3), 0, False)
+
+
+def test_rows_appended_to_one_folder_are_counted(spark):
+    source = observations(spark, [(i, "A", day(i), 0.0, 1.0, 1.0, 1.0, 0.0, 0.0) for i in (1, 2, 3)])
+    path = _scratch() + "/bronze"
+    ingest.ingest_by_mark(spark, source.where("obs_id = 1"), path, partition_by=None)
+    assert ingest.ingest_by_mark(spark, source, path, partition_by=None).appended == 2
+    assert _days(spark, path) == [1, 2, 3]
