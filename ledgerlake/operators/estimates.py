@@ -56,12 +56,15 @@ def retention_between(sketches: DataFrame, first: tuple[dt.date, dt.date], secon
 
 def monthly_retention(sketches: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
     """Areas kept, lost and joined between any two months with reports, from the stored sketches of their days."""
-    months = sketches.groupBy(month_start(F.col("date")).alias("first_month")).agg(F.theta_union_agg("areas", size).alias("first_areas"))
-    others = months.select(F.col("first_month").alias("second_month"), F.col("first_areas").alias("second_areas"))
+    months = sketches.groupBy(month_start(F.col("date")).alias("month")).agg(F.theta_union_agg("areas", size).alias("areas"))
+    # Months are paired without their sketches, which would be repeated for every later month.
+    firsts = sketches.select(month_start(F.col("date")).alias("first_month")).distinct()
     last = Window.orderBy("first_month").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     later = F.expr("sequence(add_months(first_month, 1), last_month, interval 1 month)")
-    pairs = months.withColumn("last_month", F.max("first_month").over(last)).where("first_month < last_month").withColumn("second_month", F.explode(later))
-    return pairs.join(others, "second_month").select("first_month", "second_month", *kept_lost_joined(F.col("first_areas"), F.col("second_areas")))
+    pairs = firsts.withColumn("last_month", F.max("first_month").over(last)).where("first_month < last_month").select("first_month", F.explode(later).alias("second_month"))
+    first, second = (months.select(F.col("month").alias(f"{name}_month"), F.col("areas").alias(f"{name}_areas")) for name in ("first", "second"))
+    both = pairs.join(first, "first_month").join(second, "second_month")
+    return both.select("first_month", "second_month", *kept_lost_joined(F.col("first_areas"), F.col("second_areas")))
 
 
 def quantiles_per_group(facts: DataFrame, measure: str, groups: list, accuracy: int = 10_000) -> DataFrame:

@@ -74,3 +74,10 @@ def test_retention_between_ranges_and_months(spark):
         assert all(abs(a - b) <= 0.05 * areas for a, b in zip(found[pair], exact)), pair
     week = estimates.retention_between(sketches, (dt.date(2020, 1, 1), dt.date(2020, 1, 7)), (dt.date(2020, 3, 1), dt.date(2020, 4, 30))).first()
     assert tuple(week) == (0.0, 1001.0, 1.0)
+
+
+def test_months_are_paired_without_their_sketches(spark):
+    sketches = estimates.day_sketches(spark.createDataFrame([(dt.date(2020, 1, 1), "A")], "date date, iso_code string"))
+    lines = estimates.monthly_retention(sketches)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    at = next(i for i, line in enumerate(lines) if "Window [" in line)
+    assert "areas" not in lines[at + 1] and "first_areas" not in lines[at]
