@@ -56,6 +56,10 @@ def read_parquet_if_exists(spark: SparkSession, path: str, schema=None) -> DataF
         raise
 
 
+# Codec of partitioned tables, whose many files hold most of what jobs write.
+COMPRESSION = "zstd"
+
+
 def _columns(partition_by: Sequence[str] | str) -> list[str]:
     return [partition_by] if isinstance(partition_by, str) else list(partition_by)
 
@@ -77,7 +81,7 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     partition overwrite; ``overwrite_partitions`` is the partition-scoped variant.
     """
     if partition_by:
-        writer = df.transform(rebalanced, partition_by).write.mode(mode).partitionBy(*_columns(partition_by))
+        writer = df.transform(rebalanced, partition_by).write.mode(mode).option("compression", COMPRESSION).partitionBy(*_columns(partition_by))
     else:
         writer = df.write.mode(mode)
     if mode == "overwrite":
@@ -97,6 +101,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str] |
         df.transform(rebalanced, cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", COMPRESSION)
         .partitionBy(*cols)
         .parquet(path)
     )

@@ -87,6 +87,7 @@ def start_running_totals(
 def current_facts(spark: SparkSession, seed: DataFrame, start: dt.date, totals_path: str, end: dt.date) -> DataFrame:
     """Daily fact rows up to ``end``: the running totals, and the seed of areas that have none yet."""
     untouched = facts.running_totals(spark.createDataFrame([], cleanse.SILVER_SCHEMA), start, seed)
-    totals = _newest(read_batches(spark, totals_path, _columns(untouched.schema), "bucket")).drop("bucket", "batch_id", "turn")
-    missing = untouched.join(totals.select("dim_iso_code").distinct(), "dim_iso_code", "left_anti")
-    return facts.expand_running_totals(totals.unionByName(missing), end)
+    stored = read_batches(spark, totals_path, _columns(untouched.schema), "bucket").drop("bucket", "turn")
+    # Seed rows count as older than any batch, so one shuffle by area serves to choose rows and to expand them.
+    newest = _newest(stored.unionByName(untouched.withColumn("batch_id", F.lit(-1).cast("long"))))
+    return facts.expand_running_totals(newest.drop("batch_id"), end)

@@ -65,3 +65,12 @@ def test_csv_keeps_outer_spaces_and_line_breaks(spark):
     lake.export_csv(spark.createDataFrame([(c,) for c in codes], "code string"), path)
     back = lake.read_csv(spark, path, spark.createDataFrame([], "code string").schema)
     assert sorted(r.code for r in back.collect()) == sorted(codes)
+
+
+def test_partitioned_tables_are_well_compressed(spark):
+    path = tempfile.mkdtemp(prefix="ledgerlake-lake-") + "/t"
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "p int, v string")
+    lake.write_parquet(rows, path, "overwrite", "p")
+    lake.overwrite_partitions(rows.where("p = 2"), path, "p")
+    files = [name for _, _, names in os.walk(path) for name in names if name.startswith("part-")]
+    assert len(files) == 2 and all(".zstd." in name for name in files)

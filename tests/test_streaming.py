@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import ingest
 from ledgerlake.sources import lake
-from ledgerlake.sources.tables import OBSERVATIONS
-from ledgerlake.streaming import feeds
-from tests.helpers import day, observations, ts
+from ledgerlake.sources.tables import FACT, OBSERVATIONS
+from ledgerlake.streaming import feeds, running
+from tests.helpers import day, fact_row, observations, ts
 
 
 def _feed_rows(spark):
@@ -185,3 +185,11 @@ def test_running_totals_follow_revisions_across_batches(spark):
     expected = sorted(tuple(r) for r in facts.cumulative_fact_backfill(readings, start, day(25), seed).collect())
     assert got == expected
     assert {r[0] for r in got} == {"A", "Z"}  # B reports only before the start day
+
+
+def test_current_facts_are_dealt_by_area_once(spark):
+    seed = spark.createDataFrame([fact_row("A", day(1), 5.0)], FACT)
+    found = running.current_facts(spark, seed, day(2), tempfile.mkdtemp(prefix="ledgerlake-running-") + "/none", day(3))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(dim_iso_code") == 1
+    assert [r.dim_date for r in found.orderBy("dim_date").collect()] == [day(2), day(3)]
