@@ -42,38 +42,60 @@ def known_readings(observations: DataFrame, start: dt.date, end: dt.date) -> Dat
     return cleanse.floor_invalid(cleanse.fill_defaults(cleanse.cast_schema(latest, schema), cleanse.SILVER_DEFAULTS), cleanse.SILVER_FLOORS)
 
 
+def late_arrivals(day: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Days on which a reading arrives whose own day lies before the arrival ahead of it, and day 1.
+
+    Between two of them every reading is news: each fact day changes on the first arrival after it at most.
+    """
+    arrivals = np.unique(np.append(known, 1))
+    previous = np.append(0, arrivals)[np.searchsorted(arrivals, known)]
+    return np.unique(np.append(known[day < previous], 1))
+
+
 def area_versions(day: np.ndarray, known: np.ndarray, values: np.ndarray, seed: np.ndarray | None, days: int) -> np.ndarray:
     """Versions of one area as rows (day, known_from, known_to, values...), days counted from 1; known_to 0 is open.
 
-    ``values`` has a column per reading, totals before gauges. For each day on which readings
-    arrive, the facts are carried on from the first day that they change up to the next arrival.
+    ``values`` has a column per reading, totals before gauges. For each late arrival, the facts are
+    carried on from the first day that it changes up to the next late one, with all news between them
+    at once. A day first repeats the facts known on the last arrival up to it, until the one after it.
     """
     readings, reported = np.full((len(values), days + 1), _NULL), np.zeros(days + 1, dtype=bool)
     held, present, since = readings.copy(), reported.copy(), np.zeros(days + 1, dtype=np.int64)
+    prompt, is_prompt = readings.copy(), reported.copy()
     if seed is not None:
         held[:, 0], present[0] = seed, True
     order = np.argsort(known, kind="stable")
     day, known, values = day[order], known[order], values[:, order]
+    same_day = day == known
+    prompt[:, day[same_day]], is_prompt[day[same_day]] = values[:, same_day], True
     arrivals = np.unique(np.append(known, 1))
-    bounds = np.searchsorted(known, arrivals)
-    done, versions = 0, []
-    for arrival, first, last, following in zip(arrivals, bounds, [*bounds[1:], len(known)], [*arrivals[1:], days + 1]):
+    position = np.searchsorted(arrivals, np.arange(days + 1), side="right")
+    last_arrival, next_arrival = np.append(0, arrivals)[position], np.append(arrivals, 0)[position]
+    starts = late_arrivals(day, known)
+    bounds = np.searchsorted(known, starts)
+    versions = []
+    for start, first, last, end in zip(starts, bounds, [*bounds[1:], len(known)], [*starts[1:], days + 1]):
         at = day[first:last]
         readings[:, at], reported[at] = values[:, first:last], True
-        begin, end = min([*at, done + 1]), min(following, days + 1)
-        if begin >= end:
-            continue
+        begin, end = at.min(initial=start), min(end, days + 1)
         new = np.concatenate([held[:, begin - 1:begin], readings[:, begin:end]], axis=1)
         new[:4] = np.maximum.accumulate(new[:4], axis=1)
         latest = np.maximum.accumulate(np.where(reported[begin - 1:end], np.arange(end - begin + 1), 0))
         new[4:] = new[4:, latest]
-        new, exists = new[:, 1:], np.logical_or.accumulate(np.append(present[begin - 1], reported[begin:end]))[1:]
+        exists = np.logical_or.accumulate(np.append(present[begin - 1], reported[begin:end]))
+        if start < end:
+            opened = last_arrival[start:end]
+            came, before = is_prompt[opened], new[:, opened - begin]
+            held[:4, start:end] = np.maximum(before[:4], prompt[:4, opened])
+            held[4:, start:end] = np.where(came, prompt[4:, opened], before[4:])
+            present[start:end], since[start:end] = exists[opened - begin] | came, np.arange(start, end)
+        new, exists = new[:, 1:], exists[1:]
         old, days_here = held[:, begin:end], np.arange(begin, end)
         changed = exists & (~present[begin:end] | ((old != new) & ~(np.isnan(old) & np.isnan(new))).any(axis=0))
-        closed = changed & present[begin:end]
-        versions.append(np.vstack([days_here, since[begin:end], np.full(end - begin, arrival - 1), old])[:, closed])
-        since[begin:end] = np.where(changed, np.maximum(days_here, arrival), since[begin:end])
-        held[:, begin:end], present[begin:end], done = new, exists, max(done, end - 1)
+        closed, changed_on = changed & present[begin:end], np.where(days_here < start, start, next_arrival[begin:end])
+        versions.append(np.vstack([days_here, since[begin:end], changed_on - 1, old])[:, closed])
+        since[begin:end] = np.where(changed, changed_on, since[begin:end])
+        held[:, begin:end], present[begin:end] = new, exists
     current = np.vstack([np.arange(days + 1), since, np.zeros(days + 1), held])[:, 1:][:, present[1:]]
     return np.concatenate([*versions, current], axis=1).T
 

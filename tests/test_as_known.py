@@ -6,6 +6,7 @@ import datetime as dt
 import random
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +66,10 @@ def test_versions_of_the_input_tables(spark, small_dir):
     versions = as_known.facts_as_known(observed, allowed, seed, RUN_DAY, LAST_DAY).cache()
     for known in (RUN_DAY, dt.date(2021, 2, 17), dt.date(2024, 1, 1)):
         assert set(as_known.known_on(versions, known).collect()) == _facts_on(observed, allowed, seed, known, RUN_DAY, LAST_DAY)
+
+
+def test_only_late_arrivals_need_a_step_of_their_own():
+    days = np.arange(1, 1001)
+    assert as_known.late_arrivals(days, days + 1).tolist() == [1]
+    # The reading of day 5 arrives once more on day 9, after that of day 7.
+    assert as_known.late_arrivals(np.append(days, 5), np.append(days + 1, 9)).tolist() == [1, 9]
