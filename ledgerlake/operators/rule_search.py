rule_file_proposal: rule out keys by the rows in which a column is NULL

Symptom: The search for keys shuffled the whole fact table seven times, though only one of the seven column sets was a key.
Evidence: Over 3.8 million observations the query shuffled 647 MB, read 98.1 million rows and took 1452 CPU seconds per GB of input; most of the sets failed on fact rows without a dimension version, whose columns are all NULL there.
Fix: A key must also tell apart the rows in which one column is NULL. Distinct values are now counted among those rows as well, and sets with too few of them are left out before any shuffle; every other set is counted as before.
Effect: at 1 GB of input CPU 2461 -> 1856 s, shuffle 7.99 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.49 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 10952 -> 8155 s, shuffle 49.14 -> 35.94 GB, spill 0.00 -> 0.00 GB, read 14.87 -> 14.22 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2324 -> 1944 s, shuffle 7.38 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 2.44 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -2,7 +2,7 @@
 
 Text and date columns can be keys, numeric columns are measures. Keys are searched for level by
 level: sets that contain a key are left out, and so are sets whose columns have too few distinct
-values to tell all rows apart.
+values to tell all rows apart, or just the rows in which one of the columns is NULL.
 """
 
 from __future__ import annotations
@@ -22,26 +22,31 @@ def _columns(table: DataFrame, *kinds: type) -> list[str]:
     return [f.name for f in table.schema.fields if isinstance(f.dataType, kinds)]
 
 
-def minimal_keys(table: DataFrame, columns: list[str], rows: int) -> list[tuple[str, ...]]:
+def _distinct_values(table: DataFrame, columns: list[str]) -> dict[str, int]:
+    """The number of distinct values of each column, NULL being one."""
+    return dict(zip(columns, table.agg(*(F.count_distinct(F.struct(c)).alias(str(i)) for i, c in enumerate(columns))).first()))
+
+
+def minimal_keys(table: DataFrame, columns: list[str], rows: int, nulls: Mapping[str, int]) -> list[tuple[str, ...]]:
     """The smallest sets of ``columns`` whose values no two rows share, NULL being equal to NULL.
 
-    Single columns are counted in one aggregate, larger sets that are still in question in small parts.
+    ``nulls`` has the number of NULLs of each column. A key tells any part of the rows apart, also those
+    in which one column is NULL. Sets with too few values for that are left out; all others are counted.
     """
-    keys: list[tuple[str, ...]] = []
-    distinct: dict[str, int] = {}
-    for size in range(1, len(columns) + 1):
+    if not columns:
+        return []
+    distinct = _distinct_values(table, sorted(columns))
+    keys = [(c,) for c in distinct if distinct[c] == rows]
+    others = [c for c in distinct if distinct[c] < rows]
+    parts = [(rows, distinct)]
+    if len(others) > 1:
+        parts += [(nulls[c], _distinct_values(table.where(F.col(c).isNull()), others)) for c in others if nulls[c] > 1]
+    for size in range(2, len(others) + 1):
         sets = [
-            s for s in combinations(sorted(columns), size)
-            if not any(set(k) <= set(s) for k in keys) and (size == 1 or math.prod(distinct[c] for c in s) >= rows)
+            s for s in combinations(others, size)
+            if not any(set(k) <= set(s) for k in keys) and all(math.prod(values[c] for c in s) >= n for n, values in parts)
         ]
-        if not sets:
-            continue
-        if size == 1:
-            counts = table.agg(*(F.count_distinct(F.struct(*s)).alias(str(i)) for i, s in enumerate(sets))).first()
-            distinct = {s[0]: counts[i] for i, s in enumerate(sets)}
-            keys += [s for s in sets if distinct[s[0]] == rows]
-        else:
-            keys += [s for s in sets if not surplus_rows(table, s).first()["surplus"]]
+        keys += [s for s in sets if not surplus_rows(table, s).first()["surplus"]]
     return keys
 
 
@@ -52,7 +57,8 @@ def kept_rules(table: DataFrame) -> TableRules:
     found = table.agg(F.count(F.lit(1)).alias("rows"), *(F.count(c).alias(f"known_{c}") for c in table.columns), *bounds).first()
     if not found["rows"]:
         return TableRules()
-    keys = minimal_keys(table, _columns(table, T.StringType, T.DateType), found["rows"])
+    nulls = {c: found["rows"] - found[f"known_{c}"] for c in table.columns}
+    keys = minimal_keys(table, _columns(table, T.StringType, T.DateType), found["rows"], nulls)
     ranges = tuple(Range(c, found[f"min_{c}"], found[f"max_{c}"]) for c in numbers if found[f"known_{c}"])
     return TableRules(tuple(c for c in table.columns if found[f"known_{c}"] == found["rows"]), tuple(keys), ranges=ranges)
 

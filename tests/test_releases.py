@@ -90,3 +90,17 @@ def test_proposed_rules_are_minimal_and_pass(spark):
     assert quality.read_rules(path, spark) == rules
     report = quality.quality_suite(tables, rules).where("table_name != 'none'").collect()
     assert len(report) == 11 and all(r.passed for r in report)
+
+
+def test_keys_that_fail_among_rows_with_null_are_not_counted(spark, monkeypatch):
+    areas = [(f"A{n}", day(d), f"A{n}@1" if n > 2 else None, day(1) if n > 2 else None) for n in range(6) for d in (1, 2, 3)]
+    table = spark.createDataFrame(areas, "code string, on date, version string, since date")
+    counted, surplus_rows = [], rule_search.surplus_rows
+    monkeypatch.setattr(rule_search, "surplus_rows", lambda rows, columns: counted.append(columns) or surplus_rows(rows, columns))
+    # On each day, three areas without a version share the NULLs.
+    assert rule_search.kept_rules(table).unique == (("code", "on"),)
+    assert counted == [("code", "on")]
+    versions = table.where("version IS NOT NULL")
+    assert rule_search.kept_rules(versions).unique == (("code", "on"), ("on", "version"))
+    assert rule_search.kept_rules(versions.select("code")).unique == rule_search.kept_rules(versions.select(F.lit(1).alias("n"))).unique == ()
+    assert rule_search.kept_rules(spark.createDataFrame([(None, None)], "code string, on date")).unique == (("code",), ("on",))
