@@ -37,8 +37,9 @@ def known_readings(observations: DataFrame, start: dt.date, end: dt.date) -> Dat
     """
     rows = observations.where(F.col("iso_code").isNotNull() & F.col("date").between(F.lit(start), F.lit(end)))
     known = rows.withColumn("known", F.greatest(utc_date(F.col("loaded_at")), F.col("date"), F.lit(start)))
-    latest = cleanse.latest_per_key(known, ["iso_code", "date", "known"], cleanse.LATEST_FIRST)
     schema = T.StructType([*cleanse.SILVER_SCHEMA.fields, T.StructField("known", T.DateType())])
+    needed = [c for c in known.columns if c in schema.fieldNames() or c in cleanse.LATEST_FIRST]
+    latest = cleanse.latest_per_key(known.select(*needed), ["iso_code", "date", "known"], cleanse.LATEST_FIRST)
     return cleanse.floor_invalid(cleanse.fill_defaults(cleanse.cast_schema(latest, schema), cleanse.SILVER_DEFAULTS), cleanse.SILVER_FLOORS)
 
 
@@ -113,15 +114,15 @@ def facts_as_known(observations: DataFrame, allowed: DataFrame, seed: DataFrame,
         return (F.unix_date(column) - before).alias(column)
 
     readings = cleanse.allowlist_semi_join(known_readings(observations, start, end), allowed).select(
-        "iso_code", number("date"), number("known"), F.array(*(F.col(c.reading).cast("double") for c in (*COUNTERS, *GAUGES))).alias("readings")
+        "iso_code", number("date"), number("known"), *(F.col(c.reading).cast("double").alias(value) for c, value in zip((*COUNTERS, *GAUGES), VALUES))
     )
     seeds = seed.where(F.col(KEY).isNotNull()).select(
-        F.col(KEY).alias("iso_code"), F.lit(0).alias("date"), F.lit(0).alias("known"), F.array(*(F.col(c).cast("double") for c in VALUES)).alias("readings")
+        F.col(KEY).alias("iso_code"), F.lit(0).alias("date"), F.lit(0).alias("known"), *(F.col(c).cast("double").alias(c) for c in VALUES)
     )
 
     def versions(rows: pa.Table) -> pa.Table:
         day, known = rows["date"].to_numpy(), rows["known"].to_numpy()
-        values = rows["readings"].combine_chunks().flatten().fill_null(_NULL).to_numpy(zero_copy_only=False).reshape(len(day), -1).T
+        values = np.vstack([rows[c].fill_null(_NULL).to_numpy() for c in VALUES])
         is_seed = day == 0
         found = area_versions(day[~is_seed], known[~is_seed], values[:, ~is_seed], values[:, is_seed][:, 0] if is_seed.any() else None, days)
         dates = [pa.array(found[:, i].astype(np.int32) + np.int32(before), mask=found[:, i] == 0).cast(pa.date32()) for i in range(3)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 import tempfile
 
 import numpy as np
@@ -68,6 +69,15 @@ def test_versions_of_the_input_tables(spark, small_dir):
         assert set(as_known.known_on(versions, known).collect()) == _facts_on(observed, allowed, seed, known, RUN_DAY, LAST_DAY)
 
 
+def test_only_columns_of_the_fact_are_shuffled(spark):
+    observed, _, _ = _random_reports(spark, 4, 30)
+    readings = as_known.known_readings(observed, day(2), day(9))
+    latest = re.findall(r"max\(struct\(.*", readings._jdf.queryExecution().optimizedPlan().toString())
+    assert latest and all("total_tests" in line and "source_note" not in line and "location" not in line for line in latest)
+    repeated = as_known.known_readings(observed.unionByName(observed), day(2), day(9))
+    assert sorted(repeated.collect(), key=str) == sorted(readings.collect(), key=str)
+
+
 def test_only_late_arrivals_need_a_step_of_their_own():
     days = np.arange(1, 1001)
     assert as_known.late_arrivals(days, days + 1).tolist() == [1]
